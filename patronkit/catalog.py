@@ -7,12 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+import patronkit.analytics.jobs
 import patronkit.crm.jobs
 import patronkit.delivery.jobs
+import patronkit.learning.jobs
+import patronkit.matching.jobs
 import patronkit.plans.jobs
 import patronkit.profiles.jobs
 import patronkit.profiles.steps
+import patronkit.quality.jobs
 import patronkit.sources.jobs
+import patronkit.streaming.jobs
 
 JOB_MODULES = (
     patronkit.sources.jobs,
@@ -21,6 +26,11 @@ JOB_MODULES = (
     patronkit.plans.jobs,
     patronkit.delivery.jobs,
     patronkit.crm.jobs,
+    patronkit.quality.jobs,
+    patronkit.matching.jobs,
+    patronkit.analytics.jobs,
+    patronkit.learning.jobs,
+    patronkit.streaming.jobs,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

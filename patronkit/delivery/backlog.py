@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.json_values import json_text
 from patronkit.functions.values import or_zero, utc_now
-from patronkit.operators.combining import stack
 from patronkit.operators.ranking import first_per_key, latest_per_key
 
 ENTRY_COLUMNS = ("entry_id", "profile_key", "payload", "payload_hash", "staged_at")

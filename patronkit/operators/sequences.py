@@ -72,18 +72,19 @@ class TotalBefore:
 
 
 def scan(
-    rows: DataFrame, keys: Names, order_by: str, **columns: Previous | Following | TotalBefore
+    rows: DataFrame, keys: Names, order_by: Names, **columns: Previous | Following | TotalBefore
 ) -> DataFrame:
     """Add the given columns, each computed along the rows of a key in the order of `order_by`.
 
-    `order_by` is a number or a time that is unique within a key; neither it nor the keys may be
-    null. `rows` is read three times, so materialize it first if it is costly.
+    `order_by` is unique within a key and starts with a number or a time, by which the slices are
+    cut. Neither it nor the keys may be null. `rows` is read three times, so materialize it first
+    if it is costly.
     """
-    keys = name_list(keys)
+    keys, order_by = name_list(keys), name_list(order_by)
     per_slice = [*keys, "_slice"]
-    sliced = _with_slices(rows, order_by)
+    sliced = _with_slices(rows, order_by[0]).withColumn("_order", F.struct(*order_by))
     summaries = sliced.groupBy(*per_slice).agg(
-        *(column.summary(order_by).alias(name) for name, column in columns.items())
+        *(column.summary("_order").alias(name) for name, column in columns.items())
     )
     carried = summaries.select(
         *per_slice,
@@ -93,11 +94,12 @@ def scan(
     )
     results = {
         name: column.combine(
-            column.over(column.value, per_slice, order_by), F.col("_carried")[name]
+            column.over(column.value, per_slice, "_order"), F.col("_carried")[name]
         )
         for name, column in columns.items()
     }
-    return sliced.join(carried, per_slice).withColumns(results).drop("_slice", "_carried")
+    scanned = sliced.join(carried, per_slice).withColumns(results)
+    return scanned.drop("_slice", "_order", "_carried")
 
 
 def _with_slices(rows: DataFrame, order_by: str) -> DataFrame:

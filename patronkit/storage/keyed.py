@@ -12,6 +12,7 @@ from patronkit.operators.combining import stack
 from patronkit.operators.joins import Names, name_list, skew_join
 from patronkit.operators.ranking import first_per_key
 from patronkit.storage.tables import Log
+from patronkit.storage.workspace import materialize
 
 
 class KeyedTable:
@@ -43,10 +44,10 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete_if: str | None = None
     ) -> DataFrame:
-        """Store `rows`, which are unique by key, and return those that stay, as read back.
+        """Store `rows`, which are unique by key, and return them as read back.
 
         Repeating a `version` changes nothing, so a replayed micro-batch is harmless. `delete_if`
-        names a boolean column that marks keys to remove; it is not stored.
+        names a boolean column that marks the keys to remove; it is no part of the table.
         """
         if version is None:
             version = max(self._changes.complete(), default=-1) + 1
@@ -58,7 +59,7 @@ class KeyedTable:
         written = self._changes.append(numbered, version)
         if (version + 1) % self._fold_every == 0:
             self._folded.append(self._fold(self._history(version + 1)), version)
-        return written.where(~F.col("_deleted")).drop("_version", "_deleted")
+        return written.drop("_version", "_deleted")
 
     def read(self, before: float = inf) -> DataFrame:
         """The table after all upserts numbered below `before`."""
@@ -71,6 +72,16 @@ class KeyedTable:
         )
         return self._fold(history).drop("_version", "_deleted")
 
+    def with_stored(self, rows: DataFrame, on: Names, before: float = inf) -> DataFrame:
+        """`rows` and the stored rows that match them `on` key columns, told apart by `stored`."""
+        if not self.exists(before):
+            return rows.withColumn("stored", F.lit(False))
+        rows = materialize(rows)
+        matching = self.lookup(rows.select(*name_list(on)).distinct(), before)
+        return stack(
+            [rows.withColumn("stored", F.lit(False)), matching.withColumn("stored", F.lit(True))]
+        )
+
     def _history(self, before: float) -> DataFrame:
         folded = self._folded.complete()
         start = max((number for number in folded if number < before), default=-1)
