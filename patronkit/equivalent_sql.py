@@ -18,8 +18,12 @@ def has_equivalent_sql(job: Callable) -> bool:
 
 
 def equivalent_sql(job: Callable) -> str:
-    """The job's statement, preceded by the shared definitions that it uses."""
-    statement = _statement_file(job).read_text("utf-8")
+    """The job's statement, ready to run."""
+    return with_definitions(_statement_file(job).read_text("utf-8"))
+
+
+def with_definitions(statement: str) -> str:
+    """A statement preceded by the shared definitions that it uses."""
     used = _definitions_used(statement, {})
     if not used:
         return statement

@@ -32,10 +32,18 @@ from patronkit.storage.workspace import materialize
 
 PAIR = ["guest_key", "account_key"]
 AGREEMENTS = ("name_agreement", "email_agreement", "phone_agreement", "purchase_agreement")
-LEVELS = ("same", "similar", "different")
+LEVELS = ("same_and_rare", "same", "similar", "different")
+# Every pair at one of these levels is a candidate.
+EXHAUSTIVE_LEVELS = (
+    ("name_agreement", "same_and_rare"),
+    ("email_agreement", "same"),
+    ("phone_agreement", "same"),
+)
 
 # The digits of a phone number that remain when it is written with or without country and trunk code.
 SUBSCRIBER_DIGITS = 9
+# A name is rare if one of its words occurs in no more profiles than this.
+RARE_WORD_HOLDERS = 3
 RANDOM_PAIRS_PER_GUEST = 4
 EM_STEPS = 50
 
@@ -98,10 +106,17 @@ def merge_candidates(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
 def fit_match_model(
     candidates: Mapping[Pattern, int], random_pairs: Mapping[Pattern, int], possible_pairs: int
 ) -> MatchModel:
-    """Learn the weights from pattern counts, taking pairs that are no candidates as strangers."""
+    """Learn the weights from pattern counts, taking pairs that are no candidates as strangers.
+
+    Strangers reach the `EXHAUSTIVE_LEVELS` too seldom for random pairs to show it, so those
+    chances are taken from the candidates that look like strangers.
+    """
     by_chance = _level_shares(random_pairs)
     matches = {pattern: pairs / 2 for pattern, pairs in candidates.items()}
     for _ in range(EM_STEPS):
+        strangers = _level_counts({p: pairs - matches[p] for p, pairs in candidates.items()})
+        for item in EXHAUSTIVE_LEVELS:
+            by_chance[item] = strangers[item] / (possible_pairs + 1)
         total = sum(matches.values())
         weights = {item: log(p / by_chance[item]) for item, p in _level_shares(matches).items()}
         model = MatchModel(log((total + 0.5) / (possible_pairs - total + 0.5)), weights)
@@ -109,10 +124,16 @@ def fit_match_model(
     return model
 
 
-def _level_shares(patterns: Mapping[Pattern, float]) -> dict[tuple[str, str], float]:
+def _level_counts(patterns: Mapping[Pattern, float]) -> Counter:
+    """The pairs per field and level, plus half a pair so that no level is impossible."""
     seen = Counter({(field, level): 0.5 for field in AGREEMENTS for level in LEVELS})
     for pattern, pairs in patterns.items():
         seen.update(dict.fromkeys(zip(AGREEMENTS, pattern), pairs))
+    return seen
+
+
+def _level_shares(patterns: Mapping[Pattern, float]) -> dict[tuple[str, str], float]:
+    seen = _level_counts(patterns)
     return {
         (field, level): seen[field, level] / sum(seen[field, other] for other in LEVELS)
         for field in AGREEMENTS
@@ -133,11 +154,16 @@ def _people(profiles: DataFrame, contacts: DataFrame, purchases: DataFrame) -> D
     """Each profile's comparable fields as a struct, with placeholder contacts left out."""
     usable = contacts.groupBy("profile_key").agg(value_of_kind("email"), value_of_kind("phone"))
     buyers = purchases.select("profile_key", F.lit(True).alias("has_bought")).distinct()
+    names = profiles.select("profile_key", _comparable_values()["name"].alias("name"))
+    words = names.select("profile_key", F.lit("word"), F.explode(F.split("name", " ")))
+    rare = identifying_contacts(words.toDF("profile_key", *CONTACT), RARE_WORD_HOLDERS)
+    rarely_named = rare.select("profile_key", F.lit(True).alias("rare_name")).distinct()
+    fields = F.struct("name", "rare_name", "email", "phone", "has_bought")
     return (
-        profiles.select("profile_key", _comparable_values()["name"].alias("name"))
+        names.join(rarely_named, "profile_key", "left")
         .join(usable, "profile_key", "left")
         .join(buyers, "profile_key", "left")
-        .select("profile_key", F.struct("name", "email", "phone", "has_bought").alias("fields"))
+        .select("profile_key", fields.alias("fields"))
     )
 
 
@@ -194,8 +220,10 @@ def _compare(pairs: DataFrame, people: DataFrame, purchases: DataFrame) -> DataF
     def within_edits(field: str, edits: int) -> Column:
         return F.levenshtein(guest[field], account[field], edits) >= 0
 
+    same_and_rare = (guest["name"] == account["name"]) & guest["rare_name"]
+    share_a_word = F.arrays_overlap(F.split(guest["name"], " "), F.split(account["name"], " "))
     levels = (
-        level("name", F.arrays_overlap(F.split(guest["name"], " "), F.split(account["name"], " "))),
+        F.when(same_and_rare, "same_and_rare").otherwise(level("name", share_a_word)),
         level("email", within_edits("email", 2)),
         level("phone", within_edits("phone", 1)),
         level("has_bought", F.col("bought_alike"), same=F.lit(False)),

@@ -38,7 +38,8 @@ class FailureWindows(Flow):
         self.windows = KeyedTable(self.spark, f"{folder}/windows", "window_start")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.windows.upsert(batch, version)
+        # Spark's state advances only when the batch is computed, also if its version is stored.
+        self.windows.upsert(materialize(batch), version)
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from patronkit.equivalent_sql import with_definitions
+
 # Makes every join take the route that it takes on tables too large to broadcast.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -56,6 +58,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """DuckDB's answer to a statement that may use the library's shared SQL definitions."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_definitions(statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb_over(data_dir) as connection:
         stated = connection.sql(sql)
