@@ -12,10 +12,16 @@ from patronkit.analytics.transitions import status_transitions
 from patronkit.operators.joins import skew_join
 from patronkit.profiles.customers import current_customers
 from patronkit.profiles.identity import read_buyer_orders
-from patronkit.profiles.purchases import buyer_purchases, known_links, orders_by_category
+from patronkit.profiles.purchases import (
+    buyer_purchases,
+    distinct_links,
+    known_links,
+    orders_by_category,
+    with_category_slugs,
+)
 from patronkit.sources.shop import read_table, read_tables
 from patronkit.storage.tables import Table
-from patronkit.storage.workspace import output_folder
+from patronkit.storage.workspace import materialize, output_folder
 
 TOP_BUYERS = 10
 TOP_PARTNERS = 5
@@ -31,12 +37,14 @@ def _read_details_and_links(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 def category_audiences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store, for each category slug, the profiles that have ordered in it."""
-    details, links = _read_details_and_links(spark, data_dir)
-    named_links = links.where(F.col("category_slug") != "")
-    members = audiences.audience_members(
-        orders_by_category(read_buyer_orders(spark, data_dir), details, named_links, "category_slug"),
-        current_customers(read_table(spark, data_dir, "shop_customers")),
+    customers, details, links, categories = read_tables(
+        spark, data_dir, "shop_customers", "order_details", "project_categories", "categories"
     )
+    slugged = with_category_slugs(distinct_links(links), categories, "inner")
+    named_links = materialize(slugged.where(F.col("category_slug") != ""))
+    orders = read_buyer_orders(spark, data_dir)
+    in_categories = orders_by_category(orders, details, named_links, "category_slug")
+    members = audiences.audience_members(in_categories, current_customers(customers))
     lists = audiences.AudienceLists(spark, f"{output_folder(spark, out_dir)}/audiences")
     return lists.publish(members)
 

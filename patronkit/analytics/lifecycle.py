@@ -116,9 +116,8 @@ def conversion(orders: DataFrame) -> DataFrame:
 
 def abandoned_checkouts(orders: DataFrame, within: timedelta = timedelta(weeks=1)) -> DataFrame:
     """Each abandoned order with the buyer's next payable order in time, if there is one."""
-    abandoned = orders.where(is_abandoned()).select(
-        F.col("id").alias("order_id"), "profile_key", "deleted_at"
-    )
+    withdrawals = orders.where(is_abandoned()).withColumnRenamed("id", "order_id")
+    abandoned = materialize(withdrawals.select("order_id", "profile_key", "deleted_at"))
     follow_ups = orders.where(is_payable()).select(
         "profile_key",
         F.col("id").alias("next_order_id"),

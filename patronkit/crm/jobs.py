@@ -9,7 +9,7 @@ from patronkit.crm import comparisons, merges
 from patronkit.crm.merges import CONTACT_FIELDS
 from patronkit.delivery.outbox import Outbox
 from patronkit.functions.tags import tag_string
-from patronkit.functions.values import or_zero
+from patronkit.functions.values import non_empty, or_zero
 from patronkit.operators.combining import upsert, upsert_actions
 from patronkit.profiles.build import with_metrics
 from patronkit.profiles.customers import profile_keys, short_profiles
@@ -58,7 +58,7 @@ def crm_partial_update(spark: SparkSession, data_dir: str, out_dir: str | None =
 def crm_guest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold the CRM's guest records into the accounts that those guests have registered since."""
     records, customers = read_tables(spark, data_dir, "crm_users", "shop_customers")
-    retired = merges.retired_guests(records, guest_aliases(customers))
+    retired = materialize(merges.retired_guests(records, guest_aliases(customers)))
     published = TableGroup(spark, f"{output_folder(spark, out_dir)}/guest_merge").publish(
         {"crm_users": merges.fold_guests(records, retired), "retired_guests": retired}
     )
@@ -70,7 +70,7 @@ def crm_guest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
             "profile_key",
             or_zero("count").alias("merged_guests"),
             "custom_attributes.purchase_times",
-            "email",
+            non_empty("email").alias("email"),
         )
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronkit.functions.keys import account_id_of, guest_key
 from patronkit.functions.tags import merge_tags, tag_set
 from patronkit.functions.values import non_empty
+from patronkit.operators.combining import stack
 
 CONTACT_FIELDS = ("name", "email", "phone")
 
@@ -53,14 +54,16 @@ def fold_guests(records: DataFrame, retired: DataFrame) -> DataFrame:
     """Fold retired guest records into their accounts' records, creating those that are missing.
 
     Purchases add up and tags are united. Every other field is the first non-empty one, taking the
-    account's own record first and then the guests in the order of their keys.
+    account's own record first and then the guests in the order of their keys. Records that take no
+    part in a merge stay exactly as they are.
     """
-    moves = retired.withColumnRenamed("retired_key", "old_key")
+    involved = F.explode(F.array("retired_key", "new_key")).alias("profile_key")
+    moves = retired.select(involved, "new_key").distinct()
     placed = (
-        records.withColumnRenamed("profile_key", "old_key")
-        .join(moves, "old_key", "left")
-        .withColumn("moved", F.col("new_key").isNotNull())
-        .withColumn("profile_key", F.coalesce("new_key", "old_key"))
+        records.join(moves, "profile_key")
+        .withColumnRenamed("profile_key", "old_key")
+        .withColumnRenamed("new_key", "profile_key")
+        .withColumn("moved", F.col("old_key") != F.col("profile_key"))
     )
 
     def first_filled(field: str) -> Column:
@@ -77,4 +80,4 @@ def fold_guests(records: DataFrame, retired: DataFrame) -> DataFrame:
         F.max(F.when(~F.col("moved"), F.col("tags"))).alias("tags"),
     )
     guest_tags = placed.where("moved").select("profile_key", F.explode("tags")).distinct()
-    return add_tags(folded, guest_tags)
+    return stack([records.join(moves, "profile_key", "left_anti"), add_tags(folded, guest_tags)])

@@ -1,8 +1,9 @@
 """What is still to be sent, derived from outbox entries and receipts alone.
 
-A key's current entry is the one with the highest `entry_id`. It is pending until a receipt for its
-key and payload hash says ok. Receipts are reduced to one row per key and hash before they meet the
-entries, so neither a much-restaged key nor repeated receipts can skew or multiply a join.
+A key's current entry is the one with the highest `entry_id`; arguments named `current` hold only
+those. It is pending until a receipt for its key and payload hash says ok. Receipts are reduced to
+one row per key and hash before they meet the entries, so neither a much-restaged key nor repeated
+receipts can skew or multiply a join.
 """
 
 from __future__ import annotations
@@ -36,28 +37,24 @@ def unused_id(existing: DataFrame | None, column: str) -> Column:
 
 def first_entries(payloads: DataFrame) -> DataFrame:
     """Payloads as the entries of a new outbox."""
-    stamped = payloads.withColumns({"entry_id": unused_id(None, "entry_id"), "staged_at": utc_now()})
-    return stamped.select(*ENTRY_COLUMNS)
+    stamps = {"entry_id": unused_id(None, "entry_id"), "staged_at": utc_now()}
+    return payloads.withColumns(stamps).select(*ENTRY_COLUMNS)
 
 
-def restaged_entries(entries: DataFrame, payloads: DataFrame) -> DataFrame:
+def restaged_entries(current: DataFrame, payloads: DataFrame) -> DataFrame:
     """One entry per key after staging `payloads`. An unchanged payload keeps its old entry."""
     incoming = payloads.toDF("profile_key", "new_payload", "new_hash")
     keeps_old = F.col("new_hash").isNull() | (F.col("new_hash") == F.col("payload_hash"))
     replacements = {
-        "entry_id": unused_id(entries, "entry_id"),
+        "entry_id": unused_id(current, "entry_id"),
         "payload": F.col("new_payload"),
         "payload_hash": F.col("new_hash"),
         "staged_at": utc_now(),
     }
-    return (
-        current_entries(entries)
-        .join(incoming, "profile_key", "full")
-        .withColumns(
-            {name: F.when(keeps_old, F.col(name)).otherwise(new) for name, new in replacements.items()}
-        )
-        .select(*ENTRY_COLUMNS)
-    )
+    settled = {
+        name: F.when(keeps_old, F.col(name)).otherwise(new) for name, new in replacements.items()
+    }
+    return current.join(incoming, "profile_key", "full").withColumns(settled).select(*ENTRY_COLUMNS)
 
 
 def current_entries(entries: DataFrame) -> DataFrame:
@@ -75,24 +72,21 @@ def receipt_summaries(receipts: DataFrame) -> DataFrame:
     )
 
 
-def entry_states(entries: DataFrame, receipts: DataFrame) -> DataFrame:
+def entry_states(current: DataFrame, receipts: DataFrame) -> DataFrame:
     """The current entries with their `receipt_summaries`; only `last_error` may be null."""
-    return (
-        current_entries(entries)
-        .join(receipt_summaries(receipts), PAYLOAD_ID, "left")
-        .fillna({"acknowledged": False, "sends": 0, "last_attempt": 0})
-    )
+    joined = current.join(receipt_summaries(receipts), PAYLOAD_ID, "left")
+    return joined.fillna({"acknowledged": False, "sends": 0, "last_attempt": 0})
 
 
-def pending_entries(entries: DataFrame, receipts: DataFrame) -> DataFrame:
+def pending_entries(current: DataFrame, receipts: DataFrame) -> DataFrame:
     """The `entry_states` that no receipt acknowledges."""
-    return entry_states(entries, receipts).where(~F.col("acknowledged")).drop("acknowledged")
+    return entry_states(current, receipts).where(~F.col("acknowledged")).drop("acknowledged")
 
 
-def progress(entries: DataFrame, receipts: DataFrame) -> DataFrame:
+def progress(current: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row that counts the staged, delivered, failed and unsent entries."""
     done, tried = F.col("acknowledged"), F.col("sends") > 0
-    return entry_states(entries, receipts).agg(
+    return entry_states(current, receipts).agg(
         F.count("*").alias("staged"),
         F.count_if(done).alias("delivered"),
         F.count_if(~done & tried).alias("failed"),

@@ -14,7 +14,6 @@ from patronkit.delivery.senders import Sender, accept_eventually, accept_profile
 from patronkit.delivery.targets import ServiceTarget, TableTarget
 from patronkit.functions.json_values import json_object, json_string
 from patronkit.operators.combining import upsert_actions
-from patronkit.operators.sizing import shuffle_partitions
 from patronkit.profiles.customers import short_profiles
 from patronkit.sources.shop import read_table, read_tables
 from patronkit.storage.tables import TableGroup
@@ -44,7 +43,8 @@ def outbox_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def outbox_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged profiles that are not acknowledged yet, with their sends and last error."""
-    return backlog.pending_entries(*_read_backlog(spark, data_dir)).select(
+    entries, receipts = _read_backlog(spark, data_dir)
+    return backlog.pending_entries(backlog.current_entries(entries), receipts).select(
         "profile_key", "entry_id", "payload_hash", "staged_at", "sends", "last_error"
     )
 
@@ -53,7 +53,7 @@ def delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how far the delivery has come and whether it is complete."""
     entries, receipts = _read_backlog(spark, data_dir)
     strays = backlog.stray_receipt_count(entries, receipts)
-    return backlog.progress(entries, receipts).select(
+    return backlog.progress(backlog.current_entries(entries), receipts).select(
         "staged", "delivered", "failed", "unsent", strays.alias("stray_receipts"), "complete"
     )
 
@@ -68,7 +68,7 @@ def outbox_replay(
     receipts = outbox.deliver(target)
     received = target.read().select("profile_key", json_object("payload").alias("members"))
     return (
-        backlog.current_entries(outbox.entries())
+        outbox.entries()
         .join(receipts, "profile_key")
         .join(received, "profile_key", "left")
         .select(
@@ -91,7 +91,7 @@ def retry_until_drained(
     folder = f"{output_folder(spark, out_dir)}/outbox"
     outbox = Outbox(spark, folder).adopt(*_read_backlog(spark, data_dir))
     before = outbox.pending().select(*backlog.PAYLOAD_ID, F.col("last_attempt").alias("earlier"))
-    outbox.drain(ServiceTarget(sender, shuffle_partitions(spark)), MAX_ATTEMPTS)
+    outbox.drain(ServiceTarget(sender, spark.sparkContext.defaultParallelism), MAX_ATTEMPTS)
     after = backlog.receipt_summaries(outbox.receipts())
     return before.join(after, backlog.PAYLOAD_ID).select(
         "profile_key",

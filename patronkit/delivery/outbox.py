@@ -30,7 +30,7 @@ class Outbox:
         return self._entries.exists()
 
     def entries(self) -> DataFrame:
-        """The staged entries."""
+        """The staged entries, one per key."""
         return self._entries.read(SCHEMAS["outbox_entries"])
 
     def receipts(self) -> DataFrame:
@@ -57,11 +57,13 @@ class Outbox:
         if not self.is_staged():
             if receipts is not None:
                 self._receipts.append(receipts, 0)
-            self._entries.publish(entries)
+            self._entries.publish(backlog.current_entries(entries))
         return self
 
     def deliver(self, target: Target) -> DataFrame:
         """Send every pending entry once and return the new receipts."""
+        if not self._receipts.exists():
+            return self._send(self.entries().withColumn("last_attempt", F.lit(0)), target)
         return self._send(self.pending(), target)
 
     def drain(self, target: Target, max_attempts: int) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from patronkit.delivery.senders import Sender, accept_profiles, send_batches
-from patronkit.operators.sizing import shuffle_partitions
 from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.workspace import materialize
 
@@ -52,7 +51,7 @@ class TableTarget:
         max_parallel: int | None = None,
     ):
         self._table = KeyedTable(spark, path, "profile_key")
-        self._gate = ServiceTarget(sender, max_parallel or shuffle_partitions(spark))
+        self._gate = ServiceTarget(sender, max_parallel or spark.sparkContext.defaultParallelism)
 
     def send(self, messages: DataFrame) -> DataFrame:
         outcomes = materialize(self._gate.send(messages))

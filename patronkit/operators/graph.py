@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from patronkit.operators.joins import skew_join
 from patronkit.storage.workspace import materialize
 
+_JOINS_PER_PLAN = 6
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of a two-column table of links: `node`, `component`.
@@ -31,8 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
 
     labels = passes.pop().toDF("node", "component")
-    for leaders in reversed(passes):
-        above = materialize(labels).toDF("leader", "component")
+    for step, leaders in enumerate(reversed(passes), 1):
+        if step % _JOINS_PER_PLAN == 0:
+            labels = materialize(labels)
+        above = labels.toDF("leader", "component")
         labels = skew_join(leaders, above, "leader", "left", spread_by="node").select(
             "node", F.coalesce("component", "leader").alias("component")
         )

@@ -1,9 +1,9 @@
 """Equi-joins that spread hot keys over many tasks.
 
-If Spark's own size estimate lets it broadcast the right side, the rows are never shuffled and a
-plain join is used. Beyond that size the heaviest keys are counted and salted: their rows are dealt
-out over several salts and their partners are repeated once per salt. The result is always that of
-the plain join.
+While a side is small enough for Spark to broadcast, no task can be swamped and a plain join is
+used. Beyond that size the heaviest keys are counted and salted: their rows are dealt out over
+several salts and their partners are repeated once per salt. The result is always that of the plain
+join.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.operators.sizing import fits_broadcast, shuffle_partitions
+from patronkit.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 ROWS_PER_SALT = 1_000
 # Bounds the broadcast list of hot keys. A key that misses the list holds under a ten-thousandth
 # of the rows and is joined unsalted.
 MAX_HOT_KEYS = 10_000
+MAX_LIST_BYTES = 8 * 1024 * 1024
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -41,7 +42,7 @@ def skew_join(
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     keys = name_list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
     hot = _hot_keys(rows, keys)
     dealt = _with_salt(rows, hot, keys, "_salt", _one_salt(spread_by))
@@ -49,6 +50,18 @@ def skew_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def list_join(
+    rows: DataFrame, short_list: DataFrame, on: str, how: str, *, spread_by: Names
+) -> DataFrame:
+    """Join to a table that should not grow with the data, such as the categories.
+
+    It is broadcast if its size bears that out, and else treated like any other lookup.
+    """
+    if estimated_bytes(short_list) <= MAX_LIST_BYTES:
+        return rows.join(F.broadcast(short_list), on, how)
+    return skew_join(rows, short_list, on, how, spread_by=spread_by)
+
+
 def grid_join(
     left: DataFrame, right: DataFrame, on: Names, *, spread_left: Names, spread_right: Names
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from patronkit.profiles.identity import (
     require_no_orphans,
 )
 from patronkit.profiles.metrics import counter_names, order_metrics
-from patronkit.profiles.purchases import purchase_tags, with_category_slugs, with_details
+from patronkit.profiles.purchases import purchase_tags, with_details
 from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
 from patronkit.sources.shop import Shop
 from patronkit.storage.tables import TableGroup
@@ -58,7 +58,8 @@ def buyer_metrics(
     """All metric attributes per `profile_key`, from buyers' orders."""
     tags = purchase_tags(
         with_details(orders, shop.details, settings.detail_order_column),
-        with_category_slugs(shop.links, shop.categories),
+        shop.links,
+        shop.categories,
         "profile_key",
         settings.keep_null_tags,
     )

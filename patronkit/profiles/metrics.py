@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from patronkit.functions.statuses import COUNTER_PREFIX, STATUS_BUCKETS, is_payable, status_bucket
 from patronkit.functions.values import MONEY, money_sum, or_zero, whole_amount
-from patronkit.operators.joins import skew_join
+from patronkit.operators.joins import list_join
 from patronkit.profiles.customers import named
 from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
 
@@ -35,7 +35,7 @@ def with_promoters(
         "username",
         promoter_names(promoters, name_lists).alias("promoter_names"),
     )
-    joined = skew_join(orders, known, "promoter_id", how, spread_by="id")
+    joined = list_join(orders, known, "promoter_id", how, spread_by="id")
     return joined.withColumn("promoted", F.col("promoted").isNotNull())
 
 

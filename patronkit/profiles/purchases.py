@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.tags import tag_set
-from patronkit.operators.joins import skew_join
+from patronkit.operators.joins import list_join, skew_join
 
 
-def with_category_slugs(links: DataFrame, categories: DataFrame, how: str = "left") -> DataFrame:
-    """The distinct links from projects to categories, with each category's `category_slug`."""
-    slugs = categories.select(F.col("id").alias("category_id"), F.col("slug").alias("category_slug"))
-    distinct = links.select("project_id", "category_id").distinct()
-    return skew_join(distinct, slugs, "category_id", how, spread_by="project_id")
+def distinct_links(links: DataFrame) -> DataFrame:
+    """Each pair of `project_id` and `category_id` once."""
+    return links.select("project_id", "category_id").distinct()
+
+
+def with_category_slugs(linked: DataFrame, categories: DataFrame, how: str = "left") -> DataFrame:
+    """Add `category_slug` to rows that have a `project_id` and a `category_id`."""
+    slugs = categories.select("id", "slug").toDF("category_id", "category_slug")
+    return list_join(linked, slugs, "category_id", how, spread_by="project_id")
 
 
 def known_links(links: DataFrame, categories: DataFrame) -> DataFrame:
     """The distinct links from a project to a category that exists."""
-    return with_category_slugs(links.dropna(subset="project_id"), categories, "inner")
+    return with_category_slugs(distinct_links(links).dropna(), categories, "left_semi")
 
 
 def with_details(orders: DataFrame, details: DataFrame, order_column: str = "id") -> DataFrame:
@@ -32,7 +36,7 @@ def with_details(orders: DataFrame, details: DataFrame, order_column: str = "id"
 
 
 def purchase_tags(
-    purchases: DataFrame, slugged_links: DataFrame, by: str, keep_null: bool = True
+    purchases: DataFrame, links: DataFrame, categories: DataFrame, by: str, keep_null: bool = True
 ) -> DataFrame:
     """The sorted sets `projects` and `categories` per value of `by`, from `with_details`.
 
@@ -40,9 +44,9 @@ def purchase_tags(
     made distinct across all tasks first, so a buyer's task receives no more than the set itself.
     """
     bought = purchases.select(by, "project_id", "project_slug").distinct()
-    links = slugged_links.select("project_id", "category_slug")
+    linked = skew_join(bought, distinct_links(links), "project_id", "left", spread_by=by)
     return (
-        skew_join(bought, links, "project_id", "left", spread_by=by)
+        with_category_slugs(linked, categories)
         .groupBy(by)
         .agg(
             tag_set("project_slug", keep_null).alias("projects"),
@@ -66,8 +70,7 @@ def summarize_purchases(
 ) -> DataFrame:
     """Order count, project slugs and category slugs per raw pair of customer id and guest id."""
     paired = with_id_pair(orders)
-    slugged = with_category_slugs(links, categories)
-    tags = purchase_tags(with_details(paired, details), slugged, "id_pair")
+    tags = purchase_tags(with_details(paired, details), links, categories, "id_pair")
     return (
         order_counts(paired, "id_pair")
         .join(tags, "id_pair", "left")

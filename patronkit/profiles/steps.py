@@ -33,8 +33,10 @@ def _order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tag_sets(spark: SparkSession, data_dir: str, orders: DataFrame, by: str) -> DataFrame:
-    bought = purchases.with_details(orders, read_table(spark, data_dir, "order_details"))
-    return purchases.purchase_tags(bought, category_lookup(spark, data_dir), by)
+    details, links, categories = read_tables(
+        spark, data_dir, "order_details", "project_categories", "categories"
+    )
+    return purchases.purchase_tags(purchases.with_details(orders, details), links, categories, by)
 
 
 def _paired_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +159,7 @@ def project_bridge_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each distinct project link with its category's slug, null for an unknown category."""
     links, categories = read_tables(spark, data_dir, "project_categories", "categories")
-    return purchases.with_category_slugs(links, categories)
+    return purchases.with_category_slugs(purchases.distinct_links(links), categories)
 
 
 def distinct_order_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,10 @@ def test_a_guest_merge_retires_guests_and_keeps_their_tags(spark, awkward_dir, r
     for key, old in before.items():
         new = after[moves.get(key, key)]
         assert set(old.tags or []) <= set(new.tags or [])
-        assert key not in moves or new.profile_key == f"uid{new.user_id}"
+        if key in moves:
+            assert new.profile_key == f"uid{new.user_id}"
+        elif key not in moves.values():
+            assert new == old
 
 
 def test_adding_the_same_tags_again_changes_nothing(spark, records):

@@ -175,7 +175,7 @@ def test_compaction_keeps_the_backlog_and_can_be_repeated(spark, awkward_dir):
     once = backlog.compacted(entries, receipts)
     assert [rows.columns for rows in once.values()] == [entries.columns, receipts.columns]
     state = ["entry_id", "last_attempt"]
-    assert bag(backlog.pending_entries(**once).select(state)) == bag(
-        backlog.pending_entries(entries, receipts).select(state)
+    assert bag(backlog.pending_entries(*once.values()).select(state)) == bag(
+        backlog.pending_entries(backlog.current_entries(entries), receipts).select(state)
     )
     assert list(map(bag, backlog.compacted(**once).values())) == list(map(bag, once.values()))
