@@ -67,7 +67,7 @@ def _shared_large_orders(large: DataFrame, known_pairs: DataFrame, n: int) -> Da
     led = skew_join(large, leaders, "project_id", "left_semi", spread_by="id")
     with_leaders = grid_join(
         large,
-        led.withColumnRenamed(*PAIR),
+        led.withColumnRenamed("project_id", "other_project_id"),
         "id",
         spread_left="project_id",
         spread_right="other_project_id",
@@ -83,9 +83,8 @@ def _shared_large_orders(large: DataFrame, known_pairs: DataFrame, n: int) -> Da
         F.least(*ends)["project_id"].alias("rarer"),
         F.greatest(*ends)["project_id"].alias("commoner"),
     )
-    asked = grid_join(
-        materialize(oriented), large.toDF("id", "rarer"), "rarer", spread_left=PAIR, spread_right="id"
-    )
+    of_rarer = large.toDF("id", "rarer")
+    asked = grid_join(materialize(oriented), of_rarer, "rarer", spread_left=PAIR, spread_right="id")
     confirmed = skew_join(
         asked, large.toDF("id", "commoner"), ["id", "commoner"], "left_semi", spread_by=PAIR
     )

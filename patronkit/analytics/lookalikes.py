@@ -26,7 +26,8 @@ def similar_audiences(
     down to `report_from`. `purchases` holds distinct `profile_key` and `project_id`.
     """
     purchases = materialize(purchases)
-    candidates = materialize(_candidates(_selective_buyers(purchases, min_buyers, find_from), find_from))
+    selective = _selective_buyers(purchases, min_buyers, find_from)
+    candidates = materialize(_candidates(selective, find_from))
     asked = grid_join(
         purchases.withColumnRenamed("project_id", "project_a"),
         candidates,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronkit.analytics.lifecycle import dated, paid
 from patronkit.functions.keys import key_kind
-from patronkit.functions.values import is_present, money_sum, month_of, or_zero
+from patronkit.functions.values import is_present, money_sum, month_of, named_map, or_zero
 from patronkit.operators.combining import with_subtotals
 
 # 2^14 registers give a standard error of 0.8% in at most 8 kB per sketch.
@@ -72,12 +72,12 @@ def heavy_buyer_ids(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
     Only those are then counted, so no shuffle grows with the number of buyers.
     """
     summary = orders.freqItems(list(BUYER_ID_COLUMNS.values()), min_share / 2).first()
-    suspects = []
-    for (kind, column), values in zip(BUYER_ID_COLUMNS.items(), summary):
-        suspected = is_present(column) & F.col(column).isin(values)
-        suspects += [F.lit(kind), F.when(suspected, F.col(column))]
+    suspects = {
+        kind: F.when(is_present(column) & F.col(column).isin(values), F.col(column))
+        for (kind, column), values in zip(BUYER_ID_COLUMNS.items(), summary)
+    }
     return (
-        orders.select(F.explode(F.create_map(*suspects)).alias("id_kind", "id_value"))
+        orders.select(F.explode(named_map(suspects)).alias("id_kind", "id_value"))
         .where(F.col("id_value").isNotNull())
         .groupBy("id_kind", "id_value")
         .agg(F.count("*").alias("approx_orders"))

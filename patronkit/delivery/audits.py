@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.delivery.backlog import PAYLOAD_ID, current_entries
+from patronkit.delivery.backlog import PAYLOAD_ID, current_entries, is_failure
 from patronkit.functions.contacts import folded
 from patronkit.operators.joins import skew_join
 
 
 def failure_causes(receipts: DataFrame) -> DataFrame:
     """Failed sends and the profiles they hit per day and cause, with their share of all sends."""
-    failed = ~F.col("ok").eqNullSafe(True)
     sends = receipts.select(
         "receipt_id",
         "profile_key",
         F.col("sent_at").cast("date").alias("sent_on"),
-        F.when(failed, F.coalesce(folded("error"), F.lit("unknown"))).alias("cause"),
+        F.when(is_failure(), F.coalesce(folded("error"), F.lit("unknown"))).alias("cause"),
     ).distinct()
     per_day = sends.groupBy("sent_on").agg(F.count("*").alias("sends"))
     per_cause = (

@@ -62,6 +62,11 @@ def current_entries(entries: DataFrame) -> DataFrame:
     return latest_per_key(entries, "profile_key", "entry_id")
 
 
+def is_failure() -> Column:
+    """Whether a send was refused or got no answer."""
+    return ~F.col("ok").eqNullSafe(True)
+
+
 def receipt_summaries(receipts: DataFrame) -> DataFrame:
     """Per key and hash: `acknowledged`, distinct `sends`, `last_attempt` and `last_error`."""
     return receipts.groupBy(*PAYLOAD_ID).agg(

@@ -75,7 +75,7 @@ class Outbox:
         may_retry = F.col("last_attempt") < max_attempts
         due = first_due = materialize(self.pending().where(may_retry))
         while not due.isEmpty():
-            failures = self._send(due, target).where(~F.col("ok").eqNullSafe(True))
+            failures = self._send(due, target).where(backlog.is_failure())
             again = failures.select("profile_key", F.col("attempt").alias("last_attempt"))
             due = first_due.drop("last_attempt").join(again.where(may_retry), "profile_key")
         return self._dead_letters.publish(self.pending())

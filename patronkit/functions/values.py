@@ -1,7 +1,10 @@
-"""Presence, amounts and time arithmetic."""
+"""Naming, presence, amounts and time arithmetic."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(fields: Mapping[str, Column]) -> list[Column]:
+    """Expressions under their names, for `select`, `agg` or `struct`."""
+    return [value.alias(name) for name, value in fields.items()]
+
+
+def named_map(fields: Mapping[str, Column]) -> Column:
+    """Expressions of one type as a map by name, which `explode` turns into one row each."""
+    return F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
+
+
 def is_present(value: ColumnOrName) -> Column:
     """Whether a text, number or boolean holds something: not null, '', 0, NaN or false.
 
@@ -78,6 +91,11 @@ def epoch_seconds(moment: ColumnOrName) -> Column:
     return seconds_between(wall_clock("1970-01-01"), moment)
 
 
+def time_slot(moment: ColumnOrName, length: timedelta) -> Column:
+    """The number of the slot in which a time falls, for slots of whole seconds."""
+    return F.floor(epoch_seconds(moment) / (length // timedelta(seconds=1))).cast("long")
+
+
 def utc_now() -> Column:
     """The start of the running query as a UTC wall-clock time."""
     return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

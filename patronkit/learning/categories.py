@@ -7,7 +7,7 @@ out of its votes, which makes agreement with them a held-out measure of quality.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.operators.joins import skew_join
@@ -23,31 +23,29 @@ def suggest_categories(purchases: DataFrame, links: DataFrame) -> DataFrame:
 
     A project without votes gets the category that is most common among the other projects.
     `purchases` holds distinct buyers and projects, `links` distinct projects and categories; the
-    fixed list of categories bounds every array and map here.
+    fixed list of categories bounds the rows per project and per buyer.
     """
     linked = links.groupBy("project_id").agg(F.collect_set("category_id").alias("own"))
-    bought = materialize(skew_join(purchases, linked, "project_id", "left", spread_by="profile_key"))
+    bought = materialize(
+        skew_join(purchases, linked, "project_id", "left", spread_by="profile_key")
+    )
     projects = bought.select("project_id", "own").distinct()
     suggestion = F.coalesce("category_id", _commonest_elsewhere(projects))
     return (
         projects.join(_elected(bought), "project_id", "left")
+        .withColumn("has_category", F.col("own").isNotNull())
         .withColumn("suggested_category_id", suggestion)
-        .select(
-            "project_id",
-            F.col("own").isNotNull().alias("has_category"),
-            "suggested_category_id",
-            F.when(
-                F.col("own").isNotNull(), _is_own(F.col("suggested_category_id"))
-            ).alias("agrees"),
-        )
+        .withColumn("agrees", F.when(F.col("has_category"), _is_own(suggestion)))
+        .drop("own", "category_id")
     )
 
 
-def _is_own(category):
+def _is_own(category: Column) -> Column:
     return F.coalesce(F.array_contains("own", category), F.lit(False))
 
 
 def _elected(bought: DataFrame) -> DataFrame:
+    """The category with the most votes, for each project that got any."""
     per_category = (
         bought.select("profile_key", F.explode("own").alias("category_id"))
         .groupBy("profile_key", "category_id")
@@ -65,7 +63,8 @@ def _elected(bought: DataFrame) -> DataFrame:
     return first_per_key(votes, "project_id", [F.desc("votes"), "category_id"]).drop("votes")
 
 
-def _commonest_elsewhere(projects: DataFrame):
+def _commonest_elsewhere(projects: DataFrame) -> Column:
+    """The category with the most projects besides a row's own; null if there is none."""
     sizes = projects.select(F.explode("own").alias("category_id")).groupBy("category_id").count()
     options = [
         F.struct(

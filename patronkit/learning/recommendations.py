@@ -22,6 +22,8 @@ REFINEMENTS = 2
 # The part of a group's popularity that is taken from all buyers, so that no project has none.
 OVERALL_SHARE = 1 / 3
 
+_RANKS_PER_BLOCK = 256
+
 
 def recommend(history: DataFrame, n: int) -> DataFrame:
     """Each buyer's `n` best lacking projects, from distinct `profile_key` and `project_id`.
@@ -38,9 +40,8 @@ def recommend(history: DataFrame, n: int) -> DataFrame:
         ["descending", "project_id"],
         rank=TotalBefore(F.lit(1)),
     )
-    ranks = F.explode(F.sequence(F.lit(0), F.col("owned") + (n - 1))).alias("rank")
     offered = skew_join(
-        members.select("profile_key", "taste", ranks),
+        _ranks_to_offer(members, n),
         materialize(ranked.drop("descending")),
         ["taste", "rank"],
         spread_by="profile_key",
@@ -65,6 +66,17 @@ def hit_rate(lists: DataFrame, later_purchases: DataFrame) -> DataFrame:
     )
 
 
+def _ranks_to_offer(members: DataFrame, n: int) -> DataFrame:
+    """Each buyer with the ranks up to `owned` + `n`, listed in blocks that tasks can share."""
+    last, start = F.col("owned") + (n - 1), F.col("start")
+    block = F.sequence(start, F.least(start + (_RANKS_PER_BLOCK - 1), last))
+    return (
+        members.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_BLOCK))))
+        .repartition("profile_key", "start")
+        .select("profile_key", "taste", F.explode(block).alias("rank"))
+    )
+
+
 def _learn_tastes(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each buyer's `taste` group, and each project's `popularity` in every group.
 
@@ -82,6 +94,7 @@ def _learn_tastes(history: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _popularity(history: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+    """Each project's share of every group's purchases, blended with its share of all purchases."""
     taste = F.col("taste")
     counts = materialize(
         skew_join(history, members, "profile_key", "left", spread_by="project_id")
@@ -102,6 +115,7 @@ def _popularity(history: DataFrame, members: DataFrame, groups: int) -> DataFram
 
 
 def _most_likely_group(history: DataFrame, tastes: DataFrame, groups: int) -> DataFrame:
+    """Each buyer's number of `owned` projects and the `taste` group that explains them best."""
     fits = F.array(*(F.sum(F.log(F.col("popularity")[group])) for group in range(groups)))
     best = F.array_position("fits", F.array_max("fits")) - 1
     return (

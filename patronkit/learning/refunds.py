@@ -17,7 +17,7 @@ FEATURES = ("log_payment", "odd_payment", "by_guest", "promoter_risk", "buyer_ri
 
 # Payments outside this range are entry errors or vouchers and say nothing by their size.
 USUAL_PAYMENTS = (5, 100_000)
-# A refund rate is blended with this many orders at the overall rate, so thin histories count little.
+# A rate is blended with this many orders at the overall rate, so thin histories count little.
 PRIOR_ORDERS = 20
 
 

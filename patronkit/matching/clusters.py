@@ -38,7 +38,7 @@ def golden_records(profiles: DataFrame) -> DataFrame:
     """
     contacts = materialize(identifying_contacts(contact_values(profiles)))
     kinds = ("email", "phone")
-    usable = contacts.groupBy("profile_key").agg(*(value_of_kind(kind) for kind in kinds))
+    usable = contacts.groupBy("profile_key").agg(*(_value_of_kind(kind) for kind in kinds))
     nodes = profiles.select("profile_key", F.struct(is_account_key(), "seq").alias("rank"))
     rank = F.col("rank")
     records = _with_group_facts(
@@ -51,8 +51,7 @@ def golden_records(profiles: DataFrame) -> DataFrame:
     return records.withColumnRenamed("node", "profile_key").drop("rank", *kinds)
 
 
-def value_of_kind(kind: str) -> Column:
-    """Aggregate: a profile's contact value of one kind, under that name."""
+def _value_of_kind(kind: str) -> Column:
     return F.max(F.when(F.col("contact_kind") == kind, F.col("contact_value"))).alias(kind)
 
 

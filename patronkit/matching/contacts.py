@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.contacts import email_value, phone_value
 from patronkit.functions.keys import is_account_key
+from patronkit.functions.values import named_map
 from patronkit.operators.ranking import top_per_key
 from patronkit.storage.workspace import materialize
 
@@ -18,8 +19,7 @@ CONTACT = ["contact_kind", "contact_value"]
 
 def contact_values(profiles: DataFrame, **kinds: Column) -> DataFrame:
     """One row per profile and non-null contact value; by default its email and its phone."""
-    kinds = kinds or {"email": email_value(), "phone": phone_value()}
-    values = F.create_map(*(part for kind, value in kinds.items() for part in (F.lit(kind), value)))
+    values = named_map(kinds or {"email": email_value(), "phone": phone_value()})
     listed = profiles.select("profile_key", F.explode(values).alias(*CONTACT))
     return listed.where(F.col("contact_value").isNotNull())
 

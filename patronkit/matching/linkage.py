@@ -1,75 +1,38 @@
-"""Probabilistic matching of guest profiles to accounts (Fellegi and Sunter, 1969).
+"""Probabilistic matching of guest profiles to accounts: finding, comparing and ranking pairs.
 
-Candidates are a guest and an account that share an identifying name, mailbox or phone number, or
-whose mailboxes are one typing error apart. Each field of a pair gets an agreement level. How often
-a level occurs by chance is measured on random pairs, and how often it occurs for one person is
-learned from the candidates by expectation maximisation, so no labelled pairs are needed.
+A guest is compared with every account that shares an identifying name, mailbox or phone number, or
+whose mailbox is one typing error away. Accounts that share only common values with a guest agree
+with it equally, so one of them stands for each combination of shared fields. Either way the guest
+meets an account that agrees with it on the most fields, and no large group is paired with itself.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass
-from math import exp, log
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronkit.functions.contacts import email_value, folded, full_name, phone_value
 from patronkit.functions.keys import is_account_key
-from patronkit.functions.values import non_empty
-from patronkit.matching.clusters import value_of_kind
+from patronkit.functions.values import named, non_empty
 from patronkit.matching.contacts import (
     CONTACT,
     contact_values,
     identifying_contacts,
     one_edit_pairs,
 )
+from patronkit.matching.match_model import AGREEMENTS, MatchModel
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import skew_join
 from patronkit.storage.workspace import materialize
 
 PAIR = ["guest_key", "account_key"]
-AGREEMENTS = ("name_agreement", "email_agreement", "phone_agreement", "purchase_agreement")
-LEVELS = ("same_and_rare", "same", "similar", "different")
-# Every pair at one of these levels is a candidate.
-EXHAUSTIVE_LEVELS = (
-    ("name_agreement", "same_and_rare"),
-    ("email_agreement", "same"),
-    ("phone_agreement", "same"),
-)
+FIELDS = ("name", "email", "phone")
 
-# The digits of a phone number that remain when it is written with or without country and trunk code.
-SUBSCRIBER_DIGITS = 9
 # A name is rare if one of its words occurs in no more profiles than this.
 RARE_WORD_HOLDERS = 3
 RANDOM_PAIRS_PER_GUEST = 4
-EM_STEPS = 50
-
-# A pair's level per field, None where either side lacks the field.
-Pattern = tuple[str | None, ...]
-
-
-@dataclass(frozen=True)
-class MatchModel:
-    """The log odds that a random pair is one person, and what each field's level adds to them."""
-
-    prior: float
-    weights: Mapping[tuple[str, str], float]
-
-    def probability(self) -> Column:
-        """The match probability of a row that has the `AGREEMENTS` columns."""
-        evidence = sum(
-            F.when(F.col(field) == level, weight).otherwise(0.0)
-            for (field, level), weight in self.weights.items()
-        )
-        return 1 / (1 + F.exp(-self.prior - evidence))
-
-    def probability_of(self, pattern: Pattern) -> float:
-        """The match probability of one pattern."""
-        evidence = sum(self.weights.get(item, 0.0) for item in zip(AGREEMENTS, pattern))
-        return 1 / (1 + exp(-self.prior - evidence))
 
 
 def merge_candidates(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -77,22 +40,25 @@ def merge_candidates(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
 
     `profiles` are the current customer rows, `purchases` distinct buyers and projects.
     """
-    contacts = materialize(identifying_contacts(contact_values(profiles, **_comparable_values())))
-    people = materialize(_people(profiles, contacts, purchases))
+    people = materialize(_comparable(profiles))
+    contacts = materialize(
+        identifying_contacts(contact_values(people, **{field: F.col(field) for field in FIELDS}))
+    )
     accounts, everyone = people.agg(F.count_if(is_account_key()), F.count("*")).first()
+    candidates = stack([_identified_pairs(contacts), _representative_pairs(people)]).distinct()
     drawn = stack(
         [
-            _candidate_pairs(contacts).withColumn("by_chance", F.lit(False)),
+            candidates.withColumn("by_chance", F.lit(False)),
             _random_pairs(people, accounts).withColumn("by_chance", F.lit(True)),
         ]
     )
-    compared = materialize(_compare(materialize(drawn), people, purchases))
+    described = materialize(_described(people, contacts, purchases))
+    compared = materialize(_compare(materialize(drawn), described, purchases))
 
-    # There are at most a few hundred patterns, however many pairs there are.
     counts = {False: {}, True: {}}
     for by_chance, *pattern, pairs in compared.groupBy("by_chance", *AGREEMENTS).count().collect():
         counts[by_chance][tuple(pattern)] = pairs
-    model = fit_match_model(counts[False], counts[True], accounts * (everyone - accounts))
+    model = MatchModel.fit(counts[False], counts[True], accounts * (everyone - accounts))
 
     ranking = Window.partitionBy("guest_key").orderBy(F.desc("match_probability"), "account_key")
     return (
@@ -103,67 +69,30 @@ def merge_candidates(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def fit_match_model(
-    candidates: Mapping[Pattern, int], random_pairs: Mapping[Pattern, int], possible_pairs: int
-) -> MatchModel:
-    """Learn the weights from pattern counts, taking pairs that are no candidates as strangers.
-
-    Strangers reach the `EXHAUSTIVE_LEVELS` too seldom for random pairs to show it, so those
-    chances are taken from the candidates that look like strangers.
-    """
-    by_chance = _level_shares(random_pairs)
-    matches = {pattern: pairs / 2 for pattern, pairs in candidates.items()}
-    for _ in range(EM_STEPS):
-        strangers = _level_counts({p: pairs - matches[p] for p, pairs in candidates.items()})
-        for item in EXHAUSTIVE_LEVELS:
-            by_chance[item] = strangers[item] / (possible_pairs + 1)
-        total = sum(matches.values())
-        weights = {item: log(p / by_chance[item]) for item, p in _level_shares(matches).items()}
-        model = MatchModel(log((total + 0.5) / (possible_pairs - total + 0.5)), weights)
-        matches = {pattern: n * model.probability_of(pattern) for pattern, n in candidates.items()}
-    return model
-
-
-def _level_counts(patterns: Mapping[Pattern, float]) -> Counter:
-    """The pairs per field and level, plus half a pair so that no level is impossible."""
-    seen = Counter({(field, level): 0.5 for field in AGREEMENTS for level in LEVELS})
-    for pattern, pairs in patterns.items():
-        seen.update(dict.fromkeys(zip(AGREEMENTS, pattern), pairs))
-    return seen
-
-
-def _level_shares(patterns: Mapping[Pattern, float]) -> dict[tuple[str, str], float]:
-    seen = _level_counts(patterns)
-    return {
-        (field, level): seen[field, level] / sum(seen[field, other] for other in LEVELS)
-        for field in AGREEMENTS
-        for level in LEVELS
-    }
-
-
-def _comparable_values() -> dict[str, Column]:
-    """The fields without what varies between spellings: word order, dots, '+' tags, prefixes."""
-    return {
-        "name": F.array_join(F.sort_array(F.split(folded(full_name()), r"\s+")), " "),
-        "email": F.regexp_replace(email_value(), r"\+[^@]*|[._](?=.*@)", ""),
-        "phone": non_empty(F.right(phone_value(), F.lit(SUBSCRIBER_DIGITS))),
-    }
+def _comparable(profiles: DataFrame) -> DataFrame:
+    """The fields without what varies between spellings: word order, dots, '+' tags, trunk zeros."""
+    return profiles.select(
+        "profile_key",
+        F.array_join(F.sort_array(F.split(folded(full_name()), r"\s+")), " ").alias("name"),
+        F.regexp_replace(email_value(), r"\+[^@]*|[._](?=.*@)", "").alias("email"),
+        non_empty(F.regexp_replace(phone_value(), "^0+", "")).alias("phone"),
+    )
 
 
-def _people(profiles: DataFrame, contacts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each profile's comparable fields as a struct, with placeholder contacts left out."""
-    usable = contacts.groupBy("profile_key").agg(value_of_kind("email"), value_of_kind("phone"))
+def _described(people: DataFrame, contacts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each profile as one struct: its fields, which of them are `rare`, and `has_bought`."""
+    words = people.select("profile_key", F.lit("name"), F.explode(F.split("name", " ")))
+    rare_words = identifying_contacts(words.toDF("profile_key", *CONTACT), RARE_WORD_HOLDERS)
+    rare = (
+        stack([rare_words, contacts.where(F.col("contact_kind") != "name")])
+        .groupBy("profile_key")
+        .agg(F.collect_set("contact_kind").alias("rare"))
+    )
     buyers = purchases.select("profile_key", F.lit(True).alias("has_bought")).distinct()
-    names = profiles.select("profile_key", _comparable_values()["name"].alias("name"))
-    words = names.select("profile_key", F.lit("word"), F.explode(F.split("name", " ")))
-    rare = identifying_contacts(words.toDF("profile_key", *CONTACT), RARE_WORD_HOLDERS)
-    rarely_named = rare.select("profile_key", F.lit(True).alias("rare_name")).distinct()
-    fields = F.struct("name", "rare_name", "email", "phone", "has_bought")
     return (
-        names.join(rarely_named, "profile_key", "left")
-        .join(usable, "profile_key", "left")
+        people.join(rare, "profile_key", "left")
         .join(buyers, "profile_key", "left")
-        .select("profile_key", fields.alias("fields"))
+        .select("profile_key", F.struct(*FIELDS, "rare", "has_bought").alias("person"))
     )
 
 
@@ -174,58 +103,75 @@ def _guests_and_accounts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _candidate_pairs(contacts: DataFrame) -> DataFrame:
-    """An identifying value has few holders by definition, so none of these joins is skewed."""
+def _identified_pairs(contacts: DataFrame) -> DataFrame:
+    """The pairs that share an identifying value, which has few holders by definition."""
     guests, accounts = _guests_and_accounts(contacts.drop("first_key"))
     mailboxes = contacts.where(F.col("contact_kind") == "email").select(*CONTACT).distinct()
     both_ways = F.array(
-        *(
-            F.struct(f"{one}.*", F.col(other)["contact_value"].alias("meant"))
-            for one, other in ("ab", "ba")
-        )
+        F.struct("a.*", F.col("b.contact_value").alias("meant")),
+        F.struct("b.*", F.col("a.contact_value").alias("meant")),
     )
     typos = one_edit_pairs(mailboxes, "contact_value").select(F.inline(both_ways))
     corrected = guests.join(typos, CONTACT).withColumn("contact_value", F.col("meant"))
-    return stack([guests, corrected]).join(accounts, CONTACT).select(*PAIR).distinct()
+    return stack([guests, corrected]).join(accounts, CONTACT).select(*PAIR)
+
+
+def _representative_pairs(people: DataFrame) -> DataFrame:
+    """For each guest and combination of fields, the first account that shares all of them."""
+    combined = {
+        "+".join(fields): F.when(F.concat(*fields).isNotNull(), F.xxhash64(*fields))
+        for size in range(1, len(FIELDS) + 1)
+        for fields in combinations(FIELDS, size)
+    }
+    guests, accounts = _guests_and_accounts(contact_values(people, **combined))
+    firsts = accounts.groupBy(*CONTACT).agg(F.min("account_key").alias("account_key"))
+    return skew_join(guests, firsts, CONTACT, spread_by="guest_key").select(*PAIR)
 
 
 def _random_pairs(people: DataFrame, account_count: int) -> DataFrame:
+    """Each guest with the few accounts that drew the same lot."""
     lots = max(account_count // RANDOM_PAIRS_PER_GUEST, 1)
     drawn = people.select("profile_key", F.pmod(F.xxhash64("profile_key"), lots).alias("lot"))
     guests, accounts = _guests_and_accounts(drawn)
     return guests.join(accounts, "lot").select(*PAIR)
 
 
-def _compare(pairs: DataFrame, people: DataFrame, purchases: DataFrame) -> DataFrame:
+def _bought_alike(pairs: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The pairs that have a project in common."""
     by_guests, by_accounts = _guests_and_accounts(purchases)
     asked = skew_join(by_guests, pairs.select(*PAIR), "guest_key", spread_by="project_id")
     common = skew_join(
         asked, by_accounts, ["account_key", "project_id"], "left_semi", spread_by="guest_key"
     )
-    with_guest = pairs.join(people.toDF("guest_key", "guest"), "guest_key")
-    both = skew_join(
-        with_guest, people.toDF("account_key", "account"), "account_key", spread_by="guest_key"
-    ).join(common.select(*PAIR, F.lit(True).alias("bought_alike")).distinct(), PAIR, "left")
+    return common.select(*PAIR, F.lit(True).alias("bought_alike")).distinct()
+
 
+def _compare(pairs: DataFrame, described: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The pairs with their `AGREEMENTS`."""
+    with_guest = pairs.join(described.toDF("guest_key", "guest"), "guest_key")
+    both = skew_join(
+        with_guest, described.toDF("account_key", "account"), "account_key", spread_by="guest_key"
+    ).join(_bought_alike(pairs, purchases), PAIR, "left")
     guest, account = F.col("guest"), F.col("account")
 
-    def level(field: str, similar: Column, same: Column | None = None) -> Column:
-        equal = guest[field] == account[field]
+    def level(field: str, similar: Column) -> Column:
+        same = guest[field] == account[field]
         return (
-            F.when(equal if same is None else same, "same")
+            F.when(same & F.array_contains(guest["rare"], field), "same_and_rare")
+            .when(same, "same")
             .when(similar, "similar")
-            .when(equal.isNotNull(), "different")
+            .when(~same, "different")
         )
 
     def within_edits(field: str, edits: int) -> Column:
         return F.levenshtein(guest[field], account[field], edits) >= 0
 
-    same_and_rare = (guest["name"] == account["name"]) & guest["rare_name"]
     share_a_word = F.arrays_overlap(F.split(guest["name"], " "), F.split(account["name"], " "))
+    both_bought = guest["has_bought"] & account["has_bought"]
     levels = (
-        F.when(same_and_rare, "same_and_rare").otherwise(level("name", share_a_word)),
+        level("name", share_a_word),
         level("email", within_edits("email", 2)),
         level("phone", within_edits("phone", 1)),
-        level("has_bought", F.col("bought_alike"), same=F.lit(False)),
+        F.when(F.col("bought_alike"), "similar").when(both_bought, "different"),
     )
-    return both.select(*PAIR, "by_chance", *(c.alias(n) for c, n in zip(levels, AGREEMENTS)))
+    return both.select(*PAIR, "by_chance", *named(dict(zip(AGREEMENTS, levels))))

@@ -42,8 +42,11 @@ def skew_join(
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     keys = name_list(on)
-    if fits_broadcast(lookup) or fits_broadcast(rows):
+    if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
+    if fits_broadcast(rows):
+        # Spark cannot broadcast the preserved side of a join, but it can filter the other by it.
+        return rows.join(lookup.join(rows.select(*keys), keys, "left_semi"), keys, how)
     hot = _hot_keys(rows, keys)
     dealt = _with_salt(rows, hot, keys, "_salt", _one_salt(spread_by))
     repeated = _with_salt(lookup, hot, keys, "_salt", _every_salt())

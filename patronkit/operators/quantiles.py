@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronkit.functions.values import named_map
 from patronkit.operators.sequences import TotalBefore, scan
 from patronkit.storage.workspace import materialize
 
@@ -19,8 +20,8 @@ def with_quantile_grades(rows: DataFrame, grades: int, **measures: Column) -> Da
     few are collected, and the rows are graded against them without a shuffle.
     """
     total = rows.count()
-    by_name = (part for name, value in measures.items() for part in (F.lit(name), value.cast(_EXACT)))
-    values = rows.select(F.explode(F.create_map(*by_name)).alias("measure", "value"))
+    exact = {name: value.cast(_EXACT) for name, value in measures.items()}
+    values = rows.select(F.explode(named_map(exact)).alias("measure", "value"))
     counts = materialize(values.groupBy("measure", "value").count())
 
     def grade_after(smaller: Column) -> Column:
@@ -35,6 +36,5 @@ def with_quantile_grades(rows: DataFrame, grades: int, **measures: Column) -> Da
     )
     graded = dict.fromkeys(measures, F.lit(1))
     for step in steps:
-        above = measures[step.measure].cast(_EXACT) > step.value
-        graded[step.measure] += F.when(above, step.rise).otherwise(0)
+        graded[step.measure] += F.when(exact[step.measure] > step.value, step.rise).otherwise(0)
     return rows.withColumns(graded)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.tags import tag_string
-from patronkit.functions.values import MONEY
-from patronkit.profiles.customers import base_profiles, named, with_export_order
+from patronkit.functions.values import MONEY, named
+from patronkit.profiles.customers import base_profiles, with_export_order
 from patronkit.profiles.identity import (
     attribute_orders,
     find_orphans,

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from patronkit.functions.contacts import full_name
 from patronkit.functions.json_values import json_is_present, json_object, json_text
 from patronkit.functions.keys import is_from_guest, profile_key
-from patronkit.functions.values import non_empty
+from patronkit.functions.values import named, non_empty
 from patronkit.operators.ranking import latest_per_key
 from patronkit.operators.sequences import Following, Previous, TotalBefore, scan
 from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
@@ -84,11 +84,6 @@ def login_flags(logins: Column, providers: Sequence[str]) -> dict[str, Column]:
     return {f"is_oauth_{provider}": json_is_present(logins[provider]) for provider in providers}
 
 
-def named(fields: dict[str, Column]) -> list[Column]:
-    """Expressions under their names, for `select` or `struct`."""
-    return [value.alias(name) for name, value in fields.items()]
-
-
 def base_profiles(customers: DataFrame, settings: ProfileSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One profile per key, with its guest id and flags nested in `custom_attributes`.
 

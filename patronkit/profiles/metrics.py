@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from patronkit.functions.statuses import COUNTER_PREFIX, STATUS_BUCKETS, is_payable, status_bucket
-from patronkit.functions.values import MONEY, money_sum, or_zero, whole_amount
+from patronkit.functions.values import MONEY, money_sum, named, or_zero, whole_amount
 from patronkit.operators.joins import list_join
-from patronkit.profiles.customers import named
 from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from patronkit.functions import statuses, tags, values
 from patronkit.functions.json_values import json_text
+from patronkit.functions.values import named
 from patronkit.operators.joins import skew_join
 from patronkit.profiles import build, customers, metrics, purchases
-from patronkit.profiles.customers import flattened, named
+from patronkit.profiles.customers import flattened
 from patronkit.profiles.identity import read_buyer_orders
 from patronkit.profiles.settings import DEFAULT_SETTINGS
 from patronkit.sources.shop import read_table, read_tables

@@ -31,8 +31,9 @@ FROM (
             )] AS detail_without_link
         FROM order_details
     ), (
-        SELECT [count(*), count(*) FILTER ((category_id IN (SELECT id FROM categories)) IS NOT TRUE)]
-            AS link_without_category
+        SELECT [count(*), count(*) FILTER (
+            (category_id IN (SELECT id FROM categories)) IS NOT TRUE
+        )] AS link_without_category
         FROM project_categories
     ), (
         SELECT [count(*), count(*) - count(username)] AS null_username FROM promoters

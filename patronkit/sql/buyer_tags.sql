@@ -1,10 +1,10 @@
 -- Each buyer's slugs, as sorted sets and as comma-wrapped strings.
 SELECT
     *,
-    coalesce(',' || nullif(array_to_string([coalesce(t, '') FOR t IN projects], ','), '') || ',', '')
-        AS project_slug_string,
-    coalesce(',' || nullif(array_to_string([coalesce(t, '') FOR t IN categories], ','), '') || ',', '')
-        AS category_slug_string
+    array_to_string([coalesce(tag, '') FOR tag IN projects], ',') AS joined_projects,
+    array_to_string([coalesce(tag, '') FOR tag IN categories], ',') AS joined_categories,
+    coalesce(',' || nullif(joined_projects, '') || ',', '') AS project_slug_string,
+    coalesce(',' || nullif(joined_categories, '') || ',', '') AS category_slug_string
 FROM (
     SELECT
         profile_key,

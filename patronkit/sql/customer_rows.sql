@@ -6,7 +6,8 @@ SELECT
     concat_ws(' ', nullif(first_name, ''), nullif(last_name, '')) AS name,
     nullif(mobile, '') AS phone,
     coalesce(guest_id > 0, false) AS is_from_guest,
-    CASE WHEN json_valid(tpps) THEN CASE WHEN json_type(tpps) = 'OBJECT' THEN tpps END END AS logins,
+    CASE WHEN json_valid(tpps) THEN CASE WHEN json_type(tpps) = 'OBJECT' THEN tpps END END
+        AS logins,
     coalesce(json_extract(logins, '$.wechat')::VARCHAR
         NOT IN ('null', 'false', '""', '0', '0.0', '-0.0'), false) AS is_oauth_wechat,
     coalesce(json_extract(logins, '$.qq')::VARCHAR

@@ -67,9 +67,11 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, before: float = inf) -> DataFrame:
         """The rows of `read` that match `wanted`, whose columns are some or all of the keys."""
-        history = skew_join(
-            self._history(before), wanted, wanted.columns, "left_semi", spread_by=self.keys
-        )
+        history, on = self._history(before), wanted.columns
+        if other_keys := [key for key in self.keys if key not in on]:
+            history = skew_join(history, wanted, on, "left_semi", spread_by=other_keys)
+        else:
+            history = history.join(wanted, on, "left_semi")
         return self._fold(history).drop("_version", "_deleted")
 
     def with_stored(self, rows: DataFrame, on: Names, before: float = inf) -> DataFrame:

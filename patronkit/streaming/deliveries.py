@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.delivery.backlog import PAYLOAD_ID
-from patronkit.functions.values import epoch_seconds
+from patronkit.delivery.backlog import PAYLOAD_ID, is_failure
+from patronkit.functions.values import time_slot
 from patronkit.operators.combining import stack
 from patronkit.operators.sequences import next_match
 from patronkit.storage.keyed import KeyedTable
@@ -27,14 +27,11 @@ class FailureWindows(Flow):
         counts = (
             receipts.dropDuplicates(["receipt_id"])
             .groupBy(F.window("sent_at", length, slide)["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("sends"),
-                F.count_if(~F.col("ok").eqNullSafe(True)).alias("failures"),
-            )
+            .agg(F.count("*").alias("sends"), F.count_if(is_failure()).alias("failures"))
+            .withColumn("failure_rate", F.col("failures") / F.col("sends"))
+            .withColumn("alarm", 2 * F.col("failures") > F.col("sends"))
         )
-        sends, failures = F.col("sends"), F.col("failures")
-        rated = counts.withColumns({"failure_rate": failures / sends, "alarm": 2 * failures > sends})
-        super().__init__(folder, rated)
+        super().__init__(folder, counts)
         self.windows = KeyedTable(self.spark, f"{folder}/windows", "window_start")
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -60,12 +57,9 @@ class Acknowledgements(Flow):
         receipts: DataFrame,
         deadline: timedelta = timedelta(hours=1),
     ):
-        events = stack(
-            [
-                entries.select(*PAYLOAD_ID, F.col("staged_at").alias("at"), "entry_id"),
-                receipts.where("ok").select(*PAYLOAD_ID, F.col("sent_at").alias("at")),
-            ]
-        ).withColumn("slot", F.floor(epoch_seconds("at") / int(deadline.total_seconds())).cast("long"))
+        staged = entries.select(*PAYLOAD_ID, F.col("staged_at").alias("at"), "entry_id")
+        accepted = receipts.where("ok").select(*PAYLOAD_ID, F.col("sent_at").alias("at"))
+        events = stack([staged, accepted]).withColumn("slot", time_slot("at", deadline))
         super().__init__(folder, events)
         self.events = KeyedTable(self.spark, f"{folder}/events", events.columns)
         # A batch may see only some of an entry's receipts, so the earliest answer ever found wins.
@@ -90,8 +84,8 @@ class Acknowledgements(Flow):
             inclusive=True,
             spread_by="entry_id",
         )
-        overdue = F.col("acked_at").isNull().alias("overdue")
-        self.outcomes.upsert(matched.select("entry_id", "profile_key", "acked_at", overdue), version)
+        outcomes = matched.select("entry_id", "profile_key", "acked_at")
+        self.outcomes.upsert(outcomes.withColumn("overdue", F.col("acked_at").isNull()), version)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()

@@ -30,6 +30,9 @@ class Flow(ABC):
         self.spark = stream.sparkSession
         self._stream = stream
 
+    def seed(self) -> None:
+        """Write version 0, for flows that do not start from nothing."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Write what one micro-batch changes as `version` of the flow's tables."""
@@ -40,6 +43,7 @@ class Flow(ABC):
 
     def writer(self) -> DataStreamWriter:
         """The flow ready to start, with the trigger left to the caller."""
+        self.seed()
         return (
             self._stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")

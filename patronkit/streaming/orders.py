@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronkit.functions.statuses import is_abandoned, status_label
-from patronkit.functions.values import MONEY, epoch_seconds, money_sum
+from patronkit.functions.values import MONEY, money_sum, time_slot
 from patronkit.operators.combining import stack
 from patronkit.plans.refresh import deciding_changes, is_delete
 from patronkit.profiles.identity import buyer_orders
@@ -30,13 +30,14 @@ class StatusTotals(Flow):
         super().__init__(folder, changes)
         self.orders = KeyedTable(self.spark, f"{folder}/orders", "id")
         self.totals = Table(self.spark, f"{folder}/totals")
-        exported = orders.select(
-            "id",
-            F.lit(None).cast("long").alias("change_id"),
-            _order_state().alias("state"),
-            F.when(F.lit(False), _order_state()).alias("replaced"),
+        self._exported = orders
+
+    def seed(self) -> None:
+        orders = self._exported.select(
+            "id", F.lit(None).cast("long").alias("change_id"), _order_state().alias("state")
         )
-        self._store(exported, 0)
+        nothing = F.lit(None).cast(orders.schema["state"].dataType)
+        self._store(orders.withColumn("replaced", nothing), 0)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = deciding_changes(batch).select(
@@ -53,6 +54,7 @@ class StatusTotals(Flow):
         self._store(settled.select("id", "latest.*", "replaced"), version)
 
     def _store(self, orders: DataFrame, version: int) -> None:
+        """Store the orders, then add their states to the totals and take off those replaced."""
         written = self.orders.upsert(orders, version)
         if version in self.totals.complete():
             return
@@ -103,10 +105,9 @@ class CheckoutSessions(Flow):
         self._gap = gap
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        slot = F.floor(epoch_seconds("created_at") / int(self._gap.total_seconds()))
         slots = (
             buyer_orders(batch, self._aliases)
-            .groupBy("profile_key", slot.alias("slot"))
+            .groupBy("profile_key", time_slot("created_at", self._gap).alias("slot"))
             .agg(
                 F.min("created_at").alias("first_order_at"),
                 F.max("created_at").alias("last_order_at"),

@@ -13,7 +13,7 @@ from patronkit.functions.keys import (
     is_from_guest,
     profile_key,
 )
-from patronkit.functions.values import or_zero, utc_now
+from patronkit.functions.values import named, or_zero, utc_now
 from patronkit.operators.combining import stack
 from patronkit.operators.ranking import first_per_key, latest_per_key
 from patronkit.profiles.customers import contact_fields, current_customers, with_profile_key
@@ -62,14 +62,15 @@ class BuyerMetrics(Flow):
         self._promoters = promoters
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        names = ["num_orders", "total_payment", *counter_names()]
-        added = order_metrics(buyer_orders(batch, self._aliases), self._promoters)
-        parts = self.metrics.with_stored(added.select("profile_key", *names), "profile_key", version)
-        sums = {name: F.sum(name) for name in names}
         unspoilt = F.every(F.col("total_payment").isNotNull())
-        sums["total_payment"] = F.when(unspoilt, sums["total_payment"])
-        totals = parts.groupBy("profile_key").agg(*(sums[name].alias(name) for name in names))
-        self.metrics.upsert(totals, version)
+        sums = {
+            "num_orders": F.sum("num_orders"),
+            "total_payment": F.when(unspoilt, F.sum("total_payment")),
+            **{name: F.sum(name) for name in counter_names()},
+        }
+        added = order_metrics(buyer_orders(batch, self._aliases), self._promoters)
+        parts = self.metrics.with_stored(added.select("profile_key", *sums), "profile_key", version)
+        self.metrics.upsert(parts.groupBy("profile_key").agg(*named(sums)), version)
 
     def result(self) -> DataFrame:
         return self.metrics.read()
@@ -97,7 +98,8 @@ class GuestReattribution(Flow):
         self.buyers = KeyedTable(self.spark, f"{folder}/buyers", "profile_key")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        written = self.checkouts.upsert(self._moves(batch, version), version, delete_if="moved_away")
+        moves = self._moves(batch, version)
+        written = self.checkouts.upsert(moves, version, delete_if="moved_away")
         touched = written.select("profile_key").distinct()
         by_guest = F.when(~is_account_key("checkout"), F.col("num_orders"))
         totals = (
@@ -142,7 +144,10 @@ class FeedDelivery(Flow):
         self.target = KeyedTable(self.spark, f"{folder}/target", "profile_key")
         self.quarantine = Log(self.spark, f"{folder}/quarantine")
         self.receipts = Log(self.spark, f"{folder}/receipts")
-        self.target.upsert(records.withColumn("line_id", F.lit(None).cast("long")), 0)
+        self._records = records
+
+    def seed(self) -> None:
+        self.target.upsert(self._records.withColumn("line_id", F.lit(None).cast("long")), 0)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         parsed = parse_lines(batch)

@@ -7,7 +7,9 @@ WITH marked AS (
     WHERE created_at IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY profile_key ORDER BY created_at) AS visit
+    SELECT
+        *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY profile_key ORDER BY created_at) AS visit
     FROM marked
 )
 SELECT

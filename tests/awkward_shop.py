@@ -159,8 +159,10 @@ class AwkwardShop(Random):
             slug = self.choice([f"show-{project}"] * 3 + [self.choice(SLUGS)])
             return self.maybe(order_id), self.maybe(project), slug
 
-        usual = [ticket(self.randint(1, 1600), self.hot(1, self.randint(2, 100))) for _ in range(2500)]
-        wholesale = [ticket(order_id, project) for order_id in (5, 6, 7) for project in range(1, 96)]
+        usual = [
+            ticket(self.randint(1, 1600), self.hot(1, self.randint(2, 100))) for _ in range(2500)
+        ]
+        wholesale = [ticket(order, project) for order in (5, 6, 7) for project in range(1, 96)]
         return usual + wholesale + [(9, 2, "show-2")] * 1400
 
     def change(self, change_id: int) -> tuple:
@@ -177,8 +179,9 @@ class AwkwardShop(Random):
             "guest_id": self.choice(["7", 7, "", None]),
             "purchase_times": self.choice(PURCHASE_TIMES),
         }
+        user_id = self.choice([number, str(number), f"px{number}", "", 2.0, None])
         members = {
-            "user_id": self.hot("1", self.choice([number, str(number), f"px{number}", "", 2.0, None])),
+            "user_id": self.hot("1", user_id),
             "name": self.choice([*NAMES, 5]),
             "email": self.email(),
             "phone": self.choice([self.phone(), {"home": "1"}]),
@@ -192,7 +195,8 @@ class AwkwardShop(Random):
         attributes = {"guest_id": self.maybe("7"), "purchase_times": self.choice([None, 0, 2, 5])}
         tags = self.maybe(self.choices([*SLUGS, "show-1"], k=self.randint(0, 5)))
         user_id = key[3:] if key.startswith("uid") else None
-        return key, user_id, self.choice(NAMES), self.email(), self.phone(), self.maybe(attributes), tags
+        contact = (self.choice(NAMES), self.email(), self.phone())
+        return key, user_id, *contact, self.maybe(attributes), tags
 
     def entry(self, entry_id: int) -> tuple:
         key = self.hot("uid1", self.choice([f"uid{self.randint(2, 170)}"] * 9 + ["gidx"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 from random import Random
 
 import pytest
@@ -45,7 +45,7 @@ def test_spend_percentiles_are_real_spends_near_their_position(spark, data_dir):
         )
     )
     rows = jobs.approx_spend_percentiles(spark, data_dir).collect()
-    assert bag(row[:2] for row in rows) == bag((k, p) for k in spends for p in jobs.SPEND_PERCENTILES)
+    assert bag(row[:2] for row in rows) == bag(product(spends, jobs.SPEND_PERCENTILES))
     for kind, percentile, buyers, spend in rows:
         ordered = spends[kind]
         assert buyers == len(ordered) and spend in ordered
@@ -59,10 +59,10 @@ def assert_finds_similar_audiences(result, purchases) -> int:
     for buyer, project in purchases:
         audiences[project].add(buyer)
     large = sorted(project for project, buyers in audiences.items() if len(buyers) >= 10)
-    pairs = [
-        (a, b, shared := len(audiences[a] & audiences[b]), shared / len(audiences[a] | audiences[b]))
-        for a, b in combinations(large, 2)
-    ]
+    pairs = []
+    for a, b in combinations(large, 2):
+        shared = len(audiences[a] & audiences[b])
+        pairs.append((a, b, shared, shared / len(audiences[a] | audiences[b])))
     must_find = bag(pair for pair in pairs if pair[3] >= 0.5)
     assert must_find <= bag(result) <= bag(pair for pair in pairs if pair[3] >= 0.3)
     return must_find.total()
@@ -80,12 +80,11 @@ def test_similar_audiences_in_the_shop(spark, medium_dir):
 
 def test_similar_audiences_around_the_threshold(spark, as_on_large_tables):
     random = Random(3)
-    purchases = [
-        (f"uid{buyer}", project)
-        for project in range(120)
-        for buyer in {0, 1, *random.choices(range(2, 30), range(28, 0, -1), k=random.randint(8, 30))}
-    ]
-    result = similar_audiences(spark.createDataFrame(purchases, "profile_key string, project_id long"))
+    purchases = []
+    for project in range(120):
+        regulars = random.choices(range(2, 30), range(28, 0, -1), k=random.randint(8, 30))
+        purchases += [(f"uid{buyer}", project) for buyer in {0, 1, *regulars}]
+    result = similar_audiences(spark.createDataFrame(purchases, ["profile_key", "project_id"]))
     assert assert_finds_similar_audiences(result, purchases) > 100
 
 
@@ -105,7 +104,8 @@ def test_partners_do_not_depend_on_which_orders_count_as_large(spark, largest_sm
         ]
 
     tickets = [(order, project) for order, basket in enumerate(baskets) for project in basket]
-    details = spark.createDataFrame(tickets * 2 + [(None, 1), (1, None)], "id long, project_id long")
+    tickets += [*tickets, (None, 1), (1, None)]
+    details = spark.createDataFrame(tickets, "id long, project_id long")
     assert bag(frequent_partners(details, 5, largest_small=largest_small)) == bag(expected)
 
 

@@ -28,7 +28,8 @@ def test_an_upsert_keeps_the_tables_shape_and_its_other_records(spark, awkward_d
 
 def test_a_partial_update_touches_only_contact_fields(spark, awkward_dir, records, out):
     jobs.crm_partial_update(spark, awkward_dir, out)
-    updated, quarantine = TableGroup(spark, f"{out}/crm_update").read("crm_users", "quarantine").values()
+    published = TableGroup(spark, f"{out}/crm_update")
+    updated, quarantine = published.read("crm_users", "quarantine").values()
     assert bag(records.drop(*merges.CONTACT_FIELDS)) < bag(updated.drop(*merges.CONTACT_FIELDS))
     invalid = sql_rows(awkward_dir, "SELECT line_id, body FROM feed_lines WHERE user_id IS NULL")
     assert bag(quarantine.select("line_id", "body")) == bag(invalid)

@@ -45,7 +45,7 @@ def short_profiles_by_key(data_dir: str) -> dict[str, dict]:
 
 
 def test_profiles_are_written_as_json_with_explicit_nulls(spark, data_dir):
-    payloads = {key: json.loads(payload) for key, payload in profile_json(spark, data_dir).collect()}
+    payloads = {key: json.loads(text) for key, text in profile_json(spark, data_dir).collect()}
     assert payloads == short_profiles_by_key(data_dir)
 
 
@@ -137,7 +137,7 @@ def test_a_service_gets_each_message_once_over_few_connections(spark, out, tmp_p
     assert receipts.count() == receipts.where("ok").count() == 300
     connections = [path.read_text().split() for path in Path(calls).glob("*.calls")]
     assert len(connections) == 2
-    assert sorted(int(sent) for connection in connections for sent in connection) == list(range(300))
+    assert sorted(map(int, connections[0] + connections[1])) == list(range(300))
 
 
 def test_draining_goes_on_from_stored_receipts(spark, outbox, out):
@@ -160,7 +160,7 @@ def test_draining_goes_on_from_stored_receipts(spark, outbox, out):
     attempts = [(key, n) for key, last in needed.items() for n in range(1, last + 1)]
     assert bag(outbox.receipts().select("profile_key", "attempt")) == bag(attempts)
     dead = by_key(Table(spark, f"{out}/dead_letters").read())
-    assert {key: json.loads(row.payload)["email"] for key, row in dead.items()} == dict(PROFILES[3:])
+    assert [(key, json.loads(row.payload)["email"]) for key, row in dead.items()] == PROFILES[3:]
 
 
 def test_a_second_replay_resends_only_what_failed(spark, awkward_dir, out):

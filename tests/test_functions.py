@@ -46,7 +46,8 @@ def test_whole_amount_of_text(check):
 
 
 def test_whole_amount_of_numbers(check):
-    check(values.whole_amount("x"), "x double", [(12.9, 12), (-12.9, -12), (nan, None), (1e30, None)])
+    doubles = [(12.9, 12), (-12.9, -12), (nan, None), (1e30, None)]
+    check(values.whole_amount("x"), "x double", doubles)
     check(values.whole_amount("x"), "x decimal(18,2)", [(Decimal("-0.99"), 0), (None, None)])
 
 
@@ -72,7 +73,8 @@ def test_full_name(check):
 
 
 def test_merge_tags(check):
-    cases = [(["b", None], ["a", "b"], ["b", None, "a"]), (None, ["a", "a"], ["a"]), (None, None, [])]
+    cases = [(["b", None], ["a", "b"], ["b", None, "a"])]
+    cases += [(None, ["a", "a"], ["a"]), (None, None, [])]
     check(tags.merge_tags("a", "b"), "a array<string>, b array<string>", cases)
 
 

@@ -123,8 +123,8 @@ def test_refund_scores_cover_every_new_order(spark, data_dir):
 
 def test_refund_scores_beat_ranking_by_payment(spark, medium_dir):
     orders = jobs.refund_risk_scores(spark, medium_dir).toPandas()
-    payments = dict(sql_rows(medium_dir, "SELECT id, coalesce(payment, 0)::DOUBLE FROM shop_orders"))
-    by_payment = area_under_roc(orders.order_id.map(payments), orders.is_refund)
+    payments = sql_rows(medium_dir, "SELECT id, coalesce(payment, 0)::DOUBLE FROM shop_orders")
+    by_payment = area_under_roc(orders.order_id.map(dict(payments)), orders.is_refund)
     assert area_under_roc(orders.score, orders.is_refund) > by_payment
 
 
@@ -195,7 +195,8 @@ def test_category_suggestions_are_consistent_with_the_links(spark, data_dir, out
     for project, row in result.items():
         assert row.has_category == bool(links[project])
         assert row.suggested_category_id is not None
-        assert row.agrees == (row.suggested_category_id in links[project] if links[project] else None)
+        agrees = row.suggested_category_id in links[project]
+        assert row.agrees == (agrees if row.has_category else None)
     stored = Table(spark, f"{out}/category_suggestions").read()
     assert by_key(stored, "project_id").keys() == {p for p in links if not links[p]}
 

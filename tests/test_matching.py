@@ -27,7 +27,7 @@ def one_edit_apart(a: str, b: str) -> bool:
 def test_one_edit_pairs_equal_brute_force(spark):
     texts = ["".join(letters) for size in range(5) for letters in product("aé🎭", repeat=size)]
     texts += ["x" * 3000 + "ab", "x" * 3000 + "ac", "x" * 3000 + "ba", "x" * 2999 + "ab"]
-    found = one_edit_pairs(spark.createDataFrame([(text,) for text in texts], "text string"), "text")
+    found = one_edit_pairs(spark.createDataFrame([(text,) for text in texts], ["text"]), "text")
     expected = [pair for pair in combinations(sorted(texts), 2) if one_edit_apart(*pair)]
     assert bag(found.select("a.text", "b.text")) == bag(expected)
 
@@ -53,7 +53,8 @@ def test_linkage_finds_noisy_twins_and_spares_namesakes(spark, as_on_large_table
     for n in range(900):
         first, last, phone = word(), word(), number()
         rows.append((f"uid{n}", n, first, last, f"{first}.{last}@x.example", phone))
-        purchases += [(f"uid{n}", n % 40), (f"gid{n}", n % 40 if n % 9 < 4 else random.randrange(40))]
+        is_twin = n % 9 < 4
+        purchases += [(f"uid{n}", n % 40), (f"gid{n}", n % 40 if is_twin else random.randrange(40))]
         guest = [
             (last.upper(), first, f"{first}{last}+shop@X.example", None),
             (first, None, f"{first[1:]}.{last}@x.example", f"+{phone[1:]}"),
@@ -63,7 +64,7 @@ def test_linkage_finds_noisy_twins_and_spares_namesakes(spark, as_on_large_table
             (word(), word(), "none@x.example", "000"),
         ][min(n % 9, 5)]
         rows.append((f"gid{n}", 1000 + n, *guest))
-        if n % 9 < 4:
+        if is_twin:
             twins.add((f"gid{n}", f"uid{n}"))
 
     result = merge_candidates(
@@ -71,7 +72,18 @@ def test_linkage_finds_noisy_twins_and_spares_namesakes(spark, as_on_large_table
         spark.createDataFrame(purchases, "profile_key string, project_id long"),
     ).collect()
     assert len(result) > len(twins)
-    assert {(row.guest_key, row.account_key) for row in result if row.match_probability > 0.5} == twins
+    likely = {(row.guest_key, row.account_key) for row in result if row.match_probability > 0.5}
+    assert likely == twins
+
+
+def test_linkage_gives_every_guest_in_a_crowd_of_copies_its_best_account(spark):
+    rows = [(f"uid{n}", n, "Ann", "Lee", "ann@x.example", "111") for n in range(100, 300)]
+    rows += [(f"gid{n}", n, "Ann", "Lee", "ann@x.example", "222") for n in range(300, 500)]
+    rows += [("uid999", 999, "Ann", "Lee", "ann@x.example", "222")]
+    nothing_bought = spark.createDataFrame([], "profile_key string, project_id long")
+    result = merge_candidates(spark.createDataFrame(rows, PROFILES), nothing_bought)
+    assert bag(result.where("place = 1").select("account_key")) == bag([("uid999",)] * 200)
+    assert result.count() <= 2 * 200
 
 
 def test_linkage_rediscovers_guests_who_are_known_to_have_registered(spark, medium_dir):

@@ -40,16 +40,24 @@ def largest_task_share(rows) -> float:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_equals_a_plain_join(spark, as_on_large_tables, how):
     rows = skewed(spark, 3000)
-    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (4, "c"), (None, "d")], "key long, v string")
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (4, "c"), (None, "d")], ["key", "v"])
     salted = joins.skew_join(rows, lookup, "key", how, spread_by="n")
     assert bag(salted) == bag(rows.join(lookup, "key", how))
 
 
-def test_skew_join_is_exact_with_more_hot_keys_than_it_salts(spark, as_on_large_tables, monkeypatch):
+def test_skew_join_is_exact_with_too_many_hot_keys(spark, as_on_large_tables, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
     rows = spark.range(3000).withColumn("key", F.col("id") % 20)
     lookup = spark.range(15).toDF("key")
-    assert bag(joins.skew_join(rows, lookup, "key", spread_by="id")) == bag(rows.join(lookup, "key"))
+    salted = joins.skew_join(rows, lookup, "key", spread_by="id")
+    assert bag(salted) == bag(rows.join(lookup, "key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_skew_join_of_few_rows_to_a_large_lookup(spark, how):
+    rows, lookup = skewed(spark, 30), spark.range(10, 3_000_000).toDF("key")
+    filtered = joins.skew_join(rows, lookup, "key", how, spread_by="n")
+    assert bag(filtered) == bag(rows.join(lookup, "key", how))
 
 
 def test_skew_join_spreads_hot_and_null_keys(spark):
@@ -57,7 +65,8 @@ def test_skew_join_spreads_hot_and_null_keys(spark):
     with session_settings(spark, FIXED_PARTITIONS):
         rows = skewed(spark, 300_000)
         assert largest_task_share(rows.join(lookup, "key", "left")) > 1 / 3
-        assert largest_task_share(joins.skew_join(rows, lookup, "key", "left", spread_by="n")) < 0.25
+        salted = joins.skew_join(rows, lookup, "key", "left", spread_by="n")
+        assert largest_task_share(salted) < 0.25
 
 
 def test_skew_join_refuses_joins_that_keep_unmatched_lookup_rows(spark):

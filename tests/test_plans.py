@@ -29,13 +29,16 @@ def test_a_migration_stages_whole_profiles_and_resumes_without_the_shop(spark, a
     assert refused and (report.mode, report.sent, report.complete) == ("resume", refused, True)
 
     profiles, orphans = build_profiles(read_shop(spark, awkward_dir))
-    held = {key: {"profile_key": key, **json.loads(row.payload)} for key, row in by_key(target.read()).items()}
+    held = {
+        key: {"profile_key": key, **json.loads(row.payload)}
+        for key, row in by_key(target.read()).items()
+    }
     assert held == {key: row.asDict(recursive=True) for key, row in by_key(profiles).items()}
     assert bag(migration.rejects.read()) == bag(orphans)
     assert migration.outbox.receipts().count() == len(held) + refused
 
 
-def test_a_feed_migration_quarantines_raw_lines_and_resumes_without_the_feed(spark, awkward_dir, out):
+def test_a_feed_migration_quarantines_lines_and_resumes_without_the_feed(spark, awkward_dir, out):
     migration = Migration(spark, out)
     open_feed = partial(read_table, spark, awkward_dir, "profile_feed")
     migration.start_from_feed(open_feed, TableTarget(spark, f"{out}/target", jobs.PARTIAL_OUTAGE))

@@ -28,7 +28,8 @@ def customer(seq, account, guest, first, last, mobile=None, logins=None):
 
 
 def order(order_id, account, guest, status, promoter, payment, deleted_at=None):
-    return order_id, account, guest, status, deleted_at, promoter, payment and Decimal(payment), None
+    amount = payment and Decimal(payment)
+    return order_id, account, guest, status, deleted_at, promoter, amount, None
 
 
 # The people and phone numbers are made up for the test.
@@ -133,7 +134,8 @@ def test_payable_statuses_and_dropped_fields_are_settings(shop):
     profiles = build_profiles(extended, settings).profiles
     assert "note" not in profiles.columns
     row = by_key(profiles)["gid30"]
-    assert (row["club.tier"], row.last_name, row.custom_attributes.total_payment) == ("gold", "Cho", 4)
+    assert (row["club.tier"], row.last_name) == ("gold", "Cho")
+    assert row.custom_attributes.total_payment == 4
 
 
 def test_other_column_types_and_layouts(shop):
@@ -169,7 +171,8 @@ def test_strict_settings_fail_on_orphans(spark, shop, example_dir, out):
     with pytest.raises(OrphanOrdersError, match="order 109"):
         jobs.orphan_orders(spark, example_dir, out, strict)
     assert Table(spark, f"{out}/orphan_orders").read().count() == 2
-    assert build_profiles(replace(shop, orders=shop.orders.where("id < 109")), strict).orphans.isEmpty()
+    mended = replace(shop, orders=shop.orders.where("id < 109"))
+    assert build_profiles(mended, strict).orphans.isEmpty()
 
 
 def test_repeated_details_and_links_change_nothing(shop):

@@ -100,4 +100,5 @@ def test_profile_files_are_split_into_profiles_and_quarantine(spark, tmp_path, o
     (tmp_path / "lines" / "b.json").write_text('{"user_id":"8"\n')
     profiles, quarantine = load_profile_files(spark, str(tmp_path / "lines"), out)
     assert tuple(by_key(profiles)["uid7"]) == ("uid7", "7", "", None, None, (None, 3))
-    assert bag(quarantine) == bag([('{"user_id":""}', "no_user_id"), ('{"user_id":"8"', "malformed")])
+    bad = [('{"user_id":""}', "no_user_id"), ('{"user_id":"8"', "malformed")]
+    assert bag(quarantine) == bag(bad)

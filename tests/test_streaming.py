@@ -38,7 +38,8 @@ class Inbox:
         self.stream = stream_folder(spark, self._path, table, files_per_batch=100)
 
     def add(self, *rows: tuple) -> None:
-        self._spark.createDataFrame(list(rows), self._schema).write.mode("append").parquet(self._path)
+        arriving = self._spark.createDataFrame(list(rows), self._schema)
+        arriving.write.mode("append").parquet(self._path)
 
 
 @pytest.fixture
@@ -54,9 +55,10 @@ def interrupt(spark, awkward_dir, out, monkeypatch):
                 raise RuntimeError("power cut")
             return written
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch:
             patch.setattr(KeyedTable, "upsert", upsert_then_stop)
-            job(spark, awkward_dir, out)
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                job(spark, awkward_dir, out)
 
     return run
 
@@ -108,7 +110,8 @@ def test_a_late_order_joins_two_sessions(spark, tmp_path, out):
     orders.add(order(1, 1, minutes=0), order(2, 1, minutes=60), order(3, 1, minutes=91))
     assert flow.catch_up().count() == 3
     orders.add(order(4, 1, minutes=30))
-    assert bag(flow.catch_up()) == bag([("uid1", at(0), at(60), 3, 0), ("uid1", at(91), at(91), 1, 0)])
+    sessions = [("uid1", at(0), at(60), 3, 0), ("uid1", at(91), at(91), 1, 0)]
+    assert bag(flow.catch_up()) == bag(sessions)
 
 
 def test_a_late_update_does_not_revive_a_deleted_order(spark, tmp_path, out):
