@@ -122,3 +122,13 @@ def duplicate_send_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find profiles for which the target holds something other than the current payload."""
     return audits.stale_records(*_read_backlog(spark, data_dir))
+
+
+def stale_record_repair(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: Sender = accept_profiles
+) -> DataFrame:
+    """Resend the profiles that a late retry overwrote, which no replay would ever pick up."""
+    folder = output_folder(spark, out_dir)
+    outbox = Outbox(spark, f"{folder}/outbox").adopt(*_read_backlog(spark, data_dir))
+    receipts = outbox.repair(TableTarget(spark, f"{folder}/target", sender))
+    return receipts.select(*backlog.PAYLOAD_ID, "attempt", "ok")

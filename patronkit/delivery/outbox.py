@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.delivery import backlog
+from patronkit.delivery.audits import stale_records
 from patronkit.delivery.targets import Target
 from patronkit.functions.values import utc_now
 from patronkit.sources.schemas import SCHEMAS
@@ -80,6 +81,13 @@ class Outbox:
             due = first_due.drop("last_attempt").join(again.where(may_retry), "profile_key")
         return self._dead_letters.publish(self.pending())
 
+    def repair(self, target: Target) -> DataFrame:
+        """Resend the acknowledged entries that a late, older payload overwrote in the target."""
+        entries, receipts = self.entries(), self.receipts()
+        overwritten = stale_records(entries, receipts).where("overwritten")
+        states = backlog.entry_states(entries, receipts)
+        return self._send(states.join(overwritten, "profile_key", "left_semi"), target)
+
     def _send(self, due: DataFrame, target: Target) -> DataFrame:
         attempt = (F.col("last_attempt") + 1).alias("attempt")
         outcomes = target.send(due.select(*backlog.PAYLOAD_ID, "payload", attempt))

@@ -14,6 +14,7 @@ from patronkit.functions.keys import account_key, guest_key, is_account_key
 from patronkit.functions.values import is_present
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import grid_join, skew_join
+from patronkit.operators.sizing import fits_broadcast
 from patronkit.profiles.customers import profile_keys
 from patronkit.sources.shop import read_tables
 
@@ -43,30 +44,30 @@ def is_guest_order() -> Column:
 def attribute_orders(orders: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add each order's `profile_key` and the `route` to it: customer, alias, guest or none.
 
-    Only guest orders go through the join; all others get their key without being shuffled.
+    When the aliases are too many to broadcast, only the guest orders are shuffled to meet them.
     """
-    by_guest = is_guest_order()
     owners = aliases.withColumnRenamed("profile_key", "_owner")
-    direct = orders.where(~by_guest).withColumns(
-        {
-            "profile_key": account_key("customer_id"),
-            "route": F.when(is_present("customer_id"), "customer").otherwise("none"),
-        }
+    if fits_broadcast(owners):
+        owned = orders.join(owners, "guest_id", "left")
+    else:
+        by_guest = is_guest_order()
+        looked_up = skew_join(orders.where(by_guest), owners, "guest_id", "left", spread_by="id")
+        owned = stack([looked_up, orders.where(~by_guest)])
+    account, owner, guest = account_key("customer_id"), F.col("_owner"), guest_key("guest_id")
+    route = (
+        F.when(account.isNotNull(), "customer")
+        .when(owner.isNotNull(), "alias")
+        .when(guest.isNotNull(), "guest")
+        .otherwise("none")
     )
-    looked_up = skew_join(orders.where(by_guest), owners, "guest_id", "left", spread_by="id")
-    through_guest = looked_up.withColumns(
-        {
-            "profile_key": F.coalesce("_owner", guest_key("guest_id")),
-            "route": F.when(F.col("_owner").isNull(), "guest").otherwise("alias"),
-        }
-    )
-    return direct.unionByName(through_guest.drop("_owner"))
+    keyed = owned.withColumns({"profile_key": F.coalesce(account, owner, guest), "route": route})
+    return keyed.drop("_owner")
 
 
 def buyer_orders(orders: DataFrame, aliases: DataFrame) -> DataFrame:
     """The orders that have a buyer, with or without a profile, under the buyer's `profile_key`."""
-    attributed = attribute_orders(orders, aliases)
-    return attributed.where(F.col("profile_key").isNotNull()).drop("route")
+    with_buyer = orders.where(is_present("customer_id") | is_present("guest_id"))
+    return attribute_orders(with_buyer, aliases).drop("route")
 
 
 def read_buyer_orders(spark: SparkSession, data_dir: str) -> DataFrame:

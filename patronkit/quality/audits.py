@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.keys import account_key, key_kind
 from patronkit.functions.statuses import is_payable
-from patronkit.functions.values import is_present, money_sum, non_empty, or_zero, whole_amount
+from patronkit.functions.values import (
+    is_present,
+    money_sum,
+    named_map,
+    non_empty,
+    or_zero,
+    whole_amount,
+)
 from patronkit.operators.combining import with_subtotals
 from patronkit.operators.joins import skew_join
+from patronkit.profiles.build import TAG_ATTRIBUTES
 from patronkit.profiles.customers import current_customers, profile_keys
 from patronkit.profiles.identity import attribute_orders, guest_aliases, is_guest_order
 from patronkit.profiles.metrics import with_promoters
@@ -89,6 +97,13 @@ def slug_faults(details: DataFrame) -> DataFrame:
     )
 
 
+def oversized_tags(profiles: DataFrame, max_length: int) -> DataFrame:
+    """The tag strings of finished profiles that have more than `max_length` characters."""
+    lengths = {name: F.length(F.col("custom_attributes")[name]) for name in TAG_ATTRIBUTES}
+    measured = F.explode(named_map(lengths)).alias("attribute", "characters")
+    return profiles.select("profile_key", measured).where(F.col("characters") > max_length)
+
+
 def reachability(customers: DataFrame) -> DataFrame:
     """Profiles by the channels that reach them, per kind and locale and with subtotals."""
     email, phone = is_present("email"), is_present("mobile")

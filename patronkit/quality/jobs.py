@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronkit.profiles.build import build_profiles
 from patronkit.quality import audits
 from patronkit.quality.integrity import integrity_report
 from patronkit.sources.shop import read_shop, read_table, read_tables
@@ -35,6 +36,11 @@ def project_slug_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.slug_faults(read_table(spark, data_dir, "order_details"))
 
 
+def oversized_tag_audit(spark: SparkSession, data_dir: str, max_length: int = 255) -> DataFrame:
+    """Find the tag strings that a CRM with short text attributes would refuse or cut off."""
+    return audits.oversized_tags(build_profiles(read_shop(spark, data_dir)).profiles, max_length)
+
+
 def contact_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the profiles reachable by email, phone, both or neither, by kind and locale."""
     return audits.reachability(read_table(spark, data_dir, "shop_customers"))

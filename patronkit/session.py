@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a member keeps the last one instead of counting as broken.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Micro-batches and passes repeat plans with more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

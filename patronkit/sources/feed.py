@@ -30,21 +30,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     members = F.col("_members")
     attributes = members["custom_attributes"].try_cast(MEMBERS)
+    user_id = json_identifier(members, "body", "user_id")
     profile = F.struct(
-        json_identifier(members, "body", "user_id"),
+        user_id,
         *(json_string(members[name]) for name in ("name", "email", "phone")),
         F.struct(
             json_string(attributes["guest_id"]), json_whole_amount(attributes["purchase_times"])
         ),
     ).cast(PROFILE_SCHEMA)
-    verdict = (
-        F.when(members.isNull(), "malformed")
-        .when(F.col("profile.user_id").isNull(), "no_user_id")
-        .otherwise("valid")
-    )
+    fault = F.when(members.isNull(), "malformed").when(user_id.isNull(), "no_user_id")
     # Behind a generator the text is parsed once; later filters would otherwise each repeat it.
     parsed = lines.withColumn("_members", F.explode(F.array(json_object("body"))))
-    return parsed.withColumn("profile", profile).withColumn("verdict", verdict).drop("_members")
+    return parsed.select(
+        "*", profile.alias("profile"), fault.otherwise("valid").alias("verdict")
+    ).drop("_members")
 
 
 def valid_profiles(parsed: DataFrame) -> DataFrame:

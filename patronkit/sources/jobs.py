@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronkit.sources.exports import json_batches, json_lines_table
-from patronkit.sources.shop import land_snapshot, null_counts, read_shop, read_table
+from patronkit.sources.shop import ColumnLists, land_snapshot, null_counts, read_shop, read_table
 from patronkit.storage.tables import Table
 from patronkit.storage.workspace import materialize, output_folder
 
@@ -18,10 +18,15 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_customers", ["seq", "id", "guest_id"])
 
 
-def source_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def source_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    columns: ColumnLists | None = None,
+) -> DataFrame:
     """Land the six shop tables as one snapshot and count the copy's rows and nulls."""
     folder = f"{output_folder(spark, out_dir)}/snapshot"
-    return null_counts(land_snapshot(read_shop(spark, data_dir), folder))
+    return null_counts(land_snapshot(read_shop(spark, data_dir, columns), folder))
 
 
 def order_projection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

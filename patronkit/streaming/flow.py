@@ -8,11 +8,13 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from patronkit.operators.sizing import estimated_bytes
 from patronkit.sources.schemas import SCHEMAS
 from patronkit.sources.shop import table_path
 from patronkit.storage.tables import Table
 
 REPLAY_BATCHES = 3
+REPLAY_FILE_BYTES = 4 * 1024 * 1024
 
 
 class Flow(ABC):
@@ -72,10 +74,10 @@ def replay_table(
     """
     path = table_path(data_dir, table)
     rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    files = len(rows.inputFiles())
-    dealt = Table(spark, f"{folder}/replayed/{table}")
-    if not dealt.exists():
-        if files >= batches:
-            return stream_folder(spark, path, table, ceil(files / batches))
-        dealt.publish(rows.repartition(batches))
-    return stream_folder(spark, dealt.latest(), table, 1)
+    if len(rows.inputFiles()) < batches:
+        dealt = Table(spark, f"{folder}/replayed/{table}")
+        if not dealt.exists():
+            files_per_batch = 1 + estimated_bytes(rows) // (batches * REPLAY_FILE_BYTES)
+            dealt.publish(rows.repartition(batches * files_per_batch))
+        path, rows = dealt.latest(), dealt.read(SCHEMAS[table])
+    return stream_folder(spark, path, table, ceil(len(rows.inputFiles()) / batches))

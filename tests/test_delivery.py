@@ -170,6 +170,12 @@ def test_a_second_replay_resends_only_what_failed(spark, awkward_dir, out):
     assert failed and {key: row.attempt for key, row in second.items()} == failed
 
 
+def test_a_repaired_record_needs_no_second_repair(spark, medium_dir, out):
+    repaired = by_key(jobs.stale_record_repair(spark, medium_dir, out).where("ok"))
+    again = by_key(jobs.stale_record_repair(spark, medium_dir, out))
+    assert repaired and not repaired.keys() & again.keys()
+
+
 def test_compaction_keeps_the_backlog_and_can_be_repeated(spark, awkward_dir):
     entries, receipts = read_tables(spark, awkward_dir, "outbox_entries", "delivery_receipts")
     once = backlog.compacted(entries, receipts)
