@@ -1,7 +1,8 @@
-"""Each job's result stated as plain SQL, for checking it with DuckDB on a sample of the data.
+"""Results stated as plain SQL, for checking the jobs with DuckDB on a sample of the data.
 
-A job's statement lies in the `sql` folder of its package, under the job's name. It may use the
-source tables by name, and the shared definitions in this package's own `sql` folder.
+A job's statement lies in the `sql` folder of its package, under the job's name. For a job that
+estimates or learns, that folder holds the exact figures to measure it against instead. A statement
+may use the source tables by name, and the shared definitions in this package's own `sql` folder.
 """
 
 from __future__ import annotations
@@ -14,16 +15,17 @@ from importlib.resources.abc import Traversable
 
 def has_equivalent_sql(job: Callable) -> bool:
     """Whether the job's result is fixed enough to be stated in SQL."""
-    return _statement_file(job).is_file()
+    return _sql_file(_package_of(job), job.__name__).is_file()
 
 
 def equivalent_sql(job: Callable) -> str:
-    """The job's statement, ready to run."""
-    return with_definitions(_statement_file(job).read_text("utf-8"))
+    """The statement that gives the same result as `job`."""
+    return read_sql(_package_of(job), job.__name__)
 
 
-def with_definitions(statement: str) -> str:
-    """A statement preceded by the shared definitions that it uses."""
+def read_sql(package: str, name: str) -> str:
+    """A package's statement, preceded by the shared definitions that it uses."""
+    statement = _sql_file(package, name).read_text("utf-8")
     used = _definitions_used(statement, {})
     if not used:
         return statement
@@ -31,13 +33,17 @@ def with_definitions(statement: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
 
 
-def _statement_file(job: Callable) -> Traversable:
-    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+def _package_of(job: Callable) -> str:
+    return job.__module__.rpartition(".")[0]
+
+
+def _sql_file(package: str, name: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"
 
 
 def _definitions_used(statement: str, found: dict[str, str]) -> dict[str, str]:
     for name in re.findall(r"(?:FROM|JOIN) (\w+)", statement):
-        shared = files(__package__) / "sql" / f"{name}.sql"
+        shared = _sql_file(__package__, name)
         if name not in found and shared.is_file():
             text = shared.read_text("utf-8")
             _definitions_used(text, found)

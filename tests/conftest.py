@@ -6,10 +6,9 @@ import os
 
 import pytest
 
-from patronkit.operators import joins
 from patronkit.session import build_session
 from tests.awkward_shop import AwkwardShop, write_tables
-from tests.support import NO_BROADCAST, session_settings
+from tests.support import large_table_routes
 
 
 @pytest.fixture(scope="session")
@@ -62,8 +61,6 @@ def out(tmp_path) -> str:
 
 
 @pytest.fixture
-def as_on_large_tables(spark, monkeypatch):
-    """Nothing is small enough to broadcast, and a few dozen rows already make a key hot."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
-    with session_settings(spark, NO_BROADCAST):
+def as_on_large_tables(spark):
+    with large_table_routes(spark):
         yield

@@ -6,11 +6,13 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from patronkit.equivalent_sql import with_definitions
+from patronkit.equivalent_sql import read_sql
+from patronkit.operators import joins
 
 # Makes every join take the route that it takes on tables too large to broadcast.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -28,6 +30,13 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_table_routes(spark: SparkSession) -> Iterator[None]:
+    """No growing table is small enough to broadcast, and a few dozen rows make a key hot."""
+    with patch.object(joins, "ROWS_PER_SALT", 20), session_settings(spark, NO_BROADCAST):
+        yield
+
+
 def comparable(value):
     if isinstance(value, float):
         return float(f"{value:.9g}")
@@ -58,10 +67,10 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(data_dir: str, statement: str) -> list[tuple]:
-    """DuckDB's answer to a statement that may use the library's shared SQL definitions."""
+def sql_rows(data_dir: str, package: str, name: str) -> list[tuple]:
+    """DuckDB's answer to one of the library's statements."""
     with duckdb_over(data_dir) as connection:
-        return connection.sql(with_definitions(statement)).fetchall()
+        return connection.sql(read_sql(f"patronkit.{package}", name)).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

@@ -20,13 +20,7 @@ from tests.support import bag, physical_plan, sql_rows
 
 def test_reach_is_close_and_comes_from_the_stored_sketches(spark, data_dir, out):
     result = jobs.approx_promoter_reach(spark, data_dir, out)
-    exact = sql_rows(
-        data_dir,
-        """SELECT promoter_id, date_trunc('month', created_at)::DATE AS order_month,
-                  count(*), count(DISTINCT profile_key)
-           FROM buyer_orders WHERE promoter_id IS NOT NULL AND created_at IS NOT NULL
-           GROUP BY CUBE (promoter_id, order_month)""",
-    )
+    exact = sql_rows(data_dir, "analytics", "exact_promoter_reach")
     estimates = {row[:3]: row.approx_buyers for row in result.collect()}
     assert estimates.keys() == {row[:3] for row in exact}
     assert all(abs(estimates[row[:3]] - row[3]) <= max(2, 0.05 * row[3]) for row in exact)
@@ -35,15 +29,7 @@ def test_reach_is_close_and_comes_from_the_stored_sketches(spark, data_dir, out)
 
 
 def test_spend_percentiles_are_real_spends_near_their_position(spark, data_dir):
-    spends = dict(
-        sql_rows(
-            data_dir,
-            """SELECT if(profile_key LIKE 'uid%', 'registered', 'guest'), list(spend ORDER BY spend)
-               FROM (SELECT profile_key, sum(payment) AS spend FROM buyer_orders
-                     WHERE payable AND payment IS NOT NULL GROUP BY profile_key)
-               GROUP BY ALL""",
-        )
-    )
+    spends = dict(sql_rows(data_dir, "analytics", "sorted_spends"))
     rows = jobs.approx_spend_percentiles(spark, data_dir).collect()
     assert bag(row[:2] for row in rows) == bag(product(spends, jobs.SPEND_PERCENTILES))
     for kind, percentile, buyers, spend in rows:
@@ -69,11 +55,7 @@ def assert_finds_similar_audiences(result, purchases) -> int:
 
 
 def test_similar_audiences_in_the_shop(spark, medium_dir):
-    purchases = sql_rows(
-        medium_dir,
-        """SELECT profile_key, project_id FROM buyer_orders JOIN order_details USING (id)
-           WHERE project_id IS NOT NULL""",
-    )
+    purchases = sql_rows(medium_dir, "analytics", "project_buyers")
     result = jobs.similar_project_audiences(spark, medium_dir)
     assert assert_finds_similar_audiences(result, purchases) > 0
 

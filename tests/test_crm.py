@@ -31,7 +31,7 @@ def test_a_partial_update_touches_only_contact_fields(spark, awkward_dir, record
     published = TableGroup(spark, f"{out}/crm_update")
     updated, quarantine = published.read("crm_users", "quarantine").values()
     assert bag(records.drop(*merges.CONTACT_FIELDS)) < bag(updated.drop(*merges.CONTACT_FIELDS))
-    invalid = sql_rows(awkward_dir, "SELECT line_id, body FROM feed_lines WHERE user_id IS NULL")
+    invalid = sql_rows(awkward_dir, "sources", "invalid_feed_lines")
     assert bag(quarantine.select("line_id", "body")) == bag(invalid)
 
     lines = valid_profiles(parse_lines(read_table(spark, awkward_dir, "profile_feed")))

@@ -37,11 +37,7 @@ def outbox(spark, profiles, out):
 
 
 def short_profiles_by_key(data_dir: str) -> dict[str, dict]:
-    statement = """
-        SELECT profile_key, {'user_id': user_id, 'name': name, 'email': email, 'phone': phone,
-                             'custom_attributes': {'guest_id': guest_id::VARCHAR}}
-        FROM profiles"""
-    return dict(sql_rows(data_dir, statement))
+    return dict(sql_rows(data_dir, "profiles", "short_profiles"))
 
 
 def test_profiles_are_written_as_json_with_explicit_nulls(spark, data_dir):
@@ -52,7 +48,7 @@ def test_profiles_are_written_as_json_with_explicit_nulls(spark, data_dir):
 def test_staging_over_a_backlog(spark, data_dir):
     staged = by_key(jobs.outbox_stage(spark, data_dir))
     fresh = short_profiles_by_key(data_dir)
-    old = dict(sql_rows(data_dir, "SELECT profile_key, payload FROM current_entries"))
+    old = dict(sql_rows(data_dir, "delivery", "current_payloads"))
     assert staged.keys() == fresh.keys() | old.keys()
     for key, row in staged.items():
         assert row.payload_hash == sha256(row.payload.encode()).hexdigest()

@@ -1,21 +1,36 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result.
+
+Each job runs twice: on the sample shop as it is, and on the awkward shop along the routes that it
+would take on large tables.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from patronkit.catalog import JOBS
 from patronkit.equivalent_sql import equivalent_sql, has_equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_table_routes
+
 
-each_stated_job = pytest.mark.parametrize("job", list(filter(has_equivalent_sql, JOBS.values())))
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The outcomes for the selected jobs, which run side by side because each mostly waits."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
 
+    def compare(job) -> None:
+        assert_matches_sql(job(spark, folder), equivalent_sql(job), folder)
 
-@each_stated_job
-def test_on_the_sample_shop(spark, job, small_dir):
-    assert_matches_sql(job(spark, small_dir), equivalent_sql(job), small_dir)
+    routes = large_table_routes(spark) if request.param == "awkward_dir" else nullcontext()
+    with routes, ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
 
 
-@each_stated_job
-def test_on_hot_keys_and_odd_rows(spark, job, awkward_dir, as_on_large_tables):
-    assert_matches_sql(job(spark, awkward_dir), equivalent_sql(job), awkward_dir)
+@pytest.mark.parametrize("job", list(filter(has_equivalent_sql, JOBS.values())))
+def test_job_equals_its_sql(comparisons, job):
+    comparisons[job].result()

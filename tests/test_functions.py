@@ -40,7 +40,7 @@ def test_is_present(check, kind, present, absent):
 
 
 def test_whole_amount_of_text(check):
-    cases = [(" -7x", -7), ("1e3", 1), ("+08", 8), (" 12.9", 12), ("9" * 20, None)]
+    cases = [(" -7x", -7), ("1e3", 1), ("+08", 8), ("\u00a012.9", 12), ("9" * 20, None)]
     cases += [(text, None) for text in (".5", "abc", "", "- 1", None)]
     check(values.whole_amount("x"), "x string", cases)
 

@@ -39,12 +39,7 @@ def before_cutoff():
 
 def test_segments_describe_every_buyer_and_can_be_reloaded(spark, data_dir, out):
     result = jobs.customer_segments(spark, data_dir, out)
-    expected = sql_rows(
-        data_dir,
-        """SELECT profile_key, count(*), coalesce(sum(payment) FILTER (payable), 0),
-                  DATE '2025-01-01' - max(created_at)::DATE
-           FROM buyer_orders WHERE created_at IS NOT NULL GROUP BY profile_key""",
-    )
+    expected = sql_rows(data_dir, "learning", "buyer_behaviour")
     assert bag(result.drop("segment")) == bag(expected)
     saved = load_model(spark, Segmentation, f"{out}/segments/model")
     assert bag(saved.assign(result.drop("segment"))) == bag(result)
@@ -72,25 +67,14 @@ def test_identical_buyers_form_one_segment(spark):
 
 def test_repeat_scores_cover_every_earlier_buyer(spark, data_dir):
     result = jobs.repeat_purchase_scores(spark, data_dir)
-    expected = sql_rows(
-        data_dir,
-        """SELECT profile_key, count(*) FILTER (created_at < '2024-10-01') AS past,
-                  bool_or(created_at >= '2024-10-01' AND created_at < '2024-12-30')
-           FROM buyer_orders GROUP BY profile_key HAVING past > 0""",
-    )
+    expected = [row[:3] for row in sql_rows(data_dir, "learning", "repeat_outcomes")]
     assert bag(result.drop("score")) == bag(expected)
     assert all(0 <= row.score <= 1 for row in result.collect())
 
 
 def test_repeat_scores_rank_as_well_as_recency_and_report_it(spark, medium_dir, out):
     buyers = jobs.repeat_purchase_scores(spark, medium_dir, out).toPandas()
-    last_order = dict(
-        sql_rows(
-            medium_dir,
-            """SELECT profile_key, epoch(max(created_at)) FROM buyer_orders
-               WHERE created_at < '2024-10-01' GROUP BY profile_key""",
-        )
-    )
+    last_order = {row[0]: row[3] for row in sql_rows(medium_dir, "learning", "repeat_outcomes")}
     area = area_under_roc(buyers.score, buyers.bought_again)
     assert area >= area_under_roc(buyers.profile_key.map(last_order), buyers.bought_again) - 0.03
     reported = Table(spark, f"{out}/repeat_purchases/quality").read().first()
@@ -111,20 +95,15 @@ def test_later_orders_do_not_move_repeat_scores(spark, small_dir):
 
 def test_refund_scores_cover_every_new_order(spark, data_dir):
     result = jobs.refund_risk_scores(spark, data_dir)
-    expected = sql_rows(
-        data_dir,
-        """SELECT id, NOT payable FROM keyed_orders
-           WHERE created_at >= '2024-10-01'
-             AND (payable OR status IN ('refund_pending', 'refunded', 'refund_failed'))""",
-    )
+    expected = [row[:2] for row in sql_rows(data_dir, "learning", "refund_outcomes")]
     assert bag(result.drop("score")) == bag(expected)
     assert all(0 <= row.score <= 1 for row in result.collect())
 
 
 def test_refund_scores_beat_ranking_by_payment(spark, medium_dir):
     orders = jobs.refund_risk_scores(spark, medium_dir).toPandas()
-    payments = sql_rows(medium_dir, "SELECT id, coalesce(payment, 0)::DOUBLE FROM shop_orders")
-    by_payment = area_under_roc(orders.order_id.map(dict(payments)), orders.is_refund)
+    payments = {row[0]: row[2] for row in sql_rows(medium_dir, "learning", "refund_outcomes")}
+    by_payment = area_under_roc(orders.order_id.map(payments), orders.is_refund)
     assert area_under_roc(orders.score, orders.is_refund) > by_payment
 
 
@@ -141,12 +120,8 @@ def test_outcomes_of_scored_orders_do_not_move_refund_scores(spark, small_dir):
 
 
 def purchases_by_buyer(data_dir: str, period: str) -> dict[str, set[int]]:
-    rows = sql_rows(
-        data_dir,
-        f"""SELECT profile_key, list(project_id) FROM buyer_orders JOIN order_details USING (id)
-            WHERE project_id IS NOT NULL AND created_at {period} '2024-10-01' GROUP BY ALL""",
-    )
-    return {buyer: set(projects) for buyer, projects in rows}
+    rows = sql_rows(data_dir, "learning", "purchases_around_cutoff")
+    return {buyer: set(projects) for when, buyer, projects in rows if when == period}
 
 
 def lists_by_buyer(result) -> dict[str, list]:
@@ -158,7 +133,7 @@ def lists_by_buyer(result) -> dict[str, list]:
 
 def test_recommendations_are_full_lists_of_lacking_projects(spark, data_dir):
     lists = lists_by_buyer(jobs.project_recommendations(spark, data_dir))
-    history = purchases_by_buyer(data_dir, "<")
+    history = purchases_by_buyer(data_dir, "before")
     catalogue = set().union(*history.values())
     assert set(lists) <= set(history)
     for buyer, owned in history.items():
@@ -170,7 +145,8 @@ def test_recommendations_are_full_lists_of_lacking_projects(spark, data_dir):
 
 def test_recommendations_beat_the_best_sellers_and_report_it(spark, medium_dir, out):
     lists = lists_by_buyer(jobs.project_recommendations(spark, medium_dir, out))
-    history, later = purchases_by_buyer(medium_dir, "<"), purchases_by_buyer(medium_dir, ">=")
+    history = purchases_by_buyer(medium_dir, "before")
+    later = purchases_by_buyer(medium_dir, "after")
     sold = Counter(project for owned in history.values() for project in owned)
     best_sellers = sorted(sold, key=lambda project: (-sold[project], project))
     hits = plain_hits = 0
@@ -202,16 +178,7 @@ def test_category_suggestions_are_consistent_with_the_links(spark, data_dir, out
 
 
 def linked_categories(data_dir: str) -> dict[int, list[int]]:
-    return dict(
-        sql_rows(
-            data_dir,
-            """SELECT project_id, list_distinct(list(c.id))
-               FROM buyer_orders JOIN order_details USING (id)
-               LEFT JOIN project_categories USING (project_id)
-               LEFT JOIN categories c ON c.id = category_id
-               WHERE project_id IS NOT NULL GROUP BY project_id""",
-        )
-    )
+    return dict(sql_rows(data_dir, "learning", "sold_project_categories"))
 
 
 def test_category_suggestions_beat_any_constant(spark, medium_dir):

@@ -88,13 +88,7 @@ def test_linkage_gives_every_guest_in_a_crowd_of_copies_its_best_account(spark):
 
 def test_linkage_rediscovers_guests_who_are_known_to_have_registered(spark, medium_dir):
     """The model never sees which account claimed a guest id, so those claims are held out."""
-    known = set(
-        sql_rows(
-            medium_dir,
-            """SELECT profile_key, owner_key FROM profiles JOIN aliases USING (guest_id)
-               WHERE profile_key LIKE 'gid%'""",
-        )
-    )
+    known = set(sql_rows(medium_dir, "matching", "registered_guests"))
     best = jobs.probabilistic_customer_matching(spark, medium_dir).where("place = 1").collect()
     found = {(row.guest_key, row.account_key) for row in best if row.match_probability > 0.5}
     assert len(known) > 50 and len(known & found) >= 0.85 * len(known)

@@ -74,6 +74,13 @@ def test_skew_join_refuses_joins_that_keep_unmatched_lookup_rows(spark):
         joins.skew_join(spark.range(1), spark.range(1), "id", "full", spread_by="id")
 
 
+def test_list_join_does_not_broadcast_a_list_that_has_grown(spark):
+    rows = skewed(spark, 10**8)
+    short, grown = (spark.range(size).toDF("key") for size in (500, 10**8))
+    assert "_salt" not in physical_plan(joins.list_join(rows, short, "key", "left", spread_by="n"))
+    assert "_salt" in physical_plan(joins.list_join(rows, grown, "key", "left", spread_by="n"))
+
+
 def test_grid_join_equals_a_plain_join_and_spreads_the_output(spark, as_on_large_tables):
     left, right = skewed(spark, 900, "l"), skewed(spark, 600, "r")
     with session_settings(spark, FIXED_PARTITIONS):

@@ -44,7 +44,7 @@ def test_a_feed_migration_quarantines_lines_and_resumes_without_the_feed(spark,
     migration.start_from_feed(open_feed, TableTarget(spark, f"{out}/target", jobs.PARTIAL_OUTAGE))
     report = migration.start_from_feed(unreachable_source, TableTarget(spark, f"{out}/target"))
     assert report.first().complete
-    invalid = sql_rows(awkward_dir, "SELECT line_id, body FROM feed_lines WHERE user_id IS NULL")
+    invalid = sql_rows(awkward_dir, "sources", "invalid_feed_lines")
     assert bag(migration.rejects.read().select("line_id", "body")) == bag(invalid)
 
 

@@ -63,6 +63,16 @@ def test_the_database_is_read_in_ranges_and_does_the_filtering(spark, database):
     assert "numPartitions=4" in plan and "GreaterThan(ID,7)" in plan and "STATUS" not in plan
 
 
+def test_an_outlying_id_does_not_unbalance_the_ranges(spark, database):
+    ids = spark.range(-500, 1500).union(spark.createDataFrame([(10**17,), (None,)], "id long"))
+    ids.toDF("ID").write.jdbc(database.url, "lopsided")
+    by_id = replace(database, split_columns={"lopsided": "id"})
+    rows = read_database_table(spark, by_id, "lopsided")
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 2002 and max(sizes) < 520
+    assert rows.where("id > 0").count() == 1500
+
+
 def test_a_database_does_not_print_its_login():
     # The password is made up for the test.
     assert "opensesame" not in repr(Database("jdbc:x?password=opensesame", {"pw": "opensesame"}))

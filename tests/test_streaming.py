@@ -74,14 +74,14 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
 def test_keyless_customers_are_rejected_once(spark, awkward_dir, out, interrupt):
     interrupt(jobs.stream_customer_upsert)
     jobs.stream_customer_upsert(spark, awkward_dir, out)
-    keyless = sql_rows(awkward_dir, "SELECT seq FROM customer_rows WHERE profile_key IS NULL")
+    keyless = sql_rows(awkward_dir, "streaming", "keyless_customers")
     assert bag(Log(spark, f"{out}/customer_upserts/rejects").read().select("seq")) == bag(keyless)
 
 
 def test_feed_lines_are_quarantined_or_receipted_once(spark, awkward_dir, out, interrupt):
     interrupt(jobs.stream_feed_delivery)
     held = jobs.stream_feed_delivery(spark, awkward_dir, out).dropna(subset="line_id")
-    invalid = sql_rows(awkward_dir, "SELECT line_id, body FROM feed_lines WHERE user_id IS NULL")
+    invalid = sql_rows(awkward_dir, "sources", "invalid_feed_lines")
     quarantine = Log(spark, f"{out}/feed_delivery/quarantine").read()
     assert bag(quarantine.select("line_id", "body")) == bag(invalid)
     receipts = Log(spark, f"{out}/feed_delivery/receipts").read()
