@@ -43,8 +43,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+    lines = (f"{name:32} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items())
+    print("".join(lines), end="")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:

@@ -96,6 +96,16 @@ def time_slot(moment: ColumnOrName, length: timedelta) -> Column:
     return F.floor(epoch_seconds(moment) / (length // timedelta(seconds=1))).cast("long")
 
 
+def as_utc_instant(moment: ColumnOrName) -> Column:
+    """A wall-clock time read as UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(epoch_seconds(moment))
+
+
+def as_utc_wall_clock(instant: ColumnOrName) -> Column:
+    """What a UTC clock shows at an instant, whatever the session's time zone."""
+    return wall_clock("1970-01-01") + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+
+
 def utc_now() -> Column:
     """The start of the running query as a UTC wall-clock time."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return as_utc_wall_clock(F.current_timestamp())

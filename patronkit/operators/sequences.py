@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from math import inf
+from typing import Protocol
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -25,10 +26,25 @@ from patronkit.storage.workspace import materialize
 MAX_SLICES = 4_096
 
 
-def _rows_before(partition: Sequence[str], order: Column):
+def _rows_before(partition: Sequence[str], order: Column) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+class Carry(Protocol):
+    """Something that is computed along ordered rows and can be carried from slice to slice."""
+
+    value: ColumnOrName
+
+    def over(self, value: ColumnOrName, partition: Sequence[str], order: str) -> Column:
+        """The window over the rows of a slice, and equally over the summaries of a key."""
+
+    def summary(self, order: str) -> Column:
+        """Aggregate: what a slice hands on to the others."""
+
+    def combine(self, within: Column, carried: Column) -> Column:
+        """A row's result, from its own slice and from the other slices."""
+
+
 @dataclass(frozen=True)
 class Previous:
     """The nearest non-null `value` among a key's earlier rows."""
@@ -71,9 +87,7 @@ class TotalBefore:
         return or_zero(within) + or_zero(carried)
 
 
-def scan(
-    rows: DataFrame, keys: Names, order_by: Names, **columns: Previous | Following | TotalBefore
-) -> DataFrame:
+def scan(rows: DataFrame, keys: Names, order_by: Names, **columns: Carry) -> DataFrame:
     """Add the given columns, each computed along the rows of a key in the order of `order_by`.
 
     `order_by` is unique within a key and starts with a number or a time, by which the slices are
@@ -92,13 +106,11 @@ def scan(
             *(column.over(name, keys, "_slice").alias(name) for name, column in columns.items())
         ).alias("_carried"),
     )
-    results = {
-        name: column.combine(
-            column.over(column.value, per_slice, "_order"), F.col("_carried")[name]
-        )
-        for name, column in columns.items()
-    }
-    scanned = sliced.join(carried, per_slice).withColumns(results)
+    within, combined = {}, {}
+    for name, column in columns.items():
+        within[name] = column.over(column.value, per_slice, "_order")
+        combined[name] = column.combine(F.col(name), F.col("_carried")[name])
+    scanned = sliced.withColumns(within).join(carried, per_slice).withColumns(combined)
     return scanned.drop("_slice", "_order", "_carried")
 
 

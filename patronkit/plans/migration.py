@@ -36,7 +36,7 @@ class Migration:
         settings: ProfileSettings = DEFAULT_SETTINGS,
     ) -> DataFrame:
         """Migrate a shop's profiles. Orders that match no profile go to `rejects`."""
-        return self._start(lambda: build_profiles(open_shop(), settings), target)
+        return self.start(lambda: build_profiles(open_shop(), settings), target)
 
     def start_from_feed(self, open_feed: Callable[[], DataFrame], target: Target) -> DataFrame:
         """Migrate each user's last valid feed line. Invalid lines go to `rejects`."""
@@ -46,11 +46,12 @@ class Migration:
             latest = latest_per_key(valid_profiles(parsed), "profile_key", "line_id")
             return latest.drop("line_id"), invalid_lines(parsed)
 
-        return self._start(extract, target)
+        return self.start(extract, target)
 
-    def _start(
+    def start(
         self, extract: Callable[[], tuple[DataFrame, DataFrame]], target: Target
     ) -> DataFrame:
+        """Migrate from any source: `extract` gives profiles, unique by key, and rejected rows."""
         fresh = not self.outbox.is_staged()
         if fresh:
             profiles, rejected = extract()

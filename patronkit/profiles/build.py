@@ -92,7 +92,7 @@ def with_metrics(profiles: DataFrame, metrics: DataFrame, defaults: dict[str, Co
 
 
 def build_profiles(shop: Shop, settings: ProfileSettings = DEFAULT_SETTINGS) -> ProfileBuild:
-    """Plan the profiles of a shop.
+    """The profiles of a shop.
 
     Base profiles, metrics and tags each end partitioned by `profile_key` with one row per key, so
     joining them needs no further shuffle and meets no hot key.

@@ -8,4 +8,5 @@ SELECT
     '' AS promoter_username_string,
     coalesce(COLUMNS('^status_num_.*'), 0) AS '\0'
 FROM profiles p
+-- Joined only for the names of its counters.
 LEFT JOIN buyer_totals ON false

@@ -1,5 +1,5 @@
 """Tables that Structured Streaming keeps current.
 
-Orders are entered days late and receipts repeat at any time, so no flow drops rows behind a
-watermark. The results equal those of the batch jobs whatever the arrival order.
+Orders are entered days late and receipts repeat at any time, so by default no flow drops rows
+behind a watermark. The results equal those of the batch jobs whatever the arrival order.
 """

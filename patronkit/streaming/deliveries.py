@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.delivery.backlog import PAYLOAD_ID, is_failure
-from patronkit.functions.values import time_slot
+from patronkit.functions.values import as_utc_instant, as_utc_wall_clock, time_slot
 from patronkit.operators.combining import stack
 from patronkit.operators.sequences import next_match
 from patronkit.storage.keyed import KeyedTable
@@ -17,17 +17,31 @@ from patronkit.streaming.flow import Flow
 
 
 class FailureWindows(Flow):
-    """Sends and failures in sliding windows, with an `alarm` where more than half failed."""
+    """Sends and failures in sliding windows, with an `alarm` where more than half failed.
+
+    Spark's state remembers every receipt, so that it counts once however late its repeat comes. A
+    monitor that runs for good can bound that state with `forget_after`, such as '7 days', at the
+    price of ignoring receipts that arrive later than that.
+    """
 
     output_mode = "update"
 
     def __init__(
-        self, folder: str, receipts: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
+        self,
+        folder: str,
+        receipts: DataFrame,
+        length: str = "1 hour",
+        slide: str = "15 minutes",
+        forget_after: str | None = None,
     ):
+        timed = receipts.withColumn("sent_at", as_utc_instant("sent_at"))
+        if forget_after:
+            timed = timed.withWatermark("sent_at", forget_after)
         counts = (
-            receipts.dropDuplicates(["receipt_id"])
-            .groupBy(F.window("sent_at", length, slide)["start"].alias("window_start"))
+            timed.dropDuplicates(["receipt_id", "sent_at"])
+            .groupBy(F.window("sent_at", length, slide))
             .agg(F.count("*").alias("sends"), F.count_if(is_failure()).alias("failures"))
+            .select(as_utc_wall_clock("window.start").alias("window_start"), "sends", "failures")
             .withColumn("failure_rate", F.col("failures") / F.col("sends"))
             .withColumn("alarm", 2 * F.col("failures") > F.col("sends"))
         )

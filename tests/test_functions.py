@@ -56,6 +56,12 @@ def test_seconds_between_ignores_daylight_saving(check):
     check(values.seconds_between("a", "b"), "a timestamp_ntz, b timestamp_ntz", [night])
 
 
+def test_wall_clock_times_survive_the_trip_through_utc(check):
+    skipped, repeated = datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2024, 11, 3, 6, 30, 0, 999_999)
+    there_and_back = values.as_utc_wall_clock(values.as_utc_instant("x"))
+    check(there_and_back, "x timestamp_ntz", [(skipped, skipped), (repeated, repeated)])
+
+
 def test_profile_key(check):
     cases = [(5, 9, "uid5"), (0, 9, "gid9"), (None, -3, "gid-3"), (0, 0, None), (None, None, None)]
     check(keys.profile_key("a", "g"), "a long, g long", cases)

@@ -14,7 +14,7 @@ from patronkit.sources.schemas import SCHEMAS
 from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.tables import Log
 from patronkit.streaming import jobs
-from patronkit.streaming.deliveries import Acknowledgements
+from patronkit.streaming.deliveries import Acknowledgements, FailureWindows
 from patronkit.streaming.flow import stream_folder
 from patronkit.streaming.orders import CheckoutSessions, StatusTotals
 from patronkit.streaming.profiles import GuestReattribution
@@ -124,6 +124,17 @@ def test_a_late_update_does_not_revive_a_deleted_order(spark, tmp_path, out):
     assert bag(flow.catch_up()) == bag([("closed", 1, 10)])
 
 
+@pytest.mark.parametrize(("forget_after", "counted"), [(None, 2), ("1 day", 1)])
+def test_very_late_receipts_count_unless_forgotten(spark, tmp_path, out, forget_after, counted):
+    receipts = Inbox(spark, tmp_path, "delivery_receipts")
+    flow = FailureWindows(out, receipts.stream, forget_after=forget_after)
+    first, straggler = ((n, "uid1", "h", 1, False, None, at(0)) for n in (1, 2))
+    receipts.add(first, (3, "uid1", "h", 2, True, None, at(10_000)))
+    flow.catch_up()
+    receipts.add(first, straggler)
+    assert by_key(flow.catch_up(), "window_start")[at(0)].sends == counted
+
+
 def test_a_receipt_counts_before_or_long_after_its_entry(spark, tmp_path, out):
     entries, receipts = (Inbox(spark, tmp_path, n) for n in ("outbox_entries", "delivery_receipts"))
     flow = Acknowledgements(out, entries.stream, receipts.stream)
