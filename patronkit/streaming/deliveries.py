@@ -37,20 +37,33 @@ class FailureWindows(Flow):
         timed = receipts.withColumn("sent_at", as_utc_instant("sent_at"))
         if forget_after:
             timed = timed.withWatermark("sent_at", forget_after)
-        counts = (
-            timed.dropDuplicates(["receipt_id", "sent_at"])
-            .groupBy(F.window("sent_at", length, slide))
-            .agg(F.count("*").alias("sends"), F.count_if(is_failure()).alias("failures"))
-            .select(as_utc_wall_clock("window.start").alias("window_start"), "sends", "failures")
-            .withColumn("failure_rate", F.col("failures") / F.col("sends"))
-            .withColumn("alarm", 2 * F.col("failures") > F.col("sends"))
+        # Unlike dropDuplicates, an aggregation collapses copies before it shuffles them. The clock
+        # stands still during a batch, so a receipt that was seen at only one time is new.
+        unseen = (
+            timed.withColumn("seen_at", F.current_timestamp())
+            .groupBy("receipt_id", "sent_at", "ok")
+            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+            .where("is_new")
         )
-        super().__init__(folder, counts)
+        super().__init__(folder, unseen)
         self.windows = KeyedTable(self.spark, f"{folder}/windows", "window_start")
+        self._window = F.window("sent_at", length, slide)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         # Spark's state advances only when the batch is computed, also if its version is stored.
-        self.windows.upsert(materialize(batch), version)
+        added = materialize(
+            batch.groupBy(as_utc_wall_clock(self._window["start"]).alias("window_start")).agg(
+                F.count("*").alias("sends"), F.count_if(is_failure()).alias("failures")
+            )
+        )
+        totals = (
+            self.windows.with_stored(added, "window_start", version)
+            .groupBy("window_start")
+            .agg(F.sum("sends").alias("sends"), F.sum("failures").alias("failures"))
+            .withColumn("failure_rate", F.col("failures") / F.col("sends"))
+            .withColumn("alarm", 2 * F.col("failures") > F.col("sends"))
+        )
+        self.windows.upsert(totals, version)
 
     def result(self) -> DataFrame:
         return self.windows.read()
