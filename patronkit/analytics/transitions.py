@@ -9,7 +9,7 @@ from patronkit.functions.statuses import status_label
 from patronkit.functions.values import seconds_between
 from patronkit.operators.joins import skew_join
 from patronkit.operators.sequences import Previous, scan
-from patronkit.plans.refresh import is_delete
+from patronkit.sources.changes import is_delete
 from patronkit.storage.workspace import materialize
 
 ABSENT = "(absent)"

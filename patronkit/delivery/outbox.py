@@ -6,6 +6,9 @@ flag to go stale, because what is pending is always derived from those two.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +20,18 @@ from patronkit.sources.schemas import SCHEMAS
 from patronkit.storage.tables import Log, Table
 from patronkit.storage.workspace import materialize
 
+INSTALMENT_SIZE = 5_000_000
+
 
 class Outbox:
-    """The outbox in one folder."""
+    """The outbox in one folder.
+
+    Entries go out in instalments of about `instalment_size`, each of which stores its receipts
+    before the next begins. A stop therefore repeats the sends of one instalment at most.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, instalment_size: int = INSTALMENT_SIZE):
+        self._instalment_size = instalment_size
         self._entries = Table(spark, f"{folder}/entries")
         self._receipts = Log(spark, f"{folder}/receipts", SCHEMAS["delivery_receipts"])
         self._dead_letters = Table(spark, f"{folder}/dead_letters")
@@ -90,15 +100,30 @@ class Outbox:
 
     def _send(self, due: DataFrame, target: Target) -> DataFrame:
         attempt = (F.col("last_attempt") + 1).alias("attempt")
-        outcomes = target.send(due.select(*backlog.PAYLOAD_ID, "payload", attempt))
-        earlier = self.receipts() if self._receipts.exists() else None
-        return self._receipts.append(
-            outcomes.select(
-                backlog.unused_id(earlier, "receipt_id").alias("receipt_id"),
+        before = self._receipts.complete()
+        latest = self.receipts() if before else None
+        for messages in self._instalments(due.select(*backlog.PAYLOAD_ID, "payload", attempt)):
+            receipts = target.send(messages).select(
+                backlog.unused_id(latest, "receipt_id").alias("receipt_id"),
                 *backlog.PAYLOAD_ID,
                 "attempt",
                 "ok",
                 "error",
                 utc_now().alias("sent_at"),
             )
-        )
+            latest = self._receipts.append(receipts)
+        added = [folder for n, folder in self._receipts.complete().items() if n not in before]
+        return self._receipts.read_folders(added)
+
+    def _instalments(self, messages: DataFrame) -> Iterator[DataFrame]:
+        """All messages, dealt out by key into parts that can each be read alone."""
+        if self.entries().count() <= self._instalment_size:
+            yield messages
+            return
+        parts = max(ceil(messages.count() / self._instalment_size), 1)
+        numbered = messages.withColumn("part", F.pmod(F.xxhash64("profile_key"), parts))
+        dealt = materialize(numbered.hint("rebalance", "part"), partition_by="part")
+        for part in range(parts):
+            instalment = dealt.where(F.col("part") == part).drop("part")
+            if not instalment.isEmpty():
+                yield instalment

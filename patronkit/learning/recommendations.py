@@ -70,7 +70,8 @@ def _ranks_to_offer(members: DataFrame, n: int) -> DataFrame:
     """Each buyer with the ranks up to `owned` + `n`, listed in blocks that tasks can share."""
     last, start = F.col("owned") + (n - 1), F.col("start")
     block = F.sequence(start, F.least(start + (_RANKS_PER_BLOCK - 1), last))
-    return (
+    # Written out because Spark's size estimate ignores explodes and could make it broadcast this.
+    return materialize(
         members.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_BLOCK))))
         .repartition("profile_key", "start")
         .select("profile_key", "taste", F.explode(block).alias("rank"))

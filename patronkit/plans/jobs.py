@@ -17,8 +17,9 @@ from patronkit.delivery.senders import Sender, accept_profiles, rejecting_keys
 from patronkit.delivery.targets import TableTarget
 from patronkit.operators.combining import stack
 from patronkit.plans.migration import Migration
-from patronkit.plans.refresh import MetricStore, apply_changes, deciding_changes
+from patronkit.plans.refresh import MetricStore
 from patronkit.profiles.customers import flattened
+from patronkit.sources.changes import apply_changes, deciding_changes
 from patronkit.sources.feed import PROFILE_SCHEMA
 from patronkit.sources.shop import read_shop, read_table, read_tables
 from patronkit.storage.tables import Table

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronkit.delivery.outbox import Outbox
+from patronkit.delivery.outbox import INSTALMENT_SIZE, Outbox
 from patronkit.delivery.targets import Target
 from patronkit.operators.ranking import latest_per_key
 from patronkit.profiles.build import build_profiles
@@ -25,8 +25,8 @@ class Migration:
     row: `mode` ('fresh' or 'resume'), `sent`, `delivered`, `pending` and `complete`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.outbox = Outbox(spark, f"{folder}/outbox")
+    def __init__(self, spark: SparkSession, folder: str, instalment_size: int = INSTALMENT_SIZE):
+        self.outbox = Outbox(spark, f"{folder}/outbox", instalment_size)
         self.rejects = Table(spark, f"{folder}/rejects")
 
     def start_from_shop(

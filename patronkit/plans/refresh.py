@@ -1,44 +1,22 @@
-"""Catching up with the order changes that happened after an export."""
+"""Refreshing stored profiles from the order changes that happened after an export."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import skew_join
-from patronkit.operators.ranking import latest_per_key
 from patronkit.profiles.build import default_metrics, with_metrics
 from patronkit.profiles.customers import short_profiles
 from patronkit.profiles.identity import buyer_orders, guest_aliases
 from patronkit.profiles.metrics import order_metrics
+from patronkit.sources.changes import apply_changes, deciding_changes
 from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.workspace import materialize
 
 
-def is_delete() -> Column:
-    """Whether a change removes its order. Every other change sets the order whole."""
-    return F.col("op") == "delete"
-
-
-def deciding_changes(changes: DataFrame) -> DataFrame:
-    """Each order's change with the highest `change_id`, whenever it arrived."""
-    return latest_per_key(changes, "id", "change_id")
-
-
-def changed_orders(deciding: DataFrame) -> DataFrame:
-    """The orders that the deciding changes leave standing, with their `last_change_id`."""
-    standing = deciding.where(~is_delete()).drop("op", "changed_at")
-    return standing.withColumnRenamed("change_id", "last_change_id")
-
-
-def apply_changes(orders: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The orders after the deciding changes; `last_change_id` is null for an untouched order."""
-    return stack([orders.join(deciding, "id", "left_anti"), changed_orders(deciding)])
-
-
 class MetricStore:
     """Short profiles with some order metrics, kept current without rebuilding all of them."""
 

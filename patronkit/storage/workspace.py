@@ -41,14 +41,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_folder(spark, "run")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared root and continue from the files.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

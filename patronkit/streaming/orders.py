@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from patronkit.functions.statuses import is_abandoned, status_label
 from patronkit.functions.values import MONEY, money_sum, time_slot
 from patronkit.operators.combining import stack
-from patronkit.plans.refresh import deciding_changes, is_delete
 from patronkit.profiles.identity import buyer_orders
+from patronkit.sources.changes import deciding_changes, is_delete
 from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.tables import Table
 from patronkit.streaming.flow import Flow

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronkit.delivery import backlog, jobs
 from patronkit.delivery.outbox import Outbox
-from patronkit.delivery.senders import Message, accept_eventually, rejecting_keys
+from patronkit.delivery.senders import Message, accept_eventually, accept_profiles, rejecting_keys
 from patronkit.delivery.targets import ServiceTarget, TableTarget
 from patronkit.profiles.steps import profile_json
 from patronkit.sources.shop import read_tables
@@ -36,6 +36,17 @@ def outbox(spark, profiles, out):
     return staged
 
 
+class StopsAtThirdSend:
+    def __init__(self, target):
+        self._target, self._sends = target, 0
+
+    def send(self, messages):
+        self._sends += 1
+        if self._sends == 3:
+            raise KeyboardInterrupt
+        return self._target.send(messages)
+
+
 def short_profiles_by_key(data_dir: str) -> dict[str, dict]:
     return dict(sql_rows(data_dir, "profiles", "short_profiles"))
 
@@ -136,20 +147,22 @@ def test_a_service_gets_each_message_once_over_few_connections(spark, out, tmp_p
     assert sorted(map(int, connections[0] + connections[1])) == list(range(300))
 
 
-def test_draining_goes_on_from_stored_receipts(spark, outbox, out):
-    service = ServiceTarget(accept_eventually, 2)
-
-    class StopsInThirdPass:
-        passes = 0
+def test_a_stop_between_instalments_keeps_what_was_delivered(spark, out):
+    outbox, service = Outbox(spark, out, instalment_size=75), ServiceTarget(accept_profiles, 2)
+    outbox.stage(spark.range(300).withColumn("profile_key", F.concat(F.lit("uid"), "id")))
+    with pytest.raises(KeyboardInterrupt):
+        outbox.deliver(StopsAtThirdSend(service))
+    delivered = outbox.progress().first().delivered
+    assert 100 < delivered < 200
+    assert outbox.deliver(service).count() == 300 - delivered
+    assert outbox.deliver(service).isEmpty()
+    assert len(by_key(outbox.receipts())) == len(by_key(outbox.receipts(), "receipt_id")) == 300
 
-        def send(self, messages):
-            self.passes += 1
-            if self.passes == 3:
-                raise KeyboardInterrupt
-            return service.send(messages)
 
+def test_draining_goes_on_from_stored_receipts(spark, outbox, out):
+    service = ServiceTarget(accept_eventually, 2)
     with pytest.raises(KeyboardInterrupt):
-        outbox.drain(StopsInThirdPass(), 4)
+        outbox.drain(StopsAtThirdSend(service), 4)
     Outbox(spark, out).drain(service, 4)
 
     needed = {"uid1": 1, "uid2": 2, "gid2": 2, "gid9": 4}

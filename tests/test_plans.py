@@ -12,8 +12,9 @@ from patronkit.delivery.outbox import Outbox
 from patronkit.delivery.targets import TableTarget
 from patronkit.plans import jobs
 from patronkit.plans.migration import Migration
-from patronkit.plans.refresh import MetricStore, apply_changes, deciding_changes
+from patronkit.plans.refresh import MetricStore
 from patronkit.profiles.build import build_profiles
+from patronkit.sources.changes import apply_changes, deciding_changes
 from patronkit.sources.shop import read_shop, read_table
 from tests.support import bag, by_key, sql_rows
 

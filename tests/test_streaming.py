@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from patronkit.catalog import JOBS
 from patronkit.equivalent_sql import equivalent_sql
 from patronkit.sources.schemas import SCHEMAS
+from patronkit.sources.shop import read_table
 from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.tables import Log
 from patronkit.streaming import jobs
@@ -71,6 +72,15 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
     assert_matches_sql(job(spark, awkward_dir, out), equivalent_sql(job), awkward_dir)
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path, out):
+    customers = read_table(spark, awkward_dir, "shop_customers")
+    customers.repartition(7).write.parquet(str(tmp_path / "shop_customers.parquet"))
+    job = jobs.stream_customer_upsert
+    assert_matches_sql(job(spark, str(tmp_path), out), equivalent_sql(job), awkward_dir)
+    assert list(Log(spark, f"{out}/customer_upserts/rejects").complete()) == [1, 2, 3]
+    assert not list(tmp_path.rglob("replayed"))
+
+
 def test_keyless_customers_are_rejected_once(spark, awkward_dir, out, interrupt):
     interrupt(jobs.stream_customer_upsert)
     jobs.stream_customer_upsert(spark, awkward_dir, out)
