@@ -32,12 +32,22 @@ def name_list(names: Names) -> list[str]:
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner", *, spread_by: Names
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Names,
+    how: str = "inner",
+    *,
+    spread_by: Names,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, on, how)` for `rows` in which some keys, null included, may be hot.
 
     `lookup` has few rows per key. `spread_by` names columns of `rows` that vary within a key; the
     salt is their hash, so a retried task deals its rows out exactly as before.
+
+    Finding the hot keys takes a second pass over `rows`. A caller that has counted the rows per key
+    already saves it by passing `counts`: the keys and `count`, at most one row per key. Rough or
+    missing counts only affect how evenly the work is spread.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
@@ -47,7 +57,7 @@ def skew_join(
     if fits_broadcast(rows):
         # Spark cannot broadcast the preserved side of a join, but it can filter the other by it.
         return rows.join(lookup.join(rows.select(*keys), keys, "left_semi"), keys, how)
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
     dealt = _with_salt(rows, hot, keys, "_salt", _one_salt(spread_by))
     repeated = _with_salt(lookup, hot, keys, "_salt", _every_salt())
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -76,7 +86,7 @@ def grid_join(
     left, right = left.dropna(subset=keys), right.dropna(subset=keys)
     if fits_broadcast(right):
         return left.join(right, keys)
-    hot_left, hot_right = _hot_keys(left, keys), _hot_keys(right, keys)
+    hot_left, hot_right = (_hot_keys(side.groupBy(*keys).count(), keys) for side in (left, right))
     left = _with_salt(left, hot_left, keys, "_row", _one_salt(spread_left))
     left = _with_salt(left, hot_right, keys, "_column", _every_salt())
     right = _with_salt(right, hot_right, keys, "_column", _one_salt(spread_right))
@@ -84,15 +94,13 @@ def grid_join(
     return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
     """The heaviest keys with the number of salts each needs: at most `MAX_HOT_KEYS` rows."""
-    most_salts = 4 * shuffle_partitions(rows.sparkSession)
-    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(most_salts))
+    most_salts = 4 * shuffle_partitions(counts.sparkSession)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts))
     return F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("_rows"), *keys)
+        counts.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts"))
     )
