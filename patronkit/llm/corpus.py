@@ -28,6 +28,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
 
 
+def valid_text(column: str = "text") -> Column:
+    """As `whole_text`, with replacement characters for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text(column)).alias("text")
+
+
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

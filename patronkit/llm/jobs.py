@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.llm.corpus import WHITE_SPACE
+from patronkit.llm.decontamination import find_leaks, split_questions
+from patronkit.llm.line_dedup import deduplicate_lines
 from patronkit.llm.packing import cut_pieces, pack
 from patronkit.llm.quality import judge_quality
 from patronkit.llm.ragged import Ragged
@@ -20,12 +22,14 @@ from patronkit.llm.substring_dedup import remove_repeated_passages
 from patronkit.llm.suffix_dedup import remove_repeated_bytes
 from patronkit.llm.token_files import TokenFiles
 from patronkit.llm.tokenization import ID_TYPE, TokenizerFile
+from patronkit.llm.toxicity import fit_toxicity, score_toxicity
 from patronkit.llm.url_filter import UrlRule, judge_urls
 from patronkit.sources.shop import read_table
 from patronkit.storage.workspace import output_folder
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+TOXIC_FROM = 0.7
 
 # Decisions about particular sites.
 SITE_RULES = (
@@ -55,6 +59,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text without the lines that an earlier one equals up to one word."""
+    return deduplicate_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"])).select(
+        "document.doc_id", "text", "n_lines", "n_exact", "n_near"
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document and keep it if it breaks no rule and its source has a fair record."""
     return judge_quality(read_table(spark, data_dir, "documents")).select(
@@ -73,6 +84,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds benchmark items, and show the clearest of them."""
+    items = split_questions(read_table(spark, data_dir, "benchmark"))
+    clearest = F.get("leaks", 0)
+    shown = ("item_id", "score", "question_overlap", "answer_overlap")
+    return find_leaks(read_table(spark, data_dir, "documents"), items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        *(clearest[name].alias(name) for name in shown),
+    )
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document without the 400-byte strings that occur twice."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), 400).select(
@@ -84,6 +108,18 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, holding a third of the labels out to judge the model by."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints differ in at most two bits."""
     docs = read_table(spark, data_dir, "documents")

@@ -73,6 +73,30 @@ class Ragged:
         return Ragged(self.values[keep], offsets_of(keep)[self.offsets])
 
 
+class HashList:
+    """Distinct 64-bit hashes, numbered in ascending order, for looking up many that are absent."""
+
+    _FILTER_BITS = 20
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(hashes)
+        self._maybe_listed = np.zeros(1 << self._FILTER_BITS, bool)
+        self._maybe_listed[self._filter_places(self.hashes)] = True
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of those `hashes` that are listed, and their numbers."""
+        positions = np.flatnonzero(self._maybe_listed[self._filter_places(hashes)])
+        numbers = np.searchsorted(self.hashes, hashes[positions]).clip(max=len(self) - 1)
+        listed = self.hashes[numbers] == hashes[positions]
+        return positions[listed], numbers[listed]
+
+    def _filter_places(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (64 - self._FILTER_BITS)).view(np.int64)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """0, followed by the running total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -117,9 +141,13 @@ def word_hashes(texts: pa.Array, fold: Callable[[pa.Array], pa.Array] | None = N
     if fold:
         distinct = fold(distinct)
         words = words.where((pc.binary_length(distinct).to_numpy() > 0)[words.values])
-    spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    return Ragged(hashes[words.values], words.offsets)
+    return Ragged(spelling_hashes(distinct)[words.values], words.offsets)
+
+
+def spelling_hashes(words: pa.Array) -> np.ndarray:
+    """A strong 64-bit hash of each string."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def fold_words(words: pa.Array) -> pa.Array:
