@@ -26,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(_distinct_edges(links))
     passes = []
     while True:
-        leaders = _leaders(edges, seed=len(passes))
-        passes.append(leaders)
+        leaders = materialize(_leaders(edges, seed=len(passes)))
+        passes.append(leaders.drop("count"))
         edges = materialize(_contract(edges, leaders))
         if edges.isEmpty():
             break
@@ -49,7 +49,7 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+    """Each node's `count` of links and its `leader`: the lowest by hash in its neighbourhood."""
     ends = [
         F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
         for end in ("a", "b")
@@ -57,11 +57,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
         .groupBy("node")
-        .agg(F.min("lowest")["node"].alias("leader"))
+        .agg(F.min("lowest")["node"].alias("leader"), F.count("*").alias("count"))
     )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    half = skew_join(edges, leaders.toDF("a", "leader_a"), "a", spread_by="b")
-    both = skew_join(half, leaders.toDF("b", "leader_b"), "b", spread_by="a")
-    return _distinct_edges(both.select("leader_a", "leader_b"))
+    for end, other in ("ab", "ba"):
+        led = leaders.toDF(end, f"leader_{end}", "count")
+        edges = skew_join(edges, led.drop("count"), end, spread_by=other, counts=led)
+    return _distinct_edges(edges.select("leader_a", "leader_b"))

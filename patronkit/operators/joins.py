@@ -57,7 +57,7 @@ def skew_join(
     if fits_broadcast(rows):
         # Spark cannot broadcast the preserved side of a join, but it can filter the other by it.
         return rows.join(lookup.join(rows.select(*keys), keys, "left_semi"), keys, how)
-    hot = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    hot = _hot_keys(rows, keys, counts)
     dealt = _with_salt(rows, hot, keys, "_salt", _one_salt(spread_by))
     repeated = _with_salt(lookup, hot, keys, "_salt", _every_salt())
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -76,17 +76,24 @@ def list_join(
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, on: Names, *, spread_left: Names, spread_right: Names
+    left: DataFrame,
+    right: DataFrame,
+    on: Names,
+    *,
+    spread_left: Names,
+    spread_right: Names,
+    left_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner join in which a key may be hot on either side or on both.
 
     Each side is salted on its own, so a hot key's matches are produced tile by tile.
+    `left_counts` saves a pass over `left`, as `counts` does for `skew_join`.
     """
     keys = name_list(on)
     left, right = left.dropna(subset=keys), right.dropna(subset=keys)
     if fits_broadcast(right):
         return left.join(right, keys)
-    hot_left, hot_right = (_hot_keys(side.groupBy(*keys).count(), keys) for side in (left, right))
+    hot_left, hot_right = _hot_keys(left, keys, left_counts), _hot_keys(right, keys)
     left = _with_salt(left, hot_left, keys, "_row", _one_salt(spread_left))
     left = _with_salt(left, hot_right, keys, "_column", _every_salt())
     right = _with_salt(right, hot_right, keys, "_column", _one_salt(spread_right))
@@ -94,9 +101,11 @@ def grid_join(
     return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
-def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: list[str], counts: DataFrame | None = None) -> DataFrame:
     """The heaviest keys with the number of salts each needs: at most `MAX_HOT_KEYS` rows."""
-    most_salts = 4 * shuffle_partitions(counts.sparkSession)
+    if counts is None:
+        counts = rows.groupBy(*keys).count()
+    most_salts = 4 * shuffle_partitions(rows.sparkSession)
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts))
     return F.broadcast(
         counts.where(F.col("count") > ROWS_PER_SALT)

@@ -10,20 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from math import inf
 from typing import Protocol
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType
 
-from patronkit.functions.values import ColumnOrName, as_column, epoch_seconds, or_zero
+from patronkit.functions.json_values import json_text
+from patronkit.functions.values import ColumnOrName, as_column, or_zero
 from patronkit.operators.joins import Names, name_list, skew_join
 from patronkit.operators.sizing import shuffle_partitions
 from patronkit.storage.workspace import materialize
 
 MAX_SLICES = 4_096
+_SAMPLES_PER_SLICE = 20
 
 
 def _rows_before(partition: Sequence[str], order: Column) -> WindowSpec:
@@ -90,13 +90,15 @@ class TotalBefore:
 def scan(rows: DataFrame, keys: Names, order_by: Names, **columns: Carry) -> DataFrame:
     """Add the given columns, each computed along the rows of a key in the order of `order_by`.
 
-    `order_by` is unique within a key and starts with a number or a time, by which the slices are
-    cut. Neither it nor the keys may be null. `rows` is read three times, so materialize it first
-    if it is costly.
+    Slices are cut on the keys and all order columns, so ties in the first are split too; rows that
+    tie in all come in any order. The keys may not be null. `rows` is counted, sampled and read
+    twice, so materialize it first if it is costly.
     """
     keys, order_by = name_list(keys), name_list(order_by)
     per_slice = [*keys, "_slice"]
-    sliced = _with_slices(rows, order_by[0]).withColumn("_order", F.struct(*order_by))
+    sliced = rows.withColumns(
+        {"_slice": _slice_number(rows, [*keys, *order_by]), "_order": F.struct(*order_by)}
+    )
     summaries = sliced.groupBy(*per_slice).agg(
         *(column.summary("_order").alias(name) for name, column in columns.items())
     )
@@ -114,17 +116,24 @@ def scan(rows: DataFrame, keys: Names, order_by: Names, **columns: Carry) -> Dat
     return scanned.drop("_slice", "_order", "_carried")
 
 
-def _with_slices(rows: DataFrame, order_by: str) -> DataFrame:
-    """Add `_slice`, which never falls as `order_by` rises, cut at estimated quantiles."""
-    numeric = isinstance(rows.schema[order_by].dataType, NumericType)
-    position = F.col(order_by) if numeric else epoch_seconds(order_by)
-    placed = rows.withColumn("_position", position.cast("double"))
+def _slice_number(rows: DataFrame, order_by: list[str]) -> Column:
+    """A number that never falls along `order_by` and rises at sampled quantiles of the rows."""
     slices = min(4 * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    cuts = placed.approxQuantile("_position", [i / slices for i in range(1, slices)], 0.5 / slices)
-    splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
-    slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
-    sliced = slicer.transform(placed).drop("_position")
-    return sliced.withColumn("_slice", F.col("_slice").cast("int"))
+    place = F.struct(*order_by)
+    places, wanted = rows.select(place.alias("place")), slices * _SAMPLES_PER_SLICE
+    sample = places.sample(min(wanted / max(rows.count(), 1), 1.0), seed=0)
+    spaced = F.filter(
+        F.sort_array(F.collect_list("place")), lambda _, n: (n + 1) % _SAMPLES_PER_SLICE == 0
+    )
+    # As a constant, the cuts are the same for every task and every use of the slices.
+    written = F.lit(sample.agg(json_text(spaced)).first()[0])
+    cuts = F.sort_array(F.from_json(written, ArrayType(places.schema["place"].dataType)))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in range(slices.bit_length(), -1, -1)]
+    return or_zero(F.aggregate(F.lit(steps), F.lit(0), bisect))
 
 
 def next_match(

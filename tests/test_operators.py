@@ -18,7 +18,8 @@ from patronkit.operators.graph import connected_components
 from patronkit.operators.quantiles import with_quantile_grades
 from patronkit.operators.ranking import latest_per_key
 from patronkit.operators.sequences import Following, Previous, TotalBefore, next_match, scan
-from tests.support import NO_BROADCAST, bag, physical_plan, session_settings
+from patronkit.session import session_settings
+from tests.support import NO_BROADCAST, bag, physical_plan
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
@@ -60,6 +61,13 @@ def test_skew_join_of_few_rows_to_a_large_lookup(spark, how):
     assert bag(filtered) == bag(rows.join(lookup, "key", how))
 
 
+def test_skew_join_is_exact_whatever_counts_it_is_given(spark, as_on_large_tables):
+    rows, lookup = skewed(spark, 3000), spark.range(400).toDF("key")
+    wrong = spark.createDataFrame([(4, 10**6), (999, 500)], "key long, count long")
+    salted = joins.skew_join(rows, lookup, "key", "left", spread_by="n", counts=wrong)
+    assert bag(salted) == bag(rows.join(lookup, "key", "left"))
+
+
 def test_skew_join_spreads_hot_and_null_keys(spark):
     lookup = spark.range(500).select(F.col("id").alias("key"), F.lit("x").alias("v"))
     with session_settings(spark, FIXED_PARTITIONS):
@@ -116,6 +124,14 @@ def test_scan_spreads_a_single_key(spark):
         assert largest_task_share(scan(rows, "key", "id", a=Previous("id")).dropna()) < 0.25
 
 
+def test_scan_spreads_rows_that_tie_in_their_first_order_column(spark):
+    rows = spark.range(100_000).withColumns({"key": F.lit("k"), "score": F.lit(0.5)})
+    with session_settings(spark, FIXED_PARTITIONS):
+        ranked = scan(rows, "key", ["score", "id"], rank=TotalBefore(F.lit(1)))
+        assert ranked.where("rank <> id").isEmpty()
+        assert largest_task_share(ranked.where("rank = id")) < 0.25
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_next_match_equals_brute_force(spark, as_on_large_tables, inclusive):
     random, limit = Random(2), timedelta(hours=2)
