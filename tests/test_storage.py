@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.tables import Log, Table, TableGroup
-from patronkit.storage.workspace import materialize, shared_root
+from patronkit.storage.workspace import (
+    materialize,
+    materialize_outcome,
+    shared_root,
+    temporary_steps,
+)
 from tests.support import bag
 
 
@@ -82,6 +87,18 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_the_steps_made_inside_a_block_are_removed(spark):
+    def steps() -> set[Path]:
+        return set(Path(shared_root(spark)).glob("patronkit/step-*"))
+
+    earlier = materialize(spark.range(3))
+    before = steps()
+    with temporary_steps(spark):
+        outcome = materialize_outcome(spark, lambda: materialize(earlier).union(earlier))
+        assert outcome.count() == 6 and len(steps() - before) == 1
+    assert steps() == before
+
+
 def test_only_a_local_session_may_leave_the_shared_folder_unset():
     def unconfigured(master: str):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
