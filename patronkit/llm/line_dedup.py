@@ -57,7 +57,7 @@ def deduplicate_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int = 8
     exact = skew_join(lines, copied, "digest", spread_by=_PLACE, counts=copied).where(
         F.struct(*_PLACE) != F.col("first")
     )
-    near = _near_repeats(_suspects(texts, distinct), max_edits)
+    near = _near_repeats(_suspects(texts, distinct), max_edits) if max_edits else exact.limit(0)
     removed = (
         exact.select(*_PLACE, F.lit(False).alias("near"))
         .union(near.select(*_PLACE, F.lit(True)))

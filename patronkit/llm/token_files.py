@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronkit.llm.corpus import ROW_KEY, doc_id, row_key, valid_text
+from patronkit.llm.corpus import doc_id, valid_text
 from patronkit.llm.runtime import chunks, ship_package
 from patronkit.llm.tokenization import CHUNK_BYTES, TokenizerFile
 from patronkit.operators.joins import list_join
@@ -87,7 +87,8 @@ class TokenFiles:
                 written += len(ids.values)
 
         # Texts are ordered before they are encoded, as ordering reads its input twice.
-        ordered = docs.select(*row_key(), doc_id(), valid_text()).orderBy(*ROW_KEY)
+        texts = docs.select(doc_id(), valid_text())
+        ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
         sharded = ordered.select("doc_id", F.spark_partition_id().alias("shard"), "text")
         tokens = sharded.mapInArrow(encode_shard, TOKEN_FIELDS)
         tokens.write.options(**layout.writer_options()).parquet(f"{self.folder}/tokens")
