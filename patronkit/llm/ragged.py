@@ -154,6 +154,5 @@ def fold_words(words: pa.Array) -> pa.Array:
     """Words in lower case and without punctuation or symbols."""
     lowered = pc.utf8_lower(words)
     mixed = pc.invert(pc.utf8_is_alnum(lowered))
-    composed = pc.utf8_normalize(lowered.filter(mixed), "NFC")
-    stripped = pc.replace_substring_regex(composed, r"[^\pL\pM\pN]+", "")
+    stripped = pc.replace_substring_regex(lowered.filter(mixed), r"[^\pL\pM\pN]+", "")
     return pc.replace_with_mask(lowered, mixed, stripped)

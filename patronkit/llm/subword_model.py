@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from patronkit.llm.ragged import MIXER, HashList, Ragged, fold_words, spelling_hashes, split_words
 
 GRAM_LENGTHS = range(3, 7)
+# Smaller bags are padded with zero vectors, or one stray n-gram would decide a text of two words.
+MIN_BAG_SIZE = 500
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class Subwords:
         cells = np.repeat(rows, found.lengths) * width + found.values
         cells, counts = np.unique(cells, return_counts=True)
         rows, numbers = np.divmod(cells, width)
-        return Bags(len(self.texts), rows, numbers, counts / sizes[rows])
+        return Bags(len(self.texts), rows, numbers, counts / np.maximum(sizes[rows], MIN_BAG_SIZE))
 
 
 @dataclass(frozen=True)
