@@ -51,10 +51,18 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), whole_text())
 
 
+def join_findings(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join findings to keyed texts without sorting the texts, which would spill them to disk.
+
+    Findings grow with the corpus and compress too well for their file size to justify a broadcast.
+    """
+    return texts.join(findings.hint("shuffle_hash"), ROW_KEY, how)
+
+
 def attach(docs: DataFrame, findings: DataFrame, how: str, *also: str) -> DataFrame:
     """Join findings by row key. The input row is kept whole in the struct `document`."""
     wrapped = docs.select(F.struct("*").alias("document"), *row_key(*also))
-    return wrapped.join(findings, ROW_KEY, how)
+    return join_findings(wrapped, findings, how)
 
 
 def without(docs: DataFrame, rejected: DataFrame, *also: str) -> DataFrame:

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.llm.corpus import ROW_KEY, WORD, attach, keyed_texts, words_of
+from patronkit.llm.corpus import ROW_KEY, WORD, attach, join_findings, keyed_texts, words_of
 from patronkit.llm.ragged import MIXER, word_hashes
-from patronkit.llm.runtime import Columns, map_chunks, store
+from patronkit.llm.runtime import Columns, map_chunks, store, store_outcome
 from patronkit.operators.joins import skew_join
 from patronkit.operators.sizing import shuffle_partitions
 
@@ -44,28 +44,9 @@ def deduplicate_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int = 8
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and below min_words")
-    texts = keyed_texts(docs)
-    lines = store(_summarize_lines(texts, max_edits, min_words))
-    distinct = store(
-        lines.groupBy("digest").agg(
-            F.min(F.struct(*_PLACE)).alias("first"),
-            F.count("*").alias("count"),
-            F.first("segments").alias("segments"),
-        )
-    )
-    copied = distinct.where(F.col("count") > 1).drop("segments")
-    exact = skew_join(lines, copied, "digest", spread_by=_PLACE, counts=copied).where(
-        F.struct(*_PLACE) != F.col("first")
-    )
-    near = _near_repeats(_suspects(texts, distinct), max_edits) if max_edits else exact.limit(0)
-    removed = (
-        exact.select(*_PLACE, F.lit(False).alias("near"))
-        .union(near.select(*_PLACE, F.lit(True)))
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_set("line").alias("removed"), F.count_if("near").alias("n_near"))
-    )
+    find = partial(_removed_lines, keyed_texts(docs), max_edits, min_words)
     text, n_near = F.col("document.text"), F.coalesce("n_near", F.lit(0))
-    return attach(docs, store(removed), "left").select(
+    return attach(docs, store_outcome(docs.sparkSession, find), "left").select(
         "document",
         F.when(F.isnull("removed"), text).otherwise(_without(text, "removed")).alias("text"),
         _lines_with_words(text).alias("n_lines"),
@@ -127,6 +108,40 @@ def variant_keys(words: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray
                 yield keys, np.sign(own - other)
 
 
+def _removed_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """Per row key, the numbers of the lines to be `removed`, `n_near` of them as near repeats."""
+    lines = _summarize_lines(texts, max_edits, min_words)
+    noted = store_outcome(texts.sparkSession, lambda: _copies_and_suspects(store(lines)))
+    repeats = noted.where("is_copy")
+    if max_edits:
+        near = _near_repeats(_with_texts(texts, noted.where("NOT is_copy")), max_edits)
+        repeats = repeats.union(near.select(*_PLACE, F.lit(False)))
+    return repeats.groupBy(*ROW_KEY).agg(
+        F.collect_set("line").alias("removed"), F.count_if(~F.col("is_copy")).alias("n_near")
+    )
+
+
+def _copies_and_suspects(lines: DataFrame) -> DataFrame:
+    """The places of exact repeats (`is_copy`), and of those other lines that share a segment."""
+    distinct = store(
+        lines.groupBy("digest").agg(
+            F.min(F.struct(*_PLACE)).alias("first"),
+            F.count("*").alias("count"),
+            F.first("segments").alias("segments"),
+        )
+    )
+    copied = distinct.where(F.col("count") > 1).drop("segments")
+    copies = skew_join(lines, copied, "digest", spread_by=_PLACE, counts=copied).where(
+        F.struct(*_PLACE) != F.col("first")
+    )
+    segments = distinct.select("first.*", F.explode("segments").alias("segment"))
+    shared = store(segments.groupBy("segment").count().where(F.col("count") > 1))
+    suspects = skew_join(segments, shared, "segment", "left_semi", spread_by=_PLACE, counts=shared)
+    return copies.select(*_PLACE, F.lit(True).alias("is_copy")).union(
+        suspects.select(*_PLACE, F.lit(False))
+    )
+
+
 def _summarize_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """Each line with words as its place, a 128-bit digest and the hashes of its segments."""
     lines = F.transform(F.split("text", "\n"), lambda line: words_of(line))
@@ -154,16 +169,10 @@ def _summarize_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFr
     )
 
 
-def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The distinct lines that share a segment: place, `text` and a `rank` that rises with place."""
-    segments = distinct.select("first.*", F.explode("segments").alias("segment"))
-    shared = store(segments.groupBy("segment").count().where(F.col("count") > 1))
-    wanted = store(
-        skew_join(segments, shared, "segment", "left_semi", spread_by=_PLACE, counts=shared)
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_set("line").alias("line"))
-    )
-    picked = texts.join(wanted, ROW_KEY).withColumn("text", _pick("text", lambda _: F.col("line")))
+def _with_texts(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Add to the places of lines their `text` and a `rank` that rises with the place."""
+    wanted = places.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("line"))
+    picked = join_findings(texts, wanted).withColumn("text", _pick("text", lambda _: F.col("line")))
     suspects = store(picked.select(*ROW_KEY, F.inline(F.arrays_zip("line", "text"))).distinct())
     # A fixed number of parts: lines yield far more work per byte than Spark would assume.
     parts = suspects.repartitionByRange(shuffle_partitions(texts.sparkSession), *_PLACE)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 import patronkit
 from patronkit.session import session_settings
-from patronkit.storage.workspace import materialize, new_folder
+from patronkit.storage.workspace import materialize_outcome, new_folder
 
 # Text handed to a function at once. Its working arrays are some tens of times as large.
 CHUNK_BYTES = 1024 * 1024
@@ -36,8 +36,13 @@ Columns = Mapping[str, object]
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and let Spark release their shuffle files."""
-    with session_settings(rows.sparkSession, _STEP_SETTINGS):
-        return materialize(rows)
+    return store_outcome(rows.sparkSession, lambda: rows)
+
+
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`store` what `compute` returns, and remove the steps that it stored on the way."""
+    with session_settings(spark, _STEP_SETTINGS):
+        return materialize_outcome(spark, compute)
 
 
 def map_chunks(
