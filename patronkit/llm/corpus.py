@@ -38,6 +38,14 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The text's words, joined by one space."""
+    # Most lines are so already, and finding that out is far cheaper than replacing.
+    irregular = text.contains("  ") | text.rlike(r"[\x09-\x0D]")
+    replaced = F.regexp_replace(text, rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " ")
+    return F.trim(F.when(irregular, replaced).otherwise(text))
+
+
 def row_key(*also: str) -> list[Column]:
     """The key columns; `also` names further columns on which the findings depend."""
     return [

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.llm.corpus import ROW_KEY, WORD, attach, join_findings, keyed_texts, words_of
+from patronkit.llm.corpus import ROW_KEY, WORD, attach, join_findings, keyed_texts, single_spaced
 from patronkit.llm.ragged import MIXER, word_hashes
 from patronkit.llm.runtime import Columns, map_chunks, store, store_outcome
 from patronkit.operators.joins import skew_join
@@ -85,20 +85,22 @@ def within_edits(left: Sequence, right: Sequence, max_edits: int) -> bool:
 
 
 def variant_keys(words: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, int]]:
-    """The keys of a line's deletion neighbourhood, and whether its partners under them are
-    longer (-1), as long (0) or shorter (1).
+    """The keys of the deletion neighbourhood of a line, or of a matrix of equally long lines.
 
+    They come in groups, under which partners are longer (-1), as long (0) or shorter (1).
     If this line deletes `own` words and its partner `other`, each gap that both leave at the same
     place is one replacement instead of two edits. A key names as many gaps as must so coincide.
     """
-    size = len(words)
-    before = np.cumulative_sum(words * np.cumprod(np.full(size, MIXER)), include_initial=True)
+    size = words.shape[-1]
+    weighted = words * np.cumprod(np.full(size, MIXER))
+    before = np.cumulative_sum(weighted, axis=-1, include_initial=True)
     for own in range(max_edits + 1):
         deleted = np.array(list(combinations(range(size), own)), np.int64)
-        bounds = np.pad(deleted, ((0, 0), (1, 1)), constant_values=(-1, size))
-        variants = np.zeros(len(deleted), np.uint64)
+        bounds = np.pad(deleted, ((0, 0), (1, 1)), constant_values=(-1, size)).T
+        variants = np.uint64(0)
         for run in reversed(range(own + 1)):
-            variants = variants * _UNMIXER + before[bounds[:, run + 1]] - before[bounds[:, run] + 1]
+            kept = before[..., bounds[run + 1]] - before[..., bounds[run] + 1]
+            variants = variants * _UNMIXER + kept
         gaps = (deleted - np.arange(own)).T.astype(np.uint64)
         for other in range(own == 0, max_edits + 1):
             for coinciding in combinations(gaps, max(own + other - max_edits, 0)):
@@ -144,31 +146,34 @@ def _copies_and_suspects(lines: DataFrame) -> DataFrame:
 
 def _summarize_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """Each line with words as its place, a 128-bit digest and the hashes of its segments."""
-    lines = F.transform(F.split("text", "\n"), lambda line: words_of(line))
-    words = F.col("words")
-    size = F.size(words)
-    segments = []
+    size, segments = F.col("size"), []
     # Segments are measured on the shorter line of a pair.
     for shorter_by in range(max_edits + 1):
         length = F.floor((size - shorter_by) / (max_edits + 1)).cast("int")
-        inner = product(range(1, max_edits), range(-max_edits, max_edits + 1))
-        starts = [
-            (0, F.lit(0)),
-            *((number, F.greatest(number * length + shift, F.lit(0))) for number, shift in inner),
-            (max_edits, size - length),
-        ]
-        segments += [F.xxhash64(F.lit(n), F.slice(words, start + 1, length)) for n, start in starts]
+        segments += [(0, _outer_words("text", length)), (max_edits, _outer_words("text", -length))]
+        for number, shift in product(range(1, max_edits), range(-max_edits, max_edits + 1)):
+            through = _outer_words("text", (number + 1) * length + shift)
+            segments.append((number, _outer_words(through, -length)))
+    hashes = F.array(*(F.xxhash64(F.lit(number), segment) for number, segment in segments))
+    lines = F.transform(F.split("text", "\n"), single_spaced)
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
     return (
-        texts.select(*ROW_KEY, F.posexplode(lines).alias("line", "words"))
-        .where(size > 0)
+        texts.select(*ROW_KEY, F.posexplode(lines).alias("line", "text"))
+        .where(F.col("text") != "")
+        .withColumn("size", spaces + 1)
         .select(
             *_PLACE,
-            F.unhex(F.md5(F.concat_ws(" ", words))).alias("digest"),
-            F.when(size >= min_words, F.array_distinct(F.array(*segments))).alias("segments"),
+            F.unhex(F.md5("text")).alias("digest"),
+            F.when(size >= min_words, F.array_distinct(hashes)).alias("segments"),
         )
     )
 
 
+def _outer_words(spaced: Column | str, count: Column) -> Column:
+    """The first `count` words, or for a negative count the last."""
+    return F.call_function("substring_index", spaced, F.lit(" "), count)
+
+
 def _with_texts(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Add to the places of lines their `text` and a `rank` that rises with the place."""
     wanted = places.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("line"))
@@ -217,19 +222,18 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
 
 def _emit_variants(max_edits: int, chunk: pa.RecordBatch) -> Columns:
     lines = word_hashes(chunk["text"])
-    rows, keys, sides = zip(
-        *(
-            (row, keys, side)
-            for row in range(len(lines))
-            for keys, side in variant_keys(lines[row], max_edits)
-        ),
-        strict=True,
-    )
-    counts = list(map(len, keys))
+    rows, keys, sides = [], [], []
+    for size in np.unique(lines.lengths):
+        alike = np.flatnonzero(lines.lengths == size)
+        words = lines.values[lines.offsets[alike, None] + np.arange(size)]
+        for group, side in variant_keys(words, max_edits):
+            rows.append(np.repeat(alike, group.shape[1]))
+            keys.append(group.ravel())
+            sides.append(np.full(group.size, side, np.int8))
     return {
-        "rank": chunk["rank"].take(np.repeat(rows, counts)),
+        "rank": chunk["rank"].take(np.concatenate(rows)),
         "key": np.concatenate(keys).view(np.int64),
-        "side": np.repeat(sides, counts),
+        "side": np.concatenate(sides),
     }
 
 
