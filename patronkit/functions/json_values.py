@@ -5,7 +5,7 @@ Members are kept as variants, so `false` and "false" or 7 and "7" stay distingui
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.functions.values import ColumnOrName, as_column, non_empty, whole_amount
@@ -28,12 +28,16 @@ def json_text(value: ColumnOrName) -> Column:
     return F.to_json(value, LOSSLESS_JSON)
 
 
-def json_object(text: ColumnOrName) -> Column:
+def json_object(text: ColumnOrName, spark: SparkSession | None = None) -> Column:
     """The top-level members of a JSON object by name; null for broken text and other JSON.
 
     Spark stops parsing after the first value and would accept two lines glued together. The text
     is therefore parsed as the first half of a pair, whose second half proves that nothing follows.
+
+    Of a repeated member the last one counts. Spark has only a session setting for that, so this
+    turns it on in `spark`, by default the active session.
     """
+    (spark or SparkSession.active()).conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = as_column(text)
     checksum = F.crc32(text)
     pair_text = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))

@@ -66,12 +66,15 @@ def _elected(bought: DataFrame) -> DataFrame:
 def _commonest_elsewhere(projects: DataFrame) -> Column:
     """The category with the most projects besides a row's own; null if there is none."""
     sizes = projects.select(F.explode("own").alias("category_id")).groupBy("category_id").count()
+    # Leaving a project out lowers only its own categories, so one of these still comes first.
+    most_own = projects.agg(F.max(F.array_size("own"))).first()[0] or 0
+    leaders = sizes.orderBy(F.desc("count"), "category_id").limit(most_own + 1)
     options = [
         F.struct(
             (_is_own(F.lit(category)).cast("long") - size).alias("shortfall"),
             F.lit(category).cast("long").alias("category_id"),
         )
-        for category, size in sizes.collect()
+        for category, size in leaders.collect()
     ]
     if not options:
         return F.lit(None)

@@ -12,6 +12,7 @@ from patronkit.functions.statuses import is_payable, is_refund
 from patronkit.functions.values import is_present, or_zero, wall_clock
 from patronkit.learning.logistic import LogisticModel
 from patronkit.operators.joins import skew_join
+from patronkit.storage.workspace import materialize
 
 FEATURES = ("log_payment", "odd_payment", "by_guest", "promoter_risk", "buyer_risk")
 
@@ -37,21 +38,27 @@ def order_features(orders: DataFrame, cutoff: datetime) -> DataFrame:
         F.col("promoter_id").alias("promoter"),
         profile_key("customer_id", "guest_id").alias("buyer"),
     )
-    history = settled.where("past")
-    overall = history.agg((F.count_if("is_refund") + 1) / (F.count("*") + 2)).scalar()
+    history = materialize(
+        settled.groupBy("promoter", "buyer").agg(
+            F.count("*").alias("count"),
+            F.count_if("past").alias("seen"),
+            F.count_if(F.col("past") & F.col("is_refund")).alias("refunds"),
+        )
+    )
+    sums = [or_zero(F.sum(name)).alias(name) for name in ("count", "seen", "refunds")]
+    whole = history.agg(*sums).first()
+    overall = (whole.refunds + 1) / (whole.seen + 2)
     own_order = F.col("past").cast("int")
     refunds = or_zero(F.col("refunds") - own_order * F.col("is_refund").cast("int"))
     rate = (refunds + PRIOR_ORDERS * overall) / (or_zero(F.col("seen") - own_order) + PRIOR_ORDERS)
 
     featured = settled
     for group in ("promoter", "buyer"):
-        counts = history.groupBy(group).agg(
-            F.count("*").alias("seen"), F.count_if("is_refund").alias("refunds")
-        )
+        counts = materialize(history.groupBy(group).agg(*sums))
         featured = (
-            skew_join(featured, counts, group, "left", spread_by="order_id")
+            skew_join(featured, counts, group, "left", spread_by="order_id", counts=counts)
             .withColumn(f"{group}_risk", -F.log(1 / rate - 1))
-            .drop(group, "seen", "refunds")
+            .drop(*counts.columns)
         )
     return featured
 

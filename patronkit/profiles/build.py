@@ -11,12 +11,14 @@ from patronkit.functions.tags import tag_string
 from patronkit.functions.values import MONEY, named
 from patronkit.profiles.customers import base_profiles, with_export_order
 from patronkit.profiles.identity import (
-    attribute_orders,
+    attribute_checkouts,
+    buyer_orders,
     find_orphans,
     guest_aliases,
     require_no_orphans,
+    with_checkout,
 )
-from patronkit.profiles.metrics import counter_names, order_metrics
+from patronkit.profiles.metrics import counter_names, merged_metrics, order_metrics
 from patronkit.profiles.purchases import purchase_tags, with_details
 from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
 from patronkit.sources.shop import Shop
@@ -44,7 +46,7 @@ def default_metrics(settings: ProfileSettings = DEFAULT_SETTINGS) -> dict[str, C
     defaults = {
         "num_orders": zero,
         "total_payment": zero if settings.truncate_payments else zero.cast(MONEY),
-        **dict.fromkeys(TAG_ATTRIBUTES, F.lit("")),
+        **dict.fromkeys(_tag_attributes(settings), F.lit("")),
         **dict.fromkeys(counter_names(settings), zero),
     }
     if settings.skip_bad_payments:
@@ -52,24 +54,6 @@ def default_metrics(settings: ProfileSettings = DEFAULT_SETTINGS) -> dict[str, C
     return defaults
 
 
-def buyer_metrics(
-    orders: DataFrame, shop: Shop, settings: ProfileSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """All metric attributes per `profile_key`, from buyers' orders."""
-    tags = purchase_tags(
-        with_details(orders, shop.details, settings.detail_order_column),
-        shop.links,
-        shop.categories,
-        "profile_key",
-        settings.keep_null_tags,
-    )
-    return (
-        order_metrics(orders, shop.promoters, settings)
-        .join(tags, "profile_key", "left")
-        .withColumns({name: tag_string(source) for name, source in TAG_ATTRIBUTES.items()})
-    )
-
-
 def with_attributes(profiles: DataFrame, attributes: dict[str, Column]) -> DataFrame:
     """Add fields at the end of the profiles' `custom_attributes`."""
     extended = F.struct("custom_attributes.*", *named(attributes))
@@ -94,18 +78,32 @@ def with_metrics(profiles: DataFrame, metrics: DataFrame, defaults: dict[str, Co
 def build_profiles(shop: Shop, settings: ProfileSettings = DEFAULT_SETTINGS) -> ProfileBuild:
     """The profiles of a shop.
 
+    Orders are first totalled under the checkout that they name. Aliases, hot keys and unknown keys
+    are then all found on those totals, and only the tags and the orphans go back to the orders.
     Base profiles, metrics and tags each end partitioned by `profile_key` with one row per key, so
     joining them needs no further shuffle and meets no hot key.
     """
-    customers = with_export_order(shop.customers, settings.order_by)
-    attributed = attribute_orders(shop.orders, guest_aliases(customers))
-    orphans = find_orphans(attributed, customers)
+    shop = shop.only(settings.tables())
+    aliases = guest_aliases(with_export_order(shop.customers, settings.order_by))
+    placed = with_checkout(shop.orders)
+    totals = materialize(order_metrics(placed, shop.promoters, settings, by="checkout"))
+    counts = totals.select("checkout", F.col("num_orders").alias("count"))
+    orphans = find_orphans(shop.orders, shop.customers, counts)
     if settings.fail_on_orphans:
         orphans = materialize(orphans)
         require_no_orphans(orphans)
-    metrics = buyer_metrics(attributed.where(F.col("profile_key").isNotNull()), shop, settings)
-    profiles = base_profiles(shop.customers, settings)
-    return ProfileBuild(with_metrics(profiles, metrics, default_metrics(settings)), orphans)
+
+    metrics = merged_metrics(attribute_checkouts(totals, aliases), settings)
+    if shop.details is not None:
+        tags = _buyer_tags(buyer_orders(shop.orders, aliases, counts), shop, settings)
+        metrics = metrics.join(tags, "profile_key", "left")
+    strings = {name: tag_string(tags) for name, tags in _tag_attributes(settings).items()}
+    profiles = with_metrics(
+        base_profiles(shop.customers, settings),
+        metrics.withColumns(strings),
+        default_metrics(settings),
+    )
+    return ProfileBuild(profiles, orphans)
 
 
 def publish_profiles(
@@ -114,3 +112,18 @@ def publish_profiles(
     """Write the profiles and the rejected orders together, and return both as read back."""
     tables = TableGroup(shop.orders.sparkSession, folder)
     return ProfileBuild(**tables.publish(build_profiles(shop, settings)._asdict()))
+
+
+def _tag_attributes(settings: ProfileSettings) -> dict[str, str]:
+    return {name: tags for name, tags in TAG_ATTRIBUTES.items() if tags in settings.tag_sets}
+
+
+def _buyer_tags(orders: DataFrame, shop: Shop, settings: ProfileSettings) -> DataFrame:
+    return purchase_tags(
+        with_details(orders, shop.details, settings.detail_order_column),
+        shop.links,
+        shop.categories,
+        "profile_key",
+        settings.keep_null_tags,
+        counts=shop.details.groupBy("project_id").count(),
+    )

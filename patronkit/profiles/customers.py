@@ -1,6 +1,7 @@
 """Customer rows as base profiles.
 
 A customer may appear in the export many times. The row with the highest `seq` counts, whole.
+A table without that column is ranked by `with_export_order`.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def keyed_customers(customers: DataFrame) -> DataFrame:
 
 def current_customers(customers: DataFrame) -> DataFrame:
     """The row that counts for each `profile_key`."""
-    return latest_per_key(keyed_customers(customers), "profile_key", "seq")
+    return latest_per_key(keyed_customers(with_export_order(customers)), "profile_key", "seq")
 
 
 def profile_keys(customers: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def guest_fields() -> dict[str, Column]:
 def login_members(customers: DataFrame) -> Column:
     """A customer's third-party logins by provider, whether `tpps` is JSON text or parsed."""
     is_text = isinstance(customers.schema["tpps"].dataType, StringType)
-    return json_object("tpps" if is_text else json_text("tpps"))
+    return json_object("tpps" if is_text else json_text("tpps"), customers.sparkSession)
 
 
 def login_flags(logins: Column, providers: Sequence[str]) -> dict[str, Column]:
@@ -140,7 +141,7 @@ def provider_usage(customers: DataFrame) -> DataFrame:
 
 def contact_history(customers: DataFrame) -> DataFrame:
     """One row per run of equal contact details of a key, valid from `from_seq` until `to_seq`."""
-    rows = keyed_customers(customers).select(
+    rows = keyed_customers(with_export_order(customers)).select(
         "profile_key", "seq", F.struct(*CONTACT_COLUMNS).alias("contact")
     )
     compared = scan(rows, "profile_key", "seq", before=Previous("contact"))

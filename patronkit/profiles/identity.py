@@ -3,6 +3,9 @@
 An order belongs to its account if it names one. A guest order belongs to the account that last
 claimed the guest id, or else to the guest. Attribution is one hop: two accounts that share a guest
 id stay apart.
+
+An order's `checkout` is the key that it names itself, before any alias. Arguments named `counts`
+hold the `count` of orders per checkout, if the caller has them; they save a pass over the orders.
 """
 
 from __future__ import annotations
@@ -10,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronkit.functions.keys import account_key, guest_key, is_account_key
-from patronkit.functions.values import is_present
+from patronkit.functions.keys import account_key, guest_key, is_account_key, profile_key
+from patronkit.functions.values import is_present, or_zero
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import grid_join, skew_join
 from patronkit.operators.sizing import fits_broadcast
-from patronkit.profiles.customers import profile_keys
+from patronkit.profiles.customers import keyed_customers, with_export_order
 from patronkit.sources.shop import read_tables
+from patronkit.storage.workspace import materialize
 
 
 class OrphanOrdersError(ValueError):
@@ -29,7 +33,8 @@ def guest_aliases(customers: DataFrame) -> DataFrame:
     Replaced customer rows claim too, so an account keeps the guest ids of its earlier rows.
     """
     return (
-        customers.where(is_present("id") & is_present("guest_id"))
+        with_export_order(customers)
+        .where(is_present("id") & is_present("guest_id"))
         .groupBy("guest_id")
         .agg(F.max_by("id", "seq").alias("id"))
         .select("guest_id", account_key("id").alias("profile_key"))
@@ -41,33 +46,52 @@ def is_guest_order() -> Column:
     return ~is_present("customer_id") & is_present("guest_id")
 
 
-def attribute_orders(orders: DataFrame, aliases: DataFrame) -> DataFrame:
+def with_checkout(orders: DataFrame) -> DataFrame:
+    """Add `checkout`, which is null for an order without ids."""
+    return orders.withColumn("checkout", profile_key("customer_id", "guest_id"))
+
+
+def checkout_owners(aliases: DataFrame) -> DataFrame:
+    """The aliases as `checkout` and `_owner`."""
+    return aliases.select(guest_key("guest_id"), "profile_key").toDF("checkout", "_owner")
+
+
+def attribute_checkouts(checkouts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add the buyer's `profile_key` to a table with one row per `checkout`."""
+    owned = checkouts.join(checkout_owners(aliases), "checkout", "left")
+    return owned.withColumn("profile_key", F.coalesce("_owner", "checkout")).drop("_owner")
+
+
+def attribute_orders(
+    orders: DataFrame, aliases: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Add each order's `profile_key` and the `route` to it: customer, alias, guest or none.
 
     When the aliases are too many to broadcast, only the guest orders are shuffled to meet them.
     """
-    owners = aliases.withColumnRenamed("profile_key", "_owner")
+    placed, owners = with_checkout(orders), checkout_owners(aliases)
     if fits_broadcast(owners):
-        owned = orders.join(owners, "guest_id", "left")
+        owned = placed.join(owners, "checkout", "left")
     else:
-        by_guest = is_guest_order()
-        looked_up = skew_join(orders.where(by_guest), owners, "guest_id", "left", spread_by="id")
-        owned = stack([looked_up, orders.where(~by_guest)])
-    account, owner, guest = account_key("customer_id"), F.col("_owner"), guest_key("guest_id")
+        by_guests, others = placed.where(is_guest_order()), placed.where(~is_guest_order())
+        looked_up = skew_join(by_guests, owners, "checkout", "left", spread_by="id", counts=counts)
+        owned = stack([looked_up, others])
     route = (
-        F.when(account.isNotNull(), "customer")
-        .when(owner.isNotNull(), "alias")
-        .when(guest.isNotNull(), "guest")
+        F.when(is_present("customer_id"), "customer")
+        .when(F.isnotnull("_owner"), "alias")
+        .when(F.isnotnull("checkout"), "guest")
         .otherwise("none")
     )
-    keyed = owned.withColumns({"profile_key": F.coalesce(account, owner, guest), "route": route})
-    return keyed.drop("_owner")
+    keyed = owned.withColumns({"profile_key": F.coalesce("_owner", "checkout"), "route": route})
+    return keyed.drop("checkout", "_owner")
 
 
-def buyer_orders(orders: DataFrame, aliases: DataFrame) -> DataFrame:
+def buyer_orders(
+    orders: DataFrame, aliases: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """The orders that have a buyer, with or without a profile, under the buyer's `profile_key`."""
     with_buyer = orders.where(is_present("customer_id") | is_present("guest_id"))
-    return attribute_orders(with_buyer, aliases).drop("route")
+    return attribute_orders(with_buyer, aliases, counts).drop("route")
 
 
 def read_buyer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,19 +100,34 @@ def read_buyer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyer_orders(orders, guest_aliases(customers))
 
 
-def find_orphans(attributed: DataFrame, customers: DataFrame) -> DataFrame:
-    """The attributed orders that no profile can take, each with the `reason`."""
+def find_orphans(
+    orders: DataFrame, customers: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    """The orders that no profile can take, each with the `reason`.
+
+    Every id in a customer row leads to a profile, so aliases play no part. When those ids are too
+    many to broadcast, the few unknown checkouts are found first, and the orders filtered by them.
+    """
+    placed = with_checkout(orders)
+    known = customers.select(_each_key("id").alias("checkout")).distinct()
+    if fits_broadcast(known):
+        orphans = placed.join(known, "checkout", "left_anti")
+    else:
+        counts = placed.groupBy("checkout").count() if counts is None else counts
+        key = F.coalesce("checkout", F.lit("")).alias("key")
+        unknown = materialize(counts.join(known, "checkout", "left_anti").select(key, "count"))
+        keyed = placed.select("id", "customer_id", "guest_id", "checkout", key)
+        orphans = skew_join(keyed, unknown, "key", "left_semi", spread_by="id", counts=unknown)
     reason = (
-        F.when(F.col("profile_key").isNull(), "no_ids")
-        .when(is_account_key(), "unknown_customer")
+        F.when(F.isnull("checkout"), "no_ids")
+        .when(is_account_key("checkout"), "unknown_customer")
         .otherwise("unknown_guest")
     )
-    known = profile_keys(customers)
-    return skew_join(attributed, known, "profile_key", "left_anti", spread_by="id").select(
+    return orphans.select(
         F.col("id").alias("order_id"),
         "customer_id",
         "guest_id",
-        "profile_key",
+        F.col("checkout").alias("profile_key"),
         reason.alias("reason"),
     )
 
@@ -103,35 +142,61 @@ def require_no_orphans(orphans: DataFrame) -> None:
 def match_on_either_id(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Left-join orders to all customer rows that share their account id or their guest id.
 
-    Spark would run a join on an OR as a nested loop. This is one equi-join per id, plus the orders
-    that neither of them matches.
+    Spark would run a join on an OR as a nested loop. This is one equi-join in which each row takes
+    part under both of its ids, plus the orders that it does not match.
     """
 
-    def with_keys(rows: DataFrame, row_id: Column, account_id: str) -> DataFrame:
-        return rows.select(
-            row_id, account_key(account_id).alias("account"), guest_key("guest_id").alias("guest")
+    def with_keys(rows: DataFrame, row_id: Column, account_id: str, name: str) -> DataFrame:
+        both_ids = F.concat(account_key(account_id), guest_key("guest_id")).alias(name)
+        return rows.select(row_id, both_ids, _each_key(account_id).alias("key"))
+
+    buyers = with_keys(orders, F.col("id").alias("order_id"), "customer_id", "ours")
+    people = with_keys(customers, F.col("seq").alias("customer_seq"), "id", "theirs")
+    counts = buyers.groupBy("key").count()
+    spread = {"spread_left": "order_id", "spread_right": "customer_seq"}
+    met = grid_join(buyers, people, "key", **spread, left_counts=counts)
+    on_both = F.coalesce(F.col("ours") == F.col("theirs"), F.lit(False))
+    kind = F.when(on_both, "both").when(is_account_key("key"), "customer").otherwise("guest")
+    matched = met.where(is_account_key("key") | ~on_both).withColumn("matched_on", kind)
+    unmatched, taken = orders, people.select("key").distinct()
+    for key in (account_key("customer_id"), guest_key("guest_id")):
+        # A missing id is replaced by one that matches nothing and is not hot.
+        keyed = unmatched.withColumn("key", F.coalesce(key, F.concat(F.lit("none"), "id")))
+        unmatched = skew_join(keyed, taken, "key", "left_anti", spread_by="id", counts=counts)
+    lone = unmatched.select(F.col("id").alias("order_id"), F.lit("none").alias("matched_on"))
+    return stack([matched, lone]).select("order_id", "customer_seq", "matched_on")
+
+
+def ranking_effects(customers: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per `profile_key`, what other rankings of the customer rows could make of it.
+
+    `possible_emails` counts its rows' different emails. An account gets `max_orders` if its rows
+    rank last and so win all the guest ids they claim, and `min_orders` if they rank first.
+    """
+    claims = (
+        customers.select(guest_key("guest_id"), account_key("id"))
+        .toDF("checkout", "profile_key")
+        .dropna()
+        .distinct()
+    )
+    claimants = claims.groupBy("checkout").agg(F.count("*").alias("claimants"))
+    stakes = counts.join(claimants, "checkout", "left")
+    certain = stakes.where(F.isnull("claimants")).withColumnRenamed("checkout", "profile_key")
+    claimed = skew_join(claims, stakes, "checkout", spread_by="profile_key")
+    emails = keyed_customers(customers).select("profile_key", F.struct("email").alias("email"))
+    uncontested = F.when(or_zero("claimants") <= 1, F.col("count"))
+    return (
+        stack([emails.distinct(), certain, claimed])
+        .groupBy("profile_key")
+        .agg(
+            F.count("email").alias("possible_emails"),
+            or_zero(F.sum(uncontested)).alias("min_orders"),
+            or_zero(F.sum("count")).alias("max_orders"),
         )
+        .where(F.col("possible_emails") > 0)
+    )
 
-    buyers = with_keys(orders, F.col("id").alias("order_id"), "customer_id")
-    people = with_keys(customers, F.col("seq").alias("customer_seq"), "id")
-
-    def pairs(on: str, other: str) -> DataFrame:
-        theirs = people.withColumnRenamed(other, "theirs")
-        joined = grid_join(buyers, theirs, on, spread_left="order_id", spread_right="customer_seq")
-        return joined.withColumn("both", F.coalesce(F.col(other) == F.col("theirs"), F.lit(False)))
 
-    by_account = pairs("account", "guest").withColumn(
-        "matched_on", F.when(F.col("both"), "both").otherwise("customer")
-    )
-    by_guest = pairs("guest", "account").where(~F.col("both"))
-    unmatched = buyers
-    for key in ("account", "guest"):
-        taken = people.select(key).distinct()
-        unmatched = skew_join(unmatched, taken, key, "left_anti", spread_by="order_id")
-    return stack(
-        [
-            by_account,
-            by_guest.withColumn("matched_on", F.lit("guest")),
-            unmatched.withColumn("matched_on", F.lit("none")),
-        ]
-    ).select("order_id", "customer_seq", "matched_on")
+def _each_key(account_id: str) -> Column:
+    """A row for the account's key and one for the guest's, as far as they exist."""
+    return F.explode(F.array_compact(F.array(account_key(account_id), guest_key("guest_id"))))

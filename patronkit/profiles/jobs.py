@@ -7,23 +7,32 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.statuses import STATUS_BUCKETS
 from patronkit.functions.tags import tag_string
+from patronkit.functions.values import or_zero
 from patronkit.profiles import identity
 from patronkit.profiles.build import build_profiles, publish_profiles
-from patronkit.profiles.customers import base_profiles, contact_history, flattened, provider_usage
+from patronkit.profiles.customers import (
+    base_profiles,
+    contact_history,
+    flattened,
+    provider_usage,
+    with_export_order,
+)
 from patronkit.profiles.metrics import order_metrics, promoted_orders, status_attributes
 from patronkit.profiles.purchases import summarize_purchases
 from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
 from patronkit.sources.shop import read_shop, read_table, read_tables
-from patronkit.storage.tables import Table
-from patronkit.storage.workspace import output_folder
+from patronkit.storage.tables import Table, TableGroup
+from patronkit.storage.workspace import materialize, output_folder
 
 EXACT_SETTINGS = ProfileSettings(
     status_buckets=(*STATUS_BUCKETS, "drawing"),
+    tag_sets=("projects",),
     require_promoter=False,
     truncate_payments=False,
     skip_bad_payments=True,
     keep_null_tags=False,
 )
+RANKED_BY_CREATION = ProfileSettings(order_by=("created_at", "id", "guest_id", "email"))
 
 
 def customer_profiles(
@@ -39,8 +48,8 @@ def customer_profiles(
 
 def profiles_with_exact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build profile metrics for accounting: all orders, exact amounts, bad payments counted."""
-    profiles = build_profiles(read_shop(spark, data_dir), EXACT_SETTINGS).profiles
-    return flattened(profiles).select(
+    shop = read_shop(spark, data_dir, tables=EXACT_SETTINGS.tables())
+    return flattened(build_profiles(shop, EXACT_SETTINGS).profiles).select(
         "profile_key",
         "num_orders",
         "status_num_paid",
@@ -97,14 +106,40 @@ def orphan_orders(
 ) -> DataFrame:
     """Store the orders that belong to no profile, and then fail if the settings say so."""
     orders, customers = read_tables(spark, data_dir, "shop_orders", "shop_customers")
-    attributed = identity.attribute_orders(orders, identity.guest_aliases(customers))
     rejects = Table(spark, f"{output_folder(spark, out_dir)}/orphan_orders")
-    orphans = rejects.publish(identity.find_orphans(attributed, customers))
+    orphans = rejects.publish(identity.find_orphans(orders, customers))
     if settings.fail_on_orphans:
         identity.require_no_orphans(orphans)
     return orphans
 
 
+def unordered_export_resolution(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ProfileSettings = RANKED_BY_CREATION,
+) -> DataFrame:
+    """Settle profiles and guest orders without `seq`, and show what depends on the ranking."""
+    orders, customers = read_tables(spark, data_dir, "shop_orders", "shop_customers")
+    customers = customers.drop("seq")
+    counts = materialize(identity.with_checkout(orders).groupBy("checkout").count())
+    settled = TableGroup(spark, f"{output_folder(spark, out_dir)}/resolution").publish(
+        {
+            "profiles": base_profiles(customers, settings),
+            "aliases": identity.guest_aliases(with_export_order(customers, settings.order_by)),
+            "orphans": identity.find_orphans(orders, customers, counts),
+        }
+    )
+    bought = identity.attribute_checkouts(counts, settled["aliases"]).groupBy("profile_key")
+    effects = identity.ranking_effects(customers, counts)
+    return (
+        settled["profiles"]
+        .join(bought.agg(F.sum("count").alias("num_orders")), "profile_key", "left")
+        .select("profile_key", "email", or_zero("num_orders").alias("num_orders"))
+        .join(effects, "profile_key")
+    )
+
+
 def either_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each order with every customer row that shares its account id or its guest id."""
     orders, customers = read_tables(spark, data_dir, "shop_orders", "shop_customers")

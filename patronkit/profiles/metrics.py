@@ -57,9 +57,12 @@ def counter_names(settings: ProfileSettings = DEFAULT_SETTINGS) -> list[str]:
 
 
 def order_metrics(
-    orders: DataFrame, promoters: DataFrame, settings: ProfileSettings = DEFAULT_SETTINGS
+    orders: DataFrame,
+    promoters: DataFrame | None,
+    settings: ProfileSettings = DEFAULT_SETTINGS,
+    by: str = "profile_key",
 ) -> DataFrame:
-    """Roll buyers' orders up per `profile_key`, in one aggregation with a map-side combine.
+    """Roll orders up per value of `by`, in one aggregation with a map-side combine.
 
     The columns are `num_orders`, `promoted_orders`, `total_payment`, `bad_payments`, the status
     counters and the sorted set `promoters`, which the promoter table bounds.
@@ -67,12 +70,15 @@ def order_metrics(
     counted = F.col("promoted") if settings.require_promoter else F.lit(True)
     deleted_at = "deleted_at" if "deleted_at" in orders.columns else F.lit(None)
     payable = counted & is_payable(settings.payable_statuses)
-    if settings.truncate_payments:
-        amount, total = whole_amount("payment"), or_zero(F.sum("amount"))
+    exact = F.col("payment").try_cast(MONEY)
+    amount = whole_amount("payment") if settings.truncate_payments else exact
+    if promoters is None:
+        no_names = F.lit(None).cast("array<string>")
+        promoted = orders.withColumns({"promoted": F.lit(False), "promoter_names": no_names})
     else:
-        amount, total = F.col("payment").try_cast(MONEY), money_sum("amount")
-    facts = with_promoters(orders, promoters, name_lists=settings.promoter_name_lists).select(
-        "profile_key",
+        promoted = with_promoters(orders, promoters, name_lists=settings.promoter_name_lists)
+    facts = promoted.select(
+        by,
         "promoted",
         "promoter_names",
         F.when(counted, status_bucket(deleted_at)).alias("bucket"),
@@ -80,18 +86,36 @@ def order_metrics(
         (payable & amount.isNull()).alias("bad_payment"),
     )
 
-    bad_payments = F.count_if("bad_payment")
-    names = F.array_sort(F.array_distinct(F.flatten(F.collect_set("promoter_names"))))
-    bucket = F.col("bucket")
+    bad_payments, bucket = F.count_if("bad_payment"), F.col("bucket")
+    names = _all_names("promoter_names")
     metrics = {
         "num_orders": F.count("*"),
         "promoted_orders": F.count_if("promoted"),
-        "total_payment": total if settings.skip_bad_payments else F.when(bad_payments == 0, total),
+        "total_payment": _total("amount", bad_payments, settings),
         "bad_payments": bad_payments,
         **{COUNTER_PREFIX + name: F.count_if(bucket == name) for name in settings.status_buckets},
         "promoters": names if settings.keep_null_tags else F.array_compact(names),
     }
-    return facts.groupBy("profile_key").agg(*named(metrics))
+    return facts.groupBy(by).agg(*named(metrics))
+
+
+def merged_metrics(parts: DataFrame, settings: ProfileSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add up several rows of `order_metrics` per `profile_key`."""
+    counts = ("num_orders", "promoted_orders", "bad_payments", *counter_names(settings))
+    return parts.groupBy("profile_key").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        _total("total_payment", F.sum("bad_payments"), settings).alias("total_payment"),
+        _all_names("promoters").alias("promoters"),
+    )
+
+
+def _total(amounts: str, bad_payments: Column, settings: ProfileSettings) -> Column:
+    total = or_zero(F.sum(amounts)) if settings.truncate_payments else money_sum(amounts)
+    return total if settings.skip_bad_payments else F.when(bad_payments == 0, total)
+
+
+def _all_names(name_lists: str) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(name_lists))))
 
 
 def status_attributes(orders: DataFrame, promoters: DataFrame) -> DataFrame:

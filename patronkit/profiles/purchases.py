@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.tags import tag_set
 from patronkit.operators.joins import list_join, skew_join
+from patronkit.sources.schemas import check_columns
 
 
 def distinct_links(links: DataFrame) -> DataFrame:
@@ -31,28 +32,46 @@ def known_links(links: DataFrame, categories: DataFrame) -> DataFrame:
 
 def with_details(orders: DataFrame, details: DataFrame, order_column: str = "id") -> DataFrame:
     """Left-join orders to their distinct `project_id` and `project_slug`."""
+    check_columns(details, "order_details", order_column)
     tickets = details.select(F.col(order_column).alias("id"), "project_id", "project_slug")
     return orders.join(tickets.distinct(), "id", "left")
 
 
+def with_categories(
+    bought: DataFrame,
+    links: DataFrame,
+    categories: DataFrame,
+    by: str,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join the projects bought `by` someone to each `category_id` and `category_slug`.
+
+    `counts` estimates the rows per project, as for `skew_join`.
+    """
+    links = distinct_links(links)
+    linked = skew_join(bought, links, "project_id", "left", spread_by=by, counts=counts)
+    return with_category_slugs(linked, categories)
+
+
 def purchase_tags(
-    purchases: DataFrame, links: DataFrame, categories: DataFrame, by: str, keep_null: bool = True
+    purchases: DataFrame,
+    links: DataFrame | None,
+    categories: DataFrame | None,
+    by: str,
+    keep_null: bool = True,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The sorted sets `projects` and `categories` per value of `by`, from `with_details`.
+    """The sorted sets `projects` and, given links, `categories` per `by`, from `with_details`.
 
     A purchase with an unknown project or category adds one null if `keep_null`. Purchases are
     made distinct across all tasks first, so a buyer's task receives no more than the set itself.
     """
     bought = purchases.select(by, "project_id", "project_slug").distinct()
-    linked = skew_join(bought, distinct_links(links), "project_id", "left", spread_by=by)
-    return (
-        with_category_slugs(linked, categories)
-        .groupBy(by)
-        .agg(
-            tag_set("project_slug", keep_null).alias("projects"),
-            tag_set("category_slug", keep_null).alias("categories"),
-        )
-    )
+    sets = [tag_set("project_slug", keep_null).alias("projects")]
+    if links is not None:
+        bought = with_categories(bought, links, categories, by, counts)
+        sets.append(tag_set("category_slug", keep_null).alias("categories"))
+    return bought.groupBy(by).agg(*sets)
 
 
 def order_counts(orders: DataFrame, by: str = "profile_key") -> DataFrame:

@@ -17,6 +17,7 @@ class ProfileSettings:
     Attributes:
         payable_statuses: Statuses whose payments add up to `total_payment`.
         status_buckets: Statuses that get a `status_num_<status>` counter.
+        tag_sets: Which of the sets `projects`, `categories` and `promoters` a profile lists.
         login_providers: Members of `tpps` that get an `is_oauth_<provider>` flag.
         drop_fields: Top-level fields to leave out. Unknown names are ignored, and all other
             customer columns pass through.
@@ -34,6 +35,7 @@ class ProfileSettings:
 
     payable_statuses: tuple[str, ...] = PAYABLE_STATUSES
     status_buckets: tuple[str, ...] = STATUS_BUCKETS
+    tag_sets: tuple[str, ...] = ("projects", "categories", "promoters")
     login_providers: tuple[str, ...] = ("wechat", "qq")
     drop_fields: tuple[str, ...] = CONSUMED_FIELDS
     order_by: tuple[str, ...] = ()
@@ -45,5 +47,17 @@ class ProfileSettings:
     keep_null_tags: bool = True
     fail_on_orphans: bool = False
 
+    def tables(self) -> list[str]:
+        """The shop tables that a build with these settings reads."""
+        needed = {
+            "shop_customers": True,
+            "shop_orders": True,
+            "order_details": "projects" in self.tag_sets or "categories" in self.tag_sets,
+            "project_categories": "categories" in self.tag_sets,
+            "categories": "categories" in self.tag_sets,
+            "promoters": "promoters" in self.tag_sets or self.require_promoter,
+        }
+        return [table for table, is_needed in needed.items() if is_needed]
+
 
 DEFAULT_SETTINGS = ProfileSettings()

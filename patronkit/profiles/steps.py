@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from patronkit.functions import statuses, tags, values
 from patronkit.functions.json_values import json_text
 from patronkit.functions.values import named
-from patronkit.operators.joins import skew_join
 from patronkit.profiles import build, customers, metrics, purchases
 from patronkit.profiles.customers import flattened
 from patronkit.profiles.identity import read_buyer_orders
@@ -150,10 +149,10 @@ def order_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_bridge_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the categories to which each order's projects link, null for an unlinked project."""
-    contents = purchases.order_contents(read_table(spark, data_dir, "order_details"))
-    links = category_lookup(spark, data_dir)
-    linked = skew_join(contents, links, "project_id", "left", spread_by="id")
+    """Show the categories of each order's projects, null for a missing or unlinked project."""
+    contents = order_detail_join(spark, data_dir).select("id", "project_id").distinct()
+    links, categories = read_tables(spark, data_dir, "project_categories", "categories")
+    linked = purchases.with_categories(contents, links, categories, "id")
     return linked.select("id", "project_id", "category_id", "category_slug")
 
 

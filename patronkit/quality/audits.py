@@ -18,7 +18,7 @@ from patronkit.functions.values import (
 from patronkit.operators.combining import with_subtotals
 from patronkit.operators.joins import skew_join
 from patronkit.profiles.build import TAG_ATTRIBUTES
-from patronkit.profiles.customers import current_customers, profile_keys
+from patronkit.profiles.customers import current_customers, with_export_order, profile_keys
 from patronkit.profiles.identity import attribute_orders, guest_aliases, is_guest_order
 from patronkit.profiles.metrics import with_promoters
 
@@ -58,7 +58,8 @@ def alias_conflicts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The guest ids that several keys claim, with the winner and the guest orders at stake."""
     account = F.col("account")
     claims = (
-        customers.where(is_present("guest_id"))
+        with_export_order(customers)
+        .where(is_present("guest_id"))
         .groupBy("guest_id", account_key("id").alias("account"))
         .agg(F.max("seq").alias("seq"))
         .groupBy("guest_id")

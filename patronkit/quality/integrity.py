@@ -15,7 +15,7 @@ def integrity_report(shop: Shop) -> DataFrame:
     """One row per `check_name` with `rows_checked` and `rows_failed`."""
     customers, orders, details = shop.customers, shop.orders, shop.details
     has_id, has_guest, has_customer = map(is_present, ("id", "guest_id", "customer_id"))
-    broken_logins = F.col("tpps").isNotNull() & json_object("tpps").isNull()
+    broken_logins = F.col("tpps").isNotNull() & json_object("tpps", customers.sparkSession).isNull()
     return stack(
         [
             _tally(

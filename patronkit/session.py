@@ -12,8 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Second line of defence behind the operators' own salting.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a member keeps the last one instead of counting as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A stream's state grows without bound, so it belongs on disk, and a batch saves only changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Micro-batches and passes repeat plans with more generated classes than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building severalfold.

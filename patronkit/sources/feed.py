@@ -40,7 +40,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).cast(PROFILE_SCHEMA)
     fault = F.when(members.isNull(), "malformed").when(user_id.isNull(), "no_user_id")
     # Behind a generator the text is parsed once; later filters would otherwise each repeat it.
-    parsed = lines.withColumn("_members", F.explode(F.array(json_object("body"))))
+    once = F.explode(F.array(json_object("body", lines.sparkSession)))
+    parsed = lines.withColumn("_members", once)
     return parsed.select(
         "*", profile.alias("profile"), fault.otherwise("valid").alias("verdict")
     ).drop("_members")

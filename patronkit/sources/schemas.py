@@ -38,7 +38,8 @@ _USABLE_TYPES = {
     "a name or a list of names": (T.StringType, T.ArrayType),
 }
 
-# What the profile build needs of each shop table. Other columns may come and go.
+# What the profile build needs of each shop table. Other columns may come and go, and the
+# details' column for the order's id is a setting.
 REQUIRED_COLUMNS = {
     "shop_customers": {
         "id": "an id",
@@ -57,23 +58,24 @@ REQUIRED_COLUMNS = {
         "promoter_id": "an id",
         "payment": "an amount",
     },
-    "order_details": {"id": "an id", "project_id": "an id", "project_slug": "text"},
+    "order_details": {"project_id": "an id", "project_slug": "text"},
     "project_categories": {"project_id": "an id", "category_id": "an id"},
     "categories": {"id": "an id", "slug": "text"},
     "promoters": {"id": "an id", "username": "a name or a list of names"},
 }
 SHOP_TABLES = tuple(REQUIRED_COLUMNS)
+BACKLOG_TABLES = ("outbox_entries", "delivery_receipts")
 
 
 class SchemaError(ValueError):
     """A table lacks a required column or holds it in an unusable type."""
 
 
-def check_columns(rows: DataFrame, table: str) -> DataFrame:
+def check_columns(rows: DataFrame, table: str, *more_ids: str) -> DataFrame:
     """Return `rows` if they can serve as the shop table `table`; else name every fault."""
     types = {field.name: field.dataType for field in rows.schema}
     faults = []
-    for column, kind in REQUIRED_COLUMNS[table].items():
+    for column, kind in (REQUIRED_COLUMNS[table] | dict.fromkeys(more_ids, "an id")).items():
         if column not in types:
             faults.append(f"{column} is missing")
         elif not isinstance(types[column], _USABLE_TYPES[kind]):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.operators.combining import stack
-from patronkit.sources.schemas import SHOP_TABLES, check_columns
+from patronkit.sources.schemas import SHOP_TABLES, SchemaError, check_columns
 from patronkit.storage.tables import TableGroup
 from patronkit.storage.workspace import concurrently
 
@@ -19,14 +19,17 @@ ColumnLists = Mapping[str, Sequence[str]]
 
 @dataclass(frozen=True)
 class Shop:
-    """The six source tables. Their columns are checked on construction, before any work."""
+    """The six source tables. Their columns are checked on construction, before any work.
+
+    Tables that the chosen profile settings do not read may be left out.
+    """
 
     customers: DataFrame
     orders: DataFrame
-    details: DataFrame
-    links: DataFrame
-    categories: DataFrame
-    promoters: DataFrame
+    details: DataFrame | None = None
+    links: DataFrame | None = None
+    categories: DataFrame | None = None
+    promoters: DataFrame | None = None
 
     def __post_init__(self) -> None:
         for name, rows in self.tables().items():
@@ -35,11 +38,19 @@ class Shop:
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> Shop:
         """A shop from its tables by their stored names."""
-        return cls(*(tables[name] for name in SHOP_TABLES))
+        return cls(*map(tables.get, SHOP_TABLES))
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables by their stored names."""
-        return dict(zip(SHOP_TABLES, vars(self).values(), strict=True))
+        listed = zip(SHOP_TABLES, vars(self).values(), strict=True)
+        return {name: rows for name, rows in listed if rows is not None}
+
+    def only(self, names: Sequence[str]) -> Shop:
+        """The shop with just the named tables, all of which it must have."""
+        tables = self.tables()
+        if missing := [name for name in names if name not in tables]:
+            raise SchemaError(f"the shop lacks {', '.join(missing)}")
+        return Shop.from_tables({name: tables[name] for name in names})
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -65,9 +76,21 @@ def read_tables(
     )
 
 
-def read_shop(spark: SparkSession, data_dir: str, columns: ColumnLists | None = None) -> Shop:
-    """The six tables; those named in `columns` are read by that column list."""
-    return Shop(*read_tables(spark, data_dir, *SHOP_TABLES, columns=columns))
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a data folder holds the table."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def read_shop(
+    spark: SparkSession,
+    data_dir: str,
+    columns: ColumnLists | None = None,
+    tables: Sequence[str] = SHOP_TABLES,
+) -> Shop:
+    """The shop's `tables`; those named in `columns` are read by that column list."""
+    opened = read_tables(spark, data_dir, *tables, columns=columns)
+    return Shop.from_tables(dict(zip(tables, opened, strict=True)))
 
 
 def land_snapshot(shop: Shop, folder: str) -> Shop:

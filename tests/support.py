@@ -9,7 +9,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from patronkit.equivalent_sql import read_sql
 from patronkit.operators import joins
@@ -77,3 +77,34 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def executed_scans(rows: DataFrame) -> list:
+    """Compute `rows` and return the file scans that ran; those of a reused exchange count once."""
+    rows.collect()
+    waiting, scans = [rows._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif name.startswith("Scan parquet"):
+            scans.append(node)
+        waiting += [children.apply(n) for n in range(children.size())]
+    return scans
+
+
+@contextmanager
+def scans_of(table: str) -> Iterator[list[int]]:
+    """Note for each Parquet write inside the block how often it scans `table`."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counted_write(writer, *arguments, **options):
+        files = (" ".join(scan.relation().inputFiles()) for scan in executed_scans(writer._df))
+        counts.append(sum(f"{table}.parquet" in listed for listed in files))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", counted_write):
+        yield counts

@@ -9,16 +9,20 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from patronkit.catalog import JOBS
+from patronkit.equivalent_sql import equivalent_sql
+from patronkit.learning.refunds import order_features
 from patronkit.profiles import jobs
 from patronkit.profiles.build import build_profiles
 from patronkit.profiles.customers import base_profiles, flattened
-from patronkit.profiles.identity import OrphanOrdersError
+from patronkit.profiles.identity import OrphanOrdersError, match_on_either_id
 from patronkit.profiles.metrics import counter_names
 from patronkit.profiles.settings import CONSUMED_FIELDS, ProfileSettings
 from patronkit.sources.shop import read_shop
 from patronkit.storage.tables import Table, TableGroup
+from patronkit.storage.workspace import materialize
 from tests.awkward_shop import write_tables
-from tests.support import bag, by_key, physical_plan
+from tests.support import assert_matches_sql, bag, by_key, physical_plan, scans_of
 
 WITHDRAWN = datetime(2024, 1, 1)
 
@@ -145,7 +149,7 @@ def test_other_column_types_and_layouts(shop):
         shop,
         customers=shop.customers.withColumns({"tpps": logins, "guest_id": as_text["guest_id"]}),
         orders=shop.orders.withColumns(as_text).drop("deleted_at"),
-        details=shop.details.withColumns({"order_id": F.col("id"), "id": F.lit(0)}),
+        details=shop.details.withColumnRenamed("id", "order_id"),
         promoters=shop.promoters.withColumn("username", F.array("username")),
     )
     settings = ProfileSettings(detail_order_column="order_id")
@@ -164,6 +168,38 @@ def test_without_an_export_position_the_winner_is_still_repeatable(shop):
     assert bag(base_profiles(unordered)) == bag(base_profiles(unordered.repartition(5)))
 
 
+def test_the_exact_settings_read_only_their_three_tables(spark, example_dir, tmp_path):
+    for table in jobs.EXACT_SETTINGS.tables():
+        (tmp_path / f"{table}.parquet").symlink_to(f"{example_dir}/{table}.parquet")
+    assert len(list(tmp_path.iterdir())) == 3
+    job = jobs.profiles_with_exact_totals
+    assert_matches_sql(job(spark, str(tmp_path)), equivalent_sql(job), example_dir)
+
+
+def test_jobs_that_pick_a_last_row_need_no_export_position(spark, awkward_dir, tmp_path):
+    customers = read_shop(spark, awkward_dir).customers
+    customers.drop("seq").write.parquet(str(tmp_path / "shop_customers.parquet"))
+    for table in ("shop_orders", "crm_users"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{awkward_dir}/{table}.parquet")
+    for name in ("guest_aliases", "resolve_identity", "profile_upsert", "guest_alias_conflicts"):
+        rows = JOBS[name](spark, str(tmp_path)).collect()
+        assert len(rows) == JOBS[name](spark, awkward_dir).count()
+
+
+def test_large_order_tables_are_scanned_few_times(spark, awkward_dir, as_on_large_tables):
+    shop = read_shop(spark, awkward_dir)
+    with scans_of("shop_orders") as scans:
+        for rows in build_profiles(shop):
+            materialize(rows)
+    assert 0 < sum(scans) <= 4
+    with scans_of("shop_orders") as scans:
+        materialize(match_on_either_id(shop.orders, shop.customers))
+    assert 0 < sum(scans) <= 3
+    with scans_of("shop_orders") as scans:
+        materialize(order_features(shop.orders, WITHDRAWN))
+    assert 0 < sum(scans) <= 3
+
+
 def test_strict_settings_fail_on_orphans(spark, shop, example_dir, out):
     strict = ProfileSettings(fail_on_orphans=True)
     with pytest.raises(OrphanOrdersError, match="2 orders"):

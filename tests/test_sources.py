@@ -9,10 +9,12 @@ from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from patronkit.profiles.customers import login_members
 from patronkit.sources import jobs
-from patronkit.sources.database import Database, read_database, read_database_table
-from patronkit.sources.feed import load_profile_files
+from patronkit.sources.database import Database, read_database, read_database_table, split_columns
+from patronkit.sources.feed import load_profile_files, parse_lines
 from patronkit.sources.schemas import SchemaError
 from patronkit.sources.shop import land_snapshot, read_shop, read_snapshot, read_table
 from patronkit.storage.tables import Table
@@ -73,6 +75,41 @@ def test_an_outlying_id_does_not_unbalance_the_ranges(spark, database):
     assert rows.where("id > 0").count() == 1500
 
 
+@pytest.mark.parametrize(
+    ("table", "schema", "expected"),
+    [
+        ("shop_customers", "ID long, SEQ long, GUEST_ID int", ["seq", "id", "guest_id"]),
+        ("shop_customers", "id string, guest_id long", ["guest_id"]),
+        ("shop_orders", "id string, serial int", ["serial"]),
+        ("order_details", "order_id long, project_id string", ["order_id"]),
+        ("categories", "id long", []),
+    ],
+)
+def test_split_columns_follow_from_the_schema(spark, table, schema, expected):
+    database = Database("jdbc:unused", split_columns={"shop_orders": "SERIAL"})
+    assert split_columns(database, table, StructType.fromDDL(schema)) == expected
+
+
+def test_null_and_repeated_ids_are_cut_by_the_next_column(spark, database):
+    n = F.col("id")
+    account = F.when(n % 5 < 2, 7).when(n % 5 == 2, n)
+    customers = spark.range(2000).select(account.alias("ID"), n.alias("GUEST_ID"))
+    customers.write.jdbc(database.url, "guests")
+    by_id = replace(database, table_names={"shop_customers": "guests"})
+    rows = read_database_table(spark, by_id, "shop_customers")
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert bag(rows) == bag(customers) and max(sizes) < 520
+
+
+def test_repeated_json_members_are_accepted_in_any_session(spark):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    lines = plain.createDataFrame([('{"user_id":"1","x":{"k":1,"k":2}}',)], ["body"])
+    assert parse_lines(lines).first().verdict == "valid"
+    customers = spark.newSession().createDataFrame([('{"qq":1,"qq":2}',)], ["tpps"])
+    assert customers.select(login_members(customers)["qq"].cast("int")).first()[0] == 2
+
+
 def test_a_database_does_not_print_its_login():
     # The password is made up for the test.
     assert "opensesame" not in repr(Database("jdbc:x?password=opensesame", {"pw": "opensesame"}))
