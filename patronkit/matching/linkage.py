@@ -1,71 +1,65 @@
-"""Probabilistic matching of guest profiles to accounts: finding, comparing and ranking pairs.
-
-A guest is compared with every account that shares an identifying name, mailbox or phone number, or
-whose mailbox is one typing error away. Accounts that share only common values with a guest agree
-with it equally, so one of them stands for each combination of shared fields. Either way the guest
-meets an account that agrees with it on the most fields, and no large group is paired with itself.
-"""
+"""Probabilistic matching of guest profiles to accounts: comparing and ranking candidate pairs."""
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.contacts import email_value, folded, full_name, phone_value
 from patronkit.functions.keys import is_account_key
-from patronkit.functions.values import named, non_empty
-from patronkit.matching.contacts import (
-    CONTACT,
-    contact_values,
-    identifying_contacts,
-    one_edit_pairs,
-)
+from patronkit.functions.values import named, non_empty, or_zero
+from patronkit.matching.candidates import PAIR, candidate_pairs, guests_and_accounts
+from patronkit.matching.contacts import CONTACT, contact_values
 from patronkit.matching.match_model import AGREEMENTS, MatchModel
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import skew_join
+from patronkit.operators.ranking import first_per_key, top_per_key
 from patronkit.storage.workspace import materialize
 
-PAIR = ["guest_key", "account_key"]
 FIELDS = ("name", "email", "phone")
 
-# A name is rare if one of its words occurs in no more profiles than this.
-RARE_WORD_HOLDERS = 3
-RANDOM_PAIRS_PER_GUEST = 4
+# How many strangers are taken to hold a value that nobody but the pair was seen with.
+UNSEEN_HOLDERS = 0.02
 
 
-def merge_candidates(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each guest's candidate accounts by falling `match_probability`, with the evidence.
+def merge_candidates(
+    profiles: DataFrame, purchases: DataFrame, per_guest: int = 5, random_pairs_per_guest: int = 4
+) -> DataFrame:
+    """Each guest's `per_guest` likeliest accounts by `match_probability`, with the evidence.
 
-    `profiles` are the current customer rows, `purchases` distinct buyers and projects.
+    `profiles` are the current customer rows, `purchases` distinct buyers and projects. Accounts
+    with the same name, mailbox and number are listed once, with their number `identical_accounts`.
+    How often strangers agree is measured on about `random_pairs_per_guest` random pairs per guest.
     """
     people = materialize(_comparable(profiles))
-    contacts = materialize(
-        identifying_contacts(contact_values(people, **{field: F.col(field) for field in FIELDS}))
-    )
     accounts, everyone = people.agg(F.count_if(is_account_key()), F.count("*")).first()
-    candidates = stack([_identified_pairs(contacts), _representative_pairs(people)]).distinct()
+    lots = max(accounts // random_pairs_per_guest, 1)
     drawn = stack(
         [
-            candidates.withColumn("by_chance", F.lit(False)),
-            _random_pairs(people, accounts).withColumn("by_chance", F.lit(True)),
+            candidate_pairs(people, purchases, per_guest).withColumn("by_chance", F.lit(False)),
+            _random_pairs(people, lots).withColumn("by_chance", F.lit(True)),
         ]
     )
-    described = materialize(_described(people, contacts, purchases))
+    described = materialize(_described(people, purchases, everyone))
     compared = materialize(_compare(materialize(drawn), described, purchases))
 
     counts = {False: {}, True: {}}
-    for by_chance, *pattern, pairs in compared.groupBy("by_chance", *AGREEMENTS).count().collect():
+    patterns = compared.groupBy("by_chance", *AGREEMENTS, "rarity_bits").count()
+    for by_chance, *pattern, pairs in patterns.collect():
         counts[by_chance][tuple(pattern)] = pairs
     model = MatchModel.fit(counts[False], counts[True], accounts * (everyone - accounts))
 
-    ranking = Window.partitionBy("guest_key").orderBy(F.desc("match_probability"), "account_key")
-    return (
-        compared.where(~F.col("by_chance"))
-        .withColumn("match_probability", model.probability())
-        .withColumn("place", F.row_number().over(ranking))
-        .select("guest_key", "place", "account_key", "match_probability", *AGREEMENTS)
+    scored = compared.where(~F.col("by_chance")).withColumn("log_odds", model.log_odds())
+    best_first = [F.desc("log_odds"), "account_key"]
+    records = first_per_key(scored, ["guest_key", "record"], best_first)
+    return top_per_key(records, "guest_key", best_first, per_guest).select(
+        "guest_key",
+        "place",
+        "account_key",
+        (1 / (1 + F.exp(-F.col("log_odds")))).alias("match_probability"),
+        *AGREEMENTS,
+        "rarity_bits",
+        "identical_accounts",
     )
 
 
@@ -76,69 +70,52 @@ def _comparable(profiles: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(F.split(folded(full_name()), r"\s+")), " ").alias("name"),
         F.regexp_replace(email_value(), r"\+[^@]*|[._](?=.*@)", "").alias("email"),
         non_empty(F.regexp_replace(phone_value(), "^0+", "")).alias("phone"),
-    )
+    ).withColumn("record", F.md5(F.to_json(F.struct(*FIELDS))))
 
 
-def _described(people: DataFrame, contacts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each profile as one struct: its fields, which of them are `rare`, and `has_bought`."""
-    words = people.select("profile_key", F.lit("name"), F.explode(F.split("name", " ")))
-    rare_words = identifying_contacts(words.toDF("profile_key", *CONTACT), RARE_WORD_HOLDERS)
-    rare = (
-        stack([rare_words, contacts.where(F.col("contact_kind") != "name")])
-        .groupBy("profile_key")
-        .agg(F.collect_set("contact_kind").alias("rare"))
-    )
+def _described(people: DataFrame, purchases: DataFrame, everyone: int) -> DataFrame:
+    """Each profile as one struct: its fields, how rare each is in `bits`, and `has_bought`.
+
+    A value's rarity follows from its holders other than the pair. A name made of common words is
+    common even if nobody else happens to have it.
+    """
+    words = people.select("profile_key", F.lit("word"), F.explode(F.split("name", " ")))
+    values = contact_values(people, **{field: F.col(field) for field in FIELDS}).union(words)
+    counts = materialize(values.groupBy(*CONTACT).count())
+    counted = skew_join(values, counts, CONTACT, spread_by="profile_key", counts=counts)
+
+    def holders(kind: str) -> Column:
+        return F.when(F.col("contact_kind") == kind, F.col("count"))
+
+    by_words = everyone * F.exp(F.sum(F.log(holders("word") / everyone)))
+    others = {field: F.max(holders(field)) - 2 for field in FIELDS}
+    others["name"] = F.greatest(others["name"], by_words)
+    bits = {
+        field: F.round(F.log2(everyone / F.greatest(strangers, F.lit(UNSEEN_HOLDERS)))).cast("int")
+        for field, strangers in others.items()
+    }
+    rarities = counted.groupBy("profile_key").agg(F.struct(*named(bits)).alias("bits"))
+    twins = people.where(is_account_key()).groupBy("record").count()
     buyers = purchases.select("profile_key", F.lit(True).alias("has_bought")).distinct()
+    person = F.struct(*FIELDS, "record", "count", "bits", "has_bought")
     return (
-        people.join(rare, "profile_key", "left")
+        skew_join(people, twins, "record", "left", spread_by="profile_key")
+        .join(rarities, "profile_key", "left")
         .join(buyers, "profile_key", "left")
-        .select("profile_key", F.struct(*FIELDS, "rare", "has_bought").alias("person"))
-    )
-
-
-def _guests_and_accounts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        rows.where(~is_account_key()).withColumnRenamed("profile_key", "guest_key"),
-        rows.where(is_account_key()).withColumnRenamed("profile_key", "account_key"),
-    )
-
-
-def _identified_pairs(contacts: DataFrame) -> DataFrame:
-    """The pairs that share an identifying value, which has few holders by definition."""
-    guests, accounts = _guests_and_accounts(contacts.drop("first_key"))
-    mailboxes = contacts.where(F.col("contact_kind") == "email").select(*CONTACT).distinct()
-    both_ways = F.array(
-        F.struct("a.*", F.col("b.contact_value").alias("meant")),
-        F.struct("b.*", F.col("a.contact_value").alias("meant")),
+        .select("profile_key", person.alias("person"))
     )
-    typos = one_edit_pairs(mailboxes, "contact_value").select(F.inline(both_ways))
-    corrected = guests.join(typos, CONTACT).withColumn("contact_value", F.col("meant"))
-    return stack([guests, corrected]).join(accounts, CONTACT).select(*PAIR)
-
 
-def _representative_pairs(people: DataFrame) -> DataFrame:
-    """For each guest and combination of fields, the first account that shares all of them."""
-    combined = {
-        "+".join(fields): F.when(F.concat(*fields).isNotNull(), F.xxhash64(*fields))
-        for size in range(1, len(FIELDS) + 1)
-        for fields in combinations(FIELDS, size)
-    }
-    guests, accounts = _guests_and_accounts(contact_values(people, **combined))
-    firsts = accounts.groupBy(*CONTACT).agg(F.min("account_key").alias("account_key"))
-    return skew_join(guests, firsts, CONTACT, spread_by="guest_key").select(*PAIR)
 
-
-def _random_pairs(people: DataFrame, account_count: int) -> DataFrame:
+def _random_pairs(people: DataFrame, lots: int) -> DataFrame:
     """Each guest with the few accounts that drew the same lot."""
-    lots = max(account_count // RANDOM_PAIRS_PER_GUEST, 1)
     drawn = people.select("profile_key", F.pmod(F.xxhash64("profile_key"), lots).alias("lot"))
-    guests, accounts = _guests_and_accounts(drawn)
+    guests, accounts = guests_and_accounts(drawn)
     return guests.join(accounts, "lot").select(*PAIR)
 
 
 def _bought_alike(pairs: DataFrame, purchases: DataFrame) -> DataFrame:
     """The pairs that have a project in common."""
-    by_guests, by_accounts = _guests_and_accounts(purchases)
+    by_guests, by_accounts = guests_and_accounts(purchases)
     asked = skew_join(by_guests, pairs.select(*PAIR), "guest_key", spread_by="project_id")
     common = skew_join(
         asked, by_accounts, ["account_key", "project_id"], "left_semi", spread_by="guest_key"
@@ -156,12 +133,7 @@ def _compare(pairs: DataFrame, described: DataFrame, purchases: DataFrame) -> Da
 
     def level(field: str, similar: Column) -> Column:
         same = guest[field] == account[field]
-        return (
-            F.when(same & F.array_contains(guest["rare"], field), "same_and_rare")
-            .when(same, "same")
-            .when(similar, "similar")
-            .when(~same, "different")
-        )
+        return F.when(same, "same").when(similar, "similar").when(~same, "different")
 
     def within_edits(field: str, edits: int) -> Column:
         return F.levenshtein(guest[field], account[field], edits) >= 0
@@ -174,4 +146,12 @@ def _compare(pairs: DataFrame, described: DataFrame, purchases: DataFrame) -> Da
         level("phone", within_edits("phone", 1)),
         F.when(F.col("bought_alike"), "similar").when(both_bought, "different"),
     )
-    return both.select(*PAIR, "by_chance", *named(dict(zip(AGREEMENTS, levels))))
+    bits = [F.when(guest[field] == account[field], guest["bits"][field]) for field in FIELDS]
+    return both.select(
+        *PAIR,
+        "by_chance",
+        *named(dict(zip(AGREEMENTS, levels))),
+        sum(map(or_zero, bits)).alias("rarity_bits"),
+        "account.record",
+        account["count"].alias("identical_accounts"),
+    )

@@ -1,9 +1,10 @@
 """How much each agreement between two profiles says about their being one person.
 
 This is the model of Fellegi and Sunter (1969). It is fitted on counts of agreement patterns, of
-which there are at most a few hundred however many pairs Spark has compared. How often a level
-occurs by chance is measured on random pairs; how often it occurs for one person is learned from
-the candidates by expectation maximisation, so no labelled pairs are needed.
+which there are at most a few thousand however many pairs Spark has compared. The chance that
+strangers have the same value is that value's frequency, given in bits; that of the other levels is
+measured on random pairs. How often a level occurs for one person is learned from the candidates by
+expectation maximisation, so no labelled pairs are needed.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AGREEMENTS = ("name_agreement", "email_agreement", "phone_agreement", "purchase_agreement")
-LEVELS = ("same_and_rare", "same", "similar", "different")
+LEVELS = ("same", "similar", "different")
 EM_STEPS = 50
 
-# A pair's level for each of the agreements, None where either side lacks the field.
-Pattern = tuple[str | None, ...]
+# A pair's level for each of the agreements, None where either side lacks the field, and then
+# the rarity of all its equal values together.
+Pattern = tuple[str | int | None, ...]
 
 
 @dataclass(frozen=True)
@@ -35,36 +37,29 @@ class MatchModel:
     def fit(
         cls, candidates: Mapping[Pattern, int], random: Mapping[Pattern, int], possible_pairs: int
     ) -> MatchModel:
-        """Learn the weights from pattern counts, taking pairs that are no candidates as strangers.
-
-        Strangers share a rare value too seldom for random pairs to show it. But all who do are
-        candidates, so that chance is taken from the candidates that look like strangers.
-        """
-        by_chance = _level_shares(random)
-        matches = {pattern: pairs / 2 for pattern, pairs in candidates.items()}
+        """Learn the weights from pattern counts; pairs that are no candidates are strangers."""
+        by_chance = _level_shares(random) | {(field, "same"): 1.0 for field in AGREEMENTS}
+        model = cls(-log(possible_pairs + 1) / 2, {})
         for _ in range(EM_STEPS):
-            strangers = _level_counts({p: pairs - matches[p] for p, pairs in candidates.items()})
-            for field in AGREEMENTS:
-                rare = (field, "same_and_rare")
-                by_chance[rare] = strangers[rare] / (possible_pairs + 1)
+            matches = {p: pairs * model.probability_of(p) for p, pairs in candidates.items()}
             total = sum(matches.values())
             weights = {item: log(p / by_chance[item]) for item, p in _level_shares(matches).items()}
             model = cls(log((total + 0.5) / (possible_pairs - total + 0.5)), weights)
-            matches = {p: pairs * model.probability_of(p) for p, pairs in candidates.items()}
         return model
 
-    def probability(self) -> Column:
-        """The match probability of a row that has the `AGREEMENTS` columns."""
+    def log_odds(self) -> Column:
+        """The log odds of a match for a row that has the `AGREEMENTS` and `rarity_bits`."""
         evidence = sum(
             F.when(F.col(field) == level, weight).otherwise(0.0)
             for (field, level), weight in self.weights.items()
         )
-        return 1 / (1 + F.exp(-self.prior - evidence))
+        return self.prior + evidence + log(2) * F.col("rarity_bits")
 
     def probability_of(self, pattern: Pattern) -> float:
         """The match probability of one pattern."""
-        evidence = sum(self.weights.get(item, 0.0) for item in zip(AGREEMENTS, pattern))
-        return 1 / (1 + exp(-self.prior - evidence))
+        *levels, rarity_bits = pattern
+        evidence = sum(self.weights.get(item, 0.0) for item in zip(AGREEMENTS, levels, strict=True))
+        return 1 / (1 + exp(-self.prior - evidence - log(2) * rarity_bits))
 
 
 def _level_counts(patterns: Mapping[Pattern, float]) -> Counter:

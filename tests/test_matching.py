@@ -86,6 +86,27 @@ def test_linkage_gives_every_guest_in_a_crowd_of_copies_its_best_account(spark):
     assert result.count() <= 2 * 200
 
 
+def test_a_noisy_twin_comes_first_among_any_number_of_namesakes(spark):
+    random, rows, purchases = Random(11), [], []
+    for size in (10, 11, 10_000):
+        name, number = ("Ann", f"Lee{size}"), random.randrange(10**8, 10**9)
+        for n in range(size - 2):
+            contacts = f"{random.getrandbits(60):x}@x.example", str(random.getrandbits(40))
+            rows.append((f"uid{size}{n:05d}", n, *name, *contacts))
+        rows.append((f"uid999{size}", 0, *name, f"annlee{number}@x.example", f"{number}1"))
+        rows.append((f"gid{size}", 0, *name, f"anlnee{number}@x.example", f"{number}2"))
+        rows.append((f"gid{size}0000", 0, *name, None, None))
+        purchases += [(row[0], size) for row in rows[-3:]]
+    result = merge_candidates(
+        spark.createDataFrame(rows, PROFILES),
+        spark.createDataFrame(purchases, "profile_key string, project_id long"),
+    ).collect()
+    assert len(result) == 6 * 5
+    assert {row.guest_key: row.account_key for row in result if row.place == 1} == {
+        f"gid{size}{tail}": f"uid999{size}" for size in (10, 11, 10_000) for tail in ("", "0000")
+    }
+
+
 def test_linkage_rediscovers_guests_who_are_known_to_have_registered(spark, medium_dir):
     """The model never sees which account claimed a guest id, so those claims are held out."""
     known = set(sql_rows(medium_dir, "matching", "registered_guests"))
