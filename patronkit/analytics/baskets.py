@@ -1,22 +1,26 @@
 """The projects that are most often bought in the same order.
 
 Pairs are listed only within small orders, so each ticket row yields a bounded number of them.
-Large orders are counted exactly without listing their pairs, in `_shared_large_orders`.
+Projects that lie in the same large orders are counted as one class, which meets partners only until
+its best ones are certain. The result is always exact. The work is quadratic only in the number of
+different classes that have too few partners in all of their large orders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import grid_join, skew_join
 from patronkit.operators.ranking import top_per_key
+from patronkit.operators.sequences import TotalBefore, scan
 from patronkit.profiles.purchases import order_contents
 from patronkit.storage.workspace import materialize
 
 PAIR = ["project_id", "other_project_id"]
 LARGEST_SMALL_ORDER = 64
+FIRST_PARTNERS = 64
 
 
 def frequent_partners(
@@ -24,10 +28,12 @@ def frequent_partners(
 ) -> DataFrame:
     """Each project's `n` partners with the most `shared_orders`, and their `confidence`."""
     contents = order_contents(details)
-    sizes = contents.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = materialize(skew_join(contents, sizes, "id", spread_by="project_id"))
-    small = sized.where(F.col("size") <= largest_small).drop("size")
-    large = sized.where(F.col("size") > largest_small).drop("size")
+    sold = materialize(contents.groupBy("project_id").count().where(F.col("count") >= min_shared))
+    contents = skew_join(contents, sold, "project_id", "left_semi", spread_by="id", counts=sold)
+    sizes = contents.groupBy("id").count().where(F.col("count") > 1)
+    sized = materialize(skew_join(contents, sizes, "id", spread_by="project_id", counts=sizes))
+    small = sized.where(F.col("count") <= largest_small).drop("count")
+    large = sized.where(F.col("count") > largest_small).drop("count")
 
     pairs = _count_pairs(small.join(small.toDF("id", "other_project_id"), "id"))
     if not large.isEmpty():
@@ -38,8 +44,8 @@ def frequent_partners(
     frequent = pairs.where(F.col("shared_orders") >= min_shared)
     confidence = F.col("shared_orders") / F.col("count")
     return (
-        top_per_key(frequent, "project_id", [F.desc("shared_orders"), "other_project_id"], n)
-        .join(contents.groupBy("project_id").count(), "project_id")
+        top_per_key(frequent, "project_id", _best_first(), n)
+        .join(sold, "project_id")
         .withColumn("confidence", confidence)
         .select("project_id", "place", "other_project_id", "shared_orders", "confidence")
     )
@@ -63,14 +69,11 @@ def _shared_large_orders(large: DataFrame, known_pairs: DataFrame, n: int) -> Da
     projects = materialize(
         large.groupBy("project_id").agg(F.count("*").alias("orders"), same_orders.alias("kin"))
     )
-    leaders = top_per_key(projects, "kin", ["project_id"], n + 1).select("project_id")
-    led = skew_join(large, leaders, "project_id", "left_semi", spread_by="id")
-    with_leaders = grid_join(
-        large,
-        led.withColumnRenamed("project_id", "other_project_id"),
-        "id",
-        spread_left="project_id",
-        spread_right="other_project_id",
+    best = _best_partners_of_kin(large, projects, n + 1)
+    with_leaders = (
+        skew_join(projects, best, "kin", spread_by="project_id")
+        .where(F.col("project_id") != F.col("other_project_id"))
+        .select(*PAIR, "shared_orders")
     )
 
     weights = projects.select("project_id", F.struct("orders", "project_id"))
@@ -88,4 +91,34 @@ def _shared_large_orders(large: DataFrame, known_pairs: DataFrame, n: int) -> Da
     confirmed = skew_join(
         asked, large.toDF("id", "commoner"), ["id", "commoner"], "left_semi", spread_by=PAIR
     )
-    return stack([_count_pairs(with_leaders), _count_pairs(confirmed)]).distinct()
+    return stack([with_leaders, _count_pairs(confirmed)]).distinct()
+
+
+def _best_partners_of_kin(large: DataFrame, projects: DataFrame, n: int) -> DataFrame:
+    """For each `kin`, the `n` projects that share the most large orders with it, its own included.
+
+    Partners are met by rising id, in blocks that double. A class that has `n` partners in all of
+    its orders meets no further block, as later partners could only tie with those and would lose.
+    """
+    leaders = materialize(top_per_key(projects, "kin", ["project_id"], n))
+    in_one = leaders.withColumn("all", F.lit(0))
+    ranked = materialize(scan(in_one, "all", "project_id", rank=TotalBefore(F.lit(1))))
+    offered = materialize(skew_join(large, ranked, "project_id", spread_by="id"))
+    asking = offered.where(F.col("place") == 1).select("id", "kin", "orders")
+    best, start, end, total = [], 0, FIRST_PARTNERS, leaders.count()
+    while start < total and not asking.isEmpty():
+        block = offered.where(F.col("rank").between(start, end - 1))
+        partners = block.select("id", F.col("project_id").alias("other_project_id"))
+        met = grid_join(asking, partners, "id", spread_left="kin", spread_right="other_project_id")
+        shared = met.groupBy("kin", "orders", "other_project_id").agg(
+            F.count("*").alias("shared_orders")
+        )
+        best = [materialize(top_per_key(stack([shared, *best]), "kin", _best_first(), n))]
+        settled = best[0].where(f"place = {n} AND shared_orders = orders").select("kin")
+        asking = materialize(skew_join(asking, settled, "kin", "left_anti", spread_by="id"))
+        start, end = end, 2 * end
+    return best[0].select("kin", "other_project_id", "shared_orders")
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("shared_orders"), F.asc("other_project_id")]

@@ -1,20 +1,26 @@
 """Projects that draw largely the same buyers, found by prefix filtering.
 
-If two audiences have a Jaccard similarity of at least t, they share one of the most selective
-(1 - t) of each one's buyers (Chaudhuri, Ganti and Kaushik, 2006). So projects meet only through
-buyers who bought little. A box office that bought everything comes last in every audience and
-brings no projects together, yet it counts when a pair is measured.
+Buyers are ordered by how few projects they bought. If two audiences have a Jaccard similarity of at
+least t, they share at least t of the larger and 2t / (1 + t) of the smaller, so their first shared
+buyer comes early in both (Xiao, Wang, Lin and Yu, 2008). Projects meet only through such buyers. A
+box office or reseller comes last in every audience and brings no projects together, yet it counts
+when a pair is measured.
+
+The meetings are still quadratic in the number of audiences that have one and the same buyer among
+their most selective, which at t = 0.5 is the first third.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.operators.joins import grid_join, skew_join
+from patronkit.operators.sequences import TotalBefore, scan
 from patronkit.storage.workspace import materialize
 
 PAIR = ["project_a", "project_b"]
+_ROUNDING = 1e-6
 
 
 def similar_audiences(
@@ -26,8 +32,7 @@ def similar_audiences(
     down to `report_from`. `purchases` holds distinct `profile_key` and `project_id`.
     """
     purchases = materialize(purchases)
-    selective = _selective_buyers(purchases, min_buyers, find_from)
-    candidates = materialize(_candidates(selective, find_from))
+    candidates = materialize(_candidates(meetings(purchases, min_buyers, find_from), find_from))
     asked = grid_join(
         purchases.withColumnRenamed("project_id", "project_a"),
         candidates,
@@ -46,51 +51,46 @@ def similar_audiences(
     )
 
 
-def _selective_buyers(purchases: DataFrame, min_buyers: int, similarity: float) -> DataFrame:
-    """Each audience without its widest-ranging buyers, who make up less than `similarity` of it.
-
-    The cut is found on a histogram of the buyers' `breadth`, which stays short for any audience.
-    """
-    breadths = purchases.groupBy("profile_key").agg(F.count("*").alias("breadth"))
-    members = skew_join(purchases, breadths, "profile_key", spread_by="project_id")
-    project = Window.partitionBy("project_id")
-    wider = F.sum("count").over(project.orderBy(F.desc("breadth"))) - F.col("count")
-    cuts = (
-        members.groupBy("project_id", "breadth")
-        .count()
-        .withColumns({"size": F.sum("count").over(project), "left_out": wider})
-        .where((F.col("size") >= min_buyers) & (F.col("left_out") < similarity * F.col("size")))
-        .groupBy("project_id", "size")
-        .agg(F.min("breadth").alias("cut"), F.max("left_out").alias("left_out"))
-    )
-    return materialize(
-        skew_join(members, materialize(cuts), "project_id", spread_by="profile_key")
-        .where(F.col("breadth").between(2, F.col("cut")))
-        .select("profile_key", "project_id", F.struct("cut", "left_out", "size").alias("shape"))
-    )
+def meetings(purchases: DataFrame, min_buyers: int, similarity: float) -> DataFrame:
+    """One row per buyer who comes early enough in both a `smaller` and a `larger` audience."""
+    members, both = purchases, ["project_id", "profile_key"]
+    for key, name in zip(both, ("size", "breadth"), strict=True):
+        counts = materialize(purchases.groupBy(key).count())
+        members = skew_join(members, counts.toDF(key, name), key, spread_by=both, counts=counts)
+    members = materialize(members.where(F.col("size") >= min_buyers))
+    ranked = scan(members, "project_id", ["breadth", "profile_key"], rank=TotalBefore(F.lit(1)))
+    remaining = (F.col("size") - F.col("rank")).alias("remaining")
 
+    def early_for(share: float) -> Column:
+        return remaining >= share * F.col("size") - _ROUNDING
 
-def _candidates(selective: DataFrame, similarity: float) -> DataFrame:
-    """The pairs that could reach `similarity` if all the buyers left out were shared as well."""
-    met = grid_join(
-        selective.toDF("profile_key", "project_a", "a"),
-        selective.toDF("profile_key", "project_b", "b"),
+    prefixes = materialize(ranked.where(early_for(similarity) & (F.col("breadth") > 1)))
+    audience = F.struct("size", "project_id", remaining)
+    short_prefixes = prefixes.where(early_for(2 * similarity / (1 + similarity)))
+    return grid_join(
+        short_prefixes.select("profile_key", audience.alias("smaller")),
+        prefixes.select("profile_key", audience.alias("larger")),
         "profile_key",
-        spread_left="project_a",
-        spread_right="project_b",
-    )
-    sizes = ["a.size", "b.size"]
-    # A shared buyer who was not met lies beyond the lower of the two cuts.
-    most_shared = F.col("count") + F.col("unseen")
+        spread_left="smaller",
+        spread_right="larger",
+    ).where(F.col("smaller") < F.col("larger"))
+
+
+def _candidates(met: DataFrame, similarity: float) -> DataFrame:
+    """The pairs that reach `similarity` if all buyers after their last meeting are shared too."""
+    projects = ["smaller.project_id", "larger.project_id"]
+    most_shared = F.col("most_shared")
     return (
-        met.where(F.col("project_a") < F.col("project_b"))
-        .where(F.least(*sizes) >= similarity * F.greatest(*sizes))
-        .groupBy(
-            *PAIR,
-            (F.col("a.size") + F.col("b.size")).alias("both_sizes"),
-            F.least("a", "b")["left_out"].alias("unseen"),
+        met.groupBy(
+            F.least(*projects).alias("project_a"),
+            F.greatest(*projects).alias("project_b"),
+            (F.col("smaller.size") + F.col("larger.size")).alias("both_sizes"),
+        )
+        .agg(
+            (F.count("*") + F.min(F.least("smaller.remaining", "larger.remaining")) - 1).alias(
+                "most_shared"
+            )
         )
-        .count()
-        .where(most_shared >= similarity * (F.col("both_sizes") - most_shared))
+        .where(most_shared >= similarity * (F.col("both_sizes") - most_shared) - _ROUNDING)
         .select(*PAIR, "both_sizes")
     )

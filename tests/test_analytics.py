@@ -10,10 +10,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from patronkit.analytics import jobs, sketches
+from patronkit.analytics import baskets, jobs, sketches
 from patronkit.analytics.audiences import AudienceLists
 from patronkit.analytics.baskets import frequent_partners
-from patronkit.analytics.lookalikes import similar_audiences
+from patronkit.analytics.lookalikes import meetings, similar_audiences
+from patronkit.operators.joins import grid_join
 from patronkit.storage.tables import Table
 from tests.support import bag, physical_plan, sql_rows
 
@@ -70,25 +71,52 @@ def test_similar_audiences_around_the_threshold(spark, as_on_large_tables):
     assert assert_finds_similar_audiences(result, purchases) > 100
 
 
+def test_resellers_in_every_audience_bring_no_projects_together(spark):
+    purchases = [(f"uid{buyer}", project) for project in range(600) for buyer in range(6)]
+    purchases += [(f"gid{project or 1}-{n}", project) for project in range(600) for n in range(5)]
+    rows = spark.createDataFrame(purchases, ["profile_key", "project_id"])
+    assert assert_finds_similar_audiences(similar_audiences(rows), purchases) == 1
+    assert meetings(rows, 10, 0.5).count() <= 5
+
+
+def assert_finds_partners(spark, orders, **options) -> None:
+    shared = Counter(pair for basket in orders for pair in permutations(basket, 2))
+    sold = Counter(project for basket in orders for project in basket)
+    partners = defaultdict(list)
+    for (project, other), n in shared.items():
+        partners[project] += [(-n, other)] * (n >= 2)
+    expected = [
+        (project, place, other, -n, -n / sold[project])
+        for project in sold
+        for place, (n, other) in enumerate(sorted(partners[project])[:5], 1)
+    ]
+
+    tickets = [(order, project) for order, basket in enumerate(orders) for project in basket]
+    tickets += [*tickets, (None, 1), (1, None)]
+    details = spark.createDataFrame(tickets, "id long, project_id long")
+    assert bag(frequent_partners(details, 5, **options)) == bag(expected)
+
+
 @pytest.mark.parametrize("largest_small", [1, 4, 1000])
 def test_partners_do_not_depend_on_which_orders_count_as_large(spark, largest_small):
     random = Random(5)
-    baskets = [random.sample(range(60), random.randint(1, 4)) for _ in range(400)]
-    baskets += [range(50), range(50), range(20, 70), random.sample(range(70), 30)]
-    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
-    sold = Counter(project for basket in baskets for project in basket)
-    expected = []
-    for project in sold:
-        partners = sorted((-n, b) for (a, b), n in shared.items() if a == project and n >= 2)
-        expected += [
-            (project, place, other, -n, -n / sold[project])
-            for place, (n, other) in enumerate(partners[:5], 1)
-        ]
-
-    tickets = [(order, project) for order, basket in enumerate(baskets) for project in basket]
-    tickets += [*tickets, (None, 1), (1, None)]
-    details = spark.createDataFrame(tickets, "id long, project_id long")
-    assert bag(frequent_partners(details, 5, largest_small=largest_small)) == bag(expected)
+    orders = [random.sample(range(60), random.randint(1, 4)) for _ in range(400)]
+    orders += [range(50), range(50), range(20, 70), random.sample(range(70), 30)]
+    assert_finds_partners(spark, orders, largest_small=largest_small)
+
+
+def test_large_orders_of_differing_contents_meet_few_of_their_pairs(spark, monkeypatch):
+    met = []
+
+    def counted_join(left, right, on, **spread):
+        joined = grid_join(left, right, on, **spread)
+        met.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(baskets, "grid_join", counted_join)
+    random = Random(6)
+    assert_finds_partners(spark, [random.sample(range(1500), 400) for _ in range(12)])
+    assert sum(met) < 12 * 400 * 400 / 2
 
 
 def test_huge_orders_are_counted_without_listing_their_pairs(spark):
