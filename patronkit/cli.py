@@ -1,20 +1,27 @@
-"""The command line: list the jobs, run one of them, or migrate to a service."""
+"""The command line: list and run jobs, and deliver profiles to a service."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from pkgutil import resolve_name
 
+from pyspark.sql import DataFrame, Row
+
 from patronkit.catalog import JOBS
 from patronkit.delivery.targets import ServiceTarget
 from patronkit.plans.migration import Migration
+from patronkit.plans.refresh import ProfileStore
+from patronkit.plans.rollback import Rollback
 from patronkit.session import build_session
-from patronkit.sources.shop import read_shop
+from patronkit.sources.schemas import BACKLOG_TABLES
+from patronkit.sources.shop import has_table, read_shop, read_table, read_tables
 from patronkit.storage.tables import Table
 
+Arguments = argparse.Namespace
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`, by default the process's arguments."""
@@ -23,31 +30,40 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="folder that holds <table>.parquet")
-    folders.add_argument("--out", required=True, help="folder for results and saved progress")
+    data, out, sender = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    data.add_argument("--data", required=True, help="folder that holds <table>.parquet")
+    out.add_argument("--out", required=True, help="folder for results and saved progress")
+    sender.add_argument("--sender", required=True, help="the sender, as module:name")
+    sender.add_argument("--max-parallel", type=int, default=ServiceTarget.max_parallel)
 
     parser = argparse.ArgumentParser(prog="patronkit", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
-
-    run = commands.add_parser("run", parents=[folders], help="run a job and store its result")
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.set_defaults(command=_run_job)
 
-    migrate = commands.add_parser("migrate", parents=[folders], help="start or resume a migration")
-    migrate.add_argument("--sender", required=True, help="the sender, as module:name")
-    migrate.add_argument("--max-parallel", type=int, default=ServiceTarget.max_parallel)
-    migrate.set_defaults(command=_migrate)
+    def add(name: str, command: Callable, *options: argparse.ArgumentParser):
+        added = commands.add_parser(name, parents=options, help=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    add("list", _list_jobs)
+    add("run", _run_job, data, out).add_argument("job", choices=JOBS, metavar="job")
+    add("migrate", _migrate, data, out, sender)
+    add("adopt", _adopt, data, out)
+    add("status", _status, out)
+    add("resume", _resume, out, sender)
+    add("feed", _feed, data, out, sender)
+    add("sync", _sync, data, out, sender)
+    add("rollback", _roll_back, data, out, sender)
     return parser
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _list_jobs(_: Arguments) -> None:
+    """List the jobs."""
     lines = (f"{name:32} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items())
     print("".join(lines), end="")
 
 
-def _run_job(arguments: argparse.Namespace) -> None:
+def _run_job(arguments: Arguments) -> None:
+    """Run a job and store its result."""
     spark, job = build_session(), JOBS[arguments.job]
     if "out_dir" in inspect.signature(job).parameters:
         job = partial(job, out_dir=arguments.out)
@@ -56,11 +72,68 @@ def _run_job(arguments: argparse.Namespace) -> None:
     print(result.latest())
 
 
-def _migrate(arguments: argparse.Namespace) -> None:
+def _migrate(arguments: Arguments) -> None:
+    """Start or resume the migration of a shop."""
     spark = build_session()
-    target = ServiceTarget(resolve_name(arguments.sender), arguments.max_parallel)
     open_shop = partial(read_shop, spark, arguments.data)
-    report = Migration(spark, arguments.out).start_from_shop(open_shop, target).first()
-    print(", ".join(f"{name}: {value}" for name, value in report.asDict().items()))
-    if not report.complete:
-        raise SystemExit(f"{report.pending} profiles are pending; run the same command again")
+    _conclude(Migration(spark, arguments.out).start_from_shop(open_shop, _target(arguments)))
+
+
+def _adopt(arguments: Arguments) -> None:
+    """Start a run folder from the entries and receipts of a run kept elsewhere."""
+    spark = build_session()
+    migration = Migration(spark, arguments.out)
+    migration.outbox.adopt(*read_tables(spark, arguments.data, *BACKLOG_TABLES))
+    _show(migration.status())
+
+
+def _status(arguments: Arguments) -> None:
+    """Report on a run's backlog without changing it."""
+    _show(Migration(build_session(), arguments.out).status())
+
+
+def _resume(arguments: Arguments) -> None:
+    """Send what is pending in a run, without its source."""
+    _conclude(Migration(build_session(), arguments.out).resume(_target(arguments)))
+
+
+def _feed(arguments: Arguments) -> None:
+    """Send the ready-made profiles of profile_feed through a run's backlog."""
+    spark = build_session()
+    feed = read_table(spark, arguments.data, "profile_feed")
+    _conclude(Migration(spark, arguments.out).add_feed(feed, _target(arguments)))
+
+
+def _sync(arguments: Arguments) -> None:
+    """Apply new order changes and send the profiles that the target does not hold."""
+    spark, data = build_session(), arguments.data
+    logged = has_table(spark, data, "order_changes")
+    changes = read_table(spark, data, "order_changes") if logged else None
+    store = ProfileStore(spark, arguments.out)
+    receipts = store.sync(read_shop(spark, data), changes, _target(arguments))
+    _conclude(Migration(spark, arguments.out).report_on(receipts))
+
+
+def _roll_back(arguments: Arguments) -> None:
+    """Bring the target back to crm_users and cancel the rest of a run."""
+    spark = build_session()
+    rollback = Rollback(spark, arguments.out)
+    rollback.run(read_table(spark, arguments.data, "crm_users"), _target(arguments))
+    if not _show(rollback.outbox.progress()).complete:
+        raise SystemExit("some records are pending; run the same command again")
+
+
+def _target(arguments: Arguments) -> ServiceTarget:
+    return ServiceTarget(resolve_name(arguments.sender), arguments.max_parallel, only_profiles=True)
+
+
+def _show(report: DataFrame) -> Row:
+    row = report.first()
+    print(", ".join(f"{name}: {value}" for name, value in row.asDict().items()))
+    return row
+
+
+def _conclude(report: DataFrame) -> None:
+    row = _show(report)
+    if not row.complete:
+        raise SystemExit(f"{row.pending} profiles are pending; send them with the command resume")

@@ -88,6 +88,12 @@ def pending_entries(current: DataFrame, receipts: DataFrame) -> DataFrame:
     return entry_states(current, receipts).where(~F.col("acknowledged")).drop("acknowledged")
 
 
+def entries_not_held(current: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The `entry_states` whose payload is not the one that the target accepted last."""
+    last_accepted = latest_per_key(receipts.where("ok"), "profile_key", ["sent_at", "receipt_id"])
+    return entry_states(current.join(last_accepted, PAYLOAD_ID, "left_anti"), receipts)
+
+
 def progress(current: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row that counts the staged, delivered, failed and unsent entries."""
     done, tried = F.col("acknowledged"), F.col("sends") > 0

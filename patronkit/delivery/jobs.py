@@ -5,6 +5,8 @@ Those two tables are never changed: jobs that stage or send work on a copy in th
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,17 @@ from patronkit.delivery.targets import ServiceTarget, TableTarget
 from patronkit.functions.json_values import json_object, json_string
 from patronkit.operators.combining import upsert_actions
 from patronkit.profiles.customers import short_profiles
+from patronkit.sources.schemas import BACKLOG_TABLES
 from patronkit.sources.shop import read_table, read_tables
 from patronkit.storage.tables import TableGroup
 from patronkit.storage.workspace import output_folder
 
 MAX_ATTEMPTS = 6
+REHEARSAL_PAUSE = timedelta(milliseconds=10)
 
 
 def _read_backlog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "outbox_entries", "delivery_receipts")
+    return read_tables(spark, data_dir, *BACKLOG_TABLES)
 
 
 def outbox_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +39,7 @@ def outbox_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return staged.join(origins.replace("inserted", "new", "action"), "profile_key").select(
         "profile_key",
         F.col("action").alias("origin"),
-        json_string(json_object("payload")["email"]).alias("email"),
+        json_string(json_object("payload", spark)["email"]).alias("email"),
         "payload",
         "payload_hash",
     )
@@ -66,7 +70,7 @@ def outbox_replay(
     outbox = Outbox(spark, f"{folder}/outbox").adopt(*_read_backlog(spark, data_dir))
     target = TableTarget(spark, f"{folder}/target", sender)
     receipts = outbox.deliver(target)
-    received = target.read().select("profile_key", json_object("payload").alias("members"))
+    received = target.read().select("profile_key", json_object("payload", spark).alias("members"))
     return (
         outbox.entries()
         .join(receipts, "profile_key")
@@ -86,12 +90,13 @@ def retry_until_drained(
     data_dir: str,
     out_dir: str | None = None,
     sender: Sender = accept_eventually,
+    pause: timedelta = REHEARSAL_PAUSE,
 ) -> DataFrame:
     """Resend the backlog until each profile is delivered or has used up its attempts."""
     folder = f"{output_folder(spark, out_dir)}/outbox"
     outbox = Outbox(spark, folder).adopt(*_read_backlog(spark, data_dir))
     before = outbox.pending().select(*backlog.PAYLOAD_ID, F.col("last_attempt").alias("earlier"))
-    outbox.drain(ServiceTarget(sender, spark.sparkContext.defaultParallelism), MAX_ATTEMPTS)
+    outbox.drain(ServiceTarget(sender, spark.sparkContext.defaultParallelism), MAX_ATTEMPTS, pause)
     after = backlog.receipt_summaries(outbox.receipts())
     return before.join(after, backlog.PAYLOAD_ID).select(
         "profile_key",

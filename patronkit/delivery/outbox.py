@@ -6,7 +6,9 @@ flag to go stale, because what is pending is always derived from those two.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
+from datetime import timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,12 @@ from pyspark.sql import functions as F
 from patronkit.delivery import backlog
 from patronkit.delivery.audits import stale_records
 from patronkit.delivery.targets import Target
-from patronkit.functions.values import utc_now
 from patronkit.sources.schemas import SCHEMAS
 from patronkit.storage.tables import Log, Table
 from patronkit.storage.workspace import materialize
 
 INSTALMENT_SIZE = 5_000_000
+FIRST_PAUSE = timedelta(seconds=30)
 
 
 class Outbox:
@@ -71,21 +73,44 @@ class Outbox:
             self._entries.publish(backlog.current_entries(entries))
         return self
 
+    def withdraw_pending(self) -> None:
+        """Remove the pending entries, so that no later delivery sends them."""
+        states = backlog.entry_states(self.entries(), self.receipts())
+        self._entries.publish(states.where("acknowledged").select(*backlog.ENTRY_COLUMNS))
+
     def deliver(self, target: Target) -> DataFrame:
         """Send every pending entry once and return the new receipts."""
         if not self._receipts.exists():
             return self._send(self.entries().withColumn("last_attempt", F.lit(0)), target)
         return self._send(self.pending(), target)
 
-    def drain(self, target: Target, max_attempts: int) -> DataFrame:
+    def sync(self, target: Target) -> DataFrame:
+        """Send once every entry that the target does not hold, and return the new receipts.
+
+        Unlike `deliver`, this also sends a profile that has changed back to an accepted payload.
+        """
+        if not self._receipts.exists():
+            return self.deliver(target)
+        return self._send(backlog.entries_not_held(self.entries(), self.receipts()), target)
+
+    def resend(self, keys: DataFrame, target: Target) -> DataFrame:
+        """Send the entry of each `profile_key` in `keys` once, even if it is acknowledged."""
+        chosen = self.entries().join(keys, "profile_key", "left_semi")
+        return self._send(backlog.entry_states(chosen, self.receipts()), target)
+
+    def drain(self, target: Target, max_attempts: int, pause: timedelta = FIRST_PAUSE) -> DataFrame:
         """Resend until every entry is delivered or has had `max_attempts`; return the dead letters.
 
-        Each pass stores its receipts before the next begins, so a restart loses no attempt. Only
-        the first pass looks at the whole outbox; later ones start from the last pass's failures.
+        The `pause` between two passes doubles each time, so that one outage does not use up all
+        attempts. Each pass stores its receipts before the next begins, so a restart loses none.
+        Only the first pass looks at the whole outbox; later ones start from the last's failures.
         """
         may_retry = F.col("last_attempt") < max_attempts
         due = first_due = materialize(self.pending().where(may_retry))
+        wait = timedelta(0)
         while not due.isEmpty():
+            time.sleep(wait.total_seconds())
+            wait = max(2 * wait, pause)
             failures = self._send(due, target).where(backlog.is_failure())
             again = failures.select("profile_key", F.col("attempt").alias("last_attempt"))
             due = first_due.drop("last_attempt").join(again.where(may_retry), "profile_key")
@@ -93,15 +118,13 @@ class Outbox:
 
     def repair(self, target: Target) -> DataFrame:
         """Resend the acknowledged entries that a late, older payload overwrote in the target."""
-        entries, receipts = self.entries(), self.receipts()
-        overwritten = stale_records(entries, receipts).where("overwritten")
-        states = backlog.entry_states(entries, receipts)
-        return self._send(states.join(overwritten, "profile_key", "left_semi"), target)
+        stale = stale_records(self.entries(), self.receipts())
+        return self.resend(materialize(stale.where("overwritten")), target)
 
     def _send(self, due: DataFrame, target: Target) -> DataFrame:
         attempt = (F.col("last_attempt") + 1).alias("attempt")
-        before = self._receipts.complete()
-        latest = self.receipts() if before else None
+        first = self._receipts.next_number()
+        latest = self.receipts() if first else None
         for messages in self._instalments(due.select(*backlog.PAYLOAD_ID, "payload", attempt)):
             receipts = target.send(messages).select(
                 backlog.unused_id(latest, "receipt_id").alias("receipt_id"),
@@ -109,18 +132,17 @@ class Outbox:
                 "attempt",
                 "ok",
                 "error",
-                utc_now().alias("sent_at"),
+                "sent_at",
             )
             latest = self._receipts.append(receipts)
-        added = [folder for n, folder in self._receipts.complete().items() if n not in before]
-        return self._receipts.read_folders(added)
+        return self._receipts.read_folders(list(self._receipts.complete(first).values()))
 
     def _instalments(self, messages: DataFrame) -> Iterator[DataFrame]:
         """All messages, dealt out by key into parts that can each be read alone."""
-        if self.entries().count() <= self._instalment_size:
-            yield messages
+        parts = ceil(messages.count() / self._instalment_size)
+        if parts <= 1:
+            yield from [messages] * parts
             return
-        parts = max(ceil(messages.count() / self._instalment_size), 1)
         numbered = messages.withColumn("part", F.pmod(F.xxhash64("profile_key"), parts))
         dealt = materialize(numbered.hint("rebalance", "part"), partition_by="part")
         for part in range(parts):

@@ -10,6 +10,7 @@ import json
 import sys
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, nullcontext
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyspark import cloudpickle
 # Sent along with the tasks, so that executors need no copy of this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The error of a message that was kept from the sender.
+WITHHELD = "withheld: the payload is not a JSON object"
+
 
 class Rejected(Exception):
     """The target refused a message."""
@@ -45,13 +49,23 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def send_batches(sender: Sender, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send every row and add `ok` and `error`. A failure is recorded and stops nothing."""
+def send_batches(
+    sender: Sender, only_profiles: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send every row and add `ok`, `error` and `sent_at`. A failure stops nothing."""
     with sender if isinstance(sender, AbstractContextManager) else nullcontext():
         for batch in batches:
-            messages = map(Message, *(batch[field].to_pylist() for field in Message._fields))
-            errors = pa.array([_failure(sender, message) for message in messages], pa.string())
-            yield batch.append_column("ok", errors.is_null()).append_column("error", errors)
+            times, failures = [], []
+            for message in map(Message, *(batch[field].to_pylist() for field in Message._fields)):
+                times.append(datetime.now(UTC))
+                withheld = only_profiles and _failure(accept_profiles, message)
+                failures.append(WITHHELD if withheld else _failure(sender, message))
+            errors = pa.array(failures, pa.string())
+            yield (
+                batch.append_column("ok", errors.is_null())
+                .append_column("error", errors)
+                .append_column("sent_at", pa.array(times, pa.timestamp("us")))
+            )
 
 
 def _failure(sender: Sender, message: Message) -> str | None:
@@ -62,6 +76,10 @@ def _failure(sender: Sender, message: Message) -> str | None:
     return None
 
 
+def accept_all(message: Message) -> None:
+    """A sender for rehearsals that accepts whatever it gets."""
+
+
 def accept_profiles(message: Message) -> None:
     """A sender that accepts every payload that is a JSON object."""
     message.profile()

@@ -16,12 +16,14 @@ from patronkit.delivery.senders import Sender, accept_profiles, send_batches
 from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.workspace import materialize
 
+_RECORD_FIELDS = "profile_key string, payload string, attempt int"
+
 
 class Target(Protocol):
     """Something that takes messages and says which of them it accepted."""
 
     def send(self, messages: DataFrame) -> DataFrame:
-        """Add `ok` and `error` to rows with `profile_key`, `payload` and `attempt`.
+        """Add `ok`, `error` and `sent_at` (UTC) to each `profile_key`, `payload` and `attempt`.
 
         Evaluating the result may do the sending, so the caller evaluates it exactly once.
         """
@@ -29,15 +31,20 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class ServiceTarget:
-    """An external service, called through `sender` by at most `max_parallel` tasks at once."""
+    """An external service, called through `sender` by at most `max_parallel` tasks at once.
+
+    With `only_profiles`, a payload that is not a JSON object fails without reaching the sender.
+    """
 
     sender: Sender
     max_parallel: int = 16
+    only_profiles: bool = False
 
     def send(self, messages: DataFrame) -> DataFrame:
-        schema = StructType(list(messages.schema)).add("ok", "boolean").add("error", "string")
+        outcome = StructType.fromDDL("ok boolean, error string, sent_at timestamp_ntz")
+        schema = StructType([*messages.schema, *outcome])
         lanes = messages.repartition(self.max_parallel, "profile_key")
-        return lanes.mapInArrow(partial(send_batches, self.sender), schema)
+        return lanes.mapInArrow(partial(send_batches, self.sender, self.only_profiles), schema)
 
 
 class TableTarget:
@@ -50,6 +57,7 @@ class TableTarget:
         sender: Sender = accept_profiles,
         max_parallel: int | None = None,
     ):
+        self._spark = spark
         self._table = KeyedTable(spark, path, "profile_key")
         self._gate = ServiceTarget(sender, max_parallel or spark.sparkContext.defaultParallelism)
 
@@ -60,4 +68,6 @@ class TableTarget:
 
     def read(self) -> DataFrame:
         """Each `profile_key` once, with its `payload` and the `attempt` that delivered it."""
+        if not self._table.exists():
+            return self._spark.createDataFrame([], _RECORD_FIELDS)
         return self._table.read()

@@ -12,21 +12,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronkit.delivery.outbox import Outbox
-from patronkit.delivery.senders import Sender, accept_profiles, rejecting_keys
-from patronkit.delivery.targets import TableTarget
+from patronkit.delivery.senders import Sender, accept_all, accept_profiles, rejecting_keys
+from patronkit.delivery.targets import ServiceTarget, TableTarget
+from patronkit.functions.values import wall_clock
 from patronkit.operators.combining import stack
 from patronkit.plans.migration import Migration
-from patronkit.plans.refresh import MetricStore
+from patronkit.plans.refresh import ProfileStore
+from patronkit.plans.rollback import Rollback
 from patronkit.profiles.customers import flattened
+from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
 from patronkit.sources.changes import apply_changes, deciding_changes
 from patronkit.sources.feed import PROFILE_SCHEMA
-from patronkit.sources.shop import read_shop, read_table, read_tables
+from patronkit.sources.schemas import BACKLOG_TABLES
+from patronkit.sources.shop import has_table, read_shop, read_table, read_tables
 from patronkit.storage.tables import Table
 from patronkit.storage.workspace import output_folder
 
 PARTIAL_OUTAGE = rejecting_keys("0")
 REFRESHED_METRICS = ("num_orders", "status_num_refunded", "total_payment")
+SECOND_SYNC_AT = "2025-01-08"
 
 _HEADLINE_FIELDS = (
     "name string, email string, custom_attributes struct<num_orders: bigint, total_payment: bigint>"
@@ -86,19 +90,89 @@ def order_change_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 def incremental_profile_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the stored metrics from the order changes and stage the profiles that changed."""
+    """Refresh the stored profiles from the order changes and stage those that changed.
+
+    Profiles are staged in full, so the project and category tags are built too if the folder has
+    the tables for them. The result shows three metrics, and `changed` says if one of those did.
+    """
+    settings = DEFAULT_SETTINGS
+    if not all(has_table(spark, data_dir, table) for table in settings.tables()):
+        settings = ProfileSettings(tag_sets=("promoters",))
+    shop = read_shop(spark, data_dir, tables=settings.tables())
+    store = ProfileStore(spark, output_folder(spark, out_dir), settings)
+
+    def stored_metrics(name: str) -> DataFrame:
+        metrics = F.struct(*(f"custom_attributes.{metric}" for metric in REFRESHED_METRICS))
+        return store.profiles.read().select("profile_key", metrics.alias(name))
+
+    store.build(shop)
+    before = stored_metrics("before")
+    store.refresh(shop, read_table(spark, data_dir, "order_changes"))
+    changed = (F.col("after") != F.col("before")).alias("changed")
+    return before.join(stored_metrics("after"), "profile_key").select(
+        "profile_key", "after.*", changed
+    )
+
+
+def recurring_crm_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: Sender = accept_all
+) -> DataFrame:
+    """Sync the export and then two weeks of changes, and show each profile as it was received."""
     folder = output_folder(spark, out_dir)
-    customers, orders, changes, promoters = read_tables(
-        spark, data_dir, "shop_customers", "shop_orders", "order_changes", "promoters"
+    shop, changes = read_shop(spark, data_dir), read_table(spark, data_dir, "order_changes")
+    first_week = changes.where(F.col("changed_at") < wall_clock(SECOND_SYNC_AT))
+    target = TableTarget(spark, f"{folder}/target", sender)
+    receipts = [
+        ProfileStore(spark, folder).sync(shop, seen, target).withColumn("sync_no", F.lit(sync_no))
+        for sync_no, seen in enumerate([None, first_week, changes], 1)
+    ]
+    sends = (
+        stack(receipts)
+        .groupBy("profile_key")
+        .agg(F.count("*").cast("int").alias("sends"), F.max("sync_no").alias("last_sync"))
     )
-    store = MetricStore(f"{folder}/metrics", customers, promoters, REFRESHED_METRICS)
-    store.build(orders)
-    changed = store.refresh(orders, changes)
-    Outbox(spark, f"{folder}/outbox").stage(changed)
-    store.table.upsert(changed)
-    marks = changed.select("profile_key", F.lit(True).alias("changed"))
+    body = ProfileStore(spark, folder).profiles.read().drop("profile_key", "revision")
+    return flattened(_received(target, body)).join(sends, "profile_key", "left")
+
+
+def backlog_takeover(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: Sender = accept_all
+) -> DataFrame:
+    """Take over a stopped run: report on it, resume it, send a feed through it, report again."""
+    folder = output_folder(spark, out_dir)
+    Migration(spark, folder).outbox.adopt(*read_tables(spark, data_dir, *BACKLOG_TABLES))
+    target = ServiceTarget(sender, spark.sparkContext.defaultParallelism, only_profiles=True)
+    feed = read_table(spark, data_dir, "profile_feed")
+    reports = [
+        ("status", Migration(spark, folder).status()),
+        ("resume", Migration(spark, folder).resume(target)),
+        ("feed", Migration(spark, folder).add_feed(feed, target)),
+        ("status", Migration(spark, folder).status()),
+    ]
+    return stack(
+        report.select(F.lit(number).alias("command_no"), F.lit(command).alias("command"), "*")
+        for number, (command, report) in enumerate(reports, 1)
+    )
+
+
+def migration_rollback(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: Sender = accept_all
+) -> DataFrame:
+    """Undo a stopped migration: restore or delete what it may have sent, and cancel the rest."""
+    folder = output_folder(spark, out_dir)
+    rollback, target = Rollback(spark, folder), TableTarget(spark, f"{folder}/target", sender)
+    rollback.migration.adopt(*read_tables(spark, data_dir, *BACKLOG_TABLES))
+    rollback.run(read_table(spark, data_dir, "crm_users"), target)
+    plan = rollback.plan.read()
+    fields = ("user_id", "name", "email", "phone", "custom_attributes.*", "tags")
     return (
-        flattened(store.table.read())
-        .join(marks, "profile_key", "left")
-        .select("profile_key", *REFRESHED_METRICS, F.col("changed").isNotNull().alias("changed"))
+        plan.drop("record")
+        .join(_received(target, plan.select("record")), "profile_key", "left")
+        .select("profile_key", "action", "confirmed", *(f"record.{field}" for field in fields))
     )
+
+
+def _received(target: TableTarget, like: DataFrame) -> DataFrame:
+    """The target's payloads by key, parsed into the columns of `like`."""
+    parsed = target.read().withColumn("parsed", F.from_json("payload", like.schema))
+    return parsed.select("profile_key", "parsed.*")

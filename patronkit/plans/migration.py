@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.delivery.outbox import INSTALMENT_SIZE, Outbox
+from patronkit.delivery.senders import WITHHELD
 from patronkit.delivery.targets import Target
 from patronkit.operators.ranking import latest_per_key
 from patronkit.profiles.build import build_profiles
 from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
 from patronkit.sources.feed import invalid_lines, parse_lines, valid_profiles
 from patronkit.sources.shop import Shop
-from patronkit.storage.tables import Table
+from patronkit.storage.tables import Log, Table
+from patronkit.storage.workspace import materialize
 
 
 class Migration:
@@ -22,12 +24,14 @@ class Migration:
 
     A start that finds no completely staged outbox extracts, stages and sends the profiles. Any
     other start only resends what is pending and never opens the source. Each start returns one
-    row: `mode` ('fresh' or 'resume'), `sent`, `delivered`, `pending` and `complete`.
+    row: `mode` ('fresh' or 'resume'), `sent`, `delivered`, `pending` and `complete`. The other
+    commands report the same with `staged` instead of `mode`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, instalment_size: int = INSTALMENT_SIZE):
         self.outbox = Outbox(spark, f"{folder}/outbox", instalment_size)
         self.rejects = Table(spark, f"{folder}/rejects")
+        self.quarantine = Log(spark, f"{folder}/quarantine")
 
     def start_from_shop(
         self,
@@ -40,13 +44,7 @@ class Migration:
 
     def start_from_feed(self, open_feed: Callable[[], DataFrame], target: Target) -> DataFrame:
         """Migrate each user's last valid feed line. Invalid lines go to `rejects`."""
-
-        def extract() -> tuple[DataFrame, DataFrame]:
-            parsed = parse_lines(open_feed().select("line_id", "body"))
-            latest = latest_per_key(valid_profiles(parsed), "profile_key", "line_id")
-            return latest.drop("line_id"), invalid_lines(parsed)
-
-        return self.start(extract, target)
+        return self.start(lambda: _split_feed(open_feed()), target)
 
     def start(
         self, extract: Callable[[], tuple[DataFrame, DataFrame]], target: Target
@@ -58,11 +56,41 @@ class Migration:
             # Rejects come first: once the outbox is staged, no start extracts again.
             self.rejects.publish(rejected)
             self.outbox.stage(profiles)
-        receipts = self.outbox.deliver(target)
+        mode = F.lit("fresh" if fresh else "resume").alias("mode")
+        return self.resume(target).select(mode, "sent", "delivered", "pending", "complete")
+
+    def status(self) -> DataFrame:
+        """Report on the backlog without sending or writing anything."""
+        return self._report(F.lit(0).cast("long"))
+
+    def resume(self, target: Target) -> DataFrame:
+        """Send what is pending, without any source."""
+        return self.report_on(self.outbox.deliver(target))
+
+    def add_feed(self, feed: DataFrame, target: Target) -> DataFrame:
+        """Stage each user's last valid feed line over the backlog and send it, accepted before or
+        not. Invalid lines go to `quarantine`."""
+        profiles, invalid = _split_feed(feed)
+        self.quarantine.append(invalid)
+        profiles = materialize(profiles)
+        self.outbox.stage(profiles)
+        return self.report_on(self.outbox.resend(profiles, target))
+
+    def report_on(self, receipts: DataFrame) -> DataFrame:
+        """Report on the backlog after the sends that left `receipts`."""
+        return self._report(receipts.agg(F.count_if(~F.col("error").eqNullSafe(WITHHELD))).scalar())
+
+    def _report(self, sent: Column) -> DataFrame:
         return self.outbox.progress().select(
-            F.lit("fresh" if fresh else "resume").alias("mode"),
-            receipts.agg(F.count("*")).scalar().alias("sent"),
+            sent.alias("sent"),
+            "staged",
             "delivered",
             (F.col("failed") + F.col("unsent")).alias("pending"),
             "complete",
         )
+
+
+def _split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    parsed = parse_lines(feed.select("line_id", "body"))
+    latest = latest_per_key(valid_profiles(parsed), "profile_key", "line_id")
+    return latest.drop("line_id"), invalid_lines(parsed)

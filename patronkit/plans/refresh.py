@@ -1,62 +1,145 @@
-"""Refreshing stored profiles from the order changes that happened after an export."""
+"""Keeping whole profiles, and a target, current with the order changes after an export."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patronkit.operators.combining import stack
+from patronkit.delivery.outbox import Outbox
+from patronkit.delivery.targets import Target
+from patronkit.operators.combining import stack, upsert
 from patronkit.operators.joins import skew_join
-from patronkit.profiles.build import default_metrics, with_metrics
-from patronkit.profiles.customers import short_profiles
-from patronkit.profiles.identity import buyer_orders, guest_aliases
-from patronkit.profiles.metrics import order_metrics
-from patronkit.sources.changes import apply_changes, deciding_changes
+from patronkit.profiles import identity
+from patronkit.profiles.build import build_profiles
+from patronkit.profiles.customers import CONTACT_COLUMNS, with_export_order, with_profile_key
+from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
+from patronkit.sources.changes import changed_orders, deciding_changes
+from patronkit.sources.shop import Shop
 from patronkit.storage.keyed import KeyedTable
-from patronkit.storage.workspace import materialize
+from patronkit.storage.workspace import materialize, temporary_steps
 
+_BUYER = ["id", "customer_id", "guest_id"]
 
-class MetricStore:
-    """Short profiles with some order metrics, kept current without rebuilding all of them."""
+
+class ProfileStore:
+    """The profiles of a shop export and of the changes applied to it so far, all in one folder.
+
+    `profiles` holds each one with the `revision` that last changed it, 0 being the export.
+    `applied` holds each changed order's deciding change, and `rejects` the orders without a
+    profile. The folder may be that of a migration, whose outbox is then carried on.
+    """
 
     def __init__(
-        self, folder: str, customers: DataFrame, promoters: DataFrame, metrics: Sequence[str]
+        self, spark: SparkSession, folder: str, settings: ProfileSettings = DEFAULT_SETTINGS
     ):
-        self.table = KeyedTable(customers.sparkSession, folder, "profile_key")
-        self._customers = customers
-        self._promoters = promoters
-        self._aliases = materialize(guest_aliases(customers))
-        defaults = default_metrics()
-        self._defaults = {name: defaults[name] for name in metrics}
-
-    def build(self, orders: DataFrame) -> None:
-        """Store every profile as version 0, unless that is done already."""
-        profiles = short_profiles(self._customers)
-        self.table.upsert(self._measured(profiles, buyer_orders(orders, self._aliases)), 0)
-
-    def refresh(self, orders: DataFrame, changes: DataFrame) -> DataFrame:
-        """The profiles that differ from the stored ones once `changes` are applied to `orders`.
-
-        Only keys that a changed order had or has are recomputed. Nothing is stored, so that the
-        caller can stage the result for delivery first and upsert it into `table` afterwards.
+        self.profiles = KeyedTable(spark, f"{folder}/profiles", "profile_key")
+        self.applied = KeyedTable(spark, f"{folder}/applied_changes", "id")
+        self.rejects = KeyedTable(spark, f"{folder}/orphan_orders", "order_id")
+        self.outbox = Outbox(spark, f"{folder}/outbox")
+        self._spark = spark
+        self._settings = settings
+
+    def build(self, shop: Shop) -> None:
+        """Store the profiles of the export, unless that is done already."""
+        if not self.profiles.exists():
+            with temporary_steps(self._spark):
+                profiles, orphans = build_profiles(shop, self._settings)
+                self.rejects.upsert(orphans, 0)
+                self.profiles.upsert(profiles.withColumn("revision", F.lit(0)), 0)
+
+    def refresh(self, shop: Shop, changes: DataFrame) -> int:
+        """Apply the changes that are new, and stage in full the profiles that they alter.
+
+        `shop` is the export, and `changes` may repeat what was applied before. Only the profiles
+        that a newly changed order had or has are recomputed; their number is returned. The changes
+        are recorded last, so a refresh that was stopped is simply made again.
         """
-        deciding = materialize(deciding_changes(changes))
-        buyers = ["id", "customer_id", "guest_id"]
-        # Superseded changes count too: an earlier refresh may have credited the order to them.
-        involved = stack(
-            [orders.join(deciding, "id", "left_semi").select(*buyers), changes.select(*buyers)]
-        ).distinct()
-        keys = materialize(buyer_orders(involved, self._aliases).select("profile_key").distinct())
-
-        current = buyer_orders(apply_changes(orders, deciding), self._aliases)
-        recomputed = self._measured(
-            short_profiles(self._customers).join(keys, "profile_key", "left_semi"),
-            skew_join(current, keys, "profile_key", "left_semi", spread_by="id"),
+        with temporary_steps(self._spark):
+            new = materialize(self._unapplied(changes))
+            if new.isEmpty():
+                return 0
+            deciding = materialize(deciding_changes(new))
+            earlier = self.applied.read() if self.applied.exists() else deciding.limit(0)
+            ranked = with_export_order(shop.customers, self._settings.order_by)
+            aliases = materialize(identity.guest_aliases(ranked))
+            involved = stack([self._states_before(shop.orders, deciding), new.select(*_BUYER)])
+            checkouts = identity.with_checkout(involved).select("checkout").dropna().distinct()
+            keys = identity.attribute_checkouts(checkouts, aliases).select("profile_key").distinct()
+            part = self._part_of(shop, materialize(keys), aliases, upsert(earlier, deciding, "id"))
+
+            recomputed = materialize(build_profiles(part, self._settings).profiles)
+            self._store_and_stage(recomputed, self.applied.next_version() + 1)
+            self._update_rejects(shop.customers, deciding)
+            self.applied.upsert(deciding)
+            return recomputed.count()
+
+    def sync(self, shop: Shop, changes: DataFrame | None, target: Target) -> DataFrame:
+        """Send once each profile that the target lacks or holds differently; return receipts."""
+        self.build(shop)
+        if not self.outbox.is_staged():
+            self.outbox.stage(self.profiles.read().drop("revision"))
+        if changes is not None:
+            self.refresh(shop, changes)
+        return self.outbox.sync(target)
+
+    def _unapplied(self, changes: DataFrame) -> DataFrame:
+        if not self.applied.exists():
+            return changes
+        known = self.applied.lookup(changes.select("id").distinct())
+        reached = known.select("id", F.col("change_id").alias("reached"))
+        return (
+            skew_join(changes, reached, "id", "left", spread_by="change_id")
+            .where(F.isnull("reached") | (F.col("change_id") > F.col("reached")))
+            .select(*changes.columns)
         )
-        stored = self.table.lookup(keys)
-        different = recomputed.join(stored, ["profile_key", "custom_attributes"], "left_anti")
-        return materialize(different.select(*recomputed.columns))
 
-    def _measured(self, profiles: DataFrame, orders: DataFrame) -> DataFrame:
-        return with_metrics(profiles, order_metrics(orders, self._promoters), self._defaults)
+    def _states_before(self, exported: DataFrame, deciding: DataFrame) -> DataFrame:
+        """The buyers that the changed orders had until now."""
+        ids = deciding.select("id")
+        unchanged = exported.select(*_BUYER).join(ids, "id", "left_semi")
+        if not self.applied.exists():
+            return unchanged
+        earlier = self.applied.lookup(ids).select(*_BUYER)
+        return upsert(unchanged, earlier, "id")
+
+    def _part_of(
+        self, shop: Shop, keys: DataFrame, aliases: DataFrame, deciding: DataFrame
+    ) -> Shop:
+        """The customers, current orders and details of some keys, picked before any other join."""
+        owners = identity.checkout_owners(aliases)
+        guests = skew_join(owners, keys.toDF("_owner"), "_owner", "left_semi", spread_by="checkout")
+        checkouts = materialize(keys.toDF("checkout").union(guests.select("checkout")))
+
+        def theirs(orders: DataFrame) -> DataFrame:
+            placed = identity.with_checkout(orders)
+            return skew_join(placed, checkouts, "checkout", "left_semi", spread_by="id")
+
+        unchanged = theirs(shop.orders).join(deciding, "id", "left_anti")
+        current = stack([unchanged, theirs(changed_orders(deciding))])
+        orders = materialize(current.select(*shop.orders.columns))
+        keyed = with_profile_key(shop.customers)
+        customers = skew_join(keyed, keys, "profile_key", "left_semi", spread_by=CONTACT_COLUMNS)
+        part = replace(shop, customers=customers.drop("profile_key"), orders=orders)
+        if shop.details is None:
+            return part
+        column = self._settings.detail_order_column
+        ids = orders.select(F.col("id").alias(column))
+        details = skew_join(shop.details, ids, column, "left_semi", spread_by="project_id")
+        return replace(part, details=details)
+
+    def _store_and_stage(self, recomputed: DataFrame, revision: int) -> None:
+        stored = self.profiles.lookup(recomputed.select("profile_key"))
+        # Rows of this very revision stem from a stopped refresh and may not have been staged.
+        settled = stored.where(F.col("revision") < revision)
+        altered = recomputed.join(settled, ["profile_key", "custom_attributes"], "left_anti")
+        revised = altered.to(recomputed.schema).withColumn("revision", F.lit(revision))
+        self.outbox.stage(self.profiles.upsert(revised).drop("revision"))
+
+    def _update_rejects(self, customers: DataFrame, deciding: DataFrame) -> None:
+        orphans = identity.find_orphans(changed_orders(deciding), customers)
+        if self._settings.fail_on_orphans:
+            identity.require_no_orphans(orphans)
+        verdicts = deciding.select(F.col("id").alias("order_id")).join(orphans, "order_id", "left")
+        self.rejects.upsert(verdicts.withColumn("fine", F.isnull("reason")), delete_if="fine")

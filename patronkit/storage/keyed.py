@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 from math import inf
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +14,18 @@ from pyspark.sql import functions as F
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import Names, name_list, skew_join
 from patronkit.operators.ranking import first_per_key
+from patronkit.operators.sizing import fits_broadcast
 from patronkit.storage.tables import Log
 from patronkit.storage.workspace import materialize
 
+ZONE = "_zone"
+# A lookup in more zones than this reads all from its lowest to its highest.
+MAX_LISTED_ZONES = 10_000
+MAX_ZONE_RANGES = 64
+
+_BOOKKEEPING = ("_version", "_deleted", ZONE)
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
+
 
 class KeyedTable:
     """One row per key, stored as a log of changed rows that readers fold together.
@@ -21,6 +33,10 @@ class KeyedTable:
     An upsert writes only the rows it is given. Every `fold_every` upserts the folded table is
     written out, so a read opens a bounded number of folders. Of two rows for one key the later
     upsert wins, unless `prefer` orders them by their content.
+
+    Files are sorted by `zone`, a number that follows from the key, so that a lookup lets Parquet
+    skip the pages of other zones. The default, a hash of the first key column, serves lookups of a
+    few keys. A time or a rising id serves any number of keys that lie close together.
     """
 
     def __init__(
@@ -30,16 +46,23 @@ class KeyedTable:
         keys: Names,
         prefer: Sequence[Column] = (),
         fold_every: int = 16,
+        zone: Column | None = None,
     ):
         self.keys = name_list(keys)
         self._order = [*prefer, F.desc("_version")]
         self._fold_every = fold_every
+        hashed = F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(1 << 20))
+        self._zone = hashed if zone is None else zone
         self._changes = Log(spark, f"{path}/changes")
         self._folded = Log(spark, f"{path}/folded")
 
     def exists(self, before: float = inf) -> bool:
         """Whether any upsert numbered below `before` is complete."""
-        return any(number < before for number in self._changes.complete())
+        return any(number < before for number, _ in self._changes.newest_first())
+
+    def next_version(self) -> int:
+        """The number that the next upsert gets by default."""
+        return self._changes.next_number()
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete_if: str | None = None
@@ -50,29 +73,39 @@ class KeyedTable:
         names a boolean column that marks the keys to remove; it is no part of the table.
         """
         if version is None:
-            version = max(self._changes.complete(), default=-1) + 1
+            version = self.next_version()
         if delete_if:
             marked = rows.withColumnRenamed(delete_if, "_deleted")
         else:
             marked = rows.withColumn("_deleted", F.lit(False))
-        numbered = marked.withColumn("_version", F.lit(version).cast("long"))
-        written = self._changes.append(numbered, version)
+        numbered = marked.withColumns({"_version": F.lit(version).cast("long"), ZONE: self._zone})
+        written = self._changes.append(numbered.sortWithinPartitions(ZONE), version, **_SMALL_PAGES)
         if (version + 1) % self._fold_every == 0:
-            self._folded.append(self._fold(self._history(version + 1)), version)
-        return written.drop("_version", "_deleted")
+            folded = self._fold(self._history(version + 1)).sortWithinPartitions(ZONE)
+            self._folded.append(folded, version, **_SMALL_PAGES)
+        return written.drop(*_BOOKKEEPING)
 
     def read(self, before: float = inf) -> DataFrame:
         """The table after all upserts numbered below `before`."""
-        return self._fold(self._history(before)).drop("_version", "_deleted")
+        return self._fold(self._history(before)).drop(*_BOOKKEEPING)
 
-    def lookup(self, wanted: DataFrame, before: float = inf) -> DataFrame:
-        """The rows of `read` that match `wanted`, whose columns are some or all of the keys."""
+    def lookup(
+        self, wanted: DataFrame, before: float = inf, zones: Column | None = None
+    ) -> DataFrame:
+        """The rows of `read` that match `wanted`, whose columns are some or all of the keys.
+
+        If they do not tell the zone, `zones` must, as a condition on the column `ZONE`.
+        """
         history, on = self._history(before), wanted.columns
+        if zones is not None:
+            history = history.where(zones)
+        elif not fits_broadcast(history):
+            history = history.where(self._zones_of(wanted))
         if other_keys := [key for key in self.keys if key not in on]:
             history = skew_join(history, wanted, on, "left_semi", spread_by=other_keys)
         else:
             history = history.join(wanted, on, "left_semi")
-        return self._fold(history).drop("_version", "_deleted")
+        return self._fold(history).drop(*_BOOKKEEPING)
 
     def with_stored(self, rows: DataFrame, on: Names, before: float = inf) -> DataFrame:
         """`rows` and the stored rows that match them `on` key columns, told apart by `stored`."""
@@ -84,11 +117,23 @@ class KeyedTable:
             [rows.withColumn("stored", F.lit(False)), matching.withColumn("stored", F.lit(True))]
         )
 
+    def _zones_of(self, wanted: DataFrame) -> Column:
+        """A few ranges that cover the zones of `wanted` and leave out the widest gaps."""
+        distinct = wanted.select(self._zone.alias(ZONE)).distinct()
+        zones = sorted(row[0] for row in distinct.take(MAX_LISTED_ZONES + 1))
+        if not zones:
+            return F.lit(False)
+        if len(zones) > MAX_LISTED_ZONES:
+            return F.col(ZONE).between(*distinct.agg(F.min(ZONE), F.max(ZONE)).first())
+        gaps = sorted(pairwise(zones), key=lambda gap: gap[0] - gap[1])[: MAX_ZONE_RANGES - 1]
+        edges = sorted([zones[0], *(edge for gap in gaps for edge in gap), zones[-1]])
+        return reduce(or_, map(F.col(ZONE).between, edges[::2], edges[1::2]))
+
     def _history(self, before: float) -> DataFrame:
-        folded = self._folded.complete()
-        start = max((number for number in folded if number < before), default=-1)
-        recent = [path for n, path in self._changes.complete().items() if start < n < before]
-        parts = [self._folded.read_folders([folded[start]])] if start in folded else []
+        folds = (fold for fold in self._folded.newest_first() if fold[0] < before)
+        start, folded = next(folds, (-1, None))
+        recent = [path for n, path in self._changes.complete(start + 1).items() if n < before]
+        parts = [self._folded.read_folders([folded])] if folded else []
         if recent or not parts:
             parts.append(self._changes.read_folders(recent))
         return stack(parts)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from patronkit.storage.workspace import concurrently
 
 MARKER = "_COMPLETE"
+# Later versions go to subfolders of this many, so that finding the newest lists only a few.
+VERSIONS_PER_SHELF = 256
 
 
 class Versions:
@@ -29,33 +32,56 @@ class Versions:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def complete(self) -> dict[int, str]:
-        """The complete versions' folders by number, in ascending order."""
-        literal = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self.path)
-        markers = self._files.globStatus(self._hadoop_path(f"{literal}/v*/{MARKER}")) or []
-        names = sorted(marker.getPath().getParent().getName() for marker in markers)
-        return {int(name[1:].split("-")[0]): f"{self.path}/{name}" for name in names}
+    def newest_first(self) -> Iterator[tuple[int, str]]:
+        """The complete versions' numbers and folders. Older shelves are listed when reached."""
+        shelves = sorted(found.getName() for found in self._glob(self.path, "from-*"))
+        for shelf in [*(f"{self.path}/{name}" for name in reversed(shelves)), self.path]:
+            yield from reversed(self._on_shelf(shelf).items())
+
+    def complete(self, first: int = 0) -> dict[int, str]:
+        """The folders of the complete versions from `first` on, by ascending number."""
+        return dict(sorted(takewhile(lambda version: version[0] >= first, self.newest_first())))
+
+    def find(self, number: int) -> str | None:
+        """The folder of a version, if it is complete."""
+        return self._on_shelf(self._shelf_of(number)).get(number)
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return bool(self.complete())
+        return self.next_number() > 0
+
+    def next_number(self) -> int:
+        """The number after that of the highest complete version."""
+        return next((number + 1 for number, _ in self.newest_first()), 0)
 
     def latest(self) -> str:
         """The folder of the highest complete version."""
-        folders = self.complete()
-        if not folders:
-            raise FileNotFoundError(f"no complete version under {self.path}")
-        return folders[max(folders)]
+        for _, folder in self.newest_first():
+            return folder
+        raise FileNotFoundError(f"no complete version under {self.path}")
 
     @contextmanager
     def writing(self, number: int | None = None) -> Iterator[str]:
         """A folder for version `number`, by default the next; complete if the block succeeds."""
         if number is None:
-            number = max(self.complete(), default=-1) + 1
-        folder = f"{self.path}/v{number:010d}-{uuid4().hex[:12]}"
+            number = self.next_number()
+        folder = f"{self._shelf_of(number)}/v{number:010d}-{uuid4().hex[:12]}"
         yield folder
         self._files.create(self._hadoop_path(f"{folder}/{MARKER}"), False).close()
 
+    def _shelf_of(self, number: int) -> str:
+        first = number - number % VERSIONS_PER_SHELF
+        return f"{self.path}/from-{first:010d}" if first else self.path
+
+    def _on_shelf(self, shelf: str) -> dict[int, str]:
+        names = sorted(marker.getParent().getName() for marker in self._glob(shelf, f"v*/{MARKER}"))
+        return {int(name[1:].split("-")[0]): f"{shelf}/{name}" for name in names}
+
+    def _glob(self, folder: str, pattern: str) -> list:
+        literal = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in folder)
+        matches = self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+        return [match.getPath() for match in matches]
+
 
 class Table(Versions):
     """A table that is replaced as a whole. Readers see the old or the new version, never a mix."""
@@ -109,13 +135,13 @@ class Log(Versions):
         super().__init__(spark, path)
         self._schema = schema
 
-    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, number: int | None = None, **options: object) -> DataFrame:
         """Add a batch and return it as read back. A `number` that is complete is not rewritten."""
         self._schema = self._schema or rows.schema
-        folder = None if number is None else self.complete().get(number)
+        folder = None if number is None else self.find(number)
         if folder is None:
             with self.writing(number) as folder:
-                rows.write.parquet(folder)
+                rows.write.options(**options).parquet(folder)
         return self.read_folders([folder])
 
     def read(self) -> DataFrame:

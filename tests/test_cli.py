@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from pathlib import Path
+
 import pytest
 
 from patronkit import cli
 from patronkit.catalog import JOBS
 
+SENDER = ["--sender", "patronkit.delivery.senders:accept_all", "--max-parallel", "2"]
+
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
@@ -35,3 +40,26 @@ def test_a_migration_fails_until_nothing_is_pending(small_dir, out, capsys):
     first, second = capsys.readouterr().out.splitlines()
     assert first.startswith("mode: fresh") and second.startswith("mode: resume")
     assert second.endswith("pending: 0, complete: True")
+
+
+def test_a_stopped_run_is_taken_over_command_by_command(small_dir, out, capsys):
+    def report(*command: str) -> dict[str, str]:
+        with suppress(SystemExit):
+            cli.main([*command, "--out", out])
+        return dict(field.split(": ") for field in capsys.readouterr().out.strip().split(", "))
+
+    adopted = report("adopt", "--data", small_dir)
+    files = set(Path(out).rglob("*"))
+    assert report("status") == adopted and set(Path(out).rglob("*")) == files
+    resumed = report("resume", *SENDER)
+    assert 0 < int(resumed["sent"]) == int(adopted["pending"]) - int(resumed["pending"])
+    assert int(report("feed", "--data", small_dir, *SENDER)["staged"]) > int(resumed["staged"])
+    assert report("rollback", "--data", small_dir, *SENDER)["complete"] == "True"
+    assert report("status")["pending"] == "0"
+
+
+def test_a_sync_without_new_changes_sends_nothing(small_dir, out, capsys):
+    for _ in range(2):
+        cli.main(["sync", "--data", small_dir, "--out", out, *SENDER])
+    first, second = capsys.readouterr().out.splitlines()
+    assert not first.startswith("sent: 0,") and second.startswith("sent: 0,")

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+import time
+from datetime import UTC, datetime, timedelta
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from patronkit.delivery import backlog, jobs
+from patronkit.delivery import audits, backlog, jobs
 from patronkit.delivery.outbox import Outbox
 from patronkit.delivery.senders import Message, accept_eventually, accept_profiles, rejecting_keys
 from patronkit.delivery.targets import ServiceTarget, TableTarget
@@ -106,6 +110,28 @@ def test_restaging_makes_only_changed_profiles_pending(spark, outbox, profiles,
     assert pending["gid2"].entry_id > max(by_key(before, "entry_id"))
 
 
+def test_a_sync_resends_a_profile_that_changes_back(spark, profiles, out):
+    outbox, target, sent = Outbox(spark, out), TableTarget(spark, f"{out}/target"), []
+    for email in ("a@x.example", "b@x.example", "a@x.example"):
+        outbox.stage(profiles.fillna(email))
+        sent.append(outbox.sync(target).count())
+    assert sent == [4, 1, 1] and outbox.sync(target).isEmpty()
+    assert json.loads(by_key(target.read())["gid2"].payload) == {"email": "a@x.example"}
+
+
+def test_each_receipt_has_the_time_of_its_own_send(outbox):
+    def slow(message):
+        time.sleep(0.05)
+        raise TimeoutError("no answer")
+
+    started = datetime.now(UTC).replace(tzinfo=None)
+    receipts = outbox.deliver(ServiceTarget(slow, max_parallel=1))
+    times = sorted(row.sent_at for row in receipts.collect())
+    assert started <= times[0] <= started + timedelta(minutes=10)
+    assert all(later - earlier >= timedelta(seconds=0.05) for earlier, later in pairwise(times))
+    assert sum(row.failures for row in audits.failure_causes(outbox.receipts()).collect()) == 4
+
+
 def test_a_failed_staging_leaves_nothing_staged(spark, profiles, out):
     outbox = Outbox(spark, out)
     with pytest.raises(PySparkException):
@@ -159,11 +185,13 @@ def test_a_stop_between_instalments_keeps_what_was_delivered(spark, out):
     assert len(by_key(outbox.receipts())) == len(by_key(outbox.receipts(), "receipt_id")) == 300
 
 
-def test_draining_goes_on_from_stored_receipts(spark, outbox, out):
-    service = ServiceTarget(accept_eventually, 2)
+def test_draining_goes_on_from_stored_receipts(spark, outbox, out, monkeypatch):
+    service, waits = ServiceTarget(accept_eventually, 2), []
+    monkeypatch.setattr("patronkit.delivery.outbox.time", SimpleNamespace(sleep=waits.append))
     with pytest.raises(KeyboardInterrupt):
         outbox.drain(StopsAtThirdSend(service), 4)
     Outbox(spark, out).drain(service, 4)
+    assert waits == [0, 30, 60, 0, 30]
 
     needed = {"uid1": 1, "uid2": 2, "gid2": 2, "gid9": 4}
     attempts = [(key, n) for key, last in needed.items() for n in range(1, last + 1)]

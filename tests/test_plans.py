@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
+from dataclasses import replace
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from patronkit.delivery.outbox import Outbox
 from patronkit.delivery.targets import TableTarget
 from patronkit.plans import jobs
 from patronkit.plans.migration import Migration
-from patronkit.plans.refresh import MetricStore
+from patronkit.plans.refresh import ProfileStore
+from patronkit.plans.rollback import Rollback
 from patronkit.profiles.build import build_profiles
 from patronkit.sources.changes import apply_changes, deciding_changes
 from patronkit.sources.shop import read_shop, read_table
@@ -55,23 +57,66 @@ def test_applying_the_change_log_again_changes_nothing(spark, awkward_dir):
     assert bag(apply_changes(once, deciding)) == bag(once)
 
 
-def test_a_refresh_stages_and_rewrites_only_changed_profiles(spark, small_dir, out):
+def rebuilt(shop, changes) -> tuple[dict[str, dict], Counter]:
+    """The profiles by key and the orphans of a full build after `changes`."""
+    orders = apply_changes(shop.orders, deciding_changes(changes)).drop("last_change_id")
+    profiles, orphans = build_profiles(replace(shop, orders=orders))
+    return {key: row.asDict(True) for key, row in by_key(profiles).items()}, bag(orphans)
+
+
+def payloads(rows) -> dict[str, dict]:
+    keyed = by_key(rows).items()
+    return {key: {"profile_key": key, **json.loads(row.payload)} for key, row in keyed}
+
+
+def test_a_refresh_after_a_migration_leaves_the_target_equal_to_a_rebuild(spark, small_dir, out):
+    shop, changes = read_shop(spark, small_dir), read_table(spark, small_dir, "order_changes")
+    migration, target = Migration(spark, out), TableTarget(spark, f"{out}/target")
+    migration.start_from_shop(lambda: shop, target)
+    before, (after, _) = payloads(target.read()), rebuilt(shop, changes)
+
     result = by_key(jobs.incremental_profile_refresh(spark, small_dir, out))
     changed = {key for key, row in result.items() if row.changed}
-    assert 0 < len(changed) < len(result)
-    assert by_key(Outbox(spark, f"{out}/outbox").pending()).keys() == changed
+    altered = {key for key in after if after[key] != before[key]}
+    assert set() < changed <= altered < result.keys()
+    assert by_key(migration.outbox.deliver(target)).keys() == altered
+    assert payloads(target.read()) == after
     again = jobs.incremental_profile_refresh(spark, small_dir, out)
     assert bag(again) == bag((*row[:-1], False) for row in result.values())
 
 
-def test_refreshing_as_the_log_grows_equals_a_rebuild(spark, awkward_dir, out):
+def test_refreshing_as_the_log_grows_equals_a_rebuild(spark, awkward_dir, out, monkeypatch):
     shop, changes = read_shop(spark, awkward_dir), read_table(spark, awkward_dir, "order_changes")
-    stepwise, rebuilt = (
-        MetricStore(f"{out}/{name}", shop.customers, shop.promoters, jobs.REFRESHED_METRICS)
-        for name in ("stepwise", "rebuilt")
-    )
-    stepwise.build(shop.orders)
-    for log in (changes.where(F.col("change_id") <= 200), changes):
-        stepwise.table.upsert(stepwise.refresh(shop.orders, log))
-    rebuilt.build(apply_changes(shop.orders, deciding_changes(changes)))
-    assert bag(stepwise.table.read()) == bag(rebuilt.table.read())
+    store, last = ProfileStore(spark, out), changes.agg(F.max("change_id")).first()[0]
+    store.build(shop)
+    store.outbox.stage(store.profiles.read().drop("revision"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store.outbox, "stage", lambda _: 1 / 0)
+        store.refresh(shop, changes.where(F.col("change_id") <= 200))
+    assert store.refresh(shop, changes.where(F.col("change_id") < last)) > 20
+    assert store.refresh(shop, changes) <= 2
+    assert store.refresh(shop, changes) == 0
+    assert (payloads(store.outbox.entries()), bag(store.rejects.read())) == rebuilt(shop, changes)
+
+
+def test_each_sync_sends_exactly_the_profiles_that_differ(spark, small_dir):
+    shop, changes = read_shop(spark, small_dir), read_table(spark, small_dir, "order_changes")
+    first_week = changes.where(f"changed_at < TIMESTAMP_NTZ '{jobs.SECOND_SYNC_AT}'")
+    states = [{}, *(rebuilt(shop, seen)[0] for seen in (changes.limit(0), first_week, changes))]
+    expected = {}
+    for key, profile in states[-1].items():
+        syncs = [n for n in (1, 2, 3) if states[n][key] != states[n - 1].get(key)]
+        expected[key] = {**profile, "sends": len(syncs), "last_sync": syncs[-1]}
+        expected[key] |= expected[key].pop("custom_attributes")
+    held = by_key(jobs.recurring_crm_sync(spark, small_dir))
+    assert {key: row.asDict() for key, row in held.items()} == expected
+    assert {row.sends for row in held.values()} == {1, 2, 3}
+
+
+def test_a_rollback_withdraws_the_backlog_and_is_not_repeated(spark, awkward_dir, out):
+    first = by_key(jobs.migration_rollback(spark, awkward_dir, out))
+    assert by_key(jobs.migration_rollback(spark, awkward_dir, out)) == first
+    rollback = Rollback(spark, out)
+    undone = {key for key, row in first.items() if row.action != "cancel"}
+    assert undone and by_key(rollback.outbox.receipts()).keys() == undone
+    assert rollback.migration.pending().isEmpty()

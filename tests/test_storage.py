@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from patronkit.storage import keyed, tables
 from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.tables import Log, Table, TableGroup
 from patronkit.storage.workspace import (
@@ -17,7 +18,7 @@ from patronkit.storage.workspace import (
     shared_root,
     temporary_steps,
 )
-from tests.support import bag
+from tests.support import bag, executed_scans
 
 
 def failing(spark):
@@ -75,6 +76,33 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_folds(spark, out):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_a_lookup_reads_a_small_part_of_a_large_table(spark, as_on_large_tables, out, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LISTED_ZONES", 500)
+    by_hash = KeyedTable(spark, f"{out}/hash", "id")
+    by_range = KeyedTable(spark, f"{out}/range", "id", zone=F.col("id"))
+    for table in (by_hash, by_range):
+        table.upsert(spark.range(0, 400_000, numPartitions=2))
+    for table, ids in [
+        (by_hash, [7, 300_000]),
+        (by_range, [*range(100, 300), 399_999]),
+        (by_range, range(5_000, 6_000)),
+    ]:
+        found = table.lookup(spark.createDataFrame([(n,) for n in ids], "id long"))
+        read = sum(scan.metrics().apply("numOutputRows").value() for scan in executed_scans(found))
+        assert bag(found) == bag((n,) for n in ids) and 0 < read < 20_000
+
+
+def test_versions_are_found_across_shelves(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_SHELF", 3)
+    log = Log(spark, out)
+    for number in (None, None, 4, None, 11):
+        with log.writing(number):
+            pass
+    assert list(log.complete()) == [0, 1, 4, 5, 11] and list(log.complete(5)) == [5, 11]
+    assert log.find(11) == log.latest() and log.find(3) is None and log.next_number() == 12
+    assert len(list(Path(out).iterdir())) == 4
+
+
 def test_a_keyed_table_can_prefer_rows_by_content(spark, out):
     table = KeyedTable(spark, out, "key", prefer=[F.desc("seq")])
     for row in [(1, 9), (1, 2)]:
