@@ -19,24 +19,16 @@ from patronkit.streaming.flow import Flow
 class FailureWindows(Flow):
     """Sends and failures in sliding windows, with an `alarm` where more than half failed.
 
-    Spark's state remembers every receipt, so that it counts once however late its repeat comes. A
-    monitor that runs for good can bound that state with `forget_after`, such as '7 days', at the
-    price of ignoring receipts that arrive later than that.
+    Spark's state remembers every receipt, so that it counts once however late its repeat comes.
+    `build_session` therefore keeps the state in RocksDB instead of on the heap.
     """
 
     output_mode = "update"
 
     def __init__(
-        self,
-        folder: str,
-        receipts: DataFrame,
-        length: str = "1 hour",
-        slide: str = "15 minutes",
-        forget_after: str | None = None,
+        self, folder: str, receipts: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
     ):
         timed = receipts.withColumn("sent_at", as_utc_instant("sent_at"))
-        if forget_after:
-            timed = timed.withWatermark("sent_at", forget_after)
         # Unlike dropDuplicates, an aggregation collapses copies before it shuffles them. The clock
         # stands still during a batch, so a receipt that was seen at only one time is new.
         unseen = (
@@ -88,7 +80,7 @@ class Acknowledgements(Flow):
         accepted = receipts.where("ok").select(*PAYLOAD_ID, F.col("sent_at").alias("at"))
         events = stack([staged, accepted]).withColumn("slot", time_slot("at", deadline))
         super().__init__(folder, events)
-        self.events = KeyedTable(self.spark, f"{folder}/events", events.columns)
+        self.events = KeyedTable(self.spark, f"{folder}/events", events.columns, zone=F.col("slot"))
         # A batch may see only some of an entry's receipts, so the earliest answer ever found wins.
         self.outcomes = KeyedTable(
             self.spark, f"{folder}/outcomes", "entry_id", [F.asc_nulls_last("acked_at")]

@@ -12,6 +12,7 @@ from patronkit.operators.sizing import estimated_bytes
 from patronkit.sources.schemas import SCHEMAS
 from patronkit.sources.shop import table_path
 from patronkit.storage.tables import Table
+from patronkit.storage.workspace import temporary_steps
 
 REPLAY_BATCHES = 3
 REPLAY_FILE_BYTES = 4 * 1024 * 1024
@@ -49,7 +50,7 @@ class Flow(ABC):
         return (
             self._stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            .foreachBatch(self._run_batch)
         )
 
     def catch_up(self) -> DataFrame:
@@ -57,6 +58,10 @@ class Flow(ABC):
         self.writer().trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(self.spark):
+            self.apply(batch, batch_id + 1)
+
 
 def stream_folder(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, under the declared schema of `table`."""

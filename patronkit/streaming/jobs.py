@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronkit.delivery.senders import Sender, accept_all
+from patronkit.delivery.targets import ServiceTarget
 from patronkit.profiles.identity import guest_aliases
 from patronkit.sources.shop import read_table
 from patronkit.storage.workspace import materialize, output_folder
@@ -55,13 +57,14 @@ def stream_guest_reattribution(
 
 
 def stream_feed_delivery(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: Sender = accept_all
 ) -> DataFrame:
     """Deliver ready-made profiles to the CRM table as their JSON lines arrive."""
     folder = f"{output_folder(spark, out_dir)}/feed_delivery"
     feed = replay_table(spark, data_dir, "profile_feed", folder)
-    records = FeedDelivery(folder, feed, read_table(spark, data_dir, "crm_users")).catch_up()
-    return records.select("profile_key", "line_id", "name", "email", "phone")
+    target = ServiceTarget(sender, spark.sparkContext.defaultParallelism)
+    flow = FeedDelivery(folder, feed, read_table(spark, data_dir, "crm_users"), target)
+    return flow.catch_up().select("profile_key", "line_id", "name", "email", "phone")
 
 
 def stream_order_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,8 +12,9 @@ from patronkit.functions.values import MONEY, money_sum, time_slot
 from patronkit.operators.combining import stack
 from patronkit.profiles.identity import buyer_orders
 from patronkit.sources.changes import deciding_changes, is_delete
-from patronkit.storage.keyed import KeyedTable
+from patronkit.storage.keyed import ZONE, KeyedTable
 from patronkit.storage.tables import Table
+from patronkit.storage.workspace import materialize
 from patronkit.streaming.flow import Flow
 
 _TOTALS_SCHEMA = f"bucket string, num_orders bigint, amount {MONEY}"
@@ -28,7 +29,7 @@ class StatusTotals(Flow):
 
     def __init__(self, folder: str, changes: DataFrame, orders: DataFrame):
         super().__init__(folder, changes)
-        self.orders = KeyedTable(self.spark, f"{folder}/orders", "id")
+        self.orders = KeyedTable(self.spark, f"{folder}/orders", "id", zone=F.shiftright("id", 10))
         self.totals = Table(self.spark, f"{folder}/totals")
         self._exported = orders
 
@@ -56,7 +57,7 @@ class StatusTotals(Flow):
     def _store(self, orders: DataFrame, version: int) -> None:
         """Store the orders, then add their states to the totals and take off those replaced."""
         written = self.orders.upsert(orders, version)
-        if version in self.totals.complete():
+        if self.totals.find(version):
             return
         entries = [
             F.struct(
@@ -87,7 +88,8 @@ class CheckoutSessions(Flow):
 
     Spark's session windows emit only behind a watermark and put a buyer's orders into one task.
     Here orders are first totalled per buyer and time slot of the gap's length, within which they
-    always belong together. The calendar then bounds the rows that are merged per buyer.
+    always belong together. These are merged with just the stored sessions next to them, so a
+    buyer's task gets at most four rows per slot in which the batch has orders.
     """
 
     def __init__(
@@ -98,8 +100,12 @@ class CheckoutSessions(Flow):
         gap: timedelta = timedelta(minutes=30),
     ):
         super().__init__(folder, orders.where(F.col("created_at").isNotNull()))
+        # A session's end only moves forward, so reading from a zone on misses no newer version.
         self.sessions = KeyedTable(
-            self.spark, f"{folder}/sessions", ["profile_key", "first_order_at"]
+            self.spark,
+            f"{folder}/sessions",
+            ["profile_key", "first_order_at"],
+            zone=time_slot("last_order_at", gap),
         )
         self._aliases = aliases
         self._gap = gap
@@ -114,10 +120,25 @@ class CheckoutSessions(Flow):
                 F.count("*").alias("num_orders"),
                 F.count_if(is_abandoned()).alias("abandoned"),
             )
+        )
+        spans = slots.withColumn("stored", F.lit(False))
+        if self.sessions.exists(version):
+            spans = materialize(spans)
+            spans = stack([spans, self._next_to(spans, version).withColumn("stored", F.lit(True))])
+        self.sessions.upsert(self._merge(spans.drop("slot")), version, delete_if="absorbed")
+
+    def _next_to(self, slots: DataFrame, version: int) -> DataFrame:
+        """The stored sessions that reach into one of a buyer's `slots` or into its neighbours."""
+        earliest = slots.agg(F.min("slot") - 1).first()[0]
+        buyers = slots.select("profile_key").distinct()
+        recent = self.sessions.lookup(buyers, version, zones=F.col(ZONE) >= F.lit(earliest))
+        first, last = (time_slot(end, self._gap) for end in ("first_order_at", "last_order_at"))
+        return (
+            recent.withColumn("slot", F.explode(F.sequence(first - 1, last + 1)))
+            .join(slots, ["profile_key", "slot"], "left_semi")
             .drop("slot")
+            .distinct()
         )
-        spans = self.sessions.with_stored(slots, "profile_key", version)
-        self.sessions.upsert(self._merge(spans), version, delete_if="absorbed")
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """The sessions that new spans changed, and as `absorbed` the stored ones they swallowed."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronkit.delivery.backlog import is_failure
+from patronkit.delivery.targets import Target
 from patronkit.functions.json_values import json_text
 from patronkit.functions.keys import (
     account_key,
@@ -13,7 +15,7 @@ from patronkit.functions.keys import (
     is_from_guest,
     profile_key,
 )
-from patronkit.functions.values import named, or_zero, utc_now
+from patronkit.functions.values import named, or_zero
 from patronkit.operators.combining import stack
 from patronkit.operators.ranking import first_per_key, latest_per_key
 from patronkit.profiles.customers import contact_fields, current_customers, with_profile_key
@@ -24,6 +26,8 @@ from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.tables import Log
 from patronkit.streaming.flow import Flow
 
+_OUTCOME = ("ok", "error", "sent_at")
+
 
 class CustomerUpserts(Flow):
     """Base profiles from customer rows that may arrive out of order.
@@ -94,16 +98,18 @@ class GuestReattribution(Flow):
             F.struct("seq", account_key("id").alias("owner")).alias("claim"),
         ).where(F.col("claim.owner").isNotNull())
         super().__init__(folder, stack([placed, claims]).where(F.col("checkout").isNotNull()))
-        self.checkouts = KeyedTable(self.spark, f"{folder}/checkouts", ["profile_key", "checkout"])
+        # The same totals twice, because they are looked up both by checkout and by buyer.
+        self.checkouts = KeyedTable(self.spark, f"{folder}/checkouts", "checkout")
+        self.holdings = KeyedTable(self.spark, f"{folder}/holdings", ["profile_key", "checkout"])
         self.buyers = KeyedTable(self.spark, f"{folder}/buyers", "profile_key")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         moves = self._moves(batch, version)
-        written = self.checkouts.upsert(moves, version, delete_if="moved_away")
+        written = self.holdings.upsert(moves, version, delete_if="moved_away")
         touched = written.select("profile_key").distinct()
         by_guest = F.when(~is_account_key("checkout"), F.col("num_orders"))
         totals = (
-            stack([touched, self.checkouts.lookup(touched, version + 1)])
+            stack([touched, self.holdings.lookup(touched, version + 1)])
             .groupBy("profile_key")
             .agg(
                 or_zero(F.sum("num_orders")).alias("num_orders"),
@@ -123,10 +129,13 @@ class GuestReattribution(Flow):
         ]
         owner = F.coalesce("claim.owner", "checkout")
         owners = F.array_distinct(F.array(owner, F.coalesce("former", owner)))
-        return (
+        merged = (
             self.checkouts.with_stored(batch.groupBy("checkout").agg(*totals), "checkout", version)
             .groupBy("checkout")
             .agg(F.max(F.when(F.col("stored"), owner)).alias("former"), *totals)
+        )
+        return (
+            self.checkouts.upsert(merged, version)
             .withColumn("profile_key", F.explode(owners))
             .withColumn("moved_away", F.col("profile_key") != owner)
             .drop("former")
@@ -137,33 +146,59 @@ class GuestReattribution(Flow):
 
 
 class FeedDelivery(Flow):
-    """CRM records replaced by ready-made profiles. A line older than its record is not sent."""
+    """Ready-made profiles sent to a `target`, and `records` of what it has accepted.
 
-    def __init__(self, folder: str, feed: DataFrame, records: DataFrame):
+    A line older than its record is not sent. A refused one is sent again with each later batch,
+    until it is accepted or a newer line replaces it.
+    """
+
+    def __init__(self, folder: str, feed: DataFrame, records: DataFrame, target: Target):
         super().__init__(folder, feed.select("line_id", "body"))
-        self.target = KeyedTable(self.spark, f"{folder}/target", "profile_key")
+        self.records = KeyedTable(self.spark, f"{folder}/records", "profile_key")
         self.quarantine = Log(self.spark, f"{folder}/quarantine")
         self.receipts = Log(self.spark, f"{folder}/receipts")
-        self._records = records
+        self._sends = Log(self.spark, f"{folder}/sends")
+        self._initial = records
+        self._target = target
 
     def seed(self) -> None:
-        self.target.upsert(self._records.withColumn("line_id", F.lit(None).cast("long")), 0)
+        self.records.upsert(self._initial.withColumn("line_id", F.lit(None).cast("long")), 0)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         parsed = parse_lines(batch)
         self.quarantine.append(invalid_lines(parsed), version)
-        arrived = latest_per_key(valid_profiles(parsed), "profile_key", "line_id")
-        rivals = self.target.with_stored(arrived, "profile_key", version)
-        winners = first_per_key(rivals, "profile_key", [F.desc("line_id"), F.desc("stored")])
-        sent = self.target.upsert(winners.where(~F.col("stored")).drop("stored"), version)
-        payload = json_text(F.struct("user_id", "name", "email", "phone", "custom_attributes"))
+        if not self._sends.find(version):
+            self._sends.append(self._target.send(self._due(parsed, version)), version)
+        sent = self._sent_in(version)
         receipts = sent.select(
+            F.xxhash64("line_id", "attempt").alias("receipt_id"),
             "profile_key",
+            F.sha2("payload", 256).alias("payload_hash"),
+            "attempt",
+            *_OUTCOME,
             "line_id",
-            F.sha2(payload, 256).alias("payload_hash"),
-            utc_now().alias("sent_at"),
         )
         self.receipts.append(receipts, version)
+        self.records.upsert(sent.where("ok").drop("payload", "attempt", *_OUTCOME), version)
+
+    def _due(self, parsed: DataFrame, version: int) -> DataFrame:
+        """Per key, the newest of the lines that have arrived or were refused, as a message."""
+        lines = valid_profiles(parsed).withColumn("attempt", F.lit(0))
+        if self._sends.find(version - 1):
+            refused = self._sent_in(version - 1).where(is_failure())
+            lines = lines.unionByName(refused.select(*lines.columns))
+        newest = latest_per_key(lines, "profile_key", ["line_id", "attempt"])
+        rivals = self.records.with_stored(newest, "profile_key", version)
+        winners = first_per_key(rivals, "profile_key", [F.desc("line_id"), F.desc("stored")])
+        payload = json_text(F.struct("user_id", "name", "email", "phone", "custom_attributes"))
+        return (
+            winners.where(~F.col("stored"))
+            .withColumns({"payload": payload, "attempt": F.col("attempt") + 1})
+            .drop("stored")
+        )
+
+    def _sent_in(self, version: int) -> DataFrame:
+        return self._sends.read_folders([self._sends.find(version)])
 
     def result(self) -> DataFrame:
-        return self.target.read()
+        return self.records.read()

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronkit.catalog import JOBS
+from patronkit.delivery.audits import failure_causes
+from patronkit.delivery.senders import accept_eventually
+from patronkit.delivery.targets import ServiceTarget
 from patronkit.equivalent_sql import equivalent_sql
 from patronkit.sources.schemas import SCHEMAS
 from patronkit.sources.shop import read_table
 from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.tables import Log
+from patronkit.storage.workspace import shared_root
 from patronkit.streaming import jobs
 from patronkit.streaming.deliveries import Acknowledgements, FailureWindows
 from patronkit.streaming.flow import stream_folder
 from patronkit.streaming.orders import CheckoutSessions, StatusTotals
-from patronkit.streaming.profiles import GuestReattribution
+from patronkit.streaming.profiles import FeedDelivery, GuestReattribution
 from tests.support import assert_matches_sql, bag, by_key, sql_rows
 
 
@@ -98,6 +103,18 @@ def test_feed_lines_are_quarantined_or_receipted_once(spark, awkward_dir, out, i
     assert by_key(held, "line_id").keys() <= by_key(receipts, "line_id").keys()
 
 
+def test_a_refused_feed_line_is_sent_again_with_the_next_batch(spark, empty_dir, tmp_path, out):
+    feed = Inbox(spark, tmp_path, "profile_feed")
+    records = read_table(spark, empty_dir, "crm_users")
+    flow = FeedDelivery(out, feed.stream, records, ServiceTarget(accept_eventually, 2))
+    feed.add((1, at(0), '{"user_id":"1"}'), (2, at(0), '{"user_id":"2"}'))
+    assert by_key(flow.catch_up()).keys() == {"uid1"}
+    feed.add((3, at(1), '{"user_id":"10"}'))
+    assert by_key(flow.catch_up()).keys() == {"uid1", "uid2", "uid10"}
+    causes = failure_causes(flow.receipts.read()).select("cause", "failures")
+    assert bag(causes) == bag([("rejected: rehearsed rate limit", 1)])
+
+
 def test_guest_orders_follow_the_latest_claim(spark, tmp_path, out):
     orders, customers = (Inbox(spark, tmp_path, name) for name in ("shop_orders", "shop_customers"))
 
@@ -134,23 +151,24 @@ def test_a_late_update_does_not_revive_a_deleted_order(spark, tmp_path, out):
     assert bag(flow.catch_up()) == bag([("closed", 1, 10)])
 
 
-@pytest.mark.parametrize(("forget_after", "counted"), [(None, 2), ("1 day", 1)])
-def test_very_late_receipts_count_unless_forgotten(spark, tmp_path, out, forget_after, counted):
+def test_very_late_receipts_count_once(spark, tmp_path, out):
     receipts = Inbox(spark, tmp_path, "delivery_receipts")
-    flow = FailureWindows(out, receipts.stream, forget_after=forget_after)
+    flow = FailureWindows(out, receipts.stream)
     first, straggler = ((n, "uid1", "h", 1, False, None, at(0)) for n in (1, 2))
     receipts.add(first, (3, "uid1", "h", 2, True, None, at(10_000)))
     flow.catch_up()
     receipts.add(first, straggler)
-    assert by_key(flow.catch_up(), "window_start")[at(0)].sends == counted
+    assert by_key(flow.catch_up(), "window_start")[at(0)].sends == 2
 
 
 def test_a_receipt_counts_before_or_long_after_its_entry(spark, tmp_path, out):
     entries, receipts = (Inbox(spark, tmp_path, n) for n in ("outbox_entries", "delivery_receipts"))
     flow = Acknowledgements(out, entries.stream, receipts.stream)
+    steps = set(Path(shared_root(spark)).glob("patronkit/step-*"))
     receipts.add((1, "uid1", "h", 1, True, None, at(70)))
     entries.add((2, "uid2", "{}", "h", at(10)))
     assert bag(flow.catch_up()) == bag([(2, "uid2", None, True)])
     receipts.add((2, "uid2", "h", 1, True, None, at(10)))
     entries.add((1, "uid1", "{}", "h", at(10)))
     assert bag(flow.catch_up()) == bag([(1, "uid1", at(70), False), (2, "uid2", at(10), False)])
+    assert set(Path(shared_root(spark)).glob("patronkit/step-*")) == steps
