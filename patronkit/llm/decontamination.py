@@ -189,7 +189,7 @@ def _bm25_postings(entries: DataFrame, stride: int) -> DataFrame:
 
 
 def _parts(entries: DataFrame) -> list[Column]:
-    """Conditions that deal the entries into parts of `MAX_INDEX_WORDS` and one more item at most."""
+    """Conditions that deal the entries into parts of at most `MAX_INDEX_WORDS` plus one item."""
     words = F.size("words")
     for doublings in count():
         part = F.pmod(F.xxhash64("entry"), F.lit(1 << doublings))

@@ -63,7 +63,8 @@ def drop_repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int =
     n_removed = F.col("n_exact") + F.col("n_near")
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        document = document.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        document = document.withField("n_chars", n_chars)
     return (
         deduplicate_lines(docs, max_edits=max_edits, min_words=min_words)
         .where((n_removed == 0) | (n_removed < F.col("n_lines")))
@@ -209,8 +210,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def verified(lines: pa.Array, partners: pa.Array) -> pa.Array:
-        both = zip(lines.to_pylist(), partners.to_pylist(), strict=True)
-        return pa.array([within_edits(a.split(), b.split(), max_edits) for a, b in both], pa.bool_())
+        both = (map(bytes.split, side.to_pylist()) for side in (lines, partners))
+        return pa.array(map(partial(within_edits, max_edits=max_edits), *both), pa.bool_())
 
     partners = suspects.select(rank.alias("partner"), F.col("text").alias("partner_text"))
     return (
@@ -247,8 +248,10 @@ def _pick(text: Column | str, numbers: Callable[[Column], Column]) -> Column:
 
 
 def _without(text: Column, removed: str) -> Column:
-    kept = _pick(text, lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed))
-    return F.array_join(kept, "\n")
+    def kept(lines: Column) -> Column:
+        return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+
+    return F.array_join(_pick(text, kept), "\n")
 
 
 def _lines_with_words(text: Column) -> Column:

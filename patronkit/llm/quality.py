@@ -122,20 +122,17 @@ def _sorted_windows(words: Column) -> Column:
 def _words_in_repeats(windows: Column) -> Column:
     """How many words lie in a window that equals its neighbour in sorted order."""
 
-    def equals_previous(window: Column, place: Column) -> Column:
+    def place_if_repeat(window: Column, place: Column) -> Column:
         same = place > 0
         for field in map(str, reversed(range(REPEAT_WINDOW))):
             same &= window[field] == F.get(windows, place - 1)[field]
-        return same
+        return F.when(same, place).otherwise(0)
 
     def positions_of_both(place: Column) -> Column:
         starts = [F.get(windows, place - back)[str(REPEAT_WINDOW)] for back in (0, 1)]
         return F.array(*(start + shift for start in starts for shift in range(REPEAT_WINDOW)))
 
-    repeats = F.array_remove(
-        F.transform(windows, lambda window, at: F.when(equals_previous(window, at), at).otherwise(0)),
-        0,
-    )
+    repeats = F.array_remove(F.transform(windows, place_if_repeat), 0)
     return F.size(F.array_distinct(F.flatten(F.transform(repeats, positions_of_both))))
 
 
@@ -148,12 +145,9 @@ def _with_failures(measured: DataFrame, rules: QualityRules) -> DataFrame:
         "duplicate_lines": F.col("n_dup_lines") > rules.max_duplicate_line_share * F.col("n_lines"),
         "word_length": ~F.col("word_chars").between(shortest * words, longest * words),
     }
-    return measured.withColumns(
-        {
-            "base_failed": broken["few_words"] | broken["repeats"],
-            "failed_rules": F.concat_ws(",", *(F.when(rule, name) for name, rule in broken.items())),
-        }
-    )
+    base_failed = broken["few_words"] | broken["repeats"]
+    names = F.concat_ws(",", *(F.when(rule, name) for name, rule in broken.items()))
+    return measured.withColumns({"base_failed": base_failed, "failed_rules": names})
 
 
 def _fit_prior(hosts: DataFrame) -> tuple[float, float]:

@@ -3,8 +3,8 @@
 The corpus is its own reference. It is dealt out into reference blocks, and each stretch of a
 document is parsed against the one block that can hold a long match for it (see `repeats`), which
 finds what parsing it against every block would. The parse is greedy: each factor is the longest
-match that starts anywhere else in the block. Long factors are duplicates. A repeat may also straddle
-two factors, so the windows across each factor boundary are looked up as well.
+match that starts anywhere else in the block. Long factors are duplicates. A repeat may also
+straddle two factors, so the windows across each factor boundary are looked up as well.
 """
 
 from __future__ import annotations

@@ -134,9 +134,10 @@ def _count_subwords(chunk: pa.RecordBatch) -> Columns:
     width = max(len(words), 1)
     rows, numbers = np.divmod(np.unique_counts(texts.rows() * width + texts.values).values, width)
     distinct, places = np.unique(words.values, return_inverse=True)
+    labels = chunk["toxic"].to_numpy()[rows]
     counts = {"subword": distinct.view(np.int64)}
     for label, name in enumerate(("clean", "toxic")):
-        holders = np.bincount(numbers[chunk["toxic"].to_numpy()[rows] == label], minlength=len(words))
+        holders = np.bincount(numbers[labels == label], minlength=len(words))
         counts[name] = np.bincount(places, np.repeat(holders, words.lengths)).astype(np.int64)
     return counts
 

@@ -23,8 +23,8 @@ def words_in(text: str | None) -> list[str]:
 
 
 def prose(seed: int, words: int) -> str:
-    random = Random(seed)
-    return " ".join("".join(random.choices("abcdeéñß", k=random.randint(3, 9))) for _ in range(words))
+    random, letters = Random(seed), "abcdeéñß"
+    return " ".join("".join(random.choices(letters, k=random.randint(3, 9))) for _ in range(words))
 
 
 def odd_documents() -> list[Document]:

@@ -94,7 +94,8 @@ def test_documents_keep_their_columns_and_go_when_all_their_lines_do(spark):
     docs = frame(spark, documents).withColumn("n_chars", F.lit(-1).cast("bigint"))
     cleaned = drop_repeated_lines(docs)
     assert cleaned.dtypes == docs.dtypes
-    assert {n: (row.text, row.n_chars, row.line) for n, row in by_key(cleaned, "doc_id").items()} == {
+    rows = by_key(cleaned, "doc_id")
+    assert {n: (row.text, row.n_chars, row.line) for n, row in rows.items()} == {
         1: (documents[0][1], -1, "extra"),
         2: ("\nits own line", 13, "extra"),
         4: (None, -1, "extra"),

@@ -96,7 +96,9 @@ def test_a_repeat_across_two_short_factors_is_found():
     assert sorted(repeated_windows(shard, 4)) == [1, 12]
 
 
-@pytest.mark.parametrize(("check", "window"), [(assert_bytes_removed, 27), (assert_words_removed, 12)])
+@pytest.mark.parametrize(
+    ("check", "window"), [(assert_bytes_removed, 27), (assert_words_removed, 12)]
+)
 def test_chance_repeats_in_many_shards_and_around_crowded_anchors(
     spark, as_on_large_tables, monkeypatch, check, window
 ):

@@ -43,20 +43,20 @@ def test_a_glob_may_span_several_words():
 
 
 def test_hosts_paths_and_verdicts(spark):
-    long_path = "/" + "x" * 20_000 + ".exe"
+    path = "/" + "x" * 20_000 + ".exe"
     cases = [
         (None, "", "", None, "allow"),
         ("example.net/de/", "", "", None, "allow"),
-        ("https://WWW.Example.NET/en/a?x#y", "www.example.net", "/en/a", "Example.net/en/", "allow"),
+        ("https://M.Example.NET/en/a?x#y", "m.example.net", "/en/a", "Example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
         ("http://a.net?to=http://b.net/", "a.net", "", None, "allow"),
         ("http://planet/x.net/casino", "planet", "/x.net/casino", None, "allow"),
         ("ftp://ÉCASINO.example#/", "Écasino.example", "", "*casino*", "block"),
         ("http://casino.gov/\n", "casino.gov", "/\n", "gov", "allow"),
-        (f"://cdné.example.org{long_path}", "cdné.example.org", long_path, RULES[3].pattern, "block"),
+        (f"://cdné.example.org{path}", "cdné.example.org", path, RULES[3].pattern, "block"),
     ] * 2
-    pages = spark.createDataFrame([(case[0], 1, 2) for case in cases], "url string, rule int, n int")
+    pages = spark.createDataFrame([(case[0], 1, 2) for case in cases], ["url", "rule", "n"])
     judged = judge_urls(pages, RULES)
     assert bag(judged.select("url", "host", "path", "rule", "verdict")) == bag(cases)
     assert "n" in judged.columns and "Exchange" not in physical_plan(judged)
