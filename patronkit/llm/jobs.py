@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronkit.llm.corpus import WHITE_SPACE
+from patronkit.llm.corpus import single_spaced
 from patronkit.llm.decontamination import find_leaks, split_questions
 from patronkit.llm.line_dedup import deduplicate_lines
 from patronkit.llm.packing import cut_pieces, pack
@@ -147,15 +147,28 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document without the 35-word passages that occur twice."""
-    single_spaced = F.trim(F.regexp_replace("text", rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " "))
     return remove_repeated_passages(read_table(spark, data_dir, "documents"), 35).select(
         "doc_id",
         "n_words",
         span_total("spans").alias("n_removed"),
-        F.sha2(single_spaced, 256).alias("kept_sha256"),
+        F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256"),
     )
 
 
+JOBS = (
+    url_verdicts,
+    repeated_lines,
+    quality_verdicts,
+    benchmark_leaks,
+    repeated_bytes,
+    toxicity_scores,
+    near_duplicate_groups,
+    token_export,
+    packing_plan,
+    repeated_passages,
+)
+
+
 def installed_tokenizer(name: str, tokenizer_dir: str | None = None) -> TokenizerFile:
     """A word-splitting tokenizer from `tokenizer_dir`, by default the folder `$TOKENIZER_DIR`."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]

@@ -10,31 +10,18 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from patronkit.equivalent_sql import equivalent_sql
+from patronkit.llm import __main__ as command_line
 from patronkit.llm import jobs
 from tests.llm.corpora import frame, odd_documents, prose
 from tests.support import assert_matches_sql, bag
 
-JOBS = [
-    jobs.url_verdicts,
-    jobs.repeated_lines,
-    jobs.quality_verdicts,
-    jobs.benchmark_leaks,
-    jobs.repeated_bytes,
-    jobs.toxicity_scores,
-    jobs.near_duplicate_groups,
-    jobs.token_export,
-    jobs.packing_plan,
-    jobs.repeated_passages,
-    corpus_pipeline.run,
-]
-
 
 @pytest.mark.parametrize("job", [jobs.url_verdicts, jobs.quality_verdicts, jobs.repeated_passages])
 def test_jobs_match_their_sql(spark, medium_dir, job):
     assert_matches_sql(job(spark, medium_dir), equivalent_sql(job), medium_dir)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, small_dir, tmp_path, job):
     for table in ("documents", "pages", "benchmark", "labels"):
         schema = pq.read_schema(f"{small_dir}/{table}.parquet")
@@ -42,6 +29,13 @@ def test_empty_tables_give_empty_results(spark, small_dir, tmp_path, job):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+def test_the_command_line_stores_a_result(spark, small_dir, out, capsys, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["url_verdicts", "--data", small_dir, "--out", out])
+    stored = spark.read.parquet(capsys.readouterr().out.strip())
+    assert bag(stored) == bag(jobs.url_verdicts(spark, small_dir))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, out):
     footer, item = "a made-up footer that many pages carry", prose(50, 30)
     clean = {100 + n: prose(100 + n, 80) for n in range(40)}
