@@ -7,6 +7,8 @@ stage's output can be inspected.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronkit.llm.decontamination import drop_leaks, split_questions
@@ -15,6 +17,7 @@ from patronkit.llm.line_dedup import drop_repeated_lines
 from patronkit.llm.packing import cut_pieces, pack
 from patronkit.llm.quality import drop_low_quality
 from patronkit.llm.simhash import drop_near_duplicates
+from patronkit.session import build_session
 from patronkit.sources.shop import read_table
 from patronkit.storage.workspace import output_folder
 
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds <table>.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the stages' results")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.out)
