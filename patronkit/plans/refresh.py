@@ -18,7 +18,7 @@ from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
 from patronkit.sources.changes import changed_orders, deciding_changes
 from patronkit.sources.shop import Shop
 from patronkit.storage.keyed import KeyedTable
-from patronkit.storage.workspace import materialize, temporary_steps
+from patronkit.storage.workspace import concurrently, materialize, temporary_steps
 
 _BUYER = ["id", "customer_id", "guest_id"]
 
@@ -43,11 +43,15 @@ class ProfileStore:
 
     def build(self, shop: Shop) -> None:
         """Store the profiles of the export, unless that is done already."""
-        if not self.profiles.exists():
-            with temporary_steps(self._spark):
-                profiles, orphans = build_profiles(shop, self._settings)
-                self.rejects.upsert(orphans, 0)
-                self.profiles.upsert(profiles.withColumn("revision", F.lit(0)), 0)
+        if self.profiles.exists() and self.rejects.exists():
+            return
+        with temporary_steps(self._spark):
+            profiles, orphans = build_profiles(shop, self._settings)
+            concurrently(
+                self._spark,
+                lambda: self.profiles.upsert(profiles.withColumn("revision", F.lit(0)), 0),
+                lambda: self.rejects.upsert(orphans, 0),
+            )
 
     def refresh(self, shop: Shop, changes: DataFrame) -> int:
         """Apply the changes that are new, and stage in full the profiles that they alter.
@@ -61,17 +65,12 @@ class ProfileStore:
             if new.isEmpty():
                 return 0
             deciding = materialize(deciding_changes(new))
-            earlier = self.applied.read() if self.applied.exists() else deciding.limit(0)
-            ranked = with_export_order(shop.customers, self._settings.order_by)
-            aliases = materialize(identity.guest_aliases(ranked))
-            involved = stack([self._states_before(shop.orders, deciding), new.select(*_BUYER)])
-            checkouts = identity.with_checkout(involved).select("checkout").dropna().distinct()
-            keys = identity.attribute_checkouts(checkouts, aliases).select("profile_key").distinct()
-            part = self._part_of(shop, materialize(keys), aliases, upsert(earlier, deciding, "id"))
-
-            recomputed = materialize(build_profiles(part, self._settings).profiles)
+            recomputed, _ = concurrently(
+                self._spark,
+                lambda: self._recompute(shop, new, deciding),
+                lambda: self._update_rejects(shop.customers, deciding),
+            )
             self._store_and_stage(recomputed, self.applied.next_version() + 1)
-            self._update_rejects(shop.customers, deciding)
             self.applied.upsert(deciding)
             return recomputed.count()
 
@@ -95,6 +94,18 @@ class ProfileStore:
             .select(*changes.columns)
         )
 
+    def _recompute(self, shop: Shop, new: DataFrame, deciding: DataFrame) -> DataFrame:
+        """The profiles that the changed orders had before, in between or have now."""
+        ranked = with_export_order(shop.customers, self._settings.order_by)
+        aliases = materialize(identity.guest_aliases(ranked))
+        involved = stack([self._states_before(shop.orders, deciding), new.select(*_BUYER)])
+        checkouts = identity.with_checkout(involved).select("checkout").dropna().distinct()
+        keys = identity.attribute_checkouts(checkouts, aliases).select("profile_key").distinct()
+        if self.applied.exists():
+            deciding = upsert(self.applied.read(), deciding, "id")
+        part = self._part_of(shop, materialize(keys), aliases, deciding)
+        return materialize(build_profiles(part, self._settings).profiles)
+
     def _states_before(self, exported: DataFrame, deciding: DataFrame) -> DataFrame:
         """The buyers that the changed orders had until now."""
         ids = deciding.select("id")

@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 from uuid import uuid4
@@ -83,5 +83,6 @@ def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's tail overlaps with the others."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]
