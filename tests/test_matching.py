@@ -5,6 +5,8 @@ from __future__ import annotations
 from itertools import combinations, product
 from random import Random
 
+import pytest
+
 from patronkit.matching import jobs
 from patronkit.matching.clusters import golden_records
 from patronkit.matching.contacts import one_edit_pairs
@@ -107,10 +109,12 @@ def test_a_noisy_twin_comes_first_among_any_number_of_namesakes(spark):
     }
 
 
-def test_linkage_rediscovers_guests_who_are_known_to_have_registered(spark, medium_dir):
+@pytest.mark.parametrize("shop", ["medium_dir", "large_dir"])
+def test_linkage_rediscovers_guests_who_are_known_to_have_registered(spark, request, shop):
     """The model never sees which account claimed a guest id, so those claims are held out."""
-    known = set(sql_rows(medium_dir, "matching", "registered_guests"))
-    best = jobs.probabilistic_customer_matching(spark, medium_dir).where("place = 1").collect()
+    folder = request.getfixturevalue(shop)
+    known = set(sql_rows(folder, "matching", "registered_guests"))
+    best = jobs.probabilistic_customer_matching(spark, folder).where("place = 1").collect()
     found = {(row.guest_key, row.account_key) for row in best if row.match_probability > 0.5}
     assert len(known) > 50 and len(known & found) >= 0.85 * len(known)
 
