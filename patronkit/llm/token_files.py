@@ -22,7 +22,7 @@ from patronkit.llm.tokenization import CHUNK_BYTES, TokenizerFile
 from patronkit.operators.joins import list_join
 
 TOKEN_FIELDS = "doc_id bigint, shard int, shard_start bigint, n_tokens bigint, ids array<int>"
-SHARD_FIELDS = "shard int, n_documents bigint, n_tokens bigint, start bigint"
+SHARD_FIELDS = "shard int, n_documents bigint, n_tokens bigint, longest bigint, start bigint"
 
 
 @dataclass(frozen=True)
@@ -93,14 +93,17 @@ class TokenFiles:
         tokens = sharded.mapInArrow(encode_shard, TOKEN_FIELDS)
         tokens.write.options(**layout.writer_options()).parquet(f"{self.folder}/tokens")
 
-        sizes = self._tokens().groupBy("shard").agg(
-            F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")
+        by_shard = self._tokens().groupBy("shard")
+        sizes = by_shard.agg(
+            F.count("*").alias("n_documents"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.max("n_tokens").alias("longest"),
         )
         start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
         sizes.withColumn("start", start).write.parquet(f"{self.folder}/shards")
 
     def shards(self) -> DataFrame:
-        """Each shard's size and the position of its first id."""
+        """Each shard's size, that of its `longest` document, and the position of its first id."""
         return self.spark.read.schema(SHARD_FIELDS).parquet(f"{self.folder}/shards")
 
     def documents(self) -> DataFrame:
@@ -111,13 +114,16 @@ class TokenFiles:
         """The ids at the positions from `start` to just before `end`: `doc_id`, `start`, `ids`."""
         begin = F.greatest("start", F.lit(start))
         stop = F.least(F.col("start") + F.col("n_tokens"), F.lit(end))
-        shards = self.shards().where(begin < stop)
-        first, last, last_start = shards.agg(F.min("shard"), F.max("shard"), F.max("start")).first()
-        shard = F.col("shard")
-        nearby = self._tokens().where(
-            shard.between(first, last)
-            & ((shard < last) | (F.col("shard_start") < end - (last_start or 0)))
-        )
+        shard, place = F.col("shard"), F.col("shard_start")
+        entry = F.struct("shard", "start", "longest")
+        first, last = self.shards().where(begin < stop).agg(F.min(entry), F.max(entry)).first()
+        nearby = self._tokens().limit(0)
+        if first:
+            nearby = self._tokens().where(
+                shard.between(first.shard, last.shard)
+                & ((shard > first.shard) | (place > start - first.start - first.longest))
+                & ((shard < last.shard) | (place < end - last.start))
+            )
         ids = F.slice("ids", (begin - F.col("start") + 1).cast("int"), (stop - begin).cast("int"))
         wanted = self._with_starts(nearby).where(begin < stop)
         return wanted.select("doc_id", begin.alias("start"), ids.alias("ids"))
