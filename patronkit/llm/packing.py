@@ -25,6 +25,10 @@ from patronkit.llm.tokenization import CHUNK_BYTES, TokenizerFile
 from patronkit.operators.joins import list_join
 from patronkit.operators.sequences import TotalBefore, scan
 
+# Shares of a sequence, tried in turn.
+TOLERATED_SLACK = (0, 1 / 256, 1 / 64, 1 / 16)
+NEAR_OPTIMAL = 1.00001
+
 
 class Combination(NamedTuple):
     """How many pieces of each length go into a sequence, and how many sequences are so filled."""
@@ -116,39 +120,63 @@ def assemble(placed: DataFrame) -> DataFrame:
     )
 
 
-def minimum_slack_plan(histogram: Mapping[int, int], capacity: int) -> Iterator[Combination]:
-    """The combinations that use up the pieces, of which `histogram` has the number per length."""
-    left = +Counter(histogram)
-    while left:
-        longest = Counter([max(left)])
-        pieces = longest + fullest_subset(left - longest, capacity - max(left))
-        sequences = min(left[length] // count for length, count in pieces.items())
-        left -= Counter({length: count * sequences for length, count in pieces.items()})
-        yield Combination(pieces, sequences)
+def minimum_slack_plan(histogram: Mapping[int, int], capacity: int) -> list[Combination]:
+    """The combinations that use up the pieces, of which `histogram` has the number per length.
+
+    Filling every sequence to the brim can use up short pieces that later ones need. Unless the
+    plan is as good as optimal, it is therefore also made with a little slack tolerated (Fleszar and
+    Hindi, 2002), and the one with the fewest sequences is taken.
+    """
+    fewest_possible = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans: dict[int, list[Combination]] = {}
+    for share in TOLERATED_SLACK:
+        plan = list(_fill_sequences(histogram, capacity, int(share * capacity)))
+        plans.setdefault(sum(combination.sequences for combination in plan), plan)
+        if min(plans) <= fewest_possible * NEAR_OPTIMAL:
+            break
+    return plans[min(plans)]
 
 
-def fullest_subset(available: Mapping[int, int], room: int) -> Counter[int]:
-    """The pieces whose lengths add up to the most that fits into `room`.
+def fullest_subset(available: Mapping[int, int], room: int, tolerance: int = 0) -> Counter[int]:
+    """The pieces that fill `room` best; leaving up to `tolerance` of it counts as filling it.
 
-    Bit s of `reachable` says that some pieces add up to s. Long pieces are offered first and short
-    ones are taken only where needed, which saves them for the gaps that nothing else can fill.
+    Bit s of `reachable` says that some pieces add up to s. Of the best subsets the one with the
+    longest pieces is taken, which saves short ones for the gaps that nothing else can fill.
     """
     reachable, within_room = 1, (2 << room) - 1
     offered = []
-    for length in sorted((length for length in available if length <= room), reverse=True):
-        for _ in range(min(available[length], room // length)):
-            offered.append((length, reachable))
-            reachable |= (reachable << length) & within_room
-        if reachable >> room:
-            break
+    for length in sorted(length for length in available if length <= room):
+        offered.append((length, reachable))
+        for _ in range(available[length]):
+            before, reachable = reachable, reachable | (reachable << length) & within_room
+            if reachable == before:
+                break
     chosen, missing = Counter(), reachable.bit_length() - 1
-    for length, reachable_without in reversed(offered):
-        if not reachable_without >> missing & 1:
-            chosen[length] += 1
-            missing -= length
+    spare = max(tolerance - (room - missing), 0)
+    for length, by_shorter in reversed(offered):
+        for count in range(min(available[length], missing // length), 0, -1):
+            rest = missing - count * length
+            if (by_shorter & (2 << rest) - 1).bit_length() > rest - spare:
+                chosen[length], missing = count, rest
+                break
     return chosen
 
 
+def _fill_sequences(
+    histogram: Mapping[int, int], capacity: int, tolerance: int
+) -> Iterator[Combination]:
+    left = +Counter(histogram)
+    while left:
+        pieces = Counter([max(left)])
+        left -= pieces
+        others = fullest_subset(left, capacity - max(pieces), tolerance)
+        left -= others
+        pieces += others
+        repeats = min(left[length] // count for length, count in pieces.items())
+        left -= Counter({length: count * repeats for length, count in pieces.items()})
+        yield Combination(pieces, 1 + repeats)
+
+
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[_Slots]:
     placed, sequence = Counter(), 0
     for pieces, sequences in minimum_slack_plan(histogram, capacity):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import cache
@@ -67,6 +68,11 @@ def assert_tightly_packed(rows, capacity: int) -> None:
         filled[row.sequence_id] += row.length
     assert max(filled.values()) <= capacity and set(filled) == set(range(len(filled)))
     assert len(filled) <= ceil(1.01 * filled.total() / capacity)
+    gaps = []
+    for length in sorted((row.length for row in rows), reverse=True):
+        tightest = bisect_left(gaps, length)
+        insort(gaps, (gaps.pop(tightest) if tightest < len(gaps) else capacity) - length)
+    assert len(filled) <= len(gaps), "best fit decreasing needs fewer sequences"
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
@@ -126,12 +132,16 @@ def test_the_fullest_subset_equals_brute_force(lengths, room):
     sums = (sum(subset) for size in range(10) for subset in combinations(lengths, size))
     chosen = fullest_subset(Counter(lengths), room)
     assert chosen <= Counter(lengths)
-    assert sum(chosen.elements()) == max(total for total in sums if total <= room)
+    fullest = max(total for total in sums if total <= room)
+    assert sum(chosen.elements()) == fullest
+    relaxed = fullest_subset(Counter(lengths), room, tolerance=3)
+    assert relaxed <= Counter(lengths)
+    assert min(fullest, room - 3) <= sum(relaxed.elements()) <= room
 
 
 def test_the_plan_beats_best_fit_and_does_not_grow_with_the_counts():
     many = 10**12
-    plan = list(minimum_slack_plan({4: 2 * many, 3: 4 * many}, 10))
+    plan = minimum_slack_plan({4: 2 * many, 3: 4 * many}, 10)
     assert plan == [(Counter({4: 1, 3: 2}), 2 * many)]
 
 
