@@ -17,6 +17,7 @@ from patronkit.llm.runtime import store
 from patronkit.operators.joins import skew_join
 
 SYMBOL = r"[#*$%&|<>]"
+CAPITAL = r"\p{Lu}"
 REPEAT_WINDOW = 3
 # The prior counts for at least and at most this many documents of a host.
 PRIOR_STRENGTHS = (1.0, 1_000.0)
@@ -28,7 +29,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_symbols_per_word: float = 0.5
+    max_symbols_per_word: float = 0.25
+    max_capital_share: float = 0.5
     max_duplicate_line_share: float = 0.5
     word_lengths: tuple[float, float] = (2.0, 20.0)
     max_host_failure_rate: float = 0.5
@@ -100,6 +102,7 @@ def _measure(texts: DataFrame) -> DataFrame:
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
+        "n_capitals": F.regexp_count("text", F.lit(CAPITAL)),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
@@ -142,6 +145,7 @@ def _with_failures(measured: DataFrame, rules: QualityRules) -> DataFrame:
         "few_words": words < rules.min_words,
         "repeats": 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words,
         "symbols": F.col("n_symbols") > rules.max_symbols_per_word * words,
+        "shouting": F.col("n_capitals") > rules.max_capital_share * F.col("word_chars"),
         "duplicate_lines": F.col("n_dup_lines") > rules.max_duplicate_line_share * F.col("n_lines"),
         "word_length": ~F.col("word_chars").between(shortest * words, longest * words),
     }

@@ -32,7 +32,8 @@ WITH texts AS MATERIALIZED (
             ',',
             CASE WHEN n_words < 50 THEN 'few_words' END,
             CASE WHEN 2 * n_repeat_words > n_words THEN 'repeats' END,
-            CASE WHEN 2 * n_symbols > n_words THEN 'symbols' END,
+            CASE WHEN 4 * n_symbols > n_words THEN 'symbols' END,
+            CASE WHEN 2 * len(regexp_extract_all(body, '\p{Lu}')) > word_chars THEN 'shouting' END,
             CASE WHEN 2 * n_dup_lines > len(lines) THEN 'duplicate_lines' END,
             CASE WHEN word_chars NOT BETWEEN 2 * n_words AND 20 * n_words THEN 'word_length' END
         ) AS failed_rules
