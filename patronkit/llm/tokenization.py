@@ -18,9 +18,9 @@ from patronkit.llm.ragged import Ragged, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 # Larger chunks repeat more of their words.
-CHUNK_BYTES = 4 * 1024 * 1024
-# Together these bound a worker's memory of words at about 150 MB.
-MAX_KNOWN_WORDS = 750_000
+CHUNK_BYTES = 2 * 1024 * 1024
+# Together these bound a worker's memory of words at about 60 MB.
+MAX_KNOWN_WORDS = 340_000
 MAX_KNOWN_BYTES = 24
 _WORDS_PER_CALL = 256
 
