@@ -15,7 +15,8 @@ from importlib.resources.abc import Traversable
 
 def has_equivalent_sql(job: Callable) -> bool:
     """Whether the job's result is fixed enough to be stated in SQL."""
-    return _sql_file(_package_of(job), job.__name__).is_file()
+    package = _package_of(job)
+    return bool(package) and _sql_file(package, job.__name__).is_file()
 
 
 def equivalent_sql(job: Callable) -> str:

@@ -79,8 +79,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def executed_scans(rows: DataFrame) -> list:
-    """Compute `rows` and return the file scans that ran; those of a reused exchange count once."""
+def rows_scanned(rows: DataFrame, path_part: str = "") -> list[int]:
+    """Compute `rows` and tell how many rows each scan of matching files read.
+
+    The scans of a reused exchange count once.
+    """
     rows.collect()
     waiting, scans = [rows._jdf.queryExecution().executedPlan()], []
     while waiting:
@@ -90,21 +93,20 @@ def executed_scans(rows: DataFrame) -> list:
             waiting.append(node.executedPlan())
         elif name.endswith("QueryStage"):
             waiting.append(node.plan())
-        elif name.startswith("Scan parquet"):
-            scans.append(node)
+        elif "Scan parquet" in name and path_part in " ".join(node.relation().inputFiles()):
+            scans.append(node.metrics().apply("numOutputRows").value())
         waiting += [children.apply(n) for n in range(children.size())]
     return scans
 
 
 @contextmanager
-def scans_of(table: str) -> Iterator[list[int]]:
-    """Note for each Parquet write inside the block how often it scans `table`."""
-    counts, write = [], DataFrameWriter.parquet
+def scans_of(path_part: str) -> Iterator[list[int]]:
+    """Gather the `rows_scanned` of all Parquet writes inside the block."""
+    scans, write = [], DataFrameWriter.parquet
 
     def counted_write(writer, *arguments, **options):
-        files = (" ".join(scan.relation().inputFiles()) for scan in executed_scans(writer._df))
-        counts.append(sum(f"{table}.parquet" in listed for listed in files))
+        scans.extend(rows_scanned(writer._df, path_part))
         write(writer, *arguments, **options)
 
     with patch.object(DataFrameWriter, "parquet", counted_write):
-        yield counts
+        yield scans

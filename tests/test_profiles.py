@@ -191,13 +191,13 @@ def test_large_order_tables_are_scanned_few_times(spark, awkward_dir, as_on_larg
     with scans_of("shop_orders") as scans:
         for rows in build_profiles(shop):
             materialize(rows)
-    assert 0 < sum(scans) <= 4
+    assert 0 < len(scans) <= 4
     with scans_of("shop_orders") as scans:
         materialize(match_on_either_id(shop.orders, shop.customers))
-    assert 0 < sum(scans) <= 3
+    assert 0 < len(scans) <= 3
     with scans_of("shop_orders") as scans:
         materialize(order_features(shop.orders, WITHDRAWN))
-    assert 0 < sum(scans) <= 3
+    assert 0 < len(scans) <= 3
 
 
 def test_strict_settings_fail_on_orphans(spark, shop, example_dir, out):

@@ -18,7 +18,7 @@ from patronkit.storage.workspace import (
     shared_root,
     temporary_steps,
 )
-from tests.support import bag, executed_scans
+from tests.support import bag, rows_scanned
 
 
 def failing(spark):
@@ -88,7 +88,7 @@ def test_a_lookup_reads_a_small_part_of_a_large_table(spark, as_on_large_tables,
         (by_range, range(5_000, 6_000)),
     ]:
         found = table.lookup(spark.createDataFrame([(n,) for n in ids], "id long"))
-        read = sum(scan.metrics().apply("numOutputRows").value() for scan in executed_scans(found))
+        read = sum(rows_scanned(found))
         assert bag(found) == bag((n,) for n in ids) and 0 < read < 20_000
 
 

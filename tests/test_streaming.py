@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from patronkit.catalog import JOBS
 from patronkit.delivery.audits import failure_causes
@@ -24,7 +25,7 @@ from patronkit.streaming.deliveries import Acknowledgements, FailureWindows
 from patronkit.streaming.flow import stream_folder
 from patronkit.streaming.orders import CheckoutSessions, StatusTotals
 from patronkit.streaming.profiles import FeedDelivery, GuestReattribution
-from tests.support import assert_matches_sql, bag, by_key, sql_rows
+from tests.support import assert_matches_sql, bag, by_key, scans_of, sql_rows
 
 
 def at(minutes: int) -> datetime:
@@ -151,6 +152,21 @@ def test_a_late_update_does_not_revive_a_deleted_order(spark, tmp_path, out):
     assert bag(flow.catch_up()) == bag([("closed", 1, 10)])
 
 
+def test_a_batch_of_one_key_reads_a_small_part_of_a_large_state(
+    spark, as_on_large_tables, tmp_path, out
+):
+    changes = Inbox(spark, tmp_path, "order_changes")
+    payment = F.lit(10).cast("decimal(18,2)")
+    fields = {"status": F.lit("paid"), "deleted_at": F.lit(None), "payment": payment}
+    flow = StatusTotals(out, changes.stream, spark.range(0, 300_000, 1, 2).withColumns(fields))
+    flow.seed()
+    changes.add((1, "update", at(0), *order(123_456, status="closed")))
+    with scans_of("/orders/changes/v0000000000") as scans:
+        totals = flow.catch_up()
+    assert bag(totals) == bag([("paid", 299_999, 2_999_990), ("closed", 1, 10)])
+    assert 0 < sum(scans) < 10_000
+
+
 def test_very_late_receipts_count_once(spark, tmp_path, out):
     receipts = Inbox(spark, tmp_path, "delivery_receipts")
     flow = FailureWindows(out, receipts.stream)
