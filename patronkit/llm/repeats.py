@@ -14,15 +14,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronkit.llm.corpus import ROW_KEY, ROW_KEY_FIELDS, doc_id, keyed_texts, row_key, whole_text
+from patronkit.llm.corpus import (
+    ROW_KEY,
+    ROW_KEY_FIELDS,
+    doc_id,
+    join_findings,
+    keyed_texts,
+    row_key,
+    whole_text,
+)
 from patronkit.llm.ragged import Ragged, gram_hashes, ranges, slice_digests
-from patronkit.llm.runtime import Columns, map_chunks, store
+from patronkit.llm.runtime import Columns, map_chunks, store, store_outcome
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import skew_join
 from patronkit.operators.sizing import shuffle_partitions
@@ -62,7 +71,13 @@ class RepeatSearch:
         Spans count symbols from 0, and their `end` is exclusive.
         """
         texts = keyed_texts(docs)
-        stretches = self._stretches_with_shared_anchor(texts)
+        spans = store_outcome(docs.sparkSession, lambda: _merge_spans(self._spans(texts)))
+        marked = join_findings(docs.select(*row_key(), doc_id(), whole_text()), spans, "left")
+        return marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
+
+    def _spans(self, texts: DataFrame) -> DataFrame:
+        """Row key, `start` and `end` of spans that may overlap and together cover all repeats."""
+        stretches = store_outcome(texts.sparkSession, partial(self._with_shared_anchor, texts))
         distinct = store(
             stretches.groupBy(*_CONTENT)
             .agg(F.count("*").alias("count"), F.min(F.struct(*_PLACE, "length")).alias("first"))
@@ -72,17 +87,13 @@ class RepeatSearch:
         copies = skew_join(
             stretches, copied, _CONTENT, "left_semi", spread_by=_PLACE, counts=copied
         ).select(*_PLACE, (F.col("start") + F.col("length")).alias("end"))
-        spans = store(_merge_spans(stack([copies, *self._searched_spans(texts, distinct)])))
-        marked = docs.select(*row_key(), doc_id(), whole_text()).join(spans, ROW_KEY, "left")
-        return marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
+        return stack([copies, *self._searched_spans(texts, distinct)])
 
-    def _stretches_with_shared_anchor(self, texts: DataFrame) -> DataFrame:
-        fields = f"{ROW_KEY_FIELDS}, start bigint, length int, anchor bigint, digest bigint"
+    def _with_shared_anchor(self, texts: DataFrame) -> DataFrame:
+        fields = f"{_STRETCH_FIELDS}, digest bigint"
         stretches = store(map_chunks(texts, self._cut, fields, chunk_bytes=_CUT_CHUNK_BYTES))
         shared = store(stretches.groupBy("anchor").count().where(F.col("count") > 1))
-        return store(
-            skew_join(stretches, shared, "anchor", "left_semi", spread_by=_PLACE, counts=shared)
-        )
+        return skew_join(stretches, shared, "anchor", "left_semi", spread_by=_PLACE, counts=shared)
 
     def _searched_spans(self, texts: DataFrame, distinct: DataFrame) -> list[DataFrame]:
         """The repeats in those stretches that have no identical copy."""
@@ -110,7 +121,7 @@ class RepeatSearch:
         requests = wanted.groupBy(*ROW_KEY).agg(F.collect_list(request).alias("wanted"))
         contents = store(
             map_chunks(
-                texts.join(requests, ROW_KEY),
+                join_findings(texts, requests),
                 self._extract,
                 f"{ROW_KEY_FIELDS}, start bigint, length int, anchor bigint, count bigint, "
                 "crowded boolean, content binary",
