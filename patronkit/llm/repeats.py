@@ -8,12 +8,16 @@ to the shard of their anchor, where the caller's search finds the repeated windo
 Only hashes are shuffled until it is clear which text a search needs. A stretch whose anchor occurs
 nowhere else has no repeats. Identical stretches are collapsed into one with a count, so that any
 number of copies costs a search the same. Neither step changes the result.
+
+An anchor with too many different stretches for one shard, such as one at the edge of a passage that
+countless documents quote, is split by cutting them again with longer anchors. At the last level the
+anchor is the whole window and has a single distinct stretch, so shards are bounded on any input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -37,7 +41,7 @@ from patronkit.operators.joins import skew_join
 from patronkit.operators.sizing import shuffle_partitions
 
 SHARD_SYMBOLS = 250_000
-# An anchor with more would swamp its shard. Its windows are dealt out and counted one by one.
+# An anchor whose distinct stretches hold more is crowded.
 MAX_ANCHOR_SYMBOLS = 1_000_000
 
 SPANS_FIELD = "spans array<struct<start: bigint, end: bigint>>"
@@ -45,6 +49,7 @@ SPANS_FIELD = "spans array<struct<start: bigint, end: bigint>>"
 _CUT_CHUNK_BYTES = 128 * 1024
 _PLACE = [*ROW_KEY, "start"]
 _CONTENT = ["anchor", "digest"]
+_STRETCH_FIELDS = f"{ROW_KEY_FIELDS}, start bigint, length int, anchor bigint"
 _SPAN_FIELDS = f"{ROW_KEY_FIELDS}, start bigint, end bigint"
 
 
@@ -54,12 +59,14 @@ class RepeatSearch:
 
     `symbols` turns texts into sequences of `dtype`. `search` takes a shard's sequences and the
     window length, and returns the positions at which a window starts that also starts elsewhere.
+    `anchor_shares` are the lengths of the anchors as shares of the window, level by level.
     """
 
     window: int
     symbols: Callable[[pa.Array], Ragged]
     dtype: type
     search: Callable[[Ragged, int], np.ndarray]
+    anchor_shares: tuple[float, ...] = (1 / 4, 15 / 16, 1)
 
     def __post_init__(self) -> None:
         if self.window < 1:
@@ -117,21 +124,15 @@ class RepeatSearch:
             spread_by="digest",
             counts=anchors.select("anchor", F.col("members").alias("count")),
         )
-        request = F.struct("start", "length", "anchor", "count", "crowded")
+        request = F.struct("start", "length", "anchor", "crowded")
         requests = wanted.groupBy(*ROW_KEY).agg(F.collect_list(request).alias("wanted"))
-        contents = store(
-            map_chunks(
-                join_findings(texts, requests),
-                self._extract,
-                f"{ROW_KEY_FIELDS}, start bigint, length int, anchor bigint, count bigint, "
-                "crowded boolean, content binary",
-            )
-        )
+        fields = f"{_STRETCH_FIELDS}, crowded boolean, content binary"
+        contents = store(map_chunks(join_findings(texts, requests), self._extract, fields))
         found = []
         if False in symbols:
-            found.append(self._search_shards(contents.where("NOT crowded"), symbols[False]))
+            found.append(store(self._search_shards(contents.where("NOT crowded"), symbols[False])))
         if True in symbols:
-            found.append(self._count_windows(contents.where("crowded")))
+            found.append(self._split_crowds(contents.where("crowded")))
         return found
 
     def _search_shards(self, contents: DataFrame, symbols: int) -> DataFrame:
@@ -157,36 +158,28 @@ class RepeatSearch:
         dealt = contents.select(shard, *_PLACE, "content").repartition(tasks, "shard")
         return dealt.groupBy("shard").applyInArrow(search_shard, _SPAN_FIELDS)
 
-    def _count_windows(self, contents: DataFrame) -> DataFrame:
-        """The repeats around crowded anchors: all of their windows but those that occur once."""
-        windows = map_chunks(
-            contents.select(*_PLACE, "count", "content"),
-            self._digest_windows,
-            f"{ROW_KEY_FIELDS}, start bigint, count bigint, shift int, digest bigint",
-            sized_by="content",
+    def _split_crowds(self, contents: DataFrame) -> DataFrame:
+        """Search the stretches of crowded anchors as texts of their own, with longer anchors."""
+        finer = replace(
+            self,
+            symbols=partial(Ragged.from_binary, dtype=self.dtype),
+            anchor_shares=self.anchor_shares[1:],
         )
-        lone = (
-            windows.groupBy("digest")
-            .agg(F.sum("count").alias("count"), *(F.min(at).alias(at) for at in [*_PLACE, "shift"]))
-            .where(F.col("count") == 1)
-            .groupBy(*_PLACE)
-            .agg(F.collect_list("shift").alias("lone"))
+        texts = contents.select(
+            "row_id",
+            F.xxhash64(*_PLACE).alias("row_hash"),
+            F.struct(*_PLACE).alias("origin"),
+            F.col("content").alias("text"),
         )
-        shifts = F.sequence(F.lit(0), F.col("length") - self.window)
-        repeated = F.array_except(shifts, F.coalesce("lone", F.array()))
-        return (
-            contents.join(lone, _PLACE, "left")
-            .select(
-                *ROW_KEY,
-                (F.col("start") + F.array_min(repeated)).alias("start"),
-                (F.col("start") + F.array_max(repeated) + self.window).alias("end"),
-            )
-            .dropna()
+        spans = finer._spans(texts.drop("origin")).join(texts.drop("text"), ROW_KEY)
+        return spans.select(
+            *(f"origin.{name}" for name in ROW_KEY),
+            *((F.col("origin.start") + F.col(edge)).alias(edge) for edge in ("start", "end")),
         )
 
     def _cut(self, chunk: pa.RecordBatch) -> Columns:
         texts = self.symbols(chunk["text"])
-        anchor_length = max(self.window // 4, 1)
+        anchor_length = max(int(self.window * self.anchor_shares[0]), 1)
         order = gram_hashes(texts.values, min(anchor_length, 8))
         anchor_at = _sliding_argmin(order, self.window - anchor_length + 1)
         moves = np.flatnonzero(anchor_at[1:] != anchor_at[:-1]) + 1
@@ -196,11 +189,12 @@ class RepeatSearch:
         inside = bounds[:-1] < past_last_window[rows]
         rows, starts = rows[inside], bounds[:-1][inside]
         lengths = np.diff(bounds)[inside] + self.window - 1
+        anchors = anchor_at[starts].astype(np.int64)
         return {
             **{name: chunk[name].take(rows) for name in ROW_KEY},
             "start": starts - texts.offsets[rows],
             "length": lengths,
-            "anchor": slice_digests(texts.values, anchor_at[starts].astype(np.int64), anchor_length),
+            "anchor": slice_digests(texts.values, anchors, anchor_length),
             "digest": slice_digests(texts.values, starts, lengths),
         }
 
@@ -216,20 +210,10 @@ class RepeatSearch:
             "content": Ragged.from_lengths(content, lengths).to_binary(),
         }
 
-    def _digest_windows(self, chunk: pa.RecordBatch) -> Columns:
-        stretches = Ragged.from_binary(chunk["content"], self.dtype)
-        starts = np.flatnonzero(stretches.remaining() >= self.window)
-        rows = stretches.rows_at(starts)
-        return {
-            **{name: chunk[name].take(rows) for name in (*_PLACE, "count")},
-            "shift": starts - stretches.offsets[rows],
-            "digest": slice_digests(stretches.values, starts, self.window),
-        }
-
 
 def span_total(spans: str) -> Column:
     """How many symbols the spans in a column cover."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda done, span: done + span.end - span.start)
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -252,7 +236,8 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
     return (
         spans.groupBy(*ROW_KEY)
-        .agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")))
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .withColumns({f"{edge}s": F.sort_array(f"spans.{edge}") for edge in ("start", "end")})
         .select(
             *ROW_KEY,
             F.filter(starts, lambda _, place: gap_before(place)).alias("start"),
