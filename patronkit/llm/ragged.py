@@ -121,9 +121,9 @@ def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
 def slice_digests(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     """A strong, signed 64-bit hash of each slice."""
     data, width = values.tobytes(), values.itemsize
-    bounds = zip((starts * width).tolist(), ((starts + lengths) * width).tolist(), strict=True)
-    digests = [xxh3_64_intdigest(data[start:end]) for start, end in bounds]
-    return np.array(digests, np.uint64).view(np.int64)
+    bounds = zip(memoryview(starts * width), memoryview((starts + lengths) * width), strict=True)
+    digests = (xxh3_64_intdigest(data[start:end]) for start, end in bounds)
+    return np.fromiter(digests, np.uint64, len(starts)).view(np.int64)
 
 
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:

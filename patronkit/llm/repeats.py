@@ -77,8 +77,9 @@ class RepeatSearch:
 
         Spans count symbols from 0, and their `end` is exclusive.
         """
-        texts = keyed_texts(docs)
-        spans = store_outcome(docs.sparkSession, lambda: _merge_spans(self._spans(texts)))
+        spans = store_outcome(
+            docs.sparkSession, lambda: _merge_spans(self._spans(keyed_texts(docs)), self.window)
+        )
         marked = join_findings(docs.select(*row_key(), doc_id(), whole_text()), spans, "left")
         return marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
 
@@ -227,16 +228,19 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return lowest.astype(np.uint32)
 
 
-def _merge_spans(spans: DataFrame) -> DataFrame:
+def _merge_spans(spans: DataFrame, window: int) -> DataFrame:
     """Each row's maximal runs. There is a gap wherever the nth end precedes the next start."""
     starts, ends = F.col("starts"), F.col("ends")
 
     def gap_before(place: Column) -> Column:
         return F.coalesce(F.get(starts, place) > F.get(ends, place - 1), F.lit(True))
 
+    # Spans that start less than a window apart overlap, so a row needs only one per window length.
     return (
-        spans.groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        spans.groupBy(*ROW_KEY, F.floor(F.col("start") / window))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         .withColumns({f"{edge}s": F.sort_array(f"spans.{edge}") for edge in ("start", "end")})
         .select(
             *ROW_KEY,
