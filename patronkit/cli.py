@@ -11,6 +11,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, Row
 
 from patronkit.catalog import JOBS
+from patronkit.delivery.backlog import is_failure
 from patronkit.delivery.targets import ServiceTarget
 from patronkit.plans.migration import Migration
 from patronkit.plans.refresh import ProfileStore
@@ -111,7 +112,10 @@ def _sync(arguments: Arguments) -> None:
     changes = read_table(spark, data, "order_changes") if logged else None
     store = ProfileStore(spark, arguments.out)
     receipts = store.sync(read_shop(spark, data), changes, _target(arguments))
-    _conclude(Migration(spark, arguments.out).report_on(receipts))
+    _show(Migration(spark, arguments.out).report_on(receipts))
+    # A refused profile that has changed back is not pending, as its payload was accepted before.
+    if refused := receipts.where(is_failure()).count():
+        raise SystemExit(f"{refused} profiles were refused; run the same command again")
 
 
 def _roll_back(arguments: Arguments) -> None:

@@ -58,8 +58,11 @@ def test_a_stopped_run_is_taken_over_command_by_command(small_dir, out, capsys):
     assert report("status")["pending"] == "0"
 
 
-def test_a_sync_without_new_changes_sends_nothing(small_dir, out, capsys):
+def test_a_sync_fails_until_all_is_accepted_and_then_sends_nothing(small_dir, out, capsys):
+    command = ["sync", "--data", small_dir, "--out", out]
+    with pytest.raises(SystemExit, match="refused"):
+        cli.main([*command, "--sender", "patronkit.delivery.senders:accept_eventually"])
     for _ in range(2):
-        cli.main(["sync", "--data", small_dir, "--out", out, *SENDER])
-    first, second = capsys.readouterr().out.splitlines()
-    assert not first.startswith("sent: 0,") and second.startswith("sent: 0,")
+        cli.main([*command, *SENDER])
+    reports = capsys.readouterr().out.splitlines()
+    assert [report.startswith("sent: 0,") for report in reports] == [False, False, True]
