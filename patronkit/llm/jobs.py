@@ -17,6 +17,7 @@ from patronkit.llm.packing import cut_pieces, pack
 from patronkit.llm.quality import judge_quality
 from patronkit.llm.ragged import Ragged
 from patronkit.llm.repeats import span_total
+from patronkit.llm.runtime import store
 from patronkit.llm.simhash import simhash_groups
 from patronkit.llm.substring_dedup import remove_repeated_passages
 from patronkit.llm.suffix_dedup import remove_repeated_bytes
@@ -135,7 +136,7 @@ def token_export(
     docs = read_table(spark, data_dir, "documents")
     files.write(docs, installed_tokenizer("word_bpe_49k.json", tokenizer_dir))
     checksum = F.arrow_udf(_checksums, "bigint")
-    return files.documents().withColumn("ids_crc32", checksum("ids")).drop("ids")
+    return store(files.documents().withColumn("ids_crc32", checksum("ids")).drop("ids"))
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -22,12 +22,13 @@ from patronkit.storage.workspace import materialize_outcome, new_folder
 
 # Text handed to a function at once. Its working arrays are some tens of times as large.
 CHUNK_BYTES = 1024 * 1024
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)}
 
 _STEP_SETTINGS = {
     # Once a step is stored nothing reads its shuffle files, which can be as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
+    **SMALL_BATCHES,
 }
 
 _shipped: WeakSet[SparkContext] = WeakSet()

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronkit.llm.corpus import doc_id, valid_text
-from patronkit.llm.runtime import chunks, ship_package
+from patronkit.llm.runtime import SMALL_BATCHES, chunks, ship_package
 from patronkit.llm.tokenization import CHUNK_BYTES, TokenizerFile
 from patronkit.operators.joins import list_join
+from patronkit.session import session_settings
 
 TOKEN_FIELDS = "doc_id bigint, shard int, shard_start bigint, n_tokens bigint, ids array<int>"
 SHARD_FIELDS = "shard int, n_documents bigint, n_tokens bigint, longest bigint, start bigint"
@@ -91,7 +92,8 @@ class TokenFiles:
         ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
         sharded = ordered.select("doc_id", F.spark_partition_id().alias("shard"), "text")
         tokens = sharded.mapInArrow(encode_shard, TOKEN_FIELDS)
-        tokens.write.options(**layout.writer_options()).parquet(f"{self.folder}/tokens")
+        with session_settings(self.spark, SMALL_BATCHES):
+            tokens.write.options(**layout.writer_options()).parquet(f"{self.folder}/tokens")
 
         by_shard = self._tokens().groupBy("shard")
         sizes = by_shard.agg(

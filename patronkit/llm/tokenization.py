@@ -19,8 +19,8 @@ from patronkit.llm.ragged import Ragged, offsets_of
 ID_TYPE = np.dtype("<u4")
 # Larger chunks repeat more of their words.
 CHUNK_BYTES = 2 * 1024 * 1024
-# Together these bound a worker's memory of words at about 60 MB.
-MAX_KNOWN_WORDS = 340_000
+# Together these bound a worker's memory of words at about 120 MB.
+MAX_KNOWN_WORDS = 680_000
 MAX_KNOWN_BYTES = 24
 _WORDS_PER_CALL = 256
 
