@@ -30,9 +30,10 @@ _SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 class KeyedTable:
     """One row per key, stored as a log of changed rows that readers fold together.
 
-    An upsert writes only the rows it is given. Every `fold_every` upserts the folded table is
-    written out, so a read opens a bounded number of folders. Of two rows for one key the later
-    upsert wins, unless `prefer` orders them by their content.
+    An upsert writes only the rows it is given. Every `fold_every` upserts are folded into one
+    folder, and two folds of equally many upserts into one, like the digits of a binary counter. So
+    a row is rewritten, and a read opens folders, only logarithmically often. Of two rows for one
+    key the later upsert wins, unless `prefer` orders them by their content.
 
     Files are sorted by `zone`, a number that follows from the key, so that a lookup lets Parquet
     skip the pages of other zones. The default, a hash of the first key column, serves lookups of a
@@ -54,7 +55,7 @@ class KeyedTable:
         hashed = F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(1 << 20))
         self._zone = hashed if zone is None else zone
         self._changes = Log(spark, f"{path}/changes")
-        self._folded = Log(spark, f"{path}/folded")
+        self._folded = Log(spark, f"{path}/folded-by-{fold_every}")
 
     def exists(self, before: float = inf) -> bool:
         """Whether any upsert numbered below `before` is complete."""
@@ -81,8 +82,11 @@ class KeyedTable:
         numbered = marked.withColumns({"_version": F.lit(version).cast("long"), ZONE: self._zone})
         written = self._changes.append(numbered.sortWithinPartitions(ZONE), version, **_SMALL_PAGES)
         if (version + 1) % self._fold_every == 0:
-            folded = self._fold(self._history(version + 1)).sortWithinPartitions(ZONE)
-            self._folded.append(folded, version, **_SMALL_PAGES)
+            since = self._fold_start(version + 1)
+            history = self._history(version + 1, since)
+            # A deletion must be remembered for as long as an older fold may hold its key.
+            folded = self._latest(history) if since else self._fold(history)
+            self._folded.append(folded.sortWithinPartitions(ZONE), version, **_SMALL_PAGES)
         return written.drop(*_BOOKKEEPING)
 
     def read(self, before: float = inf) -> DataFrame:
@@ -129,14 +133,27 @@ class KeyedTable:
         edges = sorted([zones[0], *(edge for gap in gaps for edge in gap), zones[-1]])
         return reduce(or_, map(F.col(ZONE).between, edges[::2], edges[1::2]))
 
-    def _history(self, before: float) -> DataFrame:
-        folds = (fold for fold in self._folded.newest_first() if fold[0] < before)
-        start, folded = next(folds, (-1, None))
-        recent = [path for n, path in self._changes.complete(start + 1).items() if n < before]
-        parts = [self._folded.read_folders([folded])] if folded else []
-        if recent or not parts:
-            parts.append(self._changes.read_folders(recent))
-        return stack(parts)
+    def _history(self, before: float, since: int = 0) -> DataFrame:
+        """The rows of the upserts from `since` to just below `before`, folded where possible."""
+        folds, upserts = [], []
+        end = min(before, self.next_version())
+        while end > since:
+            if end % self._fold_every == 0 and (fold := self._folded.find(end - 1)):
+                start = self._fold_start(end)
+                folds.append(fold)
+            else:
+                start = (end - 1) // self._fold_every * self._fold_every
+                upserts += [path for n, path in self._changes.complete(start).items() if n < end]
+            end = start
+        return self._changes.read_folders([*folds, *upserts])
+
+    def _fold_start(self, end: int) -> int:
+        """The first upsert of the fold that ends just below `end`."""
+        folds = end // self._fold_every
+        return (folds & (folds - 1)) * self._fold_every
+
+    def _latest(self, history: DataFrame) -> DataFrame:
+        return first_per_key(history, self.keys, self._order)
 
     def _fold(self, history: DataFrame) -> DataFrame:
-        return first_per_key(history, self.keys, self._order).where(~F.col("_deleted"))
+        return self._latest(history).where(~F.col("_deleted"))

@@ -76,6 +76,25 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_folds(spark, out):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_a_fold_rewrites_only_recent_upserts_and_keeps_their_deletions(spark, out):
+    table = KeyedTable(spark, out, "id", fold_every=2)
+    table.upsert(spark.range(1_000).withColumn("gone", F.lit(False)), delete_if="gone")
+    for key in range(5):
+        table.upsert(spark.range(key, key + 1).withColumn("gone", F.lit(True)), delete_if="gone")
+    folders = {path.rpartition("/")[0] for path in table.read().inputFiles()}
+    assert sorted(spark.read.parquet(folder).count() for folder in folders) == [2, 997]
+    for reader in (table, KeyedTable(spark, out, "id", fold_every=3)):
+        assert bag(reader.read()) == bag((key,) for key in range(5, 1_000))
+
+
+def test_upserts_count_although_their_fold_was_never_written(spark, out):
+    table, versions = KeyedTable(spark, out, "id", fold_every=2), [0, 1, 2, 5, 8, 11, 12]
+    for version in versions:
+        table.upsert(spark.range(version, version + 1), version)
+    for before in (4, 6, 12, 99):
+        assert bag(table.read(before)) == bag((n,) for n in versions if n < before)
+
+
 def test_a_lookup_reads_a_small_part_of_a_large_table(spark, as_on_large_tables, out, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_LISTED_ZONES", 500)
     by_hash = KeyedTable(spark, f"{out}/hash", "id")
