@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from patronkit.llm.corpus import ROW_KEY, WORD, attach, join_findings, keyed_texts, single_spaced
 from patronkit.llm.ragged import MIXER, word_hashes
-from patronkit.llm.runtime import Columns, map_chunks, store, store_outcome
+from patronkit.llm.runtime import Columns, across_cores, map_chunks, store, store_outcome
 from patronkit.operators.joins import skew_join
 from patronkit.operators.sizing import shuffle_partitions
 
@@ -113,7 +113,7 @@ def variant_keys(words: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray
 
 def _removed_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """Per row key, the numbers of the lines to be `removed`, `n_near` of them as near repeats."""
-    lines = _summarize_lines(texts, max_edits, min_words)
+    lines = _summarize_lines(across_cores(texts), max_edits, min_words)
     noted = store_outcome(texts.sparkSession, lambda: _copies_and_suspects(store(lines)))
     repeats = noted.where("is_copy")
     if max_edits:

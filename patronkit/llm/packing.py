@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from patronkit.llm.corpus import ROW_KEY, ROW_KEY_FIELDS, doc_id, row_key, valid_text
 from patronkit.llm.ragged import Ragged, ranges
-from patronkit.llm.runtime import Columns, map_chunks, store
+from patronkit.llm.runtime import Columns, across_cores, map_chunks, store
 from patronkit.llm.tokenization import CHUNK_BYTES, TokenizerFile
 from patronkit.operators.joins import list_join
 from patronkit.operators.sequences import TotalBefore, scan
@@ -73,7 +73,7 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int) -> Data
         }
 
     return map_chunks(
-        docs.select(*row_key(), doc_id(), valid_text()),
+        across_cores(docs.select(*row_key(), doc_id(), valid_text())),
         cut,
         f"{ROW_KEY_FIELDS}, doc_id bigint, piece int, start bigint, length bigint, ids binary",
         chunk_bytes=CHUNK_BYTES,

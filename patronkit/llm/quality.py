@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.llm.corpus import ROW_KEY, WORD, doc_id, row_key, whole_text, without, words_of
-from patronkit.llm.runtime import store
+from patronkit.llm.runtime import across_cores, store
 from patronkit.operators.joins import skew_join
 
 SYMBOL = r"[#*$%&|<>]"
@@ -68,7 +68,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     texts = docs.select(
         *row_key(host), doc_id(), domain_of(F.col(host)).alias("domain"), whole_text()
     )
-    judged = _with_failures(store(_measure(texts)), rules)
+    judged = _with_failures(store(_measure(across_cores(texts))), rules)
     hosts = store(
         judged.groupBy("domain").agg(
             F.count("*").alias("count"), F.count_if(F.col("failed_rules") != "").alias("failures")

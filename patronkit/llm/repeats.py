@@ -35,7 +35,7 @@ from patronkit.llm.corpus import (
     whole_text,
 )
 from patronkit.llm.ragged import Ragged, gram_hashes, ranges, slice_digests
-from patronkit.llm.runtime import Columns, map_chunks, store, store_outcome
+from patronkit.llm.runtime import Columns, across_cores, map_chunks, store, store_outcome
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import skew_join
 from patronkit.operators.sizing import shuffle_partitions
@@ -99,7 +99,9 @@ class RepeatSearch:
 
     def _with_shared_anchor(self, texts: DataFrame) -> DataFrame:
         fields = f"{_STRETCH_FIELDS}, digest bigint"
-        stretches = store(map_chunks(texts, self._cut, fields, chunk_bytes=_CUT_CHUNK_BYTES))
+        stretches = store(
+            map_chunks(across_cores(texts), self._cut, fields, chunk_bytes=_CUT_CHUNK_BYTES)
+        )
         shared = store(stretches.groupBy("anchor").count().where(F.col("count") > 1))
         return skew_join(stretches, shared, "anchor", "left_semi", spread_by=_PLACE, counts=shared)
 

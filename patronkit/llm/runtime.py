@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from weakref import WeakSet
 
@@ -17,12 +17,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import patronkit
+from patronkit.operators.sizing import estimated_bytes
 from patronkit.session import session_settings
 from patronkit.storage.workspace import materialize_outcome, new_folder
 
 # Text handed to a function at once. Its working arrays are some tens of times as large.
 CHUNK_BYTES = 1024 * 1024
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)}
+# Less stored text than this is not worth a task of its own.
+MIN_TASK_BYTES = 512 * 1024
 
 _STEP_SETTINGS = {
     # Once a step is stored nothing reads its shuffle files, which can be as large as the corpus.
@@ -47,6 +50,20 @@ def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
         return materialize_outcome(spark, compute)
 
 
+def across_cores(texts: DataFrame) -> DataFrame:
+    """Deal out texts that lie in so few files that most cores would have nothing to read.
+
+    Working on a text costs far more than moving it. A corpus with a file or a split for every
+    second core is returned as it is, so nothing large is ever shuffled for this.
+    """
+    spark, size = texts.sparkSession, estimated_bytes(texts)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    few_splits = 2 * size <= tasks * spark._jconf.filesMaxPartitionBytes()
+    if few_splits and 0 < 2 * len(texts.inputFiles()) <= tasks:
+        return texts.repartition(tasks)
+    return texts
+
+
 def map_chunks(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
@@ -71,7 +88,7 @@ def map_chunks(
 
 
 def chunks(
-    batches: Iterator[pa.RecordBatch], sized_by: str, chunk_bytes: int
+    batches: Iterable[pa.RecordBatch], sized_by: str, chunk_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that no part exceeds `chunk_bytes` by more than one row."""
     for batch in batches:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from patronkit.llm.corpus import ROW_KEY, ROW_KEY_FIELDS, attach, doc_id, row_key, whole_text
-from patronkit.llm.runtime import Columns, map_chunks, store
+from patronkit.llm.runtime import Columns, across_cores, map_chunks, store
 from patronkit.operators.graph import connected_components
 from patronkit.operators.joins import skew_join
 from patronkit.operators.ranking import first_per_key
@@ -98,9 +98,10 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key, id, fingerprint and `group`. Copies are linked once, as one fingerprint."""
+    texts = docs.select(*row_key(), doc_id(), whole_text().cast("binary").alias("text"))
     rows = store(
         map_chunks(
-            docs.select(*row_key(), doc_id(), whole_text().cast("binary").alias("text")),
+            across_cores(texts),
             partial(_with_fingerprints, shingle_words),
             f"{ROW_KEY_FIELDS}, doc_id bigint, fingerprint bigint",
         )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from patronkit.llm.corpus import doc_id, valid_text
 from patronkit.llm.ragged import HashList
-from patronkit.llm.runtime import Columns, map_chunks, store
+from patronkit.llm.runtime import Columns, across_cores, map_chunks, store
 from patronkit.llm.subword_model import Bags, SubwordClassifier, Subwords, train
 from patronkit.operators.combining import stack
 
@@ -68,7 +68,7 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_chunks(
-        docs.select(doc_id(), valid_text()),
+        across_cores(docs.select(doc_id(), valid_text())),
         lambda chunk: {"doc_id": chunk["doc_id"], "score": shared.value.score(chunk["text"])},
         "doc_id bigint, score double",
     )
