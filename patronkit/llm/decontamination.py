@@ -5,15 +5,14 @@ passages, and each passage is a query that retrieves all items above a threshold
 A retrieved item has leaked if enough of its question or its answer is there word for word. Case and
 punctuation are ignored.
 
-The index goes to the documents, so they are never shuffled. An index too large for that is cut into
-parts, and the corpus is read once per part.
+The index goes to the documents, which are read once and not shuffled. An index too large for that
+is cut into parts: the corpus is then read once per part, and the parts' findings are joined to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -21,11 +20,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from patronkit.llm.block_max import BlockMaxIndex
-from patronkit.llm.corpus import ROW_KEY, ROW_KEY_FIELDS, doc_id, row_key, valid_text, without
+from patronkit.llm.corpus import ROW_KEY, doc_id, row_key, valid_text, without
 from patronkit.llm.ragged import Ragged, fold_words, gram_hashes, word_hashes
-from patronkit.llm.runtime import Columns, map_chunks, store
+from patronkit.llm.runtime import CHUNK_BYTES, Columns, across_cores, chunks, map_chunks, store
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import skew_join
 
@@ -36,12 +36,14 @@ BM25_K1, BM25_B = 1.2, 0.75
 # Bounds a broadcast part of the index at about 70 MB.
 MAX_INDEX_WORDS = 1_000_000
 
-_LEAK_FIELDS = {
-    "item_id": "bigint",
-    "score": "double",
-    "question_overlap": "double",
-    "answer_overlap": "double",
-}
+_LEAK = pa.struct(
+    {
+        "score": pa.float64(),
+        "item_id": pa.int64(),
+        "question_overlap": pa.float64(),
+        "answer_overlap": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -80,16 +82,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     null or empty is null. Items with fewer than five words prove nothing and are never found, and
     repeated items count once. Null and empty texts have no leaks.
     """
-    leak = F.struct("score", *(name for name in _LEAK_FIELDS if name != "score"))
-    leaks = _leaks(docs, items, rules).groupBy(*ROW_KEY).agg(F.collect_set(leak).alias("leaks"))
-    best_first = F.sort_array(F.coalesce("leaks", F.array()), asc=False)
-    rows = docs.select(*row_key(), doc_id())
-    return rows.join(leaks, ROW_KEY, "left").select("doc_id", best_first.alias("leaks"))
+    leaks, earlier = _search(docs, items, rules)
+    rows = across_cores(docs).select(*row_key(), doc_id(), leaks.alias("leaks"))
+    if earlier:
+        more = stack(earlier).groupBy(*ROW_KEY).agg(F.collect_set("leak").alias("more"))
+        both = F.concat("leaks", F.coalesce("more", F.array()))
+        rows = rows.join(more, ROW_KEY, "left").withColumn("leaks", both)
+    return rows.select("doc_id", F.sort_array(F.array_distinct("leaks"), asc=False).alias("leaks"))
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged."""
-    return without(docs, _leaks(docs, items, rules))
+    leaks, earlier = _search(docs, items, rules)
+    clean = docs.where(F.size(leaks) == 0)
+    return without(clean, stack(earlier)) if earlier else clean
 
 
 @dataclass(frozen=True)
@@ -101,6 +107,21 @@ class _IndexPart:
     question_words: np.ndarray
     words: Ragged
 
+    def leaks_in(self, texts: Ragged, rules: LeakRules) -> list[list[tuple]]:
+        """Each text's leaks. An item's passages are verified, best first, until one holds."""
+        hits: dict[tuple[int, int], list[tuple[float, int]]] = {}
+        for row, start, item, score in self.retrieve(texts, rules):
+            hits.setdefault((row, item), []).append((score, start))
+        leaks = [[] for _ in range(len(texts))]
+        for (row, item), passages in hits.items():
+            reach = len(self.words[item])
+            for score, start in sorted(passages, reverse=True):
+                around = texts[row][max(start - reach, 0) : start + 2 * rules.stride + reach]
+                if overlaps := self.verify(item, around, rules):
+                    leaks[row].append((score, self.item_ids[item].as_py(), *overlaps))
+                    break
+        return leaks
+
     def retrieve(self, texts: Ragged, rules: LeakRules) -> Iterator[tuple[int, int, int, float]]:
         """Row, passage start, item and score of every hit."""
         positions, lists = self.postings.terms.look_up(gram_hashes(texts.values, TERM_WORDS))
@@ -133,8 +154,11 @@ class _IndexPart:
         return None
 
 
-def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    """The row key and `_LEAK_FIELDS` of each leak."""
+def _search(docs: DataFrame, items: DataFrame, rules: LeakRules) -> tuple[Column, list[DataFrame]]:
+    """A row's leaks from the last part of the index, and row key and `leak` from each other part.
+
+    The other parts are searched at once and released, so an executor holds one part at a time.
+    """
     parts = [valid_text(part).alias(part) for part in ("question", "answer")]
     entries = store(
         map_chunks(
@@ -147,15 +171,29 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
         .withColumn("entry", F.monotonically_increasing_id())
     )
     postings = store(_bm25_postings(entries, rules.stride))
-    fields = ", ".join([ROW_KEY_FIELDS, *map(" ".join, _LEAK_FIELDS.items())])
-    texts = docs.select(*row_key(), valid_text())
-    found = []
-    for in_part in _parts(entries):
+
+    def share(in_part: Column) -> Broadcast[_IndexPart]:
         index = _load_part(entries.where(in_part), postings.where(in_part))
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        found.append(store(map_chunks(texts, partial(_search, shared, rules), fields)))
+        return docs.sparkSession.sparkContext.broadcast(index)
+
+    *others, last = _parts(entries)
+    found = []
+    for shared in map(share, others):
+        leak = F.explode(_leaks(shared, rules)).alias("leak")
+        found.append(store(across_cores(docs).select(*row_key(), leak)))
         shared.destroy()
-    return stack(found)
+    return _leaks(share(last), rules), found
+
+
+def _leaks(shared: Broadcast[_IndexPart], rules: LeakRules) -> Column:
+    @F.arrow_udf(from_arrow_type(pa.list_(_LEAK)))
+    def leaks_in(texts: pa.Array) -> pa.Array:
+        leaks = []
+        for chunk in chunks([pa.record_batch({"text": texts})], "text", CHUNK_BYTES):
+            leaks += shared.value.leaks_in(word_hashes(chunk["text"], fold_words), rules)
+        return pa.array(leaks, pa.list_(_LEAK))
+
+    return leaks_in(valid_text())
 
 
 def _tokenize_items(chunk: pa.RecordBatch) -> Columns:
@@ -211,23 +249,3 @@ def _load_part(entries: DataFrame, postings: DataFrame) -> _IndexPart:
         items["question_words"].to_numpy(),
         Ragged.from_lengths(words.flatten().to_numpy().view(np.uint64), words.value_lengths()),
     )
-
-
-def _search(shared: Broadcast[_IndexPart], rules: LeakRules, chunk: pa.RecordBatch) -> Columns:
-    index, texts = shared.value, word_hashes(chunk["text"], fold_words)
-    hits: dict[tuple[int, int], list[tuple[float, int]]] = {}
-    for row, start, item, score in index.retrieve(texts, rules):
-        hits.setdefault((row, item), []).append((score, start))
-    rows, leaks = [], []
-    for (row, item), passages in hits.items():
-        reach = len(index.words[item])
-        for score, start in sorted(passages, reverse=True):
-            around = texts[row][max(start - reach, 0) : start + 2 * rules.stride + reach]
-            if overlaps := index.verify(item, around, rules):
-                rows.append(row)
-                leaks.append((index.item_ids[item].as_py(), score, *overlaps))
-                break
-    return {
-        **{name: chunk[name].take(pa.array(rows, pa.int64())) for name in ROW_KEY},
-        **{name: [leak[field] for leak in leaks] for field, name in enumerate(_LEAK_FIELDS)},
-    }

@@ -9,7 +9,7 @@ from patronkit.llm import block_max, decontamination, jobs
 from patronkit.llm.block_max import BlockMaxIndex
 from patronkit.llm.decontamination import drop_leaks, find_leaks, split_questions
 from tests.llm.corpora import frame, odd_documents, prose, stored_documents, stored_rows
-from tests.support import bag, by_key
+from tests.support import bag, by_key, physical_plan
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -76,6 +76,22 @@ def test_only_rows_with_leaks_are_dropped(spark, leaked):
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
+def test_leaks_from_every_part_of_a_large_index_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_INDEX_WORDS", 150)
+    items = [(n, prose(200 + n, 30), None) for n in range(8)]
+    docs = frame(spark, [*((100 + n, text) for n, text, _ in items), *odd_documents()])
+    kept = drop_leaks(docs, spark.createDataFrame(items, ITEMS))
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept.select("doc_id", "text")) == bag(odd_documents())
+
+
+@pytest.mark.parametrize("operator", [find_leaks, drop_leaks])
+def test_documents_are_read_and_searched_once_and_not_shuffled(spark, small_dir, operator):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    plan = physical_plan(operator(docs, spark.createDataFrame([(1, prose(1, 30), None)], ITEMS)))
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+
+
 def test_the_leaks_of_the_sample_corpus(spark, medium_dir):
     items = [text.upper() for (text,) in stored_rows(medium_dir, "benchmark", "text")]
     texts = {doc_id: text.upper() for doc_id, text in stored_documents(medium_dir)}
