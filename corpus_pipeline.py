@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, all documents that the stage before it kept, and the data folder. Its
-result is written as Parquet and read back, so a lost executor costs no finished stage and each
-stage's output can be inspected.
+result is written as Parquet and read back, so neither a lost executor nor a stopped run costs a
+finished stage, and each stage's output can be inspected.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from patronkit.llm.quality import drop_low_quality
 from patronkit.llm.simhash import drop_near_duplicates
 from patronkit.session import build_session
 from patronkit.sources.shop import read_table
-from patronkit.storage.workspace import output_folder
+from patronkit.storage.tables import Table
+from patronkit.storage.workspace import output_folder, temporary_steps
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,18 +59,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and pack the table `documents`, leaving each stage's result under its name."""
+    """Clean and pack the table `documents`, leaving each stage's result under its name.
+
+    Started again on the same `out_dir`, it goes on after the last stage that was finished there.
+    """
     folder = output_folder(spark, out_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result = Table(spark, f"{folder}/{name}")
+        if not result.exists():
+            with temporary_steps(spark):
+                result.publish(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="folder that holds <table>.parquet")
-    parser.add_argument("--out", required=True, help="new folder for the stages' results")
+    parser.add_argument("--out", required=True, help="a new folder, or that of a stopped run")
     arguments = parser.parse_args()
     run(build_session(), arguments.data, arguments.out)
