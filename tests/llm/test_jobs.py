@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from patronkit.equivalent_sql import equivalent_sql
 from patronkit.llm import __main__ as command_line
 from patronkit.llm import jobs
-from tests.llm.corpora import frame, odd_documents, prose
+from patronkit.storage.tables import Table
+from patronkit.storage.workspace import materialize, shared_root
+from tests.llm.corpora import frame, odd_documents, prose, stored_documents
 from tests.support import assert_matches_sql, bag
 
 
@@ -36,6 +42,29 @@ def test_the_command_line_stores_a_result(spark, small_dir, out, capsys, monkeyp
     assert bag(stored) == bag(jobs.url_verdicts(spark, small_dir))
 
 
+def test_a_stopped_pipeline_resumes_and_leaves_no_steps(spark, small_dir, out, monkeypatch):
+    started = []
+
+    def steady(spark, docs, data_dir):
+        started.append("steady")
+        return materialize(docs)
+
+    def fails_once(spark, docs, data_dir):
+        started.append("fails_once")
+        return docs.where(F.assert_true((F.col("doc_id") != 7) | (len(started) > 2)).isNull())
+
+    def steps() -> set[Path]:
+        return set(Path(shared_root(spark)).glob("patronkit/step-*"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", steady), ("second", fails_once)])
+    before = steps()
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, small_dir, out)
+    result = corpus_pipeline.run(spark, small_dir, out)
+    assert bag(result.select("doc_id", "text")) == bag(stored_documents(small_dir))
+    assert started == ["steady", "fails_once", "fails_once"] and steps() == before
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, out):
     footer, item = "a made-up footer that many pages carry", prose(50, 30)
     clean = {100 + n: prose(100 + n, 80) for n in range(40)}
@@ -53,7 +82,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, out):
     pieces = corpus_pipeline.run(spark, str(tmp_path), out).collect()
 
     for gone, (name, _) in enumerate(corpus_pipeline.STAGES[:-1], 1):
-        kept = spark.read.parquet(f"{out}/{name}")
+        kept = Table(spark, f"{out}/{name}").read()
         assert kept.dtypes == docs.dtypes
         rows = kept.select("doc_id", "text").collect()
         assert sorted(row.doc_id for row in rows if row.doc_id in planted) == list(planted)[gone:]
