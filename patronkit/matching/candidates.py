@@ -2,11 +2,15 @@
 
 A guest and an account meet under a compound key for every combination of things that they share:
 the name or a word of it, the mailbox, the phone number, and a project. A guest also takes part
-under the mailboxes and numbers that are one typing error from its own. So however many accounts
-share a name, the one that also has a near number is alone, or nearly, under the longer key.
-
-All accounts under a key agree with the guest in what the key holds, and any that agrees in more is
-met under a longer one. The first n records under each key therefore contain the guest's n best.
+under the mailboxes within two edits of its own, and the numbers within one typing error. So however
+many accounts share a name, the one that also has a near number is alone, or nearly, under the
+longer key.
+
+A missing field scores otherwise than a conflicting one, so a key's accounts are grouped by what
+they lack. Under the longest key that an account shares with a guest, the others of its group can
+differ from it only by agreeing where it conflicts. The first n records of each group therefore
+contain the guest's n best, provided that no conflict scores above an agreement. As a very common
+name can score below a shared word, the first n with a name other than the guest's are taken too.
 """
 
 from __future__ import annotations
@@ -15,22 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.keys import is_account_key
-from patronkit.matching.contacts import one_edit_pairs
+from patronkit.matching.contacts import one_edit_pairs, two_edit_pairs
 from patronkit.operators.combining import stack
-from patronkit.operators.joins import skew_join
+from patronkit.operators.joins import grid_join, skew_join
 from patronkit.operators.ranking import top_per_key
+from patronkit.operators.sizing import shuffle_partitions
 from patronkit.storage.workspace import materialize
 
 PAIR = ["guest_key", "account_key"]
 
 
-def candidate_pairs(people: DataFrame, purchases: DataFrame, n: int) -> DataFrame:
+def candidate_pairs(people: DataFrame, purchases: DataFrame, n: int | None) -> DataFrame:
     """Distinct pairs of a guest and an account that share a name, or nearly a mailbox or number.
 
     `people` has `name`, `email`, `phone` and their hash `record`. Of accounts with the same record,
-    the first under a key stands for all.
+    the first of a group stands for all. If `n` is None, every pair is given.
     """
-    keyed = materialize(_contact_keys(people))
+    keyed = materialize(_contact_keys(materialize(_with_gaps(people, purchases))))
     shared = materialize(
         keyed.groupBy("key")
         .agg(F.count("*").alias("count"), F.count_if(is_account_key()).alias("accounts"))
@@ -42,8 +47,18 @@ def candidate_pairs(people: DataFrame, purchases: DataFrame, n: int) -> DataFram
     keyed = stack([keyed, by_project.withColumn("key", F.xxhash64("key", "project_id"))])
 
     guests, accounts = guests_and_accounts(keyed)
-    records = accounts.groupBy("key", "record").agg(F.min("account_key").alias("account_key"))
-    firsts = materialize(top_per_key(records.drop("record"), "key", ["account_key"], n))
+    if n is None:
+        met = grid_join(
+            guests, accounts, "key", spread_left="guest_key", spread_right="account_key"
+        )
+        return met.select(*PAIR).distinct()
+    group = ["key", "gaps"]
+    first = F.min("account_key").alias("account_key")
+    records = accounts.groupBy(*group, "name", "record").agg(first)
+    # No name has more than n of the first 2n, which leaves n whichever name is the guest's.
+    namesakes = top_per_key(records, [*group, "name"], ["account_key"], n)
+    firsts = top_per_key(namesakes, group, ["account_key"], 2 * n)
+    firsts = materialize(firsts.select("key", "account_key"))
     return skew_join(guests, firsts, "key", spread_by="guest_key").select(*PAIR).distinct()
 
 
@@ -55,6 +70,14 @@ def guests_and_accounts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _with_gaps(people: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Add `gaps`, with a bit each for a lack of name, mailbox, number and purchases."""
+    buyers = purchases.select("profile_key", F.lit(True).alias("has_bought")).distinct()
+    fields = ("name", "email", "phone", "has_bought")
+    gaps = sum(F.isnull(field).cast("int") * 2**bit for bit, field in enumerate(fields))
+    return people.join(buyers, "profile_key", "left").withColumn("gaps", gaps)
+
+
 def _contact_keys(people: DataFrame) -> DataFrame:
     """Each profile under every `key` that holds at least its whole name, a mailbox or a number."""
 
@@ -64,9 +87,9 @@ def _contact_keys(people: DataFrame) -> DataFrame:
     # The space tells a word from a whole name of one word.
     others = {"name": F.transform(F.split("name", " "), lambda word: F.concat(word, F.lit(" ")))}
     keyed = people
-    for field in ("email", "phone"):
-        distinct = people.select(F.col(field).alias("value")).dropna().distinct()
-        typos = _typos(distinct).toDF(field, f"near_{field}")
+    numbers = people.select(F.col("phone").alias("value")).dropna().distinct()
+    for field, near in {"email": _near_mailboxes(people), "phone": _typos(numbers)}.items():
+        typos = near.toDF(field, f"near_{field}")
         keyed = skew_join(keyed, typos, field, "left", spread_by="profile_key")
         others[field] = F.when(~is_account_key(), F.col(f"near_{field}"))
     for field, more in others.items():
@@ -74,7 +97,16 @@ def _contact_keys(people: DataFrame) -> DataFrame:
         keyed = keyed.withColumn(f"by_{field}", any_or_none_of(values))
     telling = (F.col("by_name") == F.col("name")) | (F.concat("by_email", "by_phone") != "")
     key = F.xxhash64("by_name", "by_email", "by_phone").alias("key")
-    return keyed.where(telling).select("profile_key", "record", key)
+    return keyed.where(telling).select("profile_key", "name", "record", "gaps", key)
+
+
+def _near_mailboxes(people: DataFrame) -> DataFrame:
+    """For the guests' mailboxes, those of accounts that are one or two edits away."""
+    sides = (side.select("email").dropna().distinct() for side in guests_and_accounts(people))
+    # A fixed number of parts: mailboxes yield far more work per byte than Spark would assume.
+    parts = shuffle_partitions(people.sparkSession)
+    pairs = two_edit_pairs(*(side.repartition(parts, "email") for side in sides))
+    return materialize(pairs.groupBy("value").agg(F.collect_list("other").alias("others")))
 
 
 def _typos(values: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ MAX_HOLDERS = 10
 
 CONTACT = ["contact_kind", "contact_value"]
 
+# Variants are made of this much of a text. That bounds their number and loses no pair.
+VARIANT_CHARS = 64
+
 
 def contact_values(profiles: DataFrame, **kinds: Column) -> DataFrame:
     """One row per profile and non-null contact value; by default its email and its phone."""
@@ -78,6 +83,40 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     )
 
 
+def two_edit_pairs(values: DataFrame, others: DataFrame) -> DataFrame:
+    """All pairs of a `value` and an `other` one or two edits apart, from two lists of texts.
+
+    Such texts have a common variant, which each reaches by deleting at most two characters, and so
+    have their beginnings. The texts are joined on those variants, and then compared whole.
+    """
+    text = F.col("text")
+
+    def deleting(whole: Column, start: Column, then: Callable[[Column, Column], Column]) -> Column:
+        # The place after the last character deletes nothing.
+        places = F.sequence(start, F.length(whole) + 1)
+        shorter = F.transform(places, lambda at: F.overlay(whole, F.lit(""), at, F.lit(1)))
+        return F.transform(shorter, lambda rest, offset: then(rest, start + offset))
+
+    hashes = deleting(
+        F.left(text, F.lit(VARIANT_CHARS)),
+        F.lit(1),
+        lambda once, at: deleting(once, at, lambda twice, _: F.xxhash64(twice)),
+    )
+    variant = F.explode(F.array_distinct(F.flatten(hashes))).alias("variant")
+    id_a, id_b = F.xxhash64(text).alias("id_a"), F.xxhash64(text).alias("id_b")
+    values, others = values.toDF("text"), others.toDF("text")
+    # Spark's estimate ignores the explode and could otherwise choose to broadcast the variants.
+    met = values.select(id_a, variant).hint("merge").join(others.select(id_b, variant), "variant")
+    return (
+        met.select("id_a", "id_b")
+        .distinct()
+        .join(values.select(id_a, text.alias("value")), "id_a")
+        .join(others.select(id_b, text.alias("other")), "id_b")
+        .where(F.levenshtein("value", "other", 2) > 0)
+        .select("value", "other")
+    )
+
+
 def mistyped_emails(profiles: DataFrame) -> DataFrame:
     """The pairs of addresses that are one edit apart, with the number of profiles of each."""
     addresses = profiles.groupBy(email_value().alias("email")).count().dropna()

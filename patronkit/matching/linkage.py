@@ -49,6 +49,13 @@ def merge_candidates(
         counts[by_chance][tuple(pattern)] = pairs
     model = MatchModel.fit(counts[False], counts[True], accounts * (everyone - accounts))
 
+    unsettled = _unsettled_guests(described, model)
+    if not unsettled.isEmpty():
+        guests = people.join(unsettled, "profile_key", "left_semi")
+        rest = candidate_pairs(stack([guests, people.where(is_account_key())]), purchases, None)
+        rest = materialize(rest.withColumn("by_chance", F.lit(False)))
+        compared = stack([compared, _compare(rest, described, purchases)])
+
     scored = compared.where(~F.col("by_chance")).withColumn("log_odds", model.log_odds())
     best_first = [F.desc("log_odds"), "account_key"]
     records = first_per_key(scored, ["guest_key", "record"], best_first)
@@ -106,6 +113,19 @@ def _described(people: DataFrame, purchases: DataFrame, everyone: int) -> DataFr
     )
 
 
+def _unsettled_guests(described: DataFrame, model: MatchModel) -> DataFrame:
+    """The guests for whom a conflict scores above an agreement, so that any account may be best."""
+    person = F.col("person")
+    name, email, phone, purchase = AGREEMENTS
+    out_of_order = (
+        (person["name"].isNotNull() & model.favours_conflict(name))
+        | (person["email"].isNotNull() & model.favours_conflict(email, person["bits"]["email"]))
+        | (person["phone"].isNotNull() & model.favours_conflict(phone, person["bits"]["phone"]))
+        | (person["has_bought"] & model.favours_conflict(purchase))
+    )
+    return described.where(~is_account_key() & out_of_order).select("profile_key")
+
+
 def _random_pairs(people: DataFrame, lots: int) -> DataFrame:
     """Each guest with the few accounts that drew the same lot."""
     drawn = people.select("profile_key", F.pmod(F.xxhash64("profile_key"), lots).alias("lot"))

@@ -55,6 +55,13 @@ class MatchModel:
         )
         return self.prior + evidence + log(2) * F.col("rarity_bits")
 
+    def favours_conflict(self, field: str, bits: Column | None = None) -> Column:
+        """Whether a conflict scores above a similar value, or above an equal one of `bits`."""
+        least = F.lit(self.weights[field, "similar"])
+        if bits is not None:
+            least = F.least(least, self.weights[field, "same"] + log(2) * bits)
+        return least < self.weights[field, "different"]
+
     def probability_of(self, pattern: Pattern) -> float:
         """The match probability of one pattern."""
         *levels, rarity_bits = pattern

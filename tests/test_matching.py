@@ -7,10 +7,11 @@ from random import Random
 
 import pytest
 
-from patronkit.matching import jobs
+from patronkit.matching import jobs, linkage
 from patronkit.matching.clusters import golden_records
-from patronkit.matching.contacts import one_edit_pairs
+from patronkit.matching.contacts import one_edit_pairs, two_edit_pairs
 from patronkit.matching.linkage import merge_candidates
+from patronkit.matching.match_model import AGREEMENTS, LEVELS, MatchModel
 from tests.support import bag, by_key, sql_rows
 
 # All names, addresses and phone numbers in this file are made up for the tests.
@@ -34,6 +35,16 @@ def test_one_edit_pairs_equal_brute_force(spark):
     assert bag(found.select("a.text", "b.text")) == bag(expected)
 
 
+def test_two_edit_pairs_equal_brute_force(spark):
+    ends = ["".join(letters) for size in range(5) for letters in product("aé🎭", repeat=size)]
+    texts = [(f"{'xyz' * repeats}{end}",) for end in ends for repeats in (0, 21)]
+    texts += [(f"{end}{'xyz' * 30}",) for end in ends]
+    values = spark.createDataFrame(texts, ["value"]).distinct()
+    every = values.crossJoin(values.toDF("other"))
+    expected = every.where("levenshtein(value, other) IN (1, 2)")
+    assert bag(two_edit_pairs(values, values)) == bag(expected)
+
+
 def test_a_value_is_a_placeholder_from_its_eleventh_holder_on(spark):
     rows = [(f"gid{n}", n, None, None, "ten@x.example", None) for n in range(10)]
     rows += [(f"uid{n}", 100 + n, None, None, "eleven@x.example", None) for n in range(11)]
@@ -109,6 +120,53 @@ def test_a_noisy_twin_comes_first_among_any_number_of_namesakes(spark):
     }
 
 
+def test_namesakes_hide_neither_a_twice_mistyped_mailbox_nor_an_account_without_conflicts(spark):
+    random, rows = Random(3), []
+    for n, last in enumerate(["Lee", "Roe"] * 8):
+        contacts = f"{random.getrandbits(60):x}@x.example", str(random.getrandbits(40))
+        rows.append((f"uid{100 + n}", n, "Ann", last, *contacts))
+    rows += [
+        ("gid1", 0, "Ann", "Lee", "annlee1984@x.example", None),
+        ("uid901", 0, "Ann", "Lee", "anmlee1934@x.example", None),
+        ("gid2", 0, "Ann", "Roe", "roe@y.example", "5550100"),
+        ("uid902", 0, "Ann", "Roe", None, None),
+    ]
+    nothing_bought = spark.createDataFrame([], "profile_key string, project_id long")
+    people = linkage._comparable(spark.createDataFrame(rows, PROFILES))
+    pairs = set(linkage.candidate_pairs(people, nothing_bought, 5).collect())
+    assert {("gid1", "uid901"), ("gid2", "uid902")} <= pairs
+    assert len(pairs) == 2 * (5 + 1)
+
+
+@pytest.mark.parametrize("weights", [(-0.1, 4.0, -2.0), (-0.1, -1.0, 0.5), (-9.0, 4.0, -2.0)])
+def test_linkage_equals_scoring_every_pair(spark, monkeypatch, weights):
+    """With the second and the third weights, a conflict counts for more than an agreement."""
+    by_level = dict(zip(LEVELS, weights))
+    model = MatchModel(-9.0, {item: by_level[item[1]] for item in product(AGREEMENTS, LEVELS)})
+    monkeypatch.setattr(MatchModel, "fit", lambda *_: model)
+    random, rows, bought = Random(5), [], []
+    for key in [*(f"uid{n}" for n in range(600)), *(f"gid{n}" for n in range(80))]:
+        names = [("Ann", "Lee"), ("Ann", "Roe"), ("Bo", "Fay"), (None, None)]
+        mailbox = "".join(random.choices("abcdef", k=random.randint(5, 7)))
+        email = random.choice([None, "none@x.example", *[f"{mailbox}@x.example"] * 3])
+        phone = random.choice([None, "555", "556", *[str(random.getrandbits(40))] * 3])
+        rows.append((key, 0, *random.choices(names, [20, 1, 1, 1])[0], email, phone))
+        bought += [(key, project) for project in random.sample(range(6), random.randrange(3))]
+    profiles = spark.createDataFrame(rows, PROFILES)
+    purchases = spark.createDataFrame(bought, "profile_key string, project_id long")
+
+    def every_pair(people, *_):
+        both = people.alias("g").crossJoin(people.alias("a"))
+        return both.where(
+            "g.profile_key LIKE 'gid%' AND a.profile_key LIKE 'uid%' AND (g.name = a.name"
+            " OR levenshtein(g.email, a.email) <= 2 OR levenshtein(g.phone, a.phone) <= 1)"
+        ).selectExpr("g.profile_key AS guest_key", "a.profile_key AS account_key")
+
+    found = bag(merge_candidates(profiles, purchases))
+    monkeypatch.setattr(linkage, "candidate_pairs", every_pair)
+    assert found == bag(merge_candidates(profiles, purchases))
+
+
 @pytest.mark.parametrize("shop", ["medium_dir", "large_dir"])
 def test_linkage_rediscovers_guests_who_are_known_to_have_registered(spark, request, shop):
     """The model never sees which account claimed a guest id, so those claims are held out."""
