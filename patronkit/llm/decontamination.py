@@ -5,6 +5,9 @@ passages, and each passage is a query that retrieves all items above a threshold
 A retrieved item has leaked if enough of its question or its answer is there word for word. Case and
 punctuation are ignored.
 
+A leak consists of runs of shared words, of which a passage may hold just one. Each item's threshold
+is therefore no more than any of its runs scores, so retrieval rejects nothing that is a leak.
+
 The index goes to the documents, which are read once and not shuffled. An index too large for that
 is cut into parts: the corpus is then read once per part, and the parts' findings are joined to it.
 """
@@ -13,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from patronkit.llm.block_max import BlockMaxIndex
 from patronkit.llm.corpus import ROW_KEY, doc_id, row_key, valid_text, without
-from patronkit.llm.ragged import Ragged, fold_words, gram_hashes, word_hashes
+from patronkit.llm.ragged import HashList, Ragged, fold_words, gram_hashes, word_hashes
 from patronkit.llm.runtime import CHUNK_BYTES, Columns, across_cores, chunks, map_chunks, store
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import skew_join
@@ -33,9 +36,12 @@ TERM_WORDS = 3
 # Only words within a shared run of this length count as overlap.
 RUN_WORDS = 5
 BM25_K1, BM25_B = 1.2, 0.75
-# Bounds a broadcast part of the index at about 70 MB.
+# Bounds a broadcast part of the index at about 80 MB.
 MAX_INDEX_WORDS = 1_000_000
 
+# The index holds scores as multiples of their item's threshold; this is 1 but for rounding.
+_THRESHOLD = 1 - 1e-9
+
 _LEAK = pa.struct(
     {
         "score": pa.float64(),
@@ -48,7 +54,7 @@ _LEAK = pa.struct(
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When an item is retrieved, and when it has leaked.
+    """How an item is scored, and when it has leaked.
 
     Passages start every `stride` words and are twice as long. A score is the item's BM25 score for
     the passage, as a share of that for `stride` words of the item itself, or for all of a shorter
@@ -57,7 +63,6 @@ class LeakRules:
     """
 
     stride: int = 64
-    min_score: float = 0.2
     min_shared_words: int = 13
     min_overlap: float = 0.3
 
@@ -103,6 +108,8 @@ class _IndexPart:
     """Some of the items: their postings, and their words for verifying a hit."""
 
     postings: BlockMaxIndex
+    thresholds: np.ndarray
+    runs: HashList
     item_ids: pa.Array
     question_words: np.ndarray
     words: Ragged
@@ -115,7 +122,7 @@ class _IndexPart:
         leaks = [[] for _ in range(len(texts))]
         for (row, item), passages in hits.items():
             reach = len(self.words[item])
-            for score, start in sorted(passages, reverse=True):
+            for score, start in _to_verify(passages, reach, rules.stride):
                 around = texts[row][max(start - reach, 0) : start + 2 * rules.stride + reach]
                 if overlaps := self.verify(item, around, rules):
                     leaks[row].append((score, self.item_ids[item].as_py(), *overlaps))
@@ -124,22 +131,17 @@ class _IndexPart:
 
     def retrieve(self, texts: Ragged, rules: LeakRules) -> Iterator[tuple[int, int, int, float]]:
         """Row, passage start, item and score of every hit."""
-        positions, lists = self.postings.terms.look_up(gram_hashes(texts.values, TERM_WORDS))
-        rows = texts.rows_at(positions)
-        inside = positions + TERM_WORDS <= texts.offsets[rows + 1]
-        positions, lists, first = positions[inside], lists[inside], texts.offsets[rows[inside]]
-        own = positions - (positions - first) % rules.stride
-        starts = np.concatenate([own, np.maximum(own - rules.stride, first)])
+        starts, lists = _in_passages(texts, self.postings.terms, TERM_WORDS, rules.stride)
+        # Most passages share no run with any item, and so hold no word of a leak.
+        with_run = np.isin(starts, _in_passages(texts, self.runs, RUN_WORDS, rules.stride)[0])
         n_lists = len(self.postings.best)
-        starts, lists = np.divmod(np.unique(starts * n_lists + np.tile(lists, 2)), n_lists)
+        starts, lists = np.divmod(np.unique((starts * n_lists + lists)[with_run]), n_lists)
         starts, lengths = np.unique(starts, return_counts=True)
         queries = Ragged.from_lengths(lists, lengths)
-        # WAND's first step, for all passages at once: most have no pivot at all.
-        bounds = np.bincount(queries.rows(), self.postings.best[lists])
-        for query in np.flatnonzero(bounds >= rules.min_score):
-            row = int(texts.rows_at(starts[query]))
-            for item, score in self.postings.search(queries[query], rules.min_score):
-                yield row, starts[query] - texts.offsets[row], item, score
+        for query, start in enumerate(starts):
+            row = int(texts.rows_at(start))
+            for item, score in self.postings.search(queries[query], _THRESHOLD):
+                yield row, start - texts.offsets[row], item, score * self.thresholds[item]
 
     def verify(self, item: int, passage: np.ndarray, rules: LeakRules) -> list[float | None] | None:
         """The overlap of the item's question and of its answer, if they amount to a leak."""
@@ -154,6 +156,29 @@ class _IndexPart:
         return None
 
 
+def _in_passages(
+    texts: Ragged, grams: HashList, words: int, stride: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each occurrence of one of `grams`, the starts of its two passages, and its number."""
+    positions, numbers = grams.look_up(gram_hashes(texts.values, words))
+    rows = texts.rows_at(positions)
+    inside = positions + words <= texts.offsets[rows + 1]
+    positions, numbers, first = positions[inside], numbers[inside], texts.offsets[rows[inside]]
+    own = positions - (positions - first) % stride
+    return np.concatenate([own, np.maximum(own - stride, first)]), np.tile(numbers, 2)
+
+
+def _to_verify(
+    passages: list[tuple[float, int]], reach: int, stride: int
+) -> Iterator[tuple[float, int]]:
+    """Score and start of the hits, best first, then of the passages within `reach` of two hits."""
+    yield from sorted(passages, reverse=True)
+    for (score, start), (next_score, end) in pairwise(sorted(passages, key=lambda hit: hit[1])):
+        if end - start <= 2 * (reach + 2 * stride):
+            for between in range(start + stride, end, stride):
+                yield max(score, next_score), between
+
+
 def _search(docs: DataFrame, items: DataFrame, rules: LeakRules) -> tuple[Column, list[DataFrame]]:
     """A row's leaks from the last part of the index, and row key and `leak` from each other part.
 
@@ -208,7 +233,7 @@ def _tokenize_items(chunk: pa.RecordBatch) -> Columns:
 
 
 def _bm25_postings(entries: DataFrame, stride: int) -> DataFrame:
-    """`term`, `entry` and the term's `score`, scaled so that one threshold serves all items."""
+    """`term`, `entry`, the term's `score`, and a `threshold` that each run of the entry reaches."""
     n_items, mean_length = entries.agg(F.count("*"), F.avg(F.size("terms"))).first()
     occurrences = (
         entries.select("entry", F.size("terms").alias("length"), F.explode("terms").alias("term"))
@@ -221,8 +246,14 @@ def _bm25_postings(entries: DataFrame, stride: int) -> DataFrame:
     saturation = BM25_K1 * (1 - BM25_B + BM25_B * length / (mean_length or 1))
     bm25 = rarity * frequency * (BM25_K1 + 1) / (frequency + saturation)
     attainable = F.sum(bm25).over(Window.partitionBy("entry")) * F.least(stride / length, F.lit(1))
+    # A term that fills several places of a run scores only once.
+    places = RUN_WORDS - TERM_WORDS + 1
+    least = F.min(bm25 / F.least(frequency, F.lit(places))).over(Window.partitionBy("entry"))
     return skew_join(occurrences, holders, "term", spread_by="entry", counts=holders).select(
-        "term", "entry", (bm25 / attainable).alias("score")
+        "term",
+        "entry",
+        (bm25 / attainable).alias("score"),
+        (places * least / attainable).alias("threshold"),
     )
 
 
@@ -239,13 +270,19 @@ def _parts(entries: DataFrame) -> list[Column]:
 def _load_part(entries: DataFrame, postings: DataFrame) -> _IndexPart:
     items, listed = entries.drop("terms").toArrow().sort_by("entry"), postings.toArrow()
     words = items["words"].combine_chunks()
+    hashes = words.flatten().to_numpy().view(np.uint64)
+    holders = np.searchsorted(items["entry"].to_numpy(), listed["entry"].to_numpy())
+    thresholds = np.zeros(len(items))
+    thresholds[holders] = listed["threshold"].to_numpy()
     return _IndexPart(
         BlockMaxIndex(
             listed["term"].to_numpy().view(np.uint64),
-            np.searchsorted(items["entry"].to_numpy(), listed["entry"].to_numpy()),
-            listed["score"].to_numpy(),
+            holders,
+            listed["score"].to_numpy() / thresholds[holders],
         ),
+        thresholds,
+        HashList(gram_hashes(hashes, RUN_WORDS)),
         items["item_id"].combine_chunks(),
         items["question_words"].to_numpy(),
-        Ragged.from_lengths(words.flatten().to_numpy().view(np.uint64), words.value_lengths()),
+        Ragged.from_lengths(hashes, words.value_lengths()),
     )

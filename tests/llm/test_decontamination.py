@@ -67,6 +67,29 @@ def test_planted_leaks_are_found_wherever_they_lie(spark, monkeypatch, index_wor
     }
 
 
+def test_the_least_overlap_that_is_a_leak_is_found_in_items_of_any_length(spark):
+    short, other, cut = prose(110, 13), prose(111, 13), [prose(120 + n, 5) for n in range(3)]
+    common, halves = prose(112, 13), [prose(130 + n, 7) for n in range(2)]
+    items = [(1, short, prose(113, 50)), (2, prose(114, 900), other)]
+    items += [(3, prose(115, 300), " ".join(cut)), (4, "ho " * 13, prose(116, 80))]
+    items += [(5, prose(117, 100), " ".join(halves))]
+    items += [(10 + n, common, prose(140 + n, 20)) for n in range(40)]
+    planted = {
+        201: (f"{prose(1, 70)} {other}", [2]),
+        202: (f" {prose(2, 130)} ".join(cut), [3]),
+        203: ("ho " * 13, [4]),
+        204: (f"{prose(3, 20)} {halves[0]} {prose(4, 330)} {halves[1]}", [5]),
+        205: (common, list(range(10, 50))),
+        206: (short.rsplit(" ", 1)[0], []),
+        207: (f"{cut[0]} {prose(5, 9)} {cut[2]}", []),
+        **{300 + n: (f"{prose(6, n)} {short} {prose(7, 70)}", [1]) for n in range(0, 140, 3)},
+    }
+    docs = frame(spark, [(doc_id, text) for doc_id, (text, _) in planted.items()])
+    rows = find_leaks(docs, spark.createDataFrame(items, ITEMS)).collect()
+    found = {row.doc_id: sorted(leak.item_id for leak in row.leaks) for row in rows}
+    assert found == {doc_id: leaked for doc_id, (_, leaked) in planted.items()}
+
+
 @pytest.mark.parametrize("leaked", [[], [prose(5, 80), prose(7, 60)]])
 def test_only_rows_with_leaks_are_dropped(spark, leaked):
     docs = frame(spark, odd_documents())
