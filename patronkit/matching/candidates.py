@@ -11,57 +11,137 @@ they lack. Under the longest key that an account shares with a guest, the others
 differ from it only by agreeing where it conflicts. The first n records of each group therefore
 contain the guest's n best, provided that no conflict scores above an agreement. As a very common
 name can score below a shared word, the first n with a name other than the guest's are taken too.
+
+Where a conflict does score above an agreement, a guest reads on in a group until it has met n
+records without such an agreement. No later account can then beat those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.keys import is_account_key
 from patronkit.matching.contacts import one_edit_pairs, two_edit_pairs
+from patronkit.matching.match_model import AGREEMENTS
 from patronkit.operators.combining import stack
-from patronkit.operators.joins import grid_join, skew_join
+from patronkit.operators.joins import skew_join
 from patronkit.operators.ranking import top_per_key
-from patronkit.operators.sizing import shuffle_partitions
-from patronkit.storage.workspace import materialize
+from patronkit.storage.workspace import materialize, materialize_outcome
 
 PAIR = ["guest_key", "account_key"]
 
+_GROUP = ["key", "gaps"]
+# The bits that stand for what two profiles can share.
+NAME, EMAIL, PHONE, PURCHASE, WHOLE_NAME = (2**bit for bit in range(5))
 
-def candidate_pairs(people: DataFrame, purchases: DataFrame, n: int | None) -> DataFrame:
-    """Distinct pairs of a guest and an account that share a name, or nearly a mailbox or number.
 
-    `people` has `name`, `email`, `phone` and their hash `record`. Of accounts with the same record,
-    the first of a group stands for all. If `n` is None, every pair is given.
-    """
-    keyed = materialize(_contact_keys(materialize(_with_gaps(people, purchases))))
-    shared = materialize(
-        keyed.groupBy("key")
-        .agg(F.count("*").alias("count"), F.count_if(is_account_key()).alias("accounts"))
-        .where(F.col("accounts").between(1, F.col("count") - 1))
-    )
-    keyed = materialize(skew_join(keyed, shared, "key", spread_by="profile_key", counts=shared))
+def as_bits(*conditions: Column) -> Column:
+    """A number with a bit for each condition that holds, from `NAME` on."""
+    return sum(F.when(holds, 2**bit).otherwise(0) for bit, holds in enumerate(conditions))
+
+
+def meeting_keys(people: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Profiles under each `key` at which they may meet, with the bits of what the key `holds`."""
+
+    def by_contacts() -> DataFrame:
+        keyed = materialize(_contact_keys(people))
+        shared = materialize(
+            keyed.groupBy("key")
+            .agg(F.count("*").alias("count"), F.count_if(is_account_key()).alias("accounts"))
+            .where(F.col("accounts").between(1, F.col("count") - 1))
+        )
+        keyed = skew_join(keyed, shared, "key", spread_by="profile_key", counts=shared)
+        return keyed.join(_with_gaps(people, purchases).drop("email", "phone"), "profile_key")
+
+    keyed = materialize_outcome(people.sparkSession, by_contacts)
     several = keyed.where(F.col("accounts") > 1)
     by_project = skew_join(purchases, several, "profile_key", spread_by="project_id")
-    keyed = stack([keyed, by_project.withColumn("key", F.xxhash64("key", "project_id"))])
+    longer = {"key": F.xxhash64("key", "project_id"), "holds": F.col("holds") + PURCHASE}
+    return stack([keyed, by_project.withColumns(longer)])
+
 
+def candidate_pairs(
+    people: DataFrame, purchases: DataFrame, n: int, keyed: DataFrame | None = None
+) -> DataFrame:
+    """Distinct pairs of a guest and an account that share a name, or nearly a mailbox or number.
+
+    `people` has `name`, `email`, `phone` and their hash `record`. Of accounts with the same record,
+    the first of a group stands for all. `keyed` are the `meeting_keys`, if the caller has them.
+    """
+    if keyed is None:
+        keyed = meeting_keys(people, purchases)
     guests, accounts = guests_and_accounts(keyed)
-    if n is None:
-        met = grid_join(
-            guests, accounts, "key", spread_left="guest_key", spread_right="account_key"
-        )
-        return met.select(*PAIR).distinct()
-    group = ["key", "gaps"]
     first = F.min("account_key").alias("account_key")
-    records = accounts.groupBy(*group, "name", "record").agg(first)
+    records = accounts.groupBy(*_GROUP, "name", "record").agg(first)
     # No name has more than n of the first 2n, which leaves n whichever name is the guest's.
-    namesakes = top_per_key(records, [*group, "name"], ["account_key"], n)
-    firsts = top_per_key(namesakes, group, ["account_key"], 2 * n)
+    namesakes = top_per_key(records, [*_GROUP, "name"], ["account_key"], n)
+    firsts = top_per_key(namesakes, _GROUP, ["account_key"], 2 * n)
     firsts = materialize(firsts.select("key", "account_key"))
     return skew_join(guests, firsts, "key", spread_by="guest_key").select(*PAIR).distinct()
 
 
+def further_comparisons(
+    keyed: DataFrame, unsettled: DataFrame, n: int, compare: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """Batches of compared pairs that, with the candidates, hold the n best of `unsettled` guests.
+
+    `unsettled` has a `guest_key` and the bits of the agreements that are `harmful` to its score.
+    `compare` adds the `AGREEMENTS` and the account's `record` to pairs. Each batch reaches four
+    times as far into the groups that are still open, and into the accounts of one record.
+    """
+    guests, accounts = guests_and_accounts(keyed)
+    harmful = F.col("harmful")
+
+    def still_open(rows: DataFrame, settled: str) -> DataFrame:
+        left = rows.withColumn("harmful", harmful.bitwiseAND(F.bitwise_not(settled)))
+        return left.where(harmful % WHOLE_NAME > 0)
+
+    guests = skew_join(guests, unsettled, "guest_key", spread_by="key")
+    guests = materialize(still_open(guests, "holds").select("guest_key", "key", "harmful"))
+    sought = guests.select("key").distinct()
+    accounts = skew_join(accounts, sought, "key", "left_semi", spread_by="account_key")
+    accounts = materialize(accounts.select(*_GROUP, "record", "account_key"))
+    groups = accounts.groupBy(*_GROUP).count().where(F.col("count") > 1).drop("count")
+    reading = skew_join(guests, groups, "key", spread_by="guest_key")
+    reading, depth = materialize(still_open(reading, "gaps")), 2
+    while not reading.isEmpty():
+        groups = reading.select(*_GROUP).distinct()
+        members = skew_join(accounts, groups, _GROUP, "left_semi", spread_by="account_key")
+        firsts = materialize(_first_accounts(members, depth, n * depth))
+        met = materialize(skew_join(reading, firsts, _GROUP, spread_by="guest_key"))
+        compared = compare(materialize(met.select(*PAIR).distinct()))
+        yield compared
+        reading, depth = materialize(_unfinished(met.join(compared, PAIR), n)), 4 * depth
+
+
+def _first_accounts(accounts: DataFrame, per_record: int, per_group: int) -> DataFrame:
+    """Each group's first accounts; `ends_record` and `ends_group` mark where more may follow."""
+    twins = top_per_key(accounts, [*_GROUP, "record"], ["account_key"], per_record)
+    twins = twins.withColumn("ends_record", F.col("place") == per_record)
+    firsts = top_per_key(twins, _GROUP, ["account_key"], per_group)
+    return firsts.withColumn("ends_group", F.col("place") == per_group).drop("place", "record")
+
+
+def _unfinished(met: DataFrame, n: int) -> DataFrame:
+    """The guests and groups in which an account that was not met yet may be among the n best."""
+    agreements = [F.col(field) != "different" for field in AGREEMENTS]
+    harm = as_bits(*agreements, F.col(AGREEMENTS[0]) == "same").bitwiseAND(F.col("harmful"))
+    reader = ["guest_key", *_GROUP, "harmful"]
+    records = met.groupBy(*reader, "record").agg(
+        F.min(harm).alias("harm"),
+        F.max("ends_record").alias("ends_record"),
+        F.max("ends_group").alias("ends_group"),
+    )
+    # Accounts of one record differ in their purchases alone.
+    better_twin = F.max(F.col("ends_record") & (F.col("harm") == PURCHASE))
+    better_record = F.max("ends_group") & (F.count_if(F.col("harm") == 0) < n)
+    verdicts = records.groupBy(*reader).agg((better_twin | better_record).alias("open"))
+    return verdicts.where(F.col("open")).drop("open")
+
+
 def guests_and_accounts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows by the kind of their `profile_key`, which becomes `guest_key` or `account_key`."""
     return (
@@ -74,7 +154,7 @@ def _with_gaps(people: DataFrame, purchases: DataFrame) -> DataFrame:
     """Add `gaps`, with a bit each for a lack of name, mailbox, number and purchases."""
     buyers = purchases.select("profile_key", F.lit(True).alias("has_bought")).distinct()
     fields = ("name", "email", "phone", "has_bought")
-    gaps = sum(F.isnull(field).cast("int") * 2**bit for bit, field in enumerate(fields))
+    gaps = as_bits(*map(F.isnull, fields))
     return people.join(buyers, "profile_key", "left").withColumn("gaps", gaps)
 
 
@@ -95,17 +175,17 @@ def _contact_keys(people: DataFrame) -> DataFrame:
     for field, more in others.items():
         values = F.array_prepend(F.coalesce(more, F.array()), F.col(field))
         keyed = keyed.withColumn(f"by_{field}", any_or_none_of(values))
-    telling = (F.col("by_name") == F.col("name")) | (F.concat("by_email", "by_phone") != "")
+    whole_name = F.col("by_name") == F.col("name")
+    telling = whole_name | (F.concat("by_email", "by_phone") != "")
+    holds = as_bits(*(F.col(f"by_{field}") != "" for field in others), whole_name)
     key = F.xxhash64("by_name", "by_email", "by_phone").alias("key")
-    return keyed.where(telling).select("profile_key", "name", "record", "gaps", key)
+    return keyed.where(telling).select("profile_key", key, holds.alias("holds"))
 
 
 def _near_mailboxes(people: DataFrame) -> DataFrame:
     """For the guests' mailboxes, those of accounts that are one or two edits away."""
     sides = (side.select("email").dropna().distinct() for side in guests_and_accounts(people))
-    # A fixed number of parts: mailboxes yield far more work per byte than Spark would assume.
-    parts = shuffle_partitions(people.sparkSession)
-    pairs = two_edit_pairs(*(side.repartition(parts, "email") for side in sides))
+    pairs = two_edit_pairs(*sides)
     return materialize(pairs.groupBy("value").agg(F.collect_list("other").alias("others")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from patronkit.functions.contacts import email_value, phone_value
 from patronkit.functions.keys import is_account_key
 from patronkit.functions.values import named_map
 from patronkit.operators.ranking import top_per_key
+from patronkit.operators.sizing import shuffle_partitions
 from patronkit.storage.workspace import materialize
 
 # A value that more profiles hold than this is a placeholder and identifies nobody.
@@ -21,6 +23,11 @@ CONTACT = ["contact_kind", "contact_value"]
 # Variants are made of this much of a text. That bounds their number and loses no pair.
 VARIANT_CHARS = 64
 
+# Two edits leave all but two of a text's segments as they are.
+SEGMENTS = 6
+# If more texts than this agree in such segments, they are told apart by their variants.
+MAX_LOOKALIKES = 64
+
 
 def contact_values(profiles: DataFrame, **kinds: Column) -> DataFrame:
     """One row per profile and non-null contact value; by default its email and its phone."""
@@ -86,9 +93,81 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
 def two_edit_pairs(values: DataFrame, others: DataFrame) -> DataFrame:
     """All pairs of a `value` and an `other` one or two edits apart, from two lists of texts.
 
-    Such texts have a common variant, which each reaches by deleting at most two characters, and so
-    have their beginnings. The texts are joined on those variants, and then compared whole.
+    Such texts agree in all but two of their `SEGMENTS`, and few others do, so those that do are
+    compared whole. Only crowds, such as numbered mailboxes, are joined on their variants instead,
+    which bounds who meets but takes hundreds of rows per text.
+    """
+    text = F.col("text")
+    id_a, id_b = F.xxhash64(text).alias("id_a"), F.xxhash64(text).alias("id_b")
+    values, others = materialize(values.toDF("text")), materialize(others.toDF("text"))
+    outlines = _outlines(others, [0]).select("outline", id_b)
+    listed = top_per_key(outlines, "outline", ["id_b"], MAX_LOOKALIKES + 1)
+    groups = listed.groupBy("outline").agg(F.collect_list("id_b").alias("ids"))
+    few = F.when(F.size("ids") <= MAX_LOOKALIKES, F.col("ids"))
+    # Spark's estimate ignores the explode and could otherwise choose to broadcast the outlines.
+    sought = _outlines(values, [-1, 0, 1]).select("outline", id_a).hint("merge")
+    met = materialize(
+        sought.join(groups, "outline").select(
+            "id_a",
+            F.when(few.isNull(), F.col("outline")).alias("outline"),
+            F.explode_outer(few).alias("id_b"),
+        )
+    )
+    pairs, crowds = met.select("id_a", "id_b").dropna(), met.select("id_a", "outline").dropna()
+    if not crowds.isEmpty():
+        crowded = outlines.join(crowds.select("outline").distinct(), "outline", "left_semi")
+        pairs = pairs.union(
+            _with_common_variant(
+                values.select(text, id_a).join(crowds, "id_a", "left_semi"),
+                others.select(text, id_b).join(materialize(crowded), "id_b", "left_semi"),
+            )
+        )
+    return (
+        materialize(pairs.distinct())
+        .join(values.select(id_a, text.alias("value")), "id_a")
+        .join(others.select(id_b, text.alias("other")), "id_b")
+        .where(F.levenshtein("value", "other", 2) > 0)
+        .select("value", "other")
+    )
+
+
+def _dealt_out(texts: DataFrame) -> DataFrame:
+    """A fixed number of parts: texts yield far more work per byte than Spark would assume."""
+    return texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+
+
+def _outlines(texts: DataFrame, growths: list[int]) -> DataFrame:
+    """Each `text` with every `outline`: the hash of what is left without two of its segments.
+
+    The text is cut as if edits had changed the length of each of those two by one of the `growths`.
+    Neighbouring segments form one gap, which also covers two edits within one segment.
     """
+    cuts = {
+        (first, second, early if second > first + 1 else 0, early + late)
+        for first, second in combinations(range(SEGMENTS), 2)
+        for early, late in product(growths, repeat=2)
+    }
+    listed = ", ".join(f"struct{cut}" for cut in sorted(cuts))
+    cut = texts.transform(_dealt_out).selectExpr(
+        "text",
+        "length(text) AS size",
+        f"inline(array({listed})) AS (first, second, shift, growth)",
+    )
+    first, second, shift, growth = map(F.col, ("first", "second", "shift", "growth"))
+    unedited = F.col("size") - growth
+
+    def start(segment: Column) -> Column:
+        return (unedited * segment / SEGMENTS).cast("int")
+
+    head = F.left("text", start(first))
+    middle = F.substr("text", start(first + 1) + shift + 1, start(second) - start(first + 1))
+    tail = F.right("text", unedited - start(second + 1))
+    outline = F.xxhash64(unedited, first, second, head, middle, tail)
+    return cut.select("text", outline.alias("outline"))
+
+
+def _with_common_variant(values: DataFrame, others: DataFrame) -> DataFrame:
+    """The `id_a` and `id_b` of texts whose beginnings become equal by up to two deletions each."""
     text = F.col("text")
 
     def deleting(whole: Column, start: Column, then: Callable[[Column, Column], Column]) -> Column:
@@ -103,18 +182,10 @@ def two_edit_pairs(values: DataFrame, others: DataFrame) -> DataFrame:
         lambda once, at: deleting(once, at, lambda twice, _: F.xxhash64(twice)),
     )
     variant = F.explode(F.array_distinct(F.flatten(hashes))).alias("variant")
-    id_a, id_b = F.xxhash64(text).alias("id_a"), F.xxhash64(text).alias("id_b")
-    values, others = values.toDF("text"), others.toDF("text")
+    ours = _dealt_out(values).select("id_a", variant)
+    theirs = _dealt_out(others).select("id_b", variant)
     # Spark's estimate ignores the explode and could otherwise choose to broadcast the variants.
-    met = values.select(id_a, variant).hint("merge").join(others.select(id_b, variant), "variant")
-    return (
-        met.select("id_a", "id_b")
-        .distinct()
-        .join(values.select(id_a, text.alias("value")), "id_a")
-        .join(others.select(id_b, text.alias("other")), "id_b")
-        .where(F.levenshtein("value", "other", 2) > 0)
-        .select("value", "other")
-    )
+    return ours.hint("merge").join(theirs, "variant").select("id_a", "id_b")
 
 
 def mistyped_emails(profiles: DataFrame) -> DataFrame:

@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 from patronkit.functions.contacts import email_value, folded, full_name, phone_value
 from patronkit.functions.keys import is_account_key
 from patronkit.functions.values import named, non_empty, or_zero
-from patronkit.matching.candidates import PAIR, candidate_pairs, guests_and_accounts
+from patronkit.matching.candidates import (
+    PAIR,
+    WHOLE_NAME,
+    as_bits,
+    candidate_pairs,
+    further_comparisons,
+    guests_and_accounts,
+    meeting_keys,
+)
 from patronkit.matching.contacts import CONTACT, contact_values
 from patronkit.matching.match_model import AGREEMENTS, MatchModel
 from patronkit.operators.combining import stack
-from patronkit.operators.joins import skew_join
+from patronkit.operators.joins import grid_join, skew_join
 from patronkit.operators.ranking import first_per_key, top_per_key
-from patronkit.storage.workspace import materialize
+from patronkit.storage.workspace import materialize, materialize_outcome
 
 FIELDS = ("name", "email", "phone")
 
 # How many strangers are taken to hold a value that nobody but the pair was seen with.
 UNSEEN_HOLDERS = 0.02
+# Up to this many projects travel with a profile. Those of bigger buyers are looked up by a join.
+MAX_LISTED_PROJECTS = 64
 
 
 def merge_candidates(
@@ -34,14 +44,16 @@ def merge_candidates(
     people = materialize(_comparable(profiles))
     accounts, everyone = people.agg(F.count_if(is_account_key()), F.count("*")).first()
     lots = max(accounts // random_pairs_per_guest, 1)
+    keyed = meeting_keys(people, purchases)
+    candidates = candidate_pairs(people, purchases, per_guest, keyed)
     drawn = stack(
         [
-            candidate_pairs(people, purchases, per_guest).withColumn("by_chance", F.lit(False)),
+            candidates.withColumn("by_chance", F.lit(False)),
             _random_pairs(people, lots).withColumn("by_chance", F.lit(True)),
         ]
     )
     described = materialize(_described(people, purchases, everyone))
-    compared = materialize(_compare(materialize(drawn), described, purchases))
+    compared = _compare(materialize(drawn), described, purchases)
 
     counts = {False: {}, True: {}}
     patterns = compared.groupBy("by_chance", *AGREEMENTS, "rarity_bits").count()
@@ -49,12 +61,13 @@ def merge_candidates(
         counts[by_chance][tuple(pattern)] = pairs
     model = MatchModel.fit(counts[False], counts[True], accounts * (everyone - accounts))
 
+    def compare_more(pairs: DataFrame) -> DataFrame:
+        return _compare(pairs.withColumn("by_chance", F.lit(False)), described, purchases)
+
     unsettled = _unsettled_guests(described, model)
     if not unsettled.isEmpty():
-        guests = people.join(unsettled, "profile_key", "left_semi")
-        rest = candidate_pairs(stack([guests, people.where(is_account_key())]), purchases, None)
-        rest = materialize(rest.withColumn("by_chance", F.lit(False)))
-        compared = stack([compared, _compare(rest, described, purchases)])
+        further = further_comparisons(keyed, unsettled, per_guest, compare_more)
+        compared = stack([compared, *further])
 
     scored = compared.where(~F.col("by_chance")).withColumn("log_odds", model.log_odds())
     best_first = [F.desc("log_odds"), "account_key"]
@@ -81,7 +94,7 @@ def _comparable(profiles: DataFrame) -> DataFrame:
 
 
 def _described(people: DataFrame, purchases: DataFrame, everyone: int) -> DataFrame:
-    """Each profile as one struct: its fields, how rare each is in `bits`, and `has_bought`.
+    """Each profile as one struct: its fields, how rare each is in `bits`, and what it `bought`.
 
     A value's rarity follows from its holders other than the pair. A name made of common words is
     common even if nobody else happens to have it.
@@ -103,27 +116,38 @@ def _described(people: DataFrame, purchases: DataFrame, everyone: int) -> DataFr
     }
     rarities = counted.groupBy("profile_key").agg(F.struct(*named(bits)).alias("bits"))
     twins = people.where(is_account_key()).groupBy("record").count()
-    buyers = purchases.select("profile_key", F.lit(True).alias("has_bought")).distinct()
-    person = F.struct(*FIELDS, "record", "count", "bits", "has_bought")
+    person = F.struct(*FIELDS, "record", "count", "bits", "bought", "projects")
     return (
         skew_join(people, twins, "record", "left", spread_by="profile_key")
         .join(rarities, "profile_key", "left")
-        .join(buyers, "profile_key", "left")
+        .join(_buyers(purchases), "profile_key", "left")
         .select("profile_key", person.alias("person"))
     )
 
 
+def _buyers(purchases: DataFrame) -> DataFrame:
+    """How many projects each buyer `bought`, and those `projects` if they are few."""
+    sizes = materialize(purchases.groupBy("profile_key").count())
+    big = materialize(sizes.where(F.col("count") > MAX_LISTED_PROJECTS))
+    few = skew_join(purchases, big, "profile_key", "left_anti", spread_by="project_id", counts=big)
+    lists = few.groupBy("profile_key").agg(F.collect_list("project_id").alias("projects"))
+    return sizes.withColumnRenamed("count", "bought").join(lists, "profile_key", "left")
+
+
 def _unsettled_guests(described: DataFrame, model: MatchModel) -> DataFrame:
-    """The guests for whom a conflict scores above an agreement, so that any account may be best."""
-    person = F.col("person")
+    """The guests for whom a conflict scores above an agreement, with those `harmful` agreements."""
+    person, bits = F.col("person"), F.col("person.bits")
     name, email, phone, purchase = AGREEMENTS
-    out_of_order = (
-        (person["name"].isNotNull() & model.favours_conflict(name))
-        | (person["email"].isNotNull() & model.favours_conflict(email, person["bits"]["email"]))
-        | (person["phone"].isNotNull() & model.favours_conflict(phone, person["bits"]["phone"]))
-        | (person["has_bought"] & model.favours_conflict(purchase))
+    harmful = as_bits(
+        person["name"].isNotNull() & model.favours_conflict(name),
+        person["email"].isNotNull() & model.favours_conflict(email, bits["email"]),
+        person["phone"].isNotNull() & model.favours_conflict(phone, bits["phone"]),
+        person["bought"].isNotNull() & model.favours_conflict(purchase),
+        model.favours_unequal(name, bits["name"]),
     )
-    return described.where(~is_account_key() & out_of_order).select("profile_key")
+    guests, _ = guests_and_accounts(described.select("profile_key", harmful.alias("harmful")))
+    # The candidates allow for an equal name that scores low.
+    return guests.where(F.col("harmful") % WHOLE_NAME > 0)
 
 
 def _random_pairs(people: DataFrame, lots: int) -> DataFrame:
@@ -134,13 +158,17 @@ def _random_pairs(people: DataFrame, lots: int) -> DataFrame:
 
 
 def _bought_alike(pairs: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The pairs that have a project in common."""
-    by_guests, by_accounts = guests_and_accounts(purchases)
-    asked = skew_join(by_guests, pairs.select(*PAIR), "guest_key", spread_by="project_id")
-    common = skew_join(
-        asked, by_accounts, ["account_key", "project_id"], "left_semi", spread_by="guest_key"
-    )
-    return common.select(*PAIR, F.lit(True).alias("bought_alike")).distinct()
+    """The pairs that have a project in common. The projects of the side named `asker` are tried."""
+    bought = dict(zip(PAIR, guests_and_accounts(purchases)))
+
+    def common(asker: str, asked: str) -> DataFrame:
+        own = pairs.where(F.col("asker") == asker).select(*PAIR)
+        tried = grid_join(bought[asker], own, asker, spread_left="project_id", spread_right=asked)
+        tried = materialize(tried)
+        return skew_join(tried, bought[asked], [asked, "project_id"], "left_semi", spread_by=asker)
+
+    found = stack([common(*PAIR), common(*reversed(PAIR))])
+    return found.select(*PAIR, F.lit(True).alias("bought_alike")).distinct()
 
 
 def _compare(pairs: DataFrame, described: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -148,7 +176,7 @@ def _compare(pairs: DataFrame, described: DataFrame, purchases: DataFrame) -> Da
     with_guest = pairs.join(described.toDF("guest_key", "guest"), "guest_key")
     both = skew_join(
         with_guest, described.toDF("account_key", "account"), "account_key", spread_by="guest_key"
-    ).join(_bought_alike(pairs, purchases), PAIR, "left")
+    )
     guest, account = F.col("guest"), F.col("account")
 
     def level(field: str, similar: Column) -> Column:
@@ -159,19 +187,30 @@ def _compare(pairs: DataFrame, described: DataFrame, purchases: DataFrame) -> Da
         return F.levenshtein(guest[field], account[field], edits) >= 0
 
     share_a_word = F.arrays_overlap(F.split(guest["name"], " "), F.split(account["name"], " "))
-    both_bought = guest["has_bought"] & account["has_bought"]
     levels = (
         level("name", share_a_word),
         level("email", within_edits("email", 2)),
         level("phone", within_edits("phone", 1)),
-        F.when(F.col("bought_alike"), "similar").when(both_bought, "different"),
     )
     bits = [F.when(guest[field] == account[field], guest["bits"][field]) for field in FIELDS]
-    return both.select(
-        *PAIR,
-        "by_chance",
-        *named(dict(zip(AGREEMENTS, levels))),
-        sum(map(or_zero, bits)).alias("rarity_bits"),
-        "account.record",
-        account["count"].alias("identical_accounts"),
+    guest_has_fewer = guest["bought"] <= account["bought"]
+    compared = materialize(
+        both.select(
+            *PAIR,
+            "by_chance",
+            *named(dict(zip(AGREEMENTS, levels))),
+            sum(map(or_zero, bits)).alias("rarity_bits"),
+            "account.record",
+            account["count"].alias("identical_accounts"),
+            F.arrays_overlap(guest["projects"], account["projects"]).alias("bought_alike"),
+            F.when(guest_has_fewer, PAIR[0]).when(~guest_has_fewer, PAIR[1]).alias("asker"),
+        )
     )
+    both_bought = F.isnotnull("asker")
+    unlisted = both_bought & F.isnull("bought_alike")
+    big = compared.where(unlisted).drop("bought_alike")
+    if not big.isEmpty():
+        alike = materialize_outcome(big.sparkSession, lambda: _bought_alike(big, purchases))
+        compared = stack([compared.where(~unlisted), big.join(alike, PAIR, "left")])
+    purchase = F.when(F.col("bought_alike"), "similar").when(both_bought, "different")
+    return compared.withColumn(AGREEMENTS[-1], purchase).drop("bought_alike", "asker")

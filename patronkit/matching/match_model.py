@@ -62,6 +62,11 @@ class MatchModel:
             least = F.least(least, self.weights[field, "same"] + log(2) * bits)
         return least < self.weights[field, "different"]
 
+    def favours_unequal(self, field: str, bits: Column) -> Column:
+        """Whether a similar or a conflicting value scores above an equal one of `bits`."""
+        unequal = max(self.weights[field, "similar"], self.weights[field, "different"])
+        return self.weights[field, "same"] + log(2) * bits < unequal
+
     def probability_of(self, pattern: Pattern) -> float:
         """The match probability of one pattern."""
         *levels, rarity_bits = pattern

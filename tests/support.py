@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -79,13 +79,10 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_scanned(rows: DataFrame, path_part: str = "") -> list[int]:
-    """Compute `rows` and tell how many rows each scan of matching files read.
-
-    The scans of a reused exchange count once.
-    """
+def _executed_nodes(rows: DataFrame) -> Iterator:
+    """Compute `rows` and give the nodes of its plan. Those under a reused exchange come once."""
     rows.collect()
-    waiting, scans = [rows._jdf.queryExecution().executedPlan()], []
+    waiting = [rows._jdf.queryExecution().executedPlan()]
     while waiting:
         node = waiting.pop()
         name, children = node.nodeName(), node.children()
@@ -93,20 +90,45 @@ def rows_scanned(rows: DataFrame, path_part: str = "") -> list[int]:
             waiting.append(node.executedPlan())
         elif name.endswith("QueryStage"):
             waiting.append(node.plan())
-        elif "Scan parquet" in name and path_part in " ".join(node.relation().inputFiles()):
-            scans.append(node.metrics().apply("numOutputRows").value())
+        else:
+            yield node
         waiting += [children.apply(n) for n in range(children.size())]
-    return scans
+
+
+def rows_scanned(rows: DataFrame, path_part: str = "") -> list[int]:
+    """Compute `rows` and tell how many rows each scan of matching files read.
+
+    The scans of a reused exchange count once.
+    """
+    return [
+        node.metrics().apply("numOutputRows").value()
+        for node in _executed_nodes(rows)
+        if "Scan parquet" in node.nodeName() and path_part in " ".join(node.relation().inputFiles())
+    ]
+
+
+def rows_shuffled(rows: DataFrame, column: str = "") -> list[int]:
+    """Compute `rows` and tell how many rows each shuffle wrote, or each that carries `column`."""
+    return [
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in _executed_nodes(rows)
+        if node.nodeName() == "Exchange" and column in ["", *node.schema().fieldNames()]
+    ]
 
 
 @contextmanager
-def scans_of(path_part: str) -> Iterator[list[int]]:
-    """Gather the `rows_scanned` of all Parquet writes inside the block."""
-    scans, write = [], DataFrameWriter.parquet
+def measured_writes(measure: Callable[[DataFrame], list[int]]) -> Iterator[list[int]]:
+    """Gather what `measure` says of all Parquet writes inside the block."""
+    figures, write = [], DataFrameWriter.parquet
 
     def counted_write(writer, *arguments, **options):
-        scans.extend(rows_scanned(writer._df, path_part))
+        figures.extend(measure(writer._df))
         write(writer, *arguments, **options)
 
     with patch.object(DataFrameWriter, "parquet", counted_write):
-        yield scans
+        yield figures
+
+
+def scans_of(path_part: str) -> AbstractContextManager[list[int]]:
+    """Gather the `rows_scanned` of all Parquet writes inside the block."""
+    return measured_writes(lambda rows: rows_scanned(rows, path_part))

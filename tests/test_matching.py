@@ -12,7 +12,7 @@ from patronkit.matching.clusters import golden_records
 from patronkit.matching.contacts import one_edit_pairs, two_edit_pairs
 from patronkit.matching.linkage import merge_candidates
 from patronkit.matching.match_model import AGREEMENTS, LEVELS, MatchModel
-from tests.support import bag, by_key, sql_rows
+from tests.support import bag, by_key, measured_writes, rows_shuffled, sql_rows
 
 # All names, addresses and phone numbers in this file are made up for the tests.
 PROFILES = (
@@ -45,6 +45,30 @@ def test_two_edit_pairs_equal_brute_force(spark):
     assert bag(two_edit_pairs(values, values)) == bag(expected)
 
 
+@pytest.mark.parametrize("lookalikes", [1, 10_000])
+def test_two_edits_are_found_wherever_they_fall(spark, monkeypatch, lookalikes):
+    monkeypatch.setattr("patronkit.matching.contacts.MAX_LOOKALIKES", lookalikes)
+    random = Random(2)
+
+    def edited(text: str) -> str:
+        at = random.randint(0, len(text))
+        return text[:at] + random.choice(["", "é"]) + text[at + random.randrange(2) :]
+
+    texts = ["".join(random.choices("abcdefgh🎭", k=n % 30)) for n in range(900)]
+    texts += [f"user{n}@x.example" for n in range(150)]
+    values = spark.createDataFrame(sorted({(edited(edited(text)),) for text in texts}), ["value"])
+    others = spark.createDataFrame(sorted({(text,) for text in texts}), ["other"])
+    expected = values.crossJoin(others).where("levenshtein(value, other) IN (1, 2)")
+    assert bag(two_edit_pairs(values, others)) == bag(expected)
+
+
+def test_unlike_mailboxes_are_searched_with_few_rows_each(spark):
+    mailboxes = spark.range(400).selectExpr("concat(left(md5(string(id)), 20), '@x.example')")
+    with measured_writes(rows_shuffled) as shuffled:
+        shuffled += rows_shuffled(two_edit_pairs(mailboxes, mailboxes))
+    assert sum(shuffled) < 150 * 400
+
+
 def test_a_value_is_a_placeholder_from_its_eleventh_holder_on(spark):
     rows = [(f"gid{n}", n, None, None, "ten@x.example", None) for n in range(10)]
     rows += [(f"uid{n}", 100 + n, None, None, "eleven@x.example", None) for n in range(11)]
@@ -167,6 +191,52 @@ def test_linkage_equals_scoring_every_pair(spark, monkeypatch, weights):
     assert found == bag(merge_candidates(profiles, purchases))
 
 
+def test_a_harmful_shared_project_does_not_pair_all_namesakes(spark, monkeypatch):
+    weights = dict.fromkeys(product(AGREEMENTS, LEVELS), 0.0) | {(AGREEMENTS[-1], "similar"): -1.0}
+    monkeypatch.setattr(MatchModel, "fit", lambda *_: MatchModel(-9.0, weights))
+    compare, compared = linkage._compare, []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(linkage, "_compare", counted)
+    # Even accounts are copies of one record, and odd ones have a number each.
+    rows = [(f"uid{n}", 0, "Ann", "Lee", None, str(n) * (n % 2)) for n in range(1000, 3000)]
+    rows += [(f"gid{n}", 0, "Ann", "Lee", None, None) for n in range(30)]
+    bought = [(row[0], 1) for row in rows[:12] + rows[-30:]]
+    result = merge_candidates(
+        spark.createDataFrame(rows, PROFILES),
+        spark.createDataFrame(bought, "profile_key string, project_id long"),
+    )
+    best = [(place, f"uid{n}") for place, n in enumerate([1012, 1013, 1015, 1017, 1019], 1)]
+    assert bag(result.select("place", "account_key")) == bag(best * 30)
+    assert sum(compared) < 30 * 100
+
+
+def test_big_and_small_buyers_are_compared_by_all_their_projects(spark, as_on_large_tables):
+    random = Random(9)
+    bought = {
+        f"{kind}{n}": set(random.sample(range(6_000), size))
+        for kind in ("gid", "uid")
+        for n, size in enumerate([0, 1, 30, 64, 65, 66, 90, 900])
+    }
+    purchases = spark.createDataFrame(
+        [(key, project) for key in bought for project in bought[key]],
+        "profile_key string, project_id long",
+    )
+    profiles = spark.createDataFrame([(key, 0, *[None] * 4) for key in bought], PROFILES)
+    described = linkage._described(linkage._comparable(profiles), purchases, len(bought))
+    pairs = [(f"gid{g}", f"uid{a}", False) for g, a in product(range(8), repeat=2)]
+    frame = spark.createDataFrame(pairs, [*linkage.PAIR, "by_chance"])
+    found = linkage._compare(frame, described, purchases).select(*linkage.PAIR, AGREEMENTS[-1])
+
+    def level(ours: set, theirs: set) -> str | None:
+        return ("similar" if ours & theirs else "different") if ours and theirs else None
+
+    assert bag(found) == bag((g, a, level(bought[g], bought[a])) for g, a, _ in pairs)
+
+
 @pytest.mark.parametrize("shop", ["medium_dir", "large_dir"])
 def test_linkage_rediscovers_guests_who_are_known_to_have_registered(spark, request, shop):
     """The model never sees which account claimed a guest id, so those claims are held out."""
