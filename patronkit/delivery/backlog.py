@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.json_values import json_text
 from patronkit.functions.values import or_zero, utc_now
+from patronkit.operators.combining import stack
+from patronkit.operators.joins import sieve, without_keys
 from patronkit.operators.ranking import first_per_key, latest_per_key
+from patronkit.storage.workspace import materialize
 
 ENTRY_COLUMNS = ("entry_id", "profile_key", "payload", "payload_hash", "staged_at")
 PAYLOAD_ID = ["profile_key", "payload_hash"]
 
+_NEVER_SENT = {"acknowledged": False, "sends": 0, "last_attempt": 0}
+
 
 def as_payloads(profiles: DataFrame) -> DataFrame:
     """Keyed profiles as `profile_key`, JSON `payload` with explicit nulls, and its SHA-256."""
@@ -42,19 +47,14 @@ def first_entries(payloads: DataFrame) -> DataFrame:
 
 
 def restaged_entries(current: DataFrame, payloads: DataFrame) -> DataFrame:
-    """One entry per key after staging `payloads`. An unchanged payload keeps its old entry."""
-    incoming = payloads.toDF("profile_key", "new_payload", "new_hash")
-    keeps_old = F.col("new_hash").isNull() | (F.col("new_hash") == F.col("payload_hash"))
-    replacements = {
-        "entry_id": unused_id(current, "entry_id"),
-        "payload": F.col("new_payload"),
-        "payload_hash": F.col("new_hash"),
-        "staged_at": utc_now(),
-    }
-    settled = {
-        name: F.when(keeps_old, F.col(name)).otherwise(new) for name, new in replacements.items()
-    }
-    return current.join(incoming, "profile_key", "full").withColumns(settled).select(*ENTRY_COLUMNS)
+    """The new entries from staging `payloads`. An unchanged payload keeps its old entry."""
+    touched, _ = sieve(current, payloads, "profile_key")
+    hashes = payloads.select("profile_key", F.col("payload_hash").alias("new_hash"))
+    same = (F.col("payload_hash") == F.col("new_hash")).eqNullSafe(True).alias("same")
+    known = materialize(touched.join(hashes, "profile_key").select("profile_key", same))
+    fresh = without_keys(payloads, known.where("same"), "profile_key")
+    stamps = {"entry_id": unused_id(current, "entry_id"), "staged_at": utc_now()}
+    return fresh.withColumns(stamps).select(*ENTRY_COLUMNS)
 
 
 def current_entries(entries: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def receipt_summaries(receipts: DataFrame) -> DataFrame:
 def entry_states(current: DataFrame, receipts: DataFrame) -> DataFrame:
     """The current entries with their `receipt_summaries`; only `last_error` may be null."""
     joined = current.join(receipt_summaries(receipts), PAYLOAD_ID, "left")
-    return joined.fillna({"acknowledged": False, "sends": 0, "last_attempt": 0})
+    return joined.fillna(_NEVER_SENT)
 
 
 def pending_entries(current: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -89,9 +89,20 @@ def pending_entries(current: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def entries_not_held(current: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The `entry_states` whose payload is not the one that the target accepted last."""
-    last_accepted = latest_per_key(receipts.where("ok"), "profile_key", ["sent_at", "receipt_id"])
-    return entry_states(current.join(last_accepted, PAYLOAD_ID, "left_anti"), receipts)
+    """The `entry_states` whose payload is not the one that the target accepted last.
+
+    A key's two hashes are compared by 64 bits each, and payloads without receipts stay unshuffled.
+    """
+    digest = F.xxhash64("payload_hash")
+    accepted = receipts.where("ok").withColumn("held", digest)
+    last_accepted = latest_per_key(accepted, "profile_key", ["sent_at", "receipt_id"])
+    both = current.select("profile_key", digest.alias("staged")).join(last_accepted, "profile_key")
+    same = (F.col("staged") == F.col("held")).alias("same")
+    held = materialize(both.select("profile_key", same)).where("same")
+    due = without_keys(current, held, "profile_key")
+    theirs = materialize(sieve(receipts, due, PAYLOAD_ID)[0])
+    tried, untried = sieve(due, theirs, PAYLOAD_ID)
+    return stack([entry_states(tried, theirs), untried]).fillna(_NEVER_SENT)
 
 
 def progress(current: DataFrame, receipts: DataFrame) -> DataFrame:

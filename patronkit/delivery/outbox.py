@@ -1,7 +1,7 @@
 """A delivery that can be stopped at any point and resumed.
 
-All state lies in two tables: the staged entries and an append-only log of receipts. There is no
-flag to go stale, because what is pending is always derived from those two.
+All state lies in the staged entries and an append-only log of receipts. There is no flag to go
+stale, because what is pending is always derived from those two.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from patronkit.delivery import backlog
 from patronkit.delivery.audits import stale_records
 from patronkit.delivery.targets import Target
+from patronkit.operators.joins import without_keys
 from patronkit.sources.schemas import SCHEMAS
+from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.tables import Log, Table
-from patronkit.storage.workspace import materialize
+from patronkit.storage.workspace import COMPACT_PARQUET, materialize, temporary_steps
 
 INSTALMENT_SIZE = 5_000_000
 FIRST_PAUSE = timedelta(seconds=30)
@@ -34,7 +36,7 @@ class Outbox:
 
     def __init__(self, spark: SparkSession, folder: str, instalment_size: int = INSTALMENT_SIZE):
         self._instalment_size = instalment_size
-        self._entries = Table(spark, f"{folder}/entries")
+        self._entries = Table(spark, f"{folder}/entries", options=COMPACT_PARQUET)
         self._receipts = Log(spark, f"{folder}/receipts", SCHEMAS["delivery_receipts"])
         self._dead_letters = Table(spark, f"{folder}/dead_letters")
 
@@ -44,7 +46,11 @@ class Outbox:
 
     def entries(self) -> DataFrame:
         """The staged entries, one per key."""
-        return self._entries.read(SCHEMAS["outbox_entries"])
+        entries, restaged = self._entries.read(SCHEMAS["outbox_entries"]), self._restaged()
+        if not restaged.exists():
+            return entries
+        newer = restaged.scan()
+        return without_keys(entries, newer, "profile_key").unionByName(newer)
 
     def receipts(self) -> DataFrame:
         """The receipts stored so far."""
@@ -61,9 +67,12 @@ class Outbox:
     def stage(self, profiles: DataFrame) -> DataFrame:
         """Stage profiles, unique by `profile_key`, over what is there; return all entries."""
         payloads = backlog.as_payloads(profiles)
-        if self.is_staged():
-            return self._entries.publish(backlog.restaged_entries(self.entries(), payloads))
-        return self._entries.publish(backlog.first_entries(payloads))
+        if not self.is_staged():
+            return self._entries.publish(backlog.first_entries(payloads))
+        with temporary_steps(profiles.sparkSession):
+            payloads = materialize(payloads, **COMPACT_PARQUET)
+            self._restaged().upsert(backlog.restaged_entries(self.entries(), payloads))
+        return self.entries()
 
     def adopt(self, entries: DataFrame, receipts: DataFrame | None = None) -> Outbox:
         """Start from a copy of a backlog kept elsewhere, unless this outbox is staged already."""
@@ -121,6 +130,11 @@ class Outbox:
         stale = stale_records(self.entries(), self.receipts())
         return self.resend(materialize(stale.where("overwritten")), target)
 
+    def _restaged(self) -> KeyedTable:
+        """The entries staged since the outbox was last written whole."""
+        path = f"{self._entries.path}/restaged-before-{self._entries.next_number()}"
+        return KeyedTable(self._entries.spark, path, "profile_key", options=COMPACT_PARQUET)
+
     def _send(self, due: DataFrame, target: Target) -> DataFrame:
         attempt = (F.col("last_attempt") + 1).alias("attempt")
         first = self._receipts.next_number()
@@ -134,7 +148,7 @@ class Outbox:
                 "error",
                 "sent_at",
             )
-            latest = self._receipts.append(receipts)
+            latest = self._receipts.append(receipts, **COMPACT_PARQUET)
         return self._receipts.read_folders(list(self._receipts.complete(first).values()))
 
     def _instalments(self, messages: DataFrame) -> Iterator[DataFrame]:

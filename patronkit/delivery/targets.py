@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from patronkit.delivery.senders import Sender, accept_profiles, send_batches
 from patronkit.storage.keyed import KeyedTable
-from patronkit.storage.workspace import materialize
+from patronkit.storage.workspace import COMPACT_PARQUET, materialize
 
 _RECORD_FIELDS = "profile_key string, payload string, attempt int"
 
@@ -41,14 +41,21 @@ class ServiceTarget:
     only_profiles: bool = False
 
     def send(self, messages: DataFrame) -> DataFrame:
-        outcome = StructType.fromDDL("ok boolean, error string, sent_at timestamp_ntz")
-        schema = StructType([*messages.schema, *outcome])
         lanes = messages.repartition(self.max_parallel, "profile_key")
-        return lanes.mapInArrow(partial(send_batches, self.sender, self.only_profiles), schema)
+        return _sent(lanes, self.sender, self.only_profiles)
+
+
+def _sent(messages: DataFrame, sender: Sender, only_profiles: bool = False) -> DataFrame:
+    outcome = StructType.fromDDL("ok boolean, error string, sent_at timestamp_ntz")
+    schema = StructType([*messages.schema, *outcome])
+    return messages.mapInArrow(partial(send_batches, sender, only_profiles), schema)
 
 
 class TableTarget:
-    """A table that holds each key's last accepted payload; `sender` decides what is accepted."""
+    """A table that holds each key's last accepted payload; `sender` decides what is accepted.
+
+    Without `max_parallel`, the tasks that hold the messages send them, which saves a shuffle.
+    """
 
     def __init__(
         self,
@@ -58,11 +65,13 @@ class TableTarget:
         max_parallel: int | None = None,
     ):
         self._spark = spark
-        self._table = KeyedTable(spark, path, "profile_key")
-        self._gate = ServiceTarget(sender, max_parallel or spark.sparkContext.defaultParallelism)
+        self._table = KeyedTable(spark, path, "profile_key", options=COMPACT_PARQUET)
+        self._sender, self._max_parallel = sender, max_parallel
 
     def send(self, messages: DataFrame) -> DataFrame:
-        outcomes = materialize(self._gate.send(messages))
+        if self._max_parallel:
+            messages = messages.repartition(self._max_parallel, "profile_key")
+        outcomes = materialize(_sent(messages, self._sender), **COMPACT_PARQUET)
         self._table.upsert(outcomes.where("ok").select("profile_key", "payload", "attempt"))
         return outcomes
 
@@ -70,4 +79,4 @@ class TableTarget:
         """Each `profile_key` once, with its `payload` and the `attempt` that delivered it."""
         if not self._table.exists():
             return self._spark.createDataFrame([], _RECORD_FIELDS)
-        return self._table.read()
+        return self._table.scan()

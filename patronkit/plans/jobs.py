@@ -16,6 +16,7 @@ from patronkit.delivery.senders import Sender, accept_all, accept_profiles, reje
 from patronkit.delivery.targets import ServiceTarget, TableTarget
 from patronkit.functions.values import wall_clock
 from patronkit.operators.combining import stack
+from patronkit.operators.joins import sieve
 from patronkit.plans.migration import Migration
 from patronkit.plans.refresh import ProfileStore
 from patronkit.plans.rollback import Rollback
@@ -26,7 +27,7 @@ from patronkit.sources.feed import PROFILE_SCHEMA
 from patronkit.sources.schemas import BACKLOG_TABLES
 from patronkit.sources.shop import has_table, read_shop, read_table, read_tables
 from patronkit.storage.tables import Table
-from patronkit.storage.workspace import output_folder
+from patronkit.storage.workspace import materialize, output_folder
 
 PARTIAL_OUTAGE = rejecting_keys("0")
 REFRESHED_METRICS = ("num_orders", "status_num_refunded", "total_payment")
@@ -132,7 +133,7 @@ def recurring_crm_sync(
         .agg(F.count("*").cast("int").alias("sends"), F.max("sync_no").alias("last_sync"))
     )
     body = ProfileStore(spark, folder).profiles.read().drop("profile_key", "revision")
-    return flattened(_received(target, body)).join(sends, "profile_key", "left")
+    return _with_sends(flattened(_received(target, body)), sends)
 
 
 def backlog_takeover(
@@ -172,6 +173,19 @@ def migration_rollback(
     )
 
 
+def _with_sends(held: DataFrame, sends: DataFrame) -> DataFrame:
+    """Left-join `sends`, without shuffling the profiles that only the first sync has sent."""
+    counted = held.select("profile_key").join(sends, "profile_key", "left")
+    first_only = F.col("sends").eqNullSafe(1) & F.col("last_sync").eqNullSafe(1)
+    unusual = materialize(counted.where(~first_only).withColumn("_listed", F.lit(True)))
+    doubtful, usual = sieve(held, unusual, "profile_key")
+    joined = stack([doubtful.join(unusual, "profile_key", "left"), usual])
+    figures = {
+        name: F.when(F.col("_listed"), F.col(name)).otherwise(1) for name in ("sends", "last_sync")
+    }
+    return joined.withColumns(figures).drop("_listed")
+
+
 def _received(target: TableTarget, like: DataFrame) -> DataFrame:
     """The target's payloads by key, parsed into the columns of `like`."""
     parsed = target.read().withColumn("parsed", F.from_json("payload", like.schema))

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from patronkit.delivery.outbox import Outbox
 from patronkit.delivery.targets import Target
+from patronkit.functions.json_values import json_text
 from patronkit.operators.combining import stack, upsert
-from patronkit.operators.joins import skew_join
+from patronkit.operators.joins import narrowed, sieve, skew_join, without_keys
 from patronkit.profiles import identity
 from patronkit.profiles.build import build_profiles
 from patronkit.profiles.customers import CONTACT_COLUMNS, with_export_order, with_profile_key
 from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
-from patronkit.sources.changes import changed_orders, deciding_changes
+from patronkit.sources.changes import apply_changes, changed_orders, deciding_changes
 from patronkit.sources.shop import Shop
 from patronkit.storage.keyed import KeyedTable
-from patronkit.storage.workspace import concurrently, materialize, temporary_steps
+from patronkit.storage.workspace import COMPACT_PARQUET, concurrently, materialize, temporary_steps
 
 _BUYER = ["id", "customer_id", "guest_id"]
 
@@ -34,7 +35,9 @@ class ProfileStore:
     def __init__(
         self, spark: SparkSession, folder: str, settings: ProfileSettings = DEFAULT_SETTINGS
     ):
-        self.profiles = KeyedTable(spark, f"{folder}/profiles", "profile_key")
+        self.profiles = KeyedTable(
+            spark, f"{folder}/profiles", "profile_key", options=COMPACT_PARQUET
+        )
         self.applied = KeyedTable(spark, f"{folder}/applied_changes", "id")
         self.rejects = KeyedTable(spark, f"{folder}/orphan_orders", "order_id")
         self.outbox = Outbox(spark, f"{folder}/outbox")
@@ -78,7 +81,7 @@ class ProfileStore:
         """Send once each profile that the target lacks or holds differently; return receipts."""
         self.build(shop)
         if not self.outbox.is_staged():
-            self.outbox.stage(self.profiles.read().drop("revision"))
+            self.outbox.stage(self.profiles.scan().drop("revision"))
         if changes is not None:
             self.refresh(shop, changes)
         return self.outbox.sync(target)
@@ -104,12 +107,12 @@ class ProfileStore:
         if self.applied.exists():
             deciding = upsert(self.applied.read(), deciding, "id")
         part = self._part_of(shop, materialize(keys), aliases, deciding)
-        return materialize(build_profiles(part, self._settings).profiles)
+        return materialize(build_profiles(part, self._settings).profiles, **COMPACT_PARQUET)
 
     def _states_before(self, exported: DataFrame, deciding: DataFrame) -> DataFrame:
         """The buyers that the changed orders had until now."""
         ids = deciding.select("id")
-        unchanged = exported.select(*_BUYER).join(ids, "id", "left_semi")
+        unchanged = narrowed(exported.select(*_BUYER), ids, "id").join(ids, "id", "left_semi")
         if not self.applied.exists():
             return unchanged
         earlier = self.applied.lookup(ids).select(*_BUYER)
@@ -124,27 +127,33 @@ class ProfileStore:
         checkouts = materialize(keys.toDF("checkout").union(guests.select("checkout")))
 
         def theirs(orders: DataFrame) -> DataFrame:
-            placed = identity.with_checkout(orders)
+            placed = narrowed(identity.with_checkout(orders), checkouts, "checkout")
             return skew_join(placed, checkouts, "checkout", "left_semi", spread_by="id")
 
-        unchanged = theirs(shop.orders).join(deciding, "id", "left_anti")
-        current = stack([unchanged, theirs(changed_orders(deciding))])
-        orders = materialize(current.select(*shop.orders.columns))
-        keyed = with_profile_key(shop.customers)
+        touched, untouched = sieve(shop.orders, deciding, "id")
+        current = theirs(stack([untouched, apply_changes(touched, deciding)]))
+        orders = materialize(current.select(*shop.orders.columns), **COMPACT_PARQUET)
+        keyed = narrowed(with_profile_key(shop.customers), keys, "profile_key")
         customers = skew_join(keyed, keys, "profile_key", "left_semi", spread_by=CONTACT_COLUMNS)
         part = replace(shop, customers=customers.drop("profile_key"), orders=orders)
         if shop.details is None:
             return part
         column = self._settings.detail_order_column
         ids = orders.select(F.col("id").alias(column))
-        details = skew_join(shop.details, ids, column, "left_semi", spread_by="project_id")
+        # Details of other orders that pass the sieve fall away in the join to the orders.
+        details, _ = sieve(shop.details, ids, column)
         return replace(part, details=details)
 
     def _store_and_stage(self, recomputed: DataFrame, revision: int) -> None:
-        stored = self.profiles.lookup(recomputed.select("profile_key"))
+        def digests(profiles: DataFrame) -> DataFrame:
+            digest = F.unhex(F.sha2(json_text("custom_attributes"), 256))
+            return profiles.select("profile_key", digest.alias("digest"))
+
+        stored, _ = sieve(self.profiles.scan(), recomputed, "profile_key")
         # Rows of this very revision stem from a stopped refresh and may not have been staged.
         settled = stored.where(F.col("revision") < revision)
-        altered = recomputed.join(settled, ["profile_key", "custom_attributes"], "left_anti")
+        same = digests(recomputed).join(digests(settled), ["profile_key", "digest"], "left_semi")
+        altered = without_keys(recomputed, materialize(same.drop("digest")), "profile_key")
         revised = altered.to(recomputed.schema).withColumn("revision", F.lit(revision))
         self.outbox.stage(self.profiles.upsert(revised).drop("revision"))
 

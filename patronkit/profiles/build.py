@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from patronkit.functions.tags import tag_string
 from patronkit.functions.values import MONEY, named
+from patronkit.operators.joins import frequent_keys
+from patronkit.operators.sizing import fits_broadcast
 from patronkit.profiles.customers import base_profiles, with_export_order
 from patronkit.profiles.identity import (
     attribute_checkouts,
@@ -21,6 +23,7 @@ from patronkit.profiles.identity import (
 from patronkit.profiles.metrics import counter_names, merged_metrics, order_metrics
 from patronkit.profiles.purchases import purchase_tags, with_details
 from patronkit.profiles.settings import DEFAULT_SETTINGS, ProfileSettings
+from patronkit.sources.schemas import check_columns
 from patronkit.sources.shop import Shop
 from patronkit.storage.tables import TableGroup
 from patronkit.storage.workspace import materialize
@@ -95,7 +98,7 @@ def build_profiles(shop: Shop, settings: ProfileSettings = DEFAULT_SETTINGS) ->
 
     metrics = merged_metrics(attribute_checkouts(totals, aliases), settings)
     if shop.details is not None:
-        tags = _buyer_tags(buyer_orders(shop.orders, aliases, counts), shop, settings)
+        tags = _buyer_tags(shop, aliases, counts, settings)
         metrics = metrics.join(tags, "profile_key", "left")
     strings = {name: tag_string(tags) for name, tags in _tag_attributes(settings).items()}
     profiles = with_metrics(
@@ -118,12 +121,26 @@ def _tag_attributes(settings: ProfileSettings) -> dict[str, str]:
     return {name: tags for name, tags in TAG_ATTRIBUTES.items() if tags in settings.tag_sets}
 
 
-def _buyer_tags(orders: DataFrame, shop: Shop, settings: ProfileSettings) -> DataFrame:
+def _buyer_tags(
+    shop: Shop, aliases: DataFrame, counts: DataFrame, settings: ProfileSettings
+) -> DataFrame:
+    column, hot_orders, hot_buyers = settings.detail_order_column, None, None
+    if not fits_broadcast(shop.details):
+        hot_orders = frequent_keys(check_columns(shop.details, "order_details", column), column)
+        hot_buyers = _busiest_buyers(counts, aliases)
     return purchase_tags(
-        with_details(orders, shop.details, settings.detail_order_column),
+        with_details(buyer_orders(shop.orders, aliases, counts), shop.details, column, hot_orders),
         shop.links,
         shop.categories,
         "profile_key",
         settings.keep_null_tags,
         counts=shop.details.groupBy("project_id").count(),
+        hot=hot_buyers,
     )
+
+
+def _busiest_buyers(counts: DataFrame, aliases: DataFrame) -> list[str]:
+    """The hundred keys with most orders, so that no other has over a hundredth of them."""
+    buyers = attribute_checkouts(counts.dropna(), aliases).groupBy("profile_key")
+    busiest = buyers.agg(F.sum("count").alias("orders")).orderBy(F.desc("orders"), "profile_key")
+    return [row.profile_key for row in busiest.take(100)]

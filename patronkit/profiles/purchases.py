@@ -6,11 +6,14 @@ repeats, an order then meets at most one row per project and slug.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronkit.functions.tags import tag_set
-from patronkit.operators.joins import list_join, skew_join
+from patronkit.operators.joins import distinct_by_key, list_join, skew_join
+from patronkit.operators.sizing import fits_broadcast
 from patronkit.sources.schemas import check_columns
 
 
@@ -30,11 +33,20 @@ def known_links(links: DataFrame, categories: DataFrame) -> DataFrame:
     return with_category_slugs(distinct_links(links).dropna(), categories, "left_semi")
 
 
-def with_details(orders: DataFrame, details: DataFrame, order_column: str = "id") -> DataFrame:
-    """Left-join orders to their distinct `project_id` and `project_slug`."""
+def with_details(
+    orders: DataFrame, details: DataFrame, order_column: str = "id", hot: Sequence | None = None
+) -> DataFrame:
+    """Left-join orders to their distinct `project_id` and `project_slug`.
+
+    A caller that knows the `hot` orders, which hold many of the details, saves a shuffle.
+    """
     check_columns(details, "order_details", order_column)
     tickets = details.select(F.col(order_column).alias("id"), "project_id", "project_slug")
-    return orders.join(tickets.distinct(), "id", "left")
+    return orders.join(_distinct(tickets, "id", hot), "id", "left")
+
+
+def _distinct(rows: DataFrame, key: str, hot: Sequence | None) -> DataFrame:
+    return rows.distinct() if hot is None else distinct_by_key(rows, key, hot)
 
 
 def with_categories(
@@ -60,18 +72,24 @@ def purchase_tags(
     by: str,
     keep_null: bool = True,
     counts: DataFrame | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """The sorted sets `projects` and, given links, `categories` per `by`, from `with_details`.
 
     A purchase with an unknown project or category adds one null if `keep_null`. Purchases are
     made distinct across all tasks first, so a buyer's task receives no more than the set itself.
+    Where `by` is never null, the `hot` buyers may be given; only they then take that extra shuffle.
     """
-    bought = purchases.select(by, "project_id", "project_slug").distinct()
-    sets = [tag_set("project_slug", keep_null).alias("projects")]
-    if links is not None:
-        bought = with_categories(bought, links, categories, by, counts)
-        sets.append(tag_set("category_slug", keep_null).alias("categories"))
-    return bought.groupBy(by).agg(*sets)
+    bought = _distinct(purchases.select(by, "project_id", "project_slug"), by, hot)
+    projects = tag_set("project_slug", keep_null).alias("projects")
+    if links is None:
+        return bought.groupBy(by).agg(projects)
+    linked = with_categories(bought, links, categories, by, counts).groupBy(by)
+    slugs = tag_set("category_slug", keep_null).alias("categories")
+    if hot is None or fits_broadcast(links):
+        return linked.agg(projects, slugs)
+    # The join to the links moves the purchases again, so their long project slugs stay behind.
+    return bought.groupBy(by).agg(projects).join(linked.agg(slugs), by)
 
 
 def order_counts(orders: DataFrame, by: str = "profile_key") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 from math import inf
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronkit.operators.combining import stack
-from patronkit.operators.joins import Names, name_list, skew_join
-from patronkit.operators.ranking import first_per_key
+from patronkit.operators.joins import Names, name_list, sieve, skew_join, without_keys
+from patronkit.operators.ranking import first_per_key, top_per_key
 from patronkit.operators.sizing import fits_broadcast
 from patronkit.storage.tables import Log
 from patronkit.storage.workspace import materialize
@@ -48,8 +48,10 @@ class KeyedTable:
         prefer: Sequence[Column] = (),
         fold_every: int = 16,
         zone: Column | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self.keys = name_list(keys)
+        self._layout = {**_SMALL_PAGES, **(options or {})}
         self._order = [*prefer, F.desc("_version")]
         self._fold_every = fold_every
         hashed = F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(1 << 20))
@@ -80,19 +82,36 @@ class KeyedTable:
         else:
             marked = rows.withColumn("_deleted", F.lit(False))
         numbered = marked.withColumns({"_version": F.lit(version).cast("long"), ZONE: self._zone})
-        written = self._changes.append(numbered.sortWithinPartitions(ZONE), version, **_SMALL_PAGES)
+        written = self._changes.append(numbered.sortWithinPartitions(ZONE), version, **self._layout)
         if (version + 1) % self._fold_every == 0:
             since = self._fold_start(version + 1)
             history = self._history(version + 1, since)
             # A deletion must be remembered for as long as an older fold may hold its key.
             folded = self._latest(history) if since else self._fold(history)
-            self._folded.append(folded.sortWithinPartitions(ZONE), version, **_SMALL_PAGES)
+            self._folded.append(folded.sortWithinPartitions(ZONE), version, **self._layout)
         return written.drop(*_BOOKKEEPING)
 
     def read(self, before: float = inf) -> DataFrame:
         """The table after all upserts numbered below `before`."""
         return self._fold(self._history(before)).drop(*_BOOKKEEPING)
 
+    def scan(self) -> DataFrame:
+        """The rows of `read`, for a table that was loaded once and then changed in part.
+
+        Which rows were replaced is settled on the keys that later upserts name, so that wide rows
+        need no shuffle.
+        """
+        folders = self._folders(inf)
+        rows = self._changes.read_folders(folders)
+        if len(folders) > 1:
+            if fits_broadcast(rows):
+                return self.read()
+            rows = rows.withColumn("_row", F.struct(*self.keys, "_version"))
+            touched, _ = sieve(rows, self._changes.read_folders(folders[1:]), self.keys)
+            ranked = top_per_key(touched, self.keys, self._order, len(folders))
+            rows = without_keys(rows, materialize(ranked.where("place > 1").select("_row")), "_row")
+        return rows.where(~F.col("_deleted")).drop("_row", *_BOOKKEEPING)
+
     def lookup(
         self, wanted: DataFrame, before: float = inf, zones: Column | None = None
     ) -> DataFrame:
@@ -135,17 +154,21 @@ class KeyedTable:
 
     def _history(self, before: float, since: int = 0) -> DataFrame:
         """The rows of the upserts from `since` to just below `before`, folded where possible."""
-        folds, upserts = [], []
+        return self._changes.read_folders(self._folders(before, since))
+
+    def _folders(self, before: float, since: int = 0) -> list[str]:
+        """The folders of `_history`, oldest first."""
+        folders = []
         end = min(before, self.next_version())
         while end > since:
             if end % self._fold_every == 0 and (fold := self._folded.find(end - 1)):
                 start = self._fold_start(end)
-                folds.append(fold)
+                folders.insert(0, fold)
             else:
                 start = (end - 1) // self._fold_every * self._fold_every
-                upserts += [path for n, path in self._changes.complete(start).items() if n < end]
+                folders[:0] = [path for n, path in self._changes.complete(start).items() if n < end]
             end = start
-        return self._changes.read_folders([*folds, *upserts])
+        return folders
 
     def _fold_start(self, end: int) -> int:
         """The first upsert of the fold that ends just below `end`."""

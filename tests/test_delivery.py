@@ -22,7 +22,7 @@ from patronkit.delivery.targets import ServiceTarget, TableTarget
 from patronkit.profiles.steps import profile_json
 from patronkit.sources.shop import read_tables
 from patronkit.storage.tables import Table
-from tests.support import bag, by_key, sql_rows
+from tests.support import bag, by_key, measured_writes, rows_shuffled, sql_rows
 
 # Made-up profiles.
 PROFILES = [("uid1", "a@x.example"), ("uid2", ""), ("gid2", None), ("gid9", "é\n@x.example")]
@@ -119,6 +119,29 @@ def test_a_sync_resends_a_profile_that_changes_back(spark, profiles, out):
     assert json.loads(by_key(target.read())["gid2"].payload) == {"email": "a@x.example"}
 
 
+def test_a_later_sync_moves_only_changed_payloads(spark, as_on_large_tables, out):
+    outbox, target = Outbox(spark, out), TableTarget(spark, f"{out}/target")
+    profiles = spark.range(500).withColumn("profile_key", F.concat(F.lit("uid"), "id"))
+    outbox.stage(profiles)
+    outbox.sync(target)
+
+    def moved(rows) -> list[int]:
+        return [*rows_shuffled(rows, "payload"), rows.count() if "payload" in rows.columns else 0]
+
+    with measured_writes(moved) as payloads:
+        outbox.stage(profiles.where("id < 4").withColumn("id", -F.col("id")))
+        sent = outbox.sync(target)
+    assert by_key(sent).keys() == {"uid1", "uid2", "uid3"}
+    assert sum(payloads + rows_shuffled(target.read(), "payload")) < 50
+    held = [json.loads(row.payload)["id"] for row in target.read().collect()]
+    assert sorted(held) == [*range(-3, 1), *range(4, 500)]
+
+    outbox.stage(profiles.where("id < 3"))
+    changed_back = outbox.sync(target).select("profile_key", "attempt")
+    assert bag(changed_back) == bag([("uid1", 2), ("uid2", 2)])
+    assert len(by_key(outbox.entries())) == len(by_key(outbox.entries(), "entry_id")) == 500
+
+
 def test_each_receipt_has_the_time_of_its_own_send(outbox):
     def slow(message):
         time.sleep(0.05)

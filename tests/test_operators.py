@@ -19,7 +19,7 @@ from patronkit.operators.quantiles import with_quantile_grades
 from patronkit.operators.ranking import latest_per_key
 from patronkit.operators.sequences import Following, Previous, TotalBefore, next_match, scan
 from patronkit.session import session_settings
-from tests.support import NO_BROADCAST, bag, physical_plan
+from tests.support import NO_BROADCAST, bag, physical_plan, rows_shuffled
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
@@ -46,6 +46,23 @@ def test_skew_join_equals_a_plain_join(spark, as_on_large_tables, how):
     assert bag(salted) == bag(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("words", [2, 1 << 19])
+def test_a_sieve_loses_no_row_however_full(spark, as_on_large_tables, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = skewed(spark, 3000)
+    keys = spark.createDataFrame([(None,), (1,), *((n,) for n in range(90))], "key int")
+    found = joins.narrowed(rows, keys, "key").join(keys, "key", "left_semi")
+    assert bag(found) == bag(rows.join(keys, "key", "left_semi"))
+    assert bag(joins.without_keys(rows, keys, "key")) == bag(rows.join(keys, "key", "left_anti"))
+
+
+def test_distinct_by_key_thins_out_hot_keys_before_gathering_them(spark):
+    rows = skewed(spark, 3000).withColumn("n", F.col("n") % 2)
+    distinct = joins.distinct_by_key(rows, "key", joins.frequent_keys(rows, "key"))
+    assert sum(rows_shuffled(distinct)) < 1500
+    assert bag(distinct) == bag(rows.distinct())
+
+
 def test_skew_join_is_exact_with_too_many_hot_keys(spark, as_on_large_tables, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
     rows = spark.range(3000).withColumn("key", F.col("id") % 20)
