recurring_crm_sync: pick changed orders and payloads out once

Symptom: Each later sync read the orders five times, the details three times and the whole outbox over 25 times, because its key filters were nested and evaluated anew by every step.
Evidence: On ten times sf0.1 it read 92,953,999 rows in 501 stages, planned 743 scans and shuffled 688 MB; the largest task took 110 MB.
Fix: Sieve the changed orders, their details and the due payloads once and go on from those rows; settle the current outbox entry on narrow columns, and skip the orphan search whose result a refresh never used.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3485 -> 2970 s, shuffle 5.90 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 21.58 -> 10.01 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 18024 -> 15484 s, shuffle 69.76 -> 65.02 GB, spill 3.66 -> 3.70 GB, read 148.29 -> 77.61 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 3356 -> 2837 s, shuffle 5.84 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 19.57 -> 9.19 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 780 -> 780 MB.

@@ -16,7 +16,8 @@ from patronkit.functions.values import or_zero, utc_now
 from patronkit.operators.combining import stack
 from patronkit.operators.joins import sieve, without_keys
 from patronkit.operators.ranking import first_per_key, latest_per_key
-from patronkit.storage.workspace import materialize
+from patronkit.operators.sizing import fits_broadcast
+from patronkit.storage.workspace import COMPACT_PARQUET, materialize
 
 ENTRY_COLUMNS = ("entry_id", "profile_key", "payload", "payload_hash", "staged_at")
 PAYLOAD_ID = ["profile_key", "payload_hash"]
@@ -46,17 +47,22 @@ def first_entries(payloads: DataFrame) -> DataFrame:
     return payloads.withColumns(stamps).select(*ENTRY_COLUMNS)
 
 
-def restaged_entries(current: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The new entries from staging `payloads`. An unchanged payload keeps its old entry."""
-    touched, _ = sieve(current, payloads, "profile_key")
+def restaged_entries(entries: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The new entries from staging `payloads`. An unchanged payload keeps its current entry."""
+    touched = current_entries(sieve(entries, payloads, "profile_key")[0])
     hashes = payloads.select("profile_key", F.col("payload_hash").alias("new_hash"))
-    same = (F.col("payload_hash") == F.col("new_hash")).eqNullSafe(True).alias("same")
-    known = materialize(touched.join(hashes, "profile_key").select("profile_key", same))
-    fresh = without_keys(payloads, known.where("same"), "profile_key")
-    stamps = {"entry_id": unused_id(current, "entry_id"), "staged_at": utc_now()}
+    same = (F.col("payload_hash") == F.col("new_hash")).eqNullSafe(True)
+    unchanged = materialize(touched.join(hashes, "profile_key").where(same).select("profile_key"))
+    fresh = without_keys(payloads, unchanged, "profile_key")
+    stamps = {"entry_id": unused_id(entries, "entry_id"), "staged_at": utc_now()}
     return fresh.withColumns(stamps).select(*ENTRY_COLUMNS)
 
 
+def with_entry_key(entries: DataFrame) -> DataFrame:
+    """Add `entry_key`, on which a join finds an entry again even if its id is null or repeated."""
+    return entries.withColumn("entry_key", F.struct("entry_id", "profile_key"))
+
+
 def current_entries(entries: DataFrame) -> DataFrame:
     """Each key's newest entry."""
     return latest_per_key(entries, "profile_key", "entry_id")
@@ -88,19 +94,24 @@ def pending_entries(current: DataFrame, receipts: DataFrame) -> DataFrame:
     return entry_states(current, receipts).where(~F.col("acknowledged")).drop("acknowledged")
 
 
-def entries_not_held(current: DataFrame, receipts: DataFrame) -> DataFrame:
+def entries_not_held(entries: DataFrame, receipts: DataFrame) -> DataFrame:
     """The `entry_states` whose payload is not the one that the target accepted last.
 
-    A key's two hashes are compared by 64 bits each, and payloads without receipts stay unshuffled.
+    A key's two hashes are compared by 64 bits each. The payloads are then picked out in one pass,
+    and those without receipts stay unshuffled.
     """
     digest = F.xxhash64("payload_hash")
+    current = current_entries(entries.withColumn("staged", digest))
     accepted = receipts.where("ok").withColumn("held", digest)
     last_accepted = latest_per_key(accepted, "profile_key", ["sent_at", "receipt_id"])
-    both = current.select("profile_key", digest.alias("staged")).join(last_accepted, "profile_key")
-    same = (F.col("staged") == F.col("held")).alias("same")
-    held = materialize(both.select("profile_key", same)).where("same")
-    due = without_keys(current, held, "profile_key")
-    theirs = materialize(sieve(receipts, due, PAYLOAD_ID)[0])
+    both = with_entry_key(current.join(last_accepted, "profile_key", "left"))
+    wanted = materialize(both.where(~F.equal_null("staged", "held")).select("entry_key"))
+    picked = materialize(sieve(with_entry_key(entries), wanted, "entry_key")[0], **COMPACT_PARQUET)
+    strays = materialize(picked.select("entry_key").join(wanted, "entry_key", "left_anti"))
+    due = without_keys(picked, strays, "entry_key").drop("entry_key")
+    theirs = materialize(sieve(receipts, picked, PAYLOAD_ID)[0])
+    if fits_broadcast(theirs):
+        return entry_states(due, theirs)
     tried, untried = sieve(due, theirs, PAYLOAD_ID)
     return stack([entry_states(tried, theirs), untried]).fillna(_NEVER_SENT)
 

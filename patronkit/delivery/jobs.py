@@ -34,7 +34,9 @@ def outbox_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Stage the customers' short profiles over the backlog; the same key overwrites."""
     customers, entries = read_tables(spark, data_dir, "shop_customers", "outbox_entries")
     profiles = short_profiles(customers)
-    staged = Outbox(spark, f"{output_folder(spark, out_dir)}/outbox").adopt(entries).stage(profiles)
+    outbox = Outbox(spark, f"{output_folder(spark, out_dir)}/outbox").adopt(entries)
+    outbox.stage(profiles)
+    staged = outbox.entries()
     origins = upsert_actions(entries.select("profile_key").distinct(), profiles, "profile_key")
     return staged.join(origins.replace("inserted", "new", "action"), "profile_key").select(
         "profile_key",

@@ -71,8 +71,9 @@ class Outbox:
             return self._entries.publish(backlog.first_entries(payloads))
         with temporary_steps(profiles.sparkSession):
             payloads = materialize(payloads, **COMPACT_PARQUET)
-            self._restaged().upsert(backlog.restaged_entries(self.entries(), payloads))
-        return self.entries()
+            self._restaged().upsert(backlog.restaged_entries(self._all_entries(), payloads))
+        # Unlike `entries`, this costs nothing unless it is read.
+        return backlog.current_entries(self._all_entries())
 
     def adopt(self, entries: DataFrame, receipts: DataFrame | None = None) -> Outbox:
         """Start from a copy of a backlog kept elsewhere, unless this outbox is staged already."""
@@ -100,7 +101,9 @@ class Outbox:
         """
         if not self._receipts.exists():
             return self.deliver(target)
-        return self._send(backlog.entries_not_held(self.entries(), self.receipts()), target)
+        with temporary_steps(self._entries.spark):
+            due = backlog.entries_not_held(self._all_entries(), self.receipts())
+            return self._send(due, target)
 
     def resend(self, keys: DataFrame, target: Target) -> DataFrame:
         """Send the entry of each `profile_key` in `keys` once, even if it is acknowledged."""
@@ -130,6 +133,11 @@ class Outbox:
         stale = stale_records(self.entries(), self.receipts())
         return self.resend(materialize(stale.where("overwritten")), target)
 
+    def _all_entries(self) -> DataFrame:
+        """The stored entries, replaced ones too, in one plain scan."""
+        entries, restaged = self._entries.read(SCHEMAS["outbox_entries"]), self._restaged()
+        return entries.unionByName(restaged.unfolded()) if restaged.exists() else entries
+
     def _restaged(self) -> KeyedTable:
         """The entries staged since the outbox was last written whole."""
         path = f"{self._entries.path}/restaged-before-{self._entries.next_number()}"

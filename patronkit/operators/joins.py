@@ -71,14 +71,10 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Names) -> tuple[DataFrame, Dat
     """The `rows` whose keys may be among `wanted`, and those whose keys certainly are not.
 
     Neither is shuffled, so an exact join that follows moves little more than its matches. Each
-    wanted key sets one bit; the more there are, the more other rows come along.
+    wanted key sets one bit; the more there are, the more other rows come along. Every action reads
+    both tables anew, so materialize a part that several of them need.
     """
-    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in name_list(on)))
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-    words = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    hit = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return tuple(rows.join(F.broadcast(words), hit, how) for how in ("left_semi", "left_anti"))
+    return _split(rows, *_bit_set(rows, wanted, on))
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
@@ -92,14 +88,20 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, on: Names) -> DataFrame:
     unwanted = unwanted.select(*keys)
     if fits_broadcast(rows) or fits_broadcast(unwanted):
         return rows.join(unwanted, keys, "left_anti").select(*rows.columns)
-    suspects, clear = sieve(rows, unwanted, keys)
+    words, hit = _bit_set(rows, unwanted, keys)
+    words = materialize(words)
+    suspects, clear = _split(rows, words, hit)
     mistaken = materialize(suspects.select(*keys).join(unwanted, keys, "left_anti"))
+    # Structs compare null fields as equal, so rows without a key stay too.
+    cleared = mistaken.select(F.struct(*keys).alias("_key"))
+    is_cleared = F.struct(*keys) == F.col("_key")
+    if fits_broadcast(cleared):
+        marked = rows.join(F.broadcast(cleared.distinct()), is_cleared, "left")
+        return marked.join(F.broadcast(words), hit & F.isnull("_key"), "left_anti").drop("_key")
     if mistaken.isEmpty():
         return clear
     doubtful, _ = sieve(suspects, mistaken, keys)
-    # Structs compare null fields as equal, so rows without a key stay too.
-    cleared = mistaken.select(F.struct(*keys).alias("_key"))
-    return stack([clear, doubtful.join(cleared, F.struct(*keys) == F.col("_key"), "left_semi")])
+    return stack([clear, doubtful.join(cleared, is_cleared, "left_semi")])
 
 
 def frequent_keys(rows: DataFrame, key: str) -> list:
@@ -156,6 +158,19 @@ def grid_join(
     return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
+def _bit_set(rows: DataFrame, wanted: DataFrame, on: Names) -> tuple[DataFrame, Column]:
+    """The words in which each wanted key sets a bit, and the condition that a row's bit is set."""
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in name_list(on)))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+
+def _split(rows: DataFrame, words: DataFrame, hit: Column) -> tuple[DataFrame, DataFrame]:
+    return tuple(rows.join(F.broadcast(words), hit, how) for how in ("left_semi", "left_anti"))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], counts: DataFrame | None = None) -> DataFrame:
     """The heaviest keys with the number of salts each needs: at most `MAX_HOT_KEYS` rows."""
     if counts is None:

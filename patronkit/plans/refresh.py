@@ -12,6 +12,7 @@ from patronkit.delivery.targets import Target
 from patronkit.functions.json_values import json_text
 from patronkit.operators.combining import stack, upsert
 from patronkit.operators.joins import narrowed, sieve, skew_join, without_keys
+from patronkit.operators.sizing import fits_broadcast
 from patronkit.profiles import identity
 from patronkit.profiles.build import build_profiles
 from patronkit.profiles.customers import CONTACT_COLUMNS, with_export_order, with_profile_key
@@ -89,7 +90,7 @@ class ProfileStore:
     def _unapplied(self, changes: DataFrame) -> DataFrame:
         if not self.applied.exists():
             return changes
-        known = self.applied.lookup(changes.select("id").distinct())
+        known = self._applied_to(changes.select("id").distinct())
         reached = known.select("id", F.col("change_id").alias("reached"))
         return (
             skew_join(changes, reached, "id", "left", spread_by="change_id")
@@ -97,52 +98,62 @@ class ProfileStore:
             .select(*changes.columns)
         )
 
+    def _applied_to(self, ids: DataFrame) -> DataFrame:
+        # Many ids lie in every zone, so finding their zones would only read them twice more.
+        return self.applied.lookup(ids, zones=None if fits_broadcast(ids) else F.lit(True))
+
     def _recompute(self, shop: Shop, new: DataFrame, deciding: DataFrame) -> DataFrame:
         """The profiles that the changed orders had before, in between or have now."""
         ranked = with_export_order(shop.customers, self._settings.order_by)
         aliases = materialize(identity.guest_aliases(ranked))
-        involved = stack([self._states_before(shop.orders, deciding), new.select(*_BUYER)])
-        checkouts = identity.with_checkout(involved).select("checkout").dropna().distinct()
-        keys = identity.attribute_checkouts(checkouts, aliases).select("profile_key").distinct()
+        so_far = deciding
         if self.applied.exists():
-            deciding = upsert(self.applied.read(), deciding, "id")
-        part = self._part_of(shop, materialize(keys), aliases, deciding)
-        return materialize(build_profiles(part, self._settings).profiles, **COMPACT_PARQUET)
+            so_far = materialize(upsert(self.applied.read(), deciding, "id"))
+        touched, untouched = sieve(shop.orders, so_far, "id")
+        touched = materialize(touched)
+        current = stack([untouched, apply_changes(touched, so_far)]).select(*shop.orders.columns)
+
+        involved = stack([self._states_before(touched, deciding), new.select(*_BUYER)])
+        checkouts = identity.with_checkout(involved).select("checkout").dropna().distinct()
+        buyers = identity.attribute_checkouts(checkouts, aliases)
+        keys = materialize(buyers.select("profile_key").distinct())
+        claims = materialize(
+            skew_join(aliases, keys, "profile_key", "left_semi", spread_by="guest_id")
+        )
+        part = self._part_of(replace(shop, orders=current), keys, claims)
+        rebuilt = build_profiles(part, self._settings, aliases=claims, with_orphans=False)
+        return materialize(rebuilt.profiles, **COMPACT_PARQUET)
 
-    def _states_before(self, exported: DataFrame, deciding: DataFrame) -> DataFrame:
-        """The buyers that the changed orders had until now."""
+    def _states_before(self, touched: DataFrame, deciding: DataFrame) -> DataFrame:
+        """The buyers that the changed orders had until now; `touched` has their exported rows."""
         ids = deciding.select("id")
-        unchanged = narrowed(exported.select(*_BUYER), ids, "id").join(ids, "id", "left_semi")
+        unchanged = touched.select(*_BUYER).join(ids, "id", "left_semi")
         if not self.applied.exists():
             return unchanged
-        earlier = self.applied.lookup(ids).select(*_BUYER)
-        return upsert(unchanged, earlier, "id")
-
-    def _part_of(
-        self, shop: Shop, keys: DataFrame, aliases: DataFrame, deciding: DataFrame
-    ) -> Shop:
-        """The customers, current orders and details of some keys, picked before any other join."""
-        owners = identity.checkout_owners(aliases)
-        guests = skew_join(owners, keys.toDF("_owner"), "_owner", "left_semi", spread_by="checkout")
-        checkouts = materialize(keys.toDF("checkout").union(guests.select("checkout")))
-
-        def theirs(orders: DataFrame) -> DataFrame:
-            placed = narrowed(identity.with_checkout(orders), checkouts, "checkout")
-            return skew_join(placed, checkouts, "checkout", "left_semi", spread_by="id")
-
-        touched, untouched = sieve(shop.orders, deciding, "id")
-        current = theirs(stack([untouched, apply_changes(touched, deciding)]))
-        orders = materialize(current.select(*shop.orders.columns), **COMPACT_PARQUET)
+        return upsert(unchanged, self._applied_to(ids).select(*_BUYER), "id")
+
+    def _part_of(self, shop: Shop, keys: DataFrame, aliases: DataFrame) -> Shop:
+        """The customers, orders and details of some keys and their `aliases`.
+
+        Orders and details are picked in one pass each. Those of other keys that pass the sieves
+        fall away in the build's joins, which start from the customers.
+        """
+        guests = identity.checkout_owners(aliases).select("checkout")
+        checkouts = keys.toDF("checkout").union(guests)
+        placed, _ = sieve(identity.with_checkout(shop.orders), checkouts, "checkout")
+        if self._settings.fail_on_orphans:
+            # The orders of other keys would be taken for orphans.
+            placed = skew_join(placed, checkouts, "checkout", "left_semi", spread_by="id")
+        orders = materialize(placed.select(*shop.orders.columns), **COMPACT_PARQUET)
         keyed = narrowed(with_profile_key(shop.customers), keys, "profile_key")
         customers = skew_join(keyed, keys, "profile_key", "left_semi", spread_by=CONTACT_COLUMNS)
         part = replace(shop, customers=customers.drop("profile_key"), orders=orders)
-        if shop.details is None:
+        if shop.details is None or "order_details" not in self._settings.tables():
             return part
         column = self._settings.detail_order_column
-        ids = orders.select(F.col("id").alias(column))
-        # Details of other orders that pass the sieve fall away in the join to the orders.
-        details, _ = sieve(shop.details, ids, column)
-        return replace(part, details=details)
+        tickets = shop.details.select(column, "project_id", "project_slug")
+        details, _ = sieve(tickets, orders.select(F.col("id").alias(column)), column)
+        return replace(part, details=materialize(details, **COMPACT_PARQUET))
 
     def _store_and_stage(self, recomputed: DataFrame, revision: int) -> None:
         def digests(profiles: DataFrame) -> DataFrame:

@@ -37,10 +37,10 @@ TAG_ATTRIBUTES = {
 
 
 class ProfileBuild(NamedTuple):
-    """Nested profiles, and the orders that none of them could take."""
+    """Nested profiles, and the orders that none of them could take, if those were asked for."""
 
     profiles: DataFrame
-    orphans: DataFrame
+    orphans: DataFrame | None
 
 
 def default_metrics(settings: ProfileSettings = DEFAULT_SETTINGS) -> dict[str, Column]:
@@ -78,8 +78,14 @@ def with_metrics(profiles: DataFrame, metrics: DataFrame, defaults: dict[str, Co
     return with_attributes(joined, attributes).drop("_metrics")
 
 
-def build_profiles(shop: Shop, settings: ProfileSettings = DEFAULT_SETTINGS) -> ProfileBuild:
-    """The profiles of a shop.
+def build_profiles(
+    shop: Shop,
+    settings: ProfileSettings = DEFAULT_SETTINGS,
+    *,
+    aliases: DataFrame | None = None,
+    with_orphans: bool = True,
+) -> ProfileBuild:
+    """The profiles of a shop. A caller that has its `guest_aliases` already may pass them.
 
     Orders are first totalled under the checkout that they name. Aliases, hot keys and unknown keys
     are then all found on those totals, and only the tags and the orphans go back to the orders.
@@ -87,11 +93,14 @@ def build_profiles(shop: Shop, settings: ProfileSettings = DEFAULT_SETTINGS) ->
     joining them needs no further shuffle and meets no hot key.
     """
     shop = shop.only(settings.tables())
-    aliases = guest_aliases(with_export_order(shop.customers, settings.order_by))
+    if aliases is None:
+        aliases = guest_aliases(with_export_order(shop.customers, settings.order_by))
     placed = with_checkout(shop.orders)
     totals = materialize(order_metrics(placed, shop.promoters, settings, by="checkout"))
     counts = totals.select("checkout", F.col("num_orders").alias("count"))
-    orphans = find_orphans(shop.orders, shop.customers, counts)
+    orphans = None
+    if with_orphans or settings.fail_on_orphans:
+        orphans = find_orphans(shop.orders, shop.customers, counts)
     if settings.fail_on_orphans:
         orphans = materialize(orphans)
         require_no_orphans(orphans)

@@ -95,6 +95,10 @@ class KeyedTable:
         """The table after all upserts numbered below `before`."""
         return self._fold(self._history(before)).drop(*_BOOKKEEPING)
 
+    def unfolded(self) -> DataFrame:
+        """The rows of `read` among those that they replaced, as stored and without a shuffle."""
+        return self._history(inf).where(~F.col("_deleted")).drop(*_BOOKKEEPING)
+
     def scan(self) -> DataFrame:
         """The rows of `read`, for a table that was loaded once and then changed in part.
 

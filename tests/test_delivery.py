@@ -17,15 +17,39 @@ from pyspark.sql import functions as F
 
 from patronkit.delivery import audits, backlog, jobs
 from patronkit.delivery.outbox import Outbox
-from patronkit.delivery.senders import Message, accept_eventually, accept_profiles, rejecting_keys
+from patronkit.delivery.senders import (
+    Message,
+    accept_all,
+    accept_eventually,
+    accept_profiles,
+    rejecting_keys,
+)
 from patronkit.delivery.targets import ServiceTarget, TableTarget
+from patronkit.operators import joins
 from patronkit.profiles.steps import profile_json
+from patronkit.sources.schemas import SCHEMAS
 from patronkit.sources.shop import read_tables
 from patronkit.storage.tables import Table
-from tests.support import bag, by_key, measured_writes, rows_shuffled, sql_rows
+from tests.support import bag, by_key, measured_writes, rows_shuffled, scans_of, sql_rows
 
 # Made-up profiles.
 PROFILES = [("uid1", "a@x.example"), ("uid2", ""), ("gid2", None), ("gid9", "é\n@x.example")]
+# Made-up entries, with repeated and missing ids, keys, payloads and hashes.
+ODD_ENTRIES = [
+    (1, "uid1", "{}", "a", None),
+    (1, "uid2", "{}", "a", None),
+    (None, "gid1", "{}", "a", None),
+    (None, "gid2", None, "a", None),
+    (2, None, "{}", "a", None),
+    (3, "uid3", "{}", None, None),
+]
+ODD_RECEIPTS = [
+    (1, "uid1", "a", 1, True, None, None),
+    (2, "gid1", "a", 1, True, None, None),
+    (3, None, "a", 1, True, None, None),
+    *[(4, "uid2", "a", 1, None, None, None)] * 2,
+]
+ODD_SENDS = [("uid2", 2), ("gid2", 1), (None, 1), ("uid3", 1)]
 
 
 @pytest.fixture
@@ -40,6 +64,17 @@ def outbox(spark, profiles, out):
     return staged
 
 
+@pytest.fixture
+def odd_outbox(spark, out, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    held = [(n, f"uid{n}", "{}", "a", None) for n in range(10, 200)]
+    accepted = [(n, key, "a", 1, True, None, None) for n, key, *_ in held]
+    return Outbox(spark, out).adopt(
+        spark.createDataFrame(ODD_ENTRIES + held, SCHEMAS["outbox_entries"]),
+        spark.createDataFrame(ODD_RECEIPTS + accepted, SCHEMAS["delivery_receipts"]),
+    )
+
+
 class StopsAtThirdSend:
     def __init__(self, target):
         self._target, self._sends = target, 0
@@ -142,6 +177,13 @@ def test_a_later_sync_moves_only_changed_payloads(spark, as_on_large_tables, out
     assert len(by_key(outbox.entries())) == len(by_key(outbox.entries(), "entry_id")) == 500
 
 
+def test_a_sync_finds_odd_entries_in_two_passes(odd_outbox, as_on_large_tables):
+    with scans_of("/entries/") as scans:
+        sent = odd_outbox.sync(ServiceTarget(accept_all, 1))
+    assert bag(sent.select("profile_key", "attempt")) == bag(ODD_SENDS)
+    assert len(scans) == 2
+
+
 def test_each_receipt_has_the_time_of_its_own_send(outbox):
     def slow(message):
         time.sleep(0.05)

@@ -19,7 +19,8 @@ from patronkit.operators.quantiles import with_quantile_grades
 from patronkit.operators.ranking import latest_per_key
 from patronkit.operators.sequences import Following, Previous, TotalBefore, next_match, scan
 from patronkit.session import session_settings
-from tests.support import NO_BROADCAST, bag, physical_plan, rows_shuffled
+from patronkit.storage.workspace import materialize
+from tests.support import NO_BROADCAST, bag, physical_plan, rows_scanned, rows_shuffled
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
@@ -56,6 +57,16 @@ def test_a_sieve_loses_no_row_however_full(spark, as_on_large_tables, monkeypatc
     assert bag(joins.without_keys(rows, keys, "key")) == bag(rows.join(keys, "key", "left_anti"))
 
 
+def test_rows_without_some_keys_are_read_once_and_keep_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 2)
+    rows = materialize(skewed(spark, 3000).withColumn("text", F.expr("sha2(string(n), 256)")))
+    keys = spark.createDataFrame([(None,), *((n,) for n in range(2, 90))], "key int")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        rest = joins.without_keys(rows, keys, "key")
+        assert len([count for count in rows_scanned(rest) if count == 3000]) == 1
+    assert bag(rest) == bag(rows.join(keys, "key", "left_anti"))
+
+
 def test_distinct_by_key_thins_out_hot_keys_before_gathering_them(spark):
     rows = skewed(spark, 3000).withColumn("n", F.col("n") % 2)
     distinct = joins.distinct_by_key(rows, "key", joins.frequent_keys(rows, "key"))

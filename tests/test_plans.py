@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronkit.delivery.targets import TableTarget
+from patronkit.operators import joins
 from patronkit.plans import jobs
 from patronkit.plans.migration import Migration
 from patronkit.plans.refresh import ProfileStore
@@ -18,7 +19,7 @@ from patronkit.plans.rollback import Rollback
 from patronkit.profiles.build import build_profiles
 from patronkit.sources.changes import apply_changes, deciding_changes
 from patronkit.sources.shop import read_shop, read_table
-from tests.support import bag, by_key, sql_rows
+from tests.support import bag, by_key, measured_writes, rows_scanned, sql_rows
 
 
 def unreachable_source():
@@ -99,6 +100,26 @@ def test_refreshing_as_the_log_grows_equals_a_rebuild(spark, awkward_dir, out, m
     assert (payloads(store.outbox.entries()), bag(store.rejects.read())) == rebuilt(shop, changes)
 
 
+def test_a_refresh_picks_its_rows_in_few_passes_through_a_crowded_sieve(
+    spark, awkward_dir, out, monkeypatch
+):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    shop, store = read_shop(spark, awkward_dir), ProfileStore(spark, out)
+    changes = read_table(spark, awkward_dir, "order_changes").where("change_id <= 200")
+    store.build(shop)
+
+    def tables_scanned(rows) -> list[str]:
+        tables = ("shop_orders", "order_details")
+        return [table for table in tables for _ in rows_scanned(rows, table)]
+
+    with measured_writes(tables_scanned) as scans:
+        store.refresh(shop, changes)
+    assert Counter(scans) == {"shop_orders": 2, "order_details": 1}
+    stored = by_key(store.profiles.read().drop("revision"))
+    profiles = {key: row.asDict(True) for key, row in stored.items()}
+    assert (profiles, bag(store.rejects.read())) == rebuilt(shop, changes)
+
+
 def test_each_sync_sends_exactly_the_profiles_that_differ(spark, small_dir):
     shop, changes = read_shop(spark, small_dir), read_table(spark, small_dir, "order_changes")
     first_week = changes.where(f"changed_at < TIMESTAMP_NTZ '{jobs.SECOND_SYNC_AT}'")
