@@ -94,9 +94,9 @@ def build_profiles(
     """
     shop = shop.only(settings.tables())
     if aliases is None:
-        aliases = guest_aliases(with_export_order(shop.customers, settings.order_by))
-    placed = with_checkout(shop.orders)
-    totals = materialize(order_metrics(placed, shop.promoters, settings, by="checkout"))
+        aliases = materialize(guest_aliases(with_export_order(shop.customers, settings.order_by)))
+    per_checkout = order_metrics(with_checkout(shop.orders), shop.promoters, settings, "checkout")
+    totals = materialize(attribute_checkouts(per_checkout, aliases))
     counts = totals.select("checkout", F.col("num_orders").alias("count"))
     orphans = None
     if with_orphans or settings.fail_on_orphans:
@@ -105,9 +105,9 @@ def build_profiles(
         orphans = materialize(orphans)
         require_no_orphans(orphans)
 
-    metrics = merged_metrics(attribute_checkouts(totals, aliases), settings)
+    metrics = merged_metrics(totals, settings)
     if shop.details is not None:
-        tags = _buyer_tags(shop, aliases, counts, settings)
+        tags = _buyer_tags(shop, aliases, totals, counts, settings)
         metrics = metrics.join(tags, "profile_key", "left")
     strings = {name: tag_string(tags) for name, tags in _tag_attributes(settings).items()}
     profiles = with_metrics(
@@ -131,12 +131,12 @@ def _tag_attributes(settings: ProfileSettings) -> dict[str, str]:
 
 
 def _buyer_tags(
-    shop: Shop, aliases: DataFrame, counts: DataFrame, settings: ProfileSettings
+    shop: Shop, aliases: DataFrame, totals: DataFrame, counts: DataFrame, settings: ProfileSettings
 ) -> DataFrame:
     column, hot_orders, hot_buyers = settings.detail_order_column, None, None
     if not fits_broadcast(shop.details):
         hot_orders = frequent_keys(check_columns(shop.details, "order_details", column), column)
-        hot_buyers = _busiest_buyers(counts, aliases)
+        hot_buyers = _busiest_buyers(totals)
     return purchase_tags(
         with_details(buyer_orders(shop.orders, aliases, counts), shop.details, column, hot_orders),
         shop.links,
@@ -148,8 +148,8 @@ def _buyer_tags(
     )
 
 
-def _busiest_buyers(counts: DataFrame, aliases: DataFrame) -> list[str]:
+def _busiest_buyers(totals: DataFrame) -> list[str]:
     """The hundred keys with most orders, so that no other has over a hundredth of them."""
-    buyers = attribute_checkouts(counts.dropna(), aliases).groupBy("profile_key")
-    busiest = buyers.agg(F.sum("count").alias("orders")).orderBy(F.desc("orders"), "profile_key")
+    buyers = totals.where(F.isnotnull("profile_key")).groupBy("profile_key")
+    busiest = buyers.agg(F.sum("num_orders").alias("count")).orderBy(F.desc("count"), "profile_key")
     return [row.profile_key for row in busiest.take(100)]

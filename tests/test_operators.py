@@ -74,6 +74,17 @@ def test_distinct_by_key_thins_out_hot_keys_before_gathering_them(spark):
     assert bag(distinct) == bag(rows.distinct())
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_only_keys_with_many_rows_are_frequent(spark, kind):
+    def frequent(key, size: int = 50_001) -> set[str]:
+        rows = spark.range(size).select(key.cast(kind).alias("key"))
+        return set(map(str, joins.frequent_keys(rows, "key")))
+
+    n = F.col("id")
+    assert frequent(n) == frequent(n, 0) == set()
+    assert frequent(F.when(n % 95 == 0, -1).when(n % 95 > 1, n)) == {"-1", "None"}
+
+
 def test_skew_join_is_exact_with_too_many_hot_keys(spark, as_on_large_tables, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
     rows = spark.range(3000).withColumn("key", F.col("id") % 20)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from patronkit.catalog import JOBS
 from patronkit.equivalent_sql import equivalent_sql
 from patronkit.learning.refunds import order_features
+from patronkit.operators.combining import stack
 from patronkit.profiles import jobs
 from patronkit.profiles.build import build_profiles
 from patronkit.profiles.customers import base_profiles, flattened
@@ -22,7 +23,15 @@ from patronkit.sources.shop import read_shop
 from patronkit.storage.tables import Table, TableGroup
 from patronkit.storage.workspace import materialize
 from tests.awkward_shop import write_tables
-from tests.support import assert_matches_sql, bag, by_key, physical_plan, scans_of
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    by_key,
+    large_table_routes,
+    physical_plan,
+    rows_scanned,
+    scans_of,
+)
 
 WITHDRAWN = datetime(2024, 1, 1)
 
@@ -200,6 +209,17 @@ def test_large_order_tables_are_scanned_few_times(spark, awkward_dir, as_on_larg
     assert 0 < len(scans) <= 3
 
 
+def test_details_without_a_hot_order_are_joined_in_one_pass(spark, shop, out):
+    expected = bag(build_profiles(shop).profiles)
+    strays = spark.range(1000, 9000).select(F.nullif("id", F.lit(1000)).alias("id"))
+    stack([shop.details, shop.details, strays]).write.parquet(f"{out}/tickets")
+    with large_table_routes(spark):
+        profiles, _ = build_profiles(replace(shop, details=spark.read.parquet(f"{out}/tickets")))
+        # The other pass counts the tickets per project.
+        assert len(rows_scanned(profiles, "/tickets/")) <= 2
+        assert bag(profiles) == expected
+
+
 def test_strict_settings_fail_on_orphans(spark, shop, example_dir, out):
     strict = ProfileSettings(fail_on_orphans=True)
     with pytest.raises(OrphanOrdersError, match="2 orders"):
