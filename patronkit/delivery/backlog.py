@@ -22,7 +22,7 @@ from patronkit.storage.workspace import COMPACT_PARQUET, materialize
 ENTRY_COLUMNS = ("entry_id", "profile_key", "payload", "payload_hash", "staged_at")
 PAYLOAD_ID = ["profile_key", "payload_hash"]
 
-_NEVER_SENT = {"acknowledged": False, "sends": 0, "last_attempt": 0}
+_NEVER_SENT = {"acknowledged": False, "tried": False, "sends": 0, "last_attempt": 0}
 
 
 def as_payloads(profiles: DataFrame) -> DataFrame:
@@ -74,9 +74,13 @@ def is_failure() -> Column:
 
 
 def receipt_summaries(receipts: DataFrame) -> DataFrame:
-    """Per key and hash: `acknowledged`, distinct `sends`, `last_attempt` and `last_error`."""
+    """Per key and hash: `acknowledged`, `tried`, distinct `sends`, `last_attempt`, `last_error`.
+
+    Reading `sends` costs a second shuffle of the receipts.
+    """
     return receipts.groupBy(*PAYLOAD_ID).agg(
         F.bool_or("ok").alias("acknowledged"),
+        F.bool_or(F.isnotnull("receipt_id")).alias("tried"),
         F.count_distinct("receipt_id").alias("sends"),
         F.max("attempt").alias("last_attempt"),
         F.max_by("error", F.struct("sent_at", "receipt_id")).alias("last_error"),
@@ -91,7 +95,8 @@ def entry_states(current: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def pending_entries(current: DataFrame, receipts: DataFrame) -> DataFrame:
     """The `entry_states` that no receipt acknowledges."""
-    return entry_states(current, receipts).where(~F.col("acknowledged")).drop("acknowledged")
+    states = entry_states(current, receipts)
+    return states.where(~F.col("acknowledged")).drop("acknowledged", "tried")
 
 
 def entries_not_held(entries: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def entries_not_held(entries: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def progress(current: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row that counts the staged, delivered, failed and unsent entries."""
-    done, tried = F.col("acknowledged"), F.col("sends") > 0
+    done, tried = F.col("acknowledged"), F.col("tried")
     return entry_states(current, receipts).agg(
         F.count("*").alias("staged"),
         F.count_if(done).alias("delivered"),

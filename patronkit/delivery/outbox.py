@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patronkit.delivery import backlog
 from patronkit.delivery.audits import stale_records
 from patronkit.delivery.targets import Target
-from patronkit.operators.joins import without_keys
+from patronkit.operators.joins import narrowed, without_keys
 from patronkit.sources.schemas import SCHEMAS
 from patronkit.storage.keyed import KeyedTable
 from patronkit.storage.tables import Log, Table
@@ -92,7 +92,12 @@ class Outbox:
         """Send every pending entry once and return the new receipts."""
         if not self._receipts.exists():
             return self._send(self.entries().withColumn("last_attempt", F.lit(0)), target)
-        return self._send(self.pending(), target)
+        with temporary_steps(self._entries.spark):
+            # What is pending is settled once and without the payloads, of which only its own move.
+            pending = backlog.with_entry_key(self.pending()).select("entry_key", "last_attempt")
+            pending = materialize(pending)
+            entries = narrowed(backlog.with_entry_key(self._all_entries()), pending, "entry_key")
+            return self._send(entries.join(pending, "entry_key"), target, pending.count())
 
     def sync(self, target: Target) -> DataFrame:
         """Send once every entry that the target does not hold, and return the new receipts.
@@ -143,11 +148,12 @@ class Outbox:
         path = f"{self._entries.path}/restaged-before-{self._entries.next_number()}"
         return KeyedTable(self._entries.spark, path, "profile_key", options=COMPACT_PARQUET)
 
-    def _send(self, due: DataFrame, target: Target) -> DataFrame:
+    def _send(self, due: DataFrame, target: Target, count: int | None = None) -> DataFrame:
         attempt = (F.col("last_attempt") + 1).alias("attempt")
+        due = due.select(*backlog.PAYLOAD_ID, "payload", attempt)
         first = self._receipts.next_number()
         latest = self.receipts() if first else None
-        for messages in self._instalments(due.select(*backlog.PAYLOAD_ID, "payload", attempt)):
+        for messages in self._instalments(due, due.count() if count is None else count):
             receipts = target.send(messages).select(
                 backlog.unused_id(latest, "receipt_id").alias("receipt_id"),
                 *backlog.PAYLOAD_ID,
@@ -159,9 +165,9 @@ class Outbox:
             latest = self._receipts.append(receipts, **COMPACT_PARQUET)
         return self._receipts.read_folders(list(self._receipts.complete(first).values()))
 
-    def _instalments(self, messages: DataFrame) -> Iterator[DataFrame]:
-        """All messages, dealt out by key into parts that can each be read alone."""
-        parts = ceil(messages.count() / self._instalment_size)
+    def _instalments(self, messages: DataFrame, count: int) -> Iterator[DataFrame]:
+        """All `count` messages, dealt out by key into parts that can each be read alone."""
+        parts = ceil(count / self._instalment_size)
         if parts <= 1:
             yield from [messages] * parts
             return

@@ -184,6 +184,22 @@ def test_a_sync_finds_odd_entries_in_two_passes(odd_outbox, as_on_large_tables):
     assert len(scans) == 2
 
 
+def test_a_resume_sends_odd_entries_once(odd_outbox, as_on_large_tables):
+    assert tuple(odd_outbox.progress().first()) == (196, 192, 1, 3, False)
+    sent = odd_outbox.deliver(ServiceTarget(accept_all, 1))
+    assert bag(sent.select("profile_key", "attempt")) == bag(ODD_SENDS)
+
+
+def test_a_resume_moves_only_pending_payloads(spark, as_on_large_tables, out):
+    outbox = Outbox(spark, out)
+    outbox.stage(spark.range(500).withColumn("profile_key", F.concat(F.lit("uid"), "id")))
+    outbox.deliver(TableTarget(spark, f"{out}/target", rejecting_keys("0")))
+    with measured_writes(lambda rows: rows_shuffled(rows, "payload")) as payloads:
+        sent = outbox.deliver(TableTarget(spark, f"{out}/target"))
+    assert sum(payloads) == sent.count() == 50
+    assert len(rows_shuffled(outbox.progress(), "payload_hash")) == 2
+
+
 def test_each_receipt_has_the_time_of_its_own_send(outbox):
     def slow(message):
         time.sleep(0.05)
